@@ -6,9 +6,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SEED = 42
+LOT_BUCKETS = 2**12
 
 
 def lot(keys: Sequence[str], purpose: str, seed: int = SEED) -> Column:
     """A number spread evenly over [0, 1); lots drawn for different purposes are independent."""
     mixed = F.xxhash64(F.lit(f"{purpose}:{seed}"), *keys)
     return F.shiftrightunsigned(mixed, 11) / float(2**53)
+
+
+def lot_bucket(drawn: Column) -> Column:
+    """Which of ``LOT_BUCKETS`` equally likely ranges a lot falls into, in ascending order."""
+    return F.floor(drawn * LOT_BUCKETS)

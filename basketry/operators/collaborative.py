@@ -102,12 +102,14 @@ def _band_tops(products: DataFrame, first_size: int) -> list[int]:
 
     Each band holds about as many products as all before it, so there are only a few dozen.
     """
-    tops, passed, next_band_at = [], 0, 0
+    tops, passed, in_band = [], 0, 0
     for step, count in sorted(products.groupBy("step").count().collect(), reverse=True):
-        if passed + count > next_band_at:
+        size = max(first_size, passed - in_band)
+        if not tops or (in_band + count > size and in_band >= size / 4):
             tops.append(step)
-            next_band_at = max(first_size, 2 * passed)
+            in_band = 0
         passed += count
+        in_band += count
     return tops
 
 

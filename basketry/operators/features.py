@@ -140,11 +140,10 @@ def feature_snapshots(
     Each fact is booked once, on the first date that knows it. Only the totals per person and
     date are then carried on to later dates, so the sources are read once for all snapshots.
     """
-    calendar = F.lit(sorted(set(dates))).cast("array<date>")
-
-    def dates_from(day: Column) -> Column:
-        return F.filter(calendar, lambda as_of: as_of >= day)
-
+    calendar = [F.lit(day) for day in sorted(set(dates))]
+    known_on = F.greatest("known_at", PURCHASED_AT).cast("date")
+    never = F.lit(None).cast("date")
+    booked_on = F.coalesce(*[F.when(F.col("known_on") <= day, day) for day in calendar], never)
     facts = stack(
         [
             orders.select("order_id", *_placing()),
@@ -153,21 +152,27 @@ def feature_snapshots(
             _scores(reviews, F.col(ANSWERED_AT).alias("known_at")),
         ]
     )
-    # All items of a product become known with their orders, so per product a person has at most
-    # one row for each date, and the earliest of them brings the product into the count.
-    per_product = (
+
+    # A sale is booked twice: its money on its own date, its product on the person's earliest.
+    roles = F.when(F.col("product_id").isNull(), F.lit([False])).otherwise(F.lit([False, True]))
+    for_product = F.col("for_product")
+    entries = (
         facts.join(owners, "order_id")
-        .withColumn("known_on", F.greatest("known_at", PURCHASED_AT).cast("date"))
-        .withColumn("booked_on", F.get(dates_from(F.col("known_on")), 0))
-        .groupBy(PERSON, "product_id", "booked_on")
-        .agg(*_sums())
+        .select("*", known_on.alias("known_on"), F.explode(roles).alias("for_product"))
+        .withColumns({"booked_on": booked_on, "cents": F.when(~for_product, F.col("cents"))})
+        .groupBy(
+            PERSON,
+            F.when(for_product, F.col("product_id")).alias("product"),
+            F.when(~for_product, F.col("booked_on")).alias("own_date"),
+        )
+        .agg(F.min("booked_on").alias("booked_on"), *_sums())
+        .withColumn("num_products", F.col("product").isNotNull().cast("int"))
     )
-    first_booked = F.min("booked_on").over(Window.partitionBy(PERSON, "product_id"))
-    is_new_product = F.col("product_id").isNotNull() & (F.col("booked_on") == first_booked)
-    booked = add_up(
-        per_product.withColumn("num_products", is_new_product.cast("int")), [PERSON, "booked_on"]
+    carried = (
+        add_up(entries, [PERSON, "booked_on"])
+        .withColumn("as_of", F.explode(F.array(*calendar, never)))
+        .filter(F.col("booked_on") <= F.col("as_of"))
     )
-    carried = booked.withColumn("as_of", F.explode(dates_from(F.col("booked_on"))))
     totals = add_up(carried, ["as_of", PERSON])
     return totals.select("as_of", PERSON, *feature_columns(F.col("as_of")))
 

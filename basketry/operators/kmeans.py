@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from basketry.functions.lots import SEED, lot
 from basketry.operators.partial_sums import sum_over_rows
+from basketry.session import spread
 
 STARTS = 10
 ANCHORS = 2048
@@ -79,7 +80,7 @@ def cluster(
     if not ks:
         return {}
     coordinates = points.drop(key)
-    (summary,), _ = _assign_all(coordinates, [anchors])
+    (summary,), _ = _assign_all(spread(coordinates), [anchors])
     random = {k: np.random.default_rng([seed, k]) for k in ks}
     seeded = [_seed_start(summary, anchors, k, random[k]) for k in ks for _ in range(starts)]
     measured, _ = _assign_all(coordinates, seeded)

@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketry.frames import lookup, stack
-from basketry.functions.lots import lot
-from basketry.operators.ranking import top_per_group, with_shuffled_positions
+from basketry.functions.lots import lot, lot_bucket
+from basketry.operators.ranking import top_per_group, with_positions
 from basketry.operators.sampling import TRAIN
 from basketry.session import materialize
 from basketry.sources.schemas import ITEM_KEY, PERSON, PURCHASED_AT
@@ -71,7 +71,7 @@ def matrix_size(matrix: DataFrame) -> DataFrame:
 
 def with_dense_index(ids: DataFrame) -> DataFrame:
     """Add ``idx``, which counts each kind's ids from 0 in an order fixed by the ids alone."""
-    placed = with_shuffled_positions(ids, lot(["id"], "index"), ["id"], ["kind"])
+    placed = with_positions(ids, lot_bucket(lot(["id"], "index")), ["id"], ["kind"])
     return placed.select(*ids.columns, F.col("position").alias("idx"))
 
 
@@ -117,9 +117,9 @@ def with_novelty(split: DataFrame) -> DataFrame:
 def first_categories(bought: DataFrame, categories: DataFrame, shown: int = 5) -> DataFrame:
     """Per person, their number of catalogued products and the categories of the first few."""
     products = materialize(
-        bought.join(categories.select("product_id", "category"), "product_id", "left")
-        .groupBy(*PAIR, "category")
+        bought.groupBy(*PAIR)
         .agg(F.min(PURCHASED_AT).alias("first_bought_at"))
+        .join(categories.select("product_id", "category"), "product_id", "left")
     )
     counted = products.groupBy(PERSON).agg(F.count("category").alias("catalogued_products"))
     catalogued = products.filter(F.col("category").isNotNull())

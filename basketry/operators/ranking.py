@@ -7,18 +7,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-LOT_BUCKETS = 2**14
+Order = Sequence[Column | str]
 
 
-def top_rows(frame: DataFrame, order: Sequence[Column | str], n: int, rank: str = "rank") -> DataFrame:
+def top_rows(frame: DataFrame, order: Order, n: int, rank: str = "rank") -> DataFrame:
     """The first ``n`` rows, numbered from 1. Every task passes on only its own first ``n``."""
     place = F.row_number().over(Window.orderBy(*order))
     return frame.orderBy(*order).limit(n).select(place.alias(rank), *frame.columns)
 
 
-def top_per_group(
-    frame: DataFrame, keys: Sequence[str], order: Sequence[Column | str], n: int
-) -> DataFrame:
+def top_per_group(frame: DataFrame, keys: Sequence[str], order: Order, n: int) -> DataFrame:
     """The first ``n`` rows of each group, with their ``rank`` from 1.
 
     Spark applies the limit in every task before the shuffle, so a huge group arrives cut down.
@@ -27,32 +25,35 @@ def top_per_group(
     return frame.withColumn("rank", place).filter(F.col("rank") <= n)
 
 
+def bucket_offsets(bucketed: DataFrame, groups: Sequence[str], weight: Column) -> DataFrame:
+    """Per group and ``bucket``: its ``size``, the ``offset`` of all before it, and the ``total``.
+
+    Buckets and groups must have a bounded number of values, since one task sorts a group's.
+    """
+    in_group = Window.partitionBy(*groups)
+    return (
+        bucketed.groupBy(*groups, "bucket")
+        .agg(F.sum(weight).alias("size"))
+        .withColumn("offset", F.sum("size").over(in_group.orderBy("bucket")) - F.col("size"))
+        .withColumn("total", F.sum("size").over(in_group))
+    )
+
+
 def with_positions(
     frame: DataFrame,
     bucket: Column,
-    order: Sequence[Column | str],
+    order: Order,
     groups: Sequence[str] = (),
     weight: str | None = None,
 ) -> DataFrame:
     """Add ``position``, the rows before this one in its group, and the group's ``total`` rows.
 
-    Rows are sorted only within buckets, and the buckets' sizes supply the offsets. ``bucket``
-    must never fall along ``order``, and it and ``groups`` must have a bounded number of values:
-    there is one offset for each combination. With ``weight``, a row stands for that many.
+    Rows stand in the order of their ``bucket`` and then of ``order``. They are sorted only within
+    buckets; the ``bucket_offsets``, bounded in number, are broadcast to do the rest. With
+    ``weight``, a row stands for that many.
     """
     size = F.col(weight) if weight else F.lit(1)
-    bucketed = frame.withColumn("bucket", bucket)
-    in_group = Window.partitionBy(*groups)
-    offsets = (
-        bucketed.groupBy(*groups, "bucket")
-        .agg(F.sum(size).alias("size"))
-        .select(
-            *groups,
-            "bucket",
-            (F.sum("size").over(in_group.orderBy("bucket")) - F.col("size")).alias("offset"),
-            F.sum("size").over(in_group).alias("total"),
-        )
-    )
+    bucketed = frame.withColumn("bucket", F.coalesce(bucket, F.lit(0)))
     so_far = (
         Window.partitionBy(*groups, "bucket")
         .orderBy(*order)
@@ -60,13 +61,6 @@ def with_positions(
     )
     return (
         bucketed.withColumn("in_bucket", F.sum(size).over(so_far) - size)
-        .join(F.broadcast(offsets), [*groups, "bucket"])
+        .join(F.broadcast(bucket_offsets(bucketed, groups, size)), [*groups, "bucket"])
         .select(*frame.columns, (F.col("offset") + F.col("in_bucket")).alias("position"), "total")
     )
-
-
-def with_shuffled_positions(
-    frame: DataFrame, lot: Column, keys: Sequence[str], groups: Sequence[str]
-) -> DataFrame:
-    """``with_positions`` in the order of the rows' lots, which fill all buckets evenly."""
-    return with_positions(frame, F.floor(lot * LOT_BUCKETS), [lot, *keys], groups)

@@ -137,8 +137,9 @@ class Recommender:
         if self.decimals is not None:
             blended = F.round(blended, self.decimals)
         scored = _unbought(lists, bought, cf_score).withColumn("hybrid_score", blended)
-        ranked = top_per_group(scored, [PERSON, "top_n"], [F.desc("hybrid_score"), "product_id"], longest)
-        named = with_category(ranked, self.product_vectors)
+        best_first = [F.desc("hybrid_score"), "product_id"]
+        ranked = top_per_group(scored, [PERSON, "top_n"], best_first, longest)
+        named = with_category(ranked.filter(F.col("rank") <= F.col("top_n")), self.product_vectors)
         return named.select(PERSON, "top_n", "rank", "product_id", "category", *SCORES)
 
 

@@ -1,12 +1,18 @@
-"""Samples and splits that are the same however a table is ordered or divided."""
+"""Samples and splits that are the same however a table is ordered or divided.
+
+Rows with the same key must be copies of one another; they count once.
+"""
+
+from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketry.functions.lots import SEED, lot
-from basketry.operators.ranking import top_rows, with_shuffled_positions
+from basketry.functions.lots import SEED, lot, lot_bucket
+from basketry.operators.ranking import bucket_offsets, top_rows
 
 TRAIN = "train"
 VALIDATION = "validation"
@@ -14,28 +20,80 @@ VALIDATION_SHARE = 0.2
 
 
 def draw(frame: DataFrame, keys: Sequence[str], size: int, seed: int = SEED) -> DataFrame:
-    """Draw ``size`` different keys with equal chances; ``draw`` numbers them from 1.
+    """Draw ``size`` different rows with equal chances; ``draw`` numbers them from 1.
 
-    Rows with the same key must be copies. Only the keys take part in the draw, and the other
-    columns are fetched afterwards for the few winners.
+    Only the keys take part in the draw. The other columns are fetched for the winners.
     """
-    drawn = top_rows(frame.select(*keys).distinct(), [lot(keys, "draw", seed), *keys], size, "draw")
+    order = [lot(keys, "draw", seed), *keys]
+    drawn = top_rows(frame.select(*keys).distinct(), order, size, "draw")
     if set(frame.columns) == set(keys):
         return drawn
     return frame.join(drawn, list(keys)).select("draw", *frame.columns).distinct()
 
 
-def stratified_split(
-    frame: DataFrame,
-    keys: Sequence[str],
-    label: str,
-    seed: int = SEED,
-    validation_share: float = VALIDATION_SHARE,
-) -> DataFrame:
-    """Add ``split``: of each label's rows exactly the given share, rounded, is for validation.
+def _by_label(label: str, values: dict[object, Column]) -> Column:
+    cases = [F.when(F.col(label) == each, value) for each, value in values.items()]
+    return F.coalesce(*cases, F.lit(None))
+
+
+@dataclass(frozen=True)
+class StratifiedSplit:
+    """Holds out exactly a given share, rounded, of each label's rows.
+
+    Each row has a ticket: its lot, then its key. Those below their label's cutoff are held out,
+    so once the cutoffs are known, any task can tell a row's side without sorting or shuffling.
 
-    ``keys`` must be unique. The labels are few, but one of them may hold most rows.
+    Attributes:
+        cutoffs: for each of the few labels, the label followed by its lowest training ticket.
     """
-    placed = with_shuffled_positions(frame, lot(keys, "split", seed), keys, [label])
-    held_out = F.col("position") < F.floor(F.col("total") * validation_share + 0.5)
-    return placed.select(*frame.columns, F.when(held_out, VALIDATION).otherwise(TRAIN).alias("split"))
+
+    keys: list[str]
+    label: str
+    seed: int
+    cutoffs: list[list]
+    train_rows: int
+
+    @classmethod
+    def fit(
+        cls,
+        frame: DataFrame,
+        keys: Sequence[str],
+        label: str,
+        seed: int = SEED,
+        validation_share: float = VALIDATION_SHARE,
+    ) -> StratifiedSplit:
+        """Count the lots by bucket, then sort just the one bucket that holds a label's cutoff."""
+        tickets = (
+            frame.select(label, *keys)
+            .distinct()
+            .withColumn("lot", lot(keys, "split", seed))
+            .withColumn("bucket", lot_bucket(F.col("lot")))
+        )
+        quota = F.floor(F.col("total") * validation_share + 0.5)
+        edges = (
+            bucket_offsets(tickets, [label], F.lit(1))
+            .withColumns({"skip": quota - F.col("offset"), "train_rows": F.col("total") - quota})
+            .filter(F.col("skip").between(0, F.col("size") - 1))
+            .collect()
+        )
+
+        def of_edge(figure: str) -> Column:
+            return _by_label(label, {edge[label]: F.lit(edge[figure]) for edge in edges})
+
+        place = F.row_number().over(Window.partitionBy(label).orderBy("lot", *keys))
+        cutoffs = (
+            tickets.filter(F.col("bucket") == of_edge("bucket"))
+            .withColumn("before", place - 1)
+            .filter(F.col("before") == of_edge("skip"))
+            .select(label, "lot", *keys)
+            .collect()
+        )
+        train_rows = sum(edge["train_rows"] for edge in edges)
+        return cls(list(keys), label, seed, sorted(map(list, cutoffs)), train_rows)
+
+    def side(self) -> Column:
+        """'train' or 'validation', as a column named ``split``."""
+        ticket = F.struct(lot(self.keys, "split", self.seed), *self.keys)
+        trains = {label: ticket >= F.struct(*map(F.lit, cutoff)) for label, *cutoff in self.cutoffs}
+        is_training = _by_label(self.label, trains).cast("boolean")
+        return F.when(is_training, TRAIN).otherwise(VALIDATION).alias("split")

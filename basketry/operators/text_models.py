@@ -1,0 +1,80 @@
+"""Running a model of the user's choice, such as a pretrained transformer, over many texts."""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Callable, Sequence
+from pathlib import Path
+
+import numpy as np
+from pyspark.ml.functions import predict_batch_udf
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
+
+from basketry.session import materialize, shuffle_partitions
+
+# Called once in each Python worker. What it returns answers a batch of texts with as many.
+ModelLoader = Callable[[], Callable[[list[str]], Sequence[str]]]
+
+BATCH_SIZE = 32
+
+
+def with_model_answers(
+    rows: DataFrame, text: str, answer: str, load_model: ModelLoader, batch_size: int = BATCH_SIZE
+) -> DataFrame:
+    """Add the model's answer to the column ``text``, which has no nulls, as the column ``answer``.
+
+    A model costs far more than a shuffle. So each distinct text is answered once, batches hold
+    texts of like length to save padding, and the answers are stored before they are joined back.
+    """
+
+    def load_predictor() -> Callable[[np.ndarray], np.ndarray]:
+        model = load_model()
+        return lambda texts: np.array(model(texts.tolist()), dtype=object)
+
+    predict = predict_batch_udf(load_predictor, return_type=StringType(), batch_size=batch_size)
+    answers = (
+        rows.select(text)
+        .distinct()
+        .repartition(shuffle_partitions(rows.sparkSession), text)
+        .sortWithinPartitions(F.length(text))
+        .withColumn(answer, predict(text))
+    )
+    return rows.join(materialize(answers), text).select(*rows.columns, answer)
+
+
+def onnx_classifier(folder: str, max_tokens: int = 512) -> ModelLoader:
+    """A text classifier in the usual layout of a transformer exported to ONNX.
+
+    ``folder`` holds ``model.onnx``, ``tokenizer.json`` and a ``config.json`` with ``id2label``.
+    Executors open it as a local path: a shared mount, or an archive shipped with the job.
+    ``max_tokens`` is the longest input that the model takes.
+    """
+
+    def load() -> Callable[[list[str]], list[str]]:
+        import onnxruntime
+        from tokenizers import Tokenizer
+
+        config = json.loads(Path(folder, "config.json").read_text(encoding="utf-8"))
+        tokenizer = Tokenizer.from_file(str(Path(folder, "tokenizer.json")))
+        tokenizer.enable_truncation(max_tokens)
+        tokenizer.enable_padding(pad_id=config.get("pad_token_id", 0))
+        options = onnxruntime.SessionOptions()
+        options.intra_op_num_threads = 1
+        network = onnxruntime.InferenceSession(str(Path(folder, "model.onnx")), options)
+
+        def classify(texts: list[str]) -> list[str]:
+            encoded = tokenizer.encode_batch(texts)
+            offered = {
+                "input_ids": [each.ids for each in encoded],
+                "attention_mask": [each.attention_mask for each in encoded],
+                "token_type_ids": [each.type_ids for each in encoded],
+            }
+            names = [needed.name for needed in network.get_inputs()]
+            logits = network.run(None, {name: np.int64(offered[name]) for name in names})[0]
+            return [config["id2label"][str(best)] for best in logits.argmax(axis=1)]
+
+        return classify
+
+    return load

@@ -124,15 +124,15 @@ def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 def _score_tile(tile: pa.Table, decimals: int | None) -> pa.Table:
     """A tile's rows name a query, a product, or both if that pair is excluded."""
-    no_query, no_product = tile["query"].is_null(), tile["product_id"].is_null()
-    queries = tile.filter(no_product).sort_by("depth")
-    products = tile.filter(no_query).sort_by("product_id")
-    pairs = tile.filter(pc.invert(pc.or_(no_query, no_product)))
+    queries = tile.filter(tile["product_id"].is_null()).sort_by("depth")
+    products = tile.filter(tile["query"].is_null()).sort_by("product_id")
+    places = {
+        "row": pc.index_in(tile["query"], queries["query"]),
+        "column": pc.index_in(tile["product_id"], products["product_id"]),
+    }
+    pairs = pa.table(places).drop_null()
     excluded = np.zeros((len(queries), len(products)), dtype=bool)
-    excluded[
-        np.asarray(pc.index_in(pairs["query"], queries["query"])),
-        np.asarray(pc.index_in(pairs["product_id"], products["product_id"])),
-    ] = True
+    excluded[pairs["row"].to_numpy(), pairs["column"].to_numpy()] = True
 
     depths, floors = queries["depth"].to_numpy(), queries["floor"].to_numpy()
     found = [(np.empty(0, int), np.empty(0, int), np.empty(0))]

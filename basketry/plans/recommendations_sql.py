@@ -29,12 +29,16 @@ FROM ({_content_candidates(5)}) JOIN ({PRODUCT_CATEGORIES}) USING (product_id) Q
 
 POPULARITY_HYBRID = f"""
 WITH bought AS ({INTERACTION_MATRIX}), popularity AS (
-    SELECT product_id, count(*) / max(count(*)) OVER () AS cf_score FROM bought GROUP BY product_id
-), baskets AS (
-    SELECT customer_unique_id, list(product_id) AS basket FROM bought GROUP BY ALL
+    SELECT product_id, count(*) / max(count(*)) OVER () AS cf_score,
+           row_number() OVER (ORDER BY count(*) DESC, product_id) AS place
+    FROM bought GROUP BY product_id
+), places AS (
+    -- Someone who bought n products finds ten others within the first n + 10 places.
+    SELECT customer_unique_id, unnest(generate_series(1, count(*) + 10)) AS place
+    FROM bought GROUP BY customer_unique_id
 ), popular AS (
     SELECT customer_unique_id, product_id, cf_score
-    FROM baskets JOIN popularity ON NOT list_contains(basket, product_id)
+    FROM places JOIN popularity USING (place) ANTI JOIN bought USING (customer_unique_id, product_id)
     QUALIFY {_rank("cf_score")} <= 10
 ), blended AS (
     SELECT customer_unique_id, product_id, coalesce(cf_score, 0) AS cf,

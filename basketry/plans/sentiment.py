@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+from dataclasses import asdict
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.functions.lots import SEED
-from basketry.operators import reviews, sampling, sentiment
+from basketry.functions.text import stars_in_label
+from basketry.operators import reviews, sentiment
+from basketry.operators.sampling import TRAIN, VALIDATION, StratifiedSplit, draw
 from basketry.operators.sentiment import SentimentModel
+from basketry.operators.text_models import ModelLoader, onnx_classifier, with_model_answers
 from basketry.plans.features import FEATURE_STORE, purchase_features
 from basketry.plans.run import Run, owners_in, stage
-from basketry.session import spread
+from basketry.session import materialize, spread
 from basketry.sources.marketplace import Marketplace
 from basketry.sources.schemas import PERSON, REVIEW_KEY
 from basketry.sources.store import Version
@@ -31,25 +36,27 @@ def tokenize_reviews(spark: SparkSession, source: str) -> DataFrame:
 def stratified_review_split(spark: SparkSession, source: str, seed: int = SEED) -> DataFrame:
     """Split the labelled reviews 80/20 into training and validation with the same mix of scores."""
     labelled = reviews.labelled_texts(Marketplace(spark, source)["order_reviews"])
-    return sampling.stratified_split(labelled.drop("review_text").distinct(), REVIEW_KEY, "label", seed)
+    split = StratifiedSplit.fit(labelled, REVIEW_KEY, "label", seed)
+    return labelled.drop("review_text").distinct().select("*", split.side())
 
 
-def review_tuning_sample(spark: SparkSession, source: str, size: int = 5000, seed: int = SEED) -> DataFrame:
+def review_tuning_sample(
+    spark: SparkSession, source: str, size: int = 5000, seed: int = SEED
+) -> DataFrame:
     """Draw labelled review texts at random and split them 80/20, as input for fine-tuning."""
     labelled = reviews.labelled_texts(Marketplace(spark, source)["order_reviews"])
-    keys = [*REVIEW_KEY, "label"]
-    drawn = sampling.draw(labelled.select(*keys), keys, size, seed)
-    split = sampling.stratified_split(drawn, REVIEW_KEY, "label", seed)
-    return labelled.join(split, keys).select("draw", *labelled.columns, "split").distinct()
+    drawn = materialize(draw(labelled, REVIEW_KEY, size, seed))
+    return drawn.select("*", StratifiedSplit.fit(drawn, REVIEW_KEY, "label", seed).side())
 
 
 @stage("sentiment_model")
 def sentiment_classifier(shop: Marketplace, version: Version) -> None:
-    """The classifier, and the split examples of which it saw only the training part."""
-    labelled = reviews.labelled_texts(shop["order_reviews"]).distinct()
-    examples = version.write(sampling.stratified_split(labelled, REVIEW_KEY, "label"), "examples")
-    training = spread(examples.filter(F.col("split") == sampling.TRAIN))
+    """The classifier, and the split of which it saw only the training side."""
+    labelled = reviews.labelled_texts(shop["order_reviews"])
+    split = StratifiedSplit.fit(labelled, REVIEW_KEY, "label")
+    training = labelled.filter(split.side() == TRAIN).distinct()
     SentimentModel.train(training).save(version.folder.path_of("model"))
+    version.notes["split"] = asdict(split)
 
 
 def saved_classifier(version: Version) -> SentimentModel:
@@ -74,13 +81,13 @@ def train_sentiment_classifier(spark: SparkSession, source: str, output: str | N
     """Train and save the classifier; store and return how the saved model does on held-out rows."""
     run = Run(spark, source, output)
     trained = run.build(sentiment_classifier)
-    examples = trained.read("examples")
-    held_out = F.col("split") == sampling.VALIDATION
-    predicted = saved_classifier(trained).predict(examples.filter(held_out))
-    train_rows = examples.agg(F.count_if(~held_out)).scalar().alias("train_rows")
+    split = StratifiedSplit(**trained.notes["split"])
+    held_out = reviews.labelled_texts(run.shop["order_reviews"]).filter(split.side() == VALIDATION)
+    predicted = saved_classifier(trained).predict(held_out).drop("review_text").distinct()
+    train_rows = F.lit(split.train_rows).cast("bigint").alias("train_rows")
     with run.store("sentiment_validation").new_version() as version:
-        predictions = version.write(predicted.drop("review_text", "split"), "predictions")
-        return version.write(sentiment.validation_quality(predictions).select(train_rows, "*"))
+        quality = sentiment.validation_quality(version.write(predicted, "predictions"))
+        return version.write(quality.select(train_rows, "*"))
 
 
 def score_review_sentiment(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -88,6 +95,21 @@ def score_review_sentiment(spark: SparkSession, source: str, output: str | None
     return Run(spark, source, output).build(scored_reviews).read()
 
 
+def pretrained_sentiment_scores(
+    spark: SparkSession, source: str, model: str | ModelLoader
+) -> DataFrame:
+    """Score every review with text from 1 to 5 with a pretrained model that you supply.
+
+    ``model`` is the folder of a transformer exported to ONNX, or a loader of any other model.
+    Its labels start with the score, as in '4 stars'.
+    """
+    texts = reviews.review_texts(Marketplace(spark, source)["order_reviews"]).distinct()
+    loader = model if callable(model) else onnx_classifier(model)
+    labelled = with_model_answers(texts, "review_text", "model_label", loader)
+    stars = stars_in_label(F.col("model_label")).alias("predicted_sentiment")
+    return labelled.select(*REVIEW_KEY, "review_score", stars)
+
+
 def sentiment_confusion(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """A cross-table of the scores that customers gave against the predicted sentiment."""
     return sentiment.confusion(Run(spark, source, output).finish(scored_reviews).read())

@@ -24,6 +24,7 @@ def build_session(
         SparkSession.builder.appName("basketry")
         .config("spark.ui.enabled", "false")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config(map=dict(settings or {}))
     )
     return (builder.master(master) if master else builder).getOrCreate()
@@ -71,6 +72,11 @@ def materialize_by(frame: DataFrame, column: str) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions, for steps that Spark must not coalesce."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Give every core a share of a file scan that is too small to be split but costly per row."""
     cores = scan.sparkSession.sparkContext.defaultParallelism

@@ -13,7 +13,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 
 from basketry.plans.run import Run
-from basketry.session import apply_defaults
+from basketry.session import apply_defaults, shuffle_partitions
 from basketry.sources.store import KeyedTable, Store
 
 STATE_DEFAULTS = {
@@ -21,6 +21,7 @@ STATE_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -73,7 +74,7 @@ def keep_current(run: Run, name: str, totals: DataFrame, keys: Sequence[str]) ->
 @contextmanager
 def joined_often(static: DataFrame, key: str) -> Iterator[DataFrame]:
     """Cache a static table partitioned by its join key, so that only micro-batches are shuffled."""
-    partitions = int(static.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(static.sparkSession)
     cached = static.repartition(partitions, key).sortWithinPartitions(key).persist()
     try:
         cached.count()
