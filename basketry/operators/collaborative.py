@@ -1,87 +1,29 @@
-"""The collaborative model: latent factors from purchases, and the best unbought products."""
+"""The collaborative model's best unbought products for each customer."""
 
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
 
-from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketry.frames import stack
-from basketry.functions.lots import SEED
-from basketry.operators.purchases import CUSTOMER, PRODUCT, matrix_margins, with_dense_index
-from basketry.operators.vector_search import Tiling, best_matches
+from basketry.operators.purchases import CUSTOMER, PRODUCT, matrix_margins
+from basketry.operators.vector_search import Search, best_matches, ranked_matches
 from basketry.session import materialize
 from basketry.sources.schemas import PERSON
 
-# The approximate search takes it that outside the first band no cosine exceeds this.
-APPROXIMATE_REACH = 0.5
-
-_MAX_IDS = 2**31
-_PAIRS_PER_BLOCK = 2_000_000
-_MIN_BLOCKS = 8
+APPROXIMATE = Search(tail_reach=0.35)
 
 # Vector lengths are rounded up to these steps; all doubles together fill under 35,000 of them.
 _STEPS_PER_DOUBLING = 16
 
 
-@dataclass(frozen=True)
-class AlsSettings:
-    """Settings of implicit-feedback ALS; confidence in a pair is 1 + ``alpha`` * purchases."""
-
-    factors: int = 50
-    regularisation: float = 0.1
-    iterations: int = 20
-    alpha: float = 1.0
-    seed: int = SEED
-
-
 def of_kind(rows: DataFrame, kind: str) -> DataFrame:
     """The customer or the product rows of a table that holds both, under their usual id name."""
     name = PERSON if kind == CUSTOMER else "product_id"
     return rows.filter(F.col("kind") == kind).drop("kind").withColumnRenamed("id", name)
 
 
-def train_factors(matrix: DataFrame, settings: AlsSettings = AlsSettings()) -> DataFrame:
-    """``kind``, ``id``, ``idx``, ``purchases`` and ``factors`` of every buyer and bought product.
-
-    ``matrix`` is read several times, so it should be stored.
-    """
-    ids = materialize(with_dense_index(matrix_margins(matrix)))
-    pair_ends, last_index = ids.agg(F.sum("pairs"), F.max("idx")).first()
-    described = ["kind", "id", "idx", "purchases"]
-    if last_index is None:
-        return ids.select(*described, F.lit(None).cast("array<float>").alias("factors"))
-    if last_index >= _MAX_IDS:
-        raise ValueError(f"Spark's ALS takes at most {_MAX_IDS} customers and as many products.")
-
-    users = of_kind(ids, CUSTOMER).select(PERSON, F.col("idx").cast("int").alias("user"))
-    items = of_kind(ids, PRODUCT).select("product_id", F.col("idx").cast("int").alias("item"))
-    ratings = matrix.join(items, "product_id").join(users, PERSON).select("user", "item", "purchases")
-
-    # The starting factors depend on the number of blocks, so it follows the data, not the cluster.
-    blocks = max(_MIN_BLOCKS, math.ceil(pair_ends / 2 / _PAIRS_PER_BLOCK))
-    model = ALS(
-        implicitPrefs=True,
-        ratingCol="purchases",
-        rank=settings.factors,
-        regParam=settings.regularisation,
-        maxIter=settings.iterations,
-        alpha=settings.alpha,
-        seed=settings.seed,
-        numUserBlocks=blocks,
-        numItemBlocks=blocks,
-        checkpointInterval=4,
-    ).fit(materialize(ratings))
-    learned = stack(
-        side.select(F.lit(kind).alias("kind"), F.col("id").alias("idx"), "features")
-        for kind, side in ((CUSTOMER, model.userFactors), (PRODUCT, model.itemFactors))
-    )
-    return ids.join(learned, ["kind", "idx"]).select(*described, F.col("features").alias("factors"))
-
-
 def popularity_factors(matrix: DataFrame) -> DataFrame:
     """Popularity as a model with one factor, to stand in where ``train_factors`` is not wanted.
 
@@ -114,12 +56,7 @@ def _band_tops(products: DataFrame, first_size: int) -> list[int]:
 
 
 def best_unbought(
-    customers: DataFrame,
-    products: DataFrame,
-    bought: DataFrame,
-    deepest: int,
-    reach: float = 1.0,
-    tiling: Tiling = Tiling(),
+    customers: DataFrame, products: DataFrame, bought: DataFrame, search: Search = Search()
 ) -> DataFrame:
     """Per customer, ``rank`` and ``cf_score`` of the best products that they have not bought.
 
@@ -132,28 +69,26 @@ def best_unbought(
         customers: the persons to serve, with their ``factors`` and wanted ``depth``.
         products: all candidates, with their ``factors``.
         bought: the pairs of person and product to leave out.
-        deepest: no customer's depth exceeds it.
-        reach: the largest cosine expected outside the first band; 1 is exact.
-        tiling: how much work one task gets.
+        search: the size of the first band and of the tiles, and how exact the search is.
     """
-    step = F.ceil(F.log2(_length(F.col("vector")) + 1e-300) * _STEPS_PER_DOUBLING + 1e-9)
-    stepped = products.select("product_id", F.col("factors").alias("vector")).withColumn("step", step)
-    tops = F.lit(_band_tops(stepped, tiling.cell_size)).cast("array<bigint>")
+    step = F.ceil(F.log2(_length(F.col("factors")) + 1e-300) * _STEPS_PER_DOUBLING + 1e-9)
+    stepped = materialize(
+        products.select("product_id", F.col("factors").alias("vector"), step.alias("step"))
+    )
+    tops = _band_tops(stepped, search.cell_size)
 
-    def bands_reaching(lowest_step: Column) -> Column:
-        return F.size(F.filter(tops, lambda top: top >= lowest_step))
+    def last_band_reaching(lowest_step: Column) -> Column:
+        return sum(((lowest_step <= top).cast("int") for top in tops[1:]), F.lit(0))
 
-    def bands_in_reach(vector: Column, floor: Column) -> Column:
+    def bands_in_reach(_: Column, floor: Column) -> Column:
         # A floor of 0 or less has no logarithm: then any product could beat it.
-        needed = F.log2(F.try_divide(floor, _length(vector) * reach)) * _STEPS_PER_DOUBLING
-        reached = bands_reaching(F.coalesce(needed, F.lit(-math.inf)))
-        return F.sequence(F.lit(0), F.greatest(reached - 1, F.lit(0)))
+        needed = F.log2(floor / search.tail_reach) * _STEPS_PER_DOUBLING
+        return F.sequence(F.lit(0), last_band_reaching(F.coalesce(needed, F.lit(-math.inf))))
 
-    banded = stepped.withColumn("cell", bands_reaching(F.col("step")) - 1)
-    query = F.col(PERSON).alias("query")
-    queries = customers.select(query, "depth", F.col("factors").alias("vector"), F.lit(0).alias("cell"))
+    banded = stepped.withColumn("cell", last_band_reaching(F.col("step")))
+    query, home = F.col(PERSON).alias("query"), F.lit(0).alias("cell")
+    queries = customers.select(query, "depth", F.col("factors").alias("vector"), home)
     excluded = bought.join(banded, "product_id").select(query, "product_id", "cell")
-    matches = best_matches(queries, banded, bands_in_reach, deepest, tiling, excluded)
-    return matches.select(
-        F.col("query").alias(PERSON), "rank", "product_id", F.col("score").alias("cf_score")
-    )
+    lists = best_matches(queries, banded, bands_in_reach, search, excluded)
+    lists = lists.withColumnRenamed("query", PERSON)
+    return ranked_matches(lists, PERSON, "product_id", "cf_score")

@@ -13,6 +13,7 @@ would read the data thousands of times. Here all of them share each pass:
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -31,6 +32,8 @@ MAX_ITERATIONS = 100
 # A clustering is final once moving its centres to their means would reassign at most this share.
 SETTLED_SHARE = 0.003
 
+_GRID = 2**16
+
 log = logging.getLogger(__name__)
 
 
@@ -80,14 +83,11 @@ def cluster(
     if not ks:
         return {}
     coordinates = points.drop(key)
-    (summary,), _ = _assign_all(spread(coordinates), [anchors])
+    summary = _sum_into_anchors(spread(coordinates), anchors)
     random = {k: np.random.default_rng([seed, k]) for k in ks}
     seeded = [_seed_start(summary, anchors, k, random[k]) for k in ks for _ in range(starts)]
     measured, _ = _assign_all(coordinates, seeded)
-    best = [
-        min(measured[first : first + starts], key=lambda start: start.inertia)
-        for first in range(0, len(measured), starts)
-    ]
+    best = [_first_best(measured[at : at + starts]) for at in range(0, len(measured), starts)]
     return dict(sorted(_refine(coordinates, anchors, best, rows).items()))
 
 
@@ -105,6 +105,18 @@ def _draw_anchors(points: DataFrame, key: str, rows: int, needed: int, seed: int
     return anchors
 
 
+def _sum_into_anchors(coordinates: DataFrame, anchors: np.ndarray) -> Clustering:
+    """On a grid the arithmetic is exact, so ties fall the same way however rows are divided."""
+    on_grid = coordinates.select([F.rint(coordinates[n] * _GRID) / _GRID for n in coordinates.columns])
+    (summary,), _ = _assign_all(on_grid.toDF(*coordinates.columns), [np.rint(anchors * _GRID) / _GRID])
+    return summary
+
+
+def _first_best(starts: list[Clustering]) -> Clustering:
+    lowest = min(start.inertia for start in starts)
+    return next(start for start in starts if math.isclose(start.inertia, lowest, abs_tol=1e-9))
+
+
 def _sums_by_label(labels: np.ndarray, values: np.ndarray, k: int) -> np.ndarray:
     return np.column_stack([np.bincount(labels, column, k) for column in values.T])
 

@@ -14,7 +14,7 @@ from basketry.operators.collaborative import best_unbought, of_kind
 from basketry.operators.purchases import CUSTOMER, PAIR, PRODUCT
 from basketry.operators.ranking import top_per_group
 from basketry.operators.similarity import nearest_products
-from basketry.operators.vector_search import Tiling
+from basketry.operators.vector_search import Search
 from basketry.session import materialize
 from basketry.sources.schemas import PERSON
 
@@ -74,7 +74,7 @@ class Recommender:
         neighbours: the nearest products of each product, as deep as ``neighbour_depth``.
         neighbour_depth: longer lists than this have their neighbours searched on demand.
         decimals: if set, blended scores are rounded to this many before they are ranked.
-        tiling: how much work one task of the collaborative search gets.
+        search: how the search for collaborative candidates divides its work.
     """
 
     interactions: DataFrame
@@ -83,13 +83,13 @@ class Recommender:
     neighbours: DataFrame
     neighbour_depth: int
     decimals: int | None = None
-    tiling: Tiling = Tiling()
+    search: Search = Search()
 
     def for_everyone(self, top_n: int = TOP_N) -> DataFrame:
         """The ``top_n`` best products of every person with a purchase."""
         length = F.lit(top_n).alias("top_n")
         customers = of_kind(self.factors, CUSTOMER).select("*", length)
-        proposed = self._proposals(customers, self.interactions, top_n).select("*", length)
+        proposed = self._proposals(customers, self.interactions).select("*", length)
         return self._blend(proposed, self.interactions.select(*PAIR, length), top_n).drop("top_n")
 
     def on_request(self, asks: DataFrame) -> DataFrame:
@@ -103,21 +103,16 @@ class Recommender:
         customers = materialize(of_kind(self.factors, CUSTOMER).join(persons, PERSON))
         bought = materialize(self.interactions.select(*PAIR).join(asks, PERSON, "left_semi"))
         proposed = (
-            self._proposals(customers, bought, longest)
+            self._proposals(customers, bought)
             .join(asks, PERSON)
             .filter(F.col("rank") / CF_CANDIDATES_PER_PLACE <= F.col("top_n"))
         )
         return self._blend(proposed, bought.join(asks, PERSON), longest)
 
-    def _proposals(self, customers: DataFrame, bought: DataFrame, longest: int) -> DataFrame:
+    def _proposals(self, customers: DataFrame, bought: DataFrame) -> DataFrame:
         depth = F.col("top_n").cast("bigint") * CF_CANDIDATES_PER_PLACE
-        return best_unbought(
-            customers.withColumn("depth", depth),
-            of_kind(self.factors, PRODUCT),
-            bought,
-            longest * CF_CANDIDATES_PER_PLACE,
-            tiling=self.tiling,
-        )
+        products = of_kind(self.factors, PRODUCT)
+        return best_unbought(customers.withColumn("depth", depth), products, bought, self.search)
 
     def _content_candidates(self, bought: DataFrame, longest: int) -> list[DataFrame]:
         if longest <= self.neighbour_depth:

@@ -31,6 +31,10 @@ def draw(frame: DataFrame, keys: Sequence[str], size: int, seed: int = SEED) ->
     return frame.join(drawn, list(keys)).select("draw", *frame.columns).distinct()
 
 
+def _as_text(keys: Sequence[str]) -> list[Column]:
+    return [F.col(key).cast("string") for key in keys]
+
+
 def _by_label(label: str, values: dict[object, Column]) -> Column:
     cases = [F.when(F.col(label) == each, value) for each, value in values.items()]
     return F.coalesce(*cases, F.lit(None))
@@ -66,7 +70,7 @@ class StratifiedSplit:
         tickets = (
             frame.select(label, *keys)
             .distinct()
-            .withColumn("lot", lot(keys, "split", seed))
+            .select(label, lot(keys, "split", seed).alias("lot"), *_as_text(keys))
             .withColumn("bucket", lot_bucket(F.col("lot")))
         )
         quota = F.floor(F.col("total") * validation_share + 0.5)
@@ -93,7 +97,7 @@ class StratifiedSplit:
 
     def side(self) -> Column:
         """'train' or 'validation', as a column named ``split``."""
-        ticket = F.struct(lot(self.keys, "split", self.seed), *self.keys)
+        ticket = F.struct(lot(self.keys, "split", self.seed), *_as_text(self.keys))
         trains = {label: ticket >= F.struct(*map(F.lit, cutoff)) for label, *cutoff in self.cutoffs}
         is_training = _by_label(self.label, trains).cast("boolean")
         return F.when(is_training, TRAIN).otherwise(VALIDATION).alias("split")

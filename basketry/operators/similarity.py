@@ -15,14 +15,19 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketry.frames import lookup
 from basketry.functions.lots import lot
 from basketry.operators.catalogue import VECTOR_COLUMNS
 from basketry.operators.ranking import top_per_group
-from basketry.operators.vector_search import MAX_CELLS, Tiling, best_matches, to_matrix
+from basketry.operators.vector_search import (
+    MAX_CELLS,
+    Search,
+    best_matches,
+    ranked_matches,
+    to_matrix,
+)
 from basketry.session import materialize
 
-DECIMALS = 9
+SEARCH = Search(cell_size=2048, tile_size=8192, decimals=9)
 
 # The approximate search skips boxes that only the outer half of a product's radius touches.
 APPROXIMATE_REACH = 0.5
@@ -107,7 +112,7 @@ def nearest_products(
     depth: int,
     wanted: DataFrame | None = None,
     reach: float = 1.0,
-    tiling: Tiling = Tiling(),
+    search: Search = SEARCH,
 ) -> DataFrame:
     """Per product, ``rank``, ``similar_product_id`` and ``similarity`` of its nearest others.
 
@@ -116,7 +121,7 @@ def nearest_products(
         depth: how many neighbours a product gets.
         wanted: if given, only these ``product_id`` are served, each to its own smaller ``depth``.
         reach: the part of its radius within which a product looks into other boxes; 1 is exact.
-        tiling: how much work one task gets.
+        search: the size of the boxes and tiles, and the decimals of a similarity.
     """
     catalogue = materialize(_directions(vectors))
     served = catalogue.withColumn("depth", F.lit(depth))
@@ -126,32 +131,19 @@ def nearest_products(
     # Ties go to the smaller id, so of identical products only the first few can ever be chosen.
     # Everything is taken one deeper, because a product finds itself among its matches.
     eligible = materialize(top_per_group(catalogue, ["query"], ["product_id"], depth + 1))
-    boxes = Boxes.fit(eligible, tiling.cell_size)
-    home = boxes.within(F.col("vector"), F.lit(0.0))[0]
-    queries = served.groupBy("query", "vector").agg((F.max("depth").cast("bigint") + 1).alias("depth"))
+    boxes = Boxes.fit(eligible, search.cell_size)
+    boxed = materialize(eligible.withColumn("cell", boxes.within(F.col("vector"), F.lit(0.0))[0]))
+    queries = boxed.filter(F.col("rank") == 1).withColumn("depth", F.lit(depth + 1))
+    if wanted is not None:
+        depths = served.groupBy("query").agg((F.max("depth").cast("bigint") + 1).alias("depth"))
+        queries = queries.drop("depth").join(depths, "query")
 
     def boxes_in_reach(vector: Column, floor: Column) -> Column:
-        lowest_cosine = floor - 10.0**-DECIMALS
+        lowest_cosine = floor - 10.0**-search.decimals
         return boxes.within(vector, F.sqrt(2 - 2 * lowest_cosine) * reach)
 
-    matches = best_matches(
-        materialize(queries.withColumn("cell", home)),
-        materialize(eligible.withColumn("cell", home)),
-        boxes_in_reach,
-        depth + 1,
-        tiling,
-        decimals=DECIMALS,
-    )
-    ordered = F.sort_array(F.collect_list(F.struct("rank", "product_id", "score")))
-    lists = matches.groupBy("query").agg(ordered.alias("matches"))
+    lists = best_matches(queries, boxed, boxes_in_reach, search)
     others = F.filter("matches", lambda match: match["product_id"] != F.col("product_id"))
-    return (
-        lookup(served.drop("vector"), lists, ["query"], "inner")
-        .select("product_id", F.posexplode(F.filter(others, lambda _, at: at < F.col("depth"))))
-        .select(
-            "product_id",
-            (F.col("pos") + 1).alias("rank"),
-            F.col("col.product_id").alias("similar_product_id"),
-            F.col("col.score").alias("similarity"),
-        )
-    )
+    neighbours = F.filter(others, lambda _, at: at < F.col("depth")).alias("matches")
+    own_lists = served.join(lists, "query").select("product_id", neighbours)
+    return ranked_matches(own_lists, "product_id", "similar_product_id", "similarity")

@@ -7,12 +7,12 @@ The caller sorts products into *cells* and gives every query a home cell.
    query is scored against only those.
 
 Scoring happens in *tiles*: a slice of a cell's queries against a slice of its products. A cell
-with many of either is cut into more slices, so no task's work grows with the data or its skew.
+with many of either is cut into more slices, so no tile's work grows with the data or its skew.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,8 +24,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from basketry.frames import stack
-from basketry.operators.ranking import top_per_group
-from basketry.session import materialize
+from basketry.session import materialize, shuffle_partitions
 
 # The floor of a query that has fewer matches than it wants: anything would do.
 NO_FLOOR = -1e300
@@ -33,96 +32,140 @@ NO_FLOOR = -1e300
 # Callers use no more cells than this, which bounds the table of slice counts that is broadcast.
 MAX_CELLS = 2**16
 
-_QUERIES_AT_ONCE = 64
+_FIRST_PRODUCTS = 512
+_SCORES_AT_ONCE = 2**17
+
+# Rows of the queries, columns of the products and the scores of those pairs.
+Scored = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 @dataclass(frozen=True)
-class Tiling:
-    """The intended number of products in a cell, and of queries and of products in a tile."""
+class Search:
+    """How a search divides its work and how exact it is.
+
+    Attributes:
+        cell_size: the intended number of products in a cell.
+        tile_size: the intended number of queries, and of products, in a tile.
+        tail_reach: the largest cosine expected beyond the longest products; 1 is exact.
+        decimals: if set, scores are rounded to this many before they are ranked.
+    """
 
-    cell_size: int = 2048
-    tile_size: int = 4096
+    cell_size: int = 2**14
+    tile_size: int = 2**14
+    tail_reach: float = 1.0
+    decimals: int | None = None
 
 
 def best_matches(
     queries: DataFrame,
     products: DataFrame,
     cells_in_reach: Callable[[Column, Column], Column],
-    deepest: int,
-    tiling: Tiling,
+    search: Search,
     excluded: DataFrame | None = None,
-    decimals: int | None = None,
 ) -> DataFrame:
-    """Per ``query``, its best products with ``score`` and ``rank``; ties go to the smaller id.
+    """Per ``query``, its ``matches``: ``minus_score`` and ``product_id`` in ascending order.
 
     Args:
         queries: a unique ``query``, its ``vector``, home ``cell`` and wanted ``depth``.
         products: ``product_id``, ``vector`` and ``cell``.
-        cells_in_reach: from a query's vector and floor to the array of cells worth scoring.
-        deepest: no query's depth exceeds it.
-        tiling: how much work one task gets.
+        cells_in_reach: from a query's vector, and its floor divided by its length, to the array
+            of cells worth scoring.
+        search: the size of the tiles and the precision of the scores.
         excluded: pairs of ``query`` and ``product_id`` to leave out, with the product's ``cell``.
-        decimals: scores are rounded to this many before they are ranked.
     """
-    at_home = materialize(_score_in_tiles(queries, products, excluded, tiling, decimals))
-    further = F.array_remove(cells_in_reach(F.col("vector"), F.col("floor")), F.col("cell"))
-    visits = at_home.filter("first_slice").select(
-        "query", "depth", "vector", "floor", F.explode(further).alias("cell")
+    asked = queries.select("query", F.col("depth").cast("bigint"), "vector", "cell")
+    asked = asked.withColumn("floor", F.lit(NO_FLOOR))
+    unit_floor = F.coalesce(F.try_divide("floor", "length"), F.lit(NO_FLOOR))
+    further = F.array_remove(cells_in_reach(F.col("vector"), unit_floor), F.col("cell"))
+    travels = (F.col("product_slice") == 0) & (F.size("further") > 0)
+    at_home = materialize(
+        _score_in_tiles(asked, products, excluded, search)
+        .withColumn("further", further)
+        .select(
+            "query",
+            "depth",
+            "matches",
+            F.when(travels, F.struct("vector", "floor", "further")).alias("trip"),
+            (travels | (F.col("product_slices") > 1)).alias("is_partial"),
+        )
+    )
+    visits = at_home.select(
+        "query", "depth", "trip.vector", "trip.floor", F.explode("trip.further").alias("cell")
+    )
+    away = _score_in_tiles(visits, products, excluded, search).filter(F.size("matches") > 0)
+
+    # Each tile adds at most one list of ``depth``, and away from home only if it beats the floor.
+    merged = F.sort_array(F.flatten(F.collect_list("matches")))
+    kept = F.slice("merged", 1, F.least("depth", F.size("merged")).cast("int"))
+    return (
+        stack([at_home.filter("is_partial"), away])
+        .groupBy("query", "depth")
+        .agg(merged.alias("merged"))
+        .select("query", kept.alias("matches"))
+        .union(at_home.filter(~F.col("is_partial")).select("query", "matches"))
+    )
+
+
+def ranked_matches(lists: DataFrame, key: str, product: str, score: str) -> DataFrame:
+    """One row per entry of ``matches``: ``key``, ``rank`` and columns of the two given names."""
+    return lists.select(key, F.posexplode("matches")).select(
+        key,
+        (F.col("pos") + 1).alias("rank"),
+        F.col("col.product_id").alias(product),
+        (0.0 - F.col("col.minus_score")).alias(score),
     )
-    away = _score_in_tiles(visits, products, excluded, tiling, decimals)
-    matches = at_home.union(away).select("query", "depth", F.inline("matches"))
-    ranked = top_per_group(matches, ["query"], [F.desc("score"), "product_id"], deepest)
-    return ranked.filter(F.col("rank") <= F.col("depth")).drop("depth")
 
 
 def _score_in_tiles(
-    queries: DataFrame,
-    products: DataFrame,
-    excluded: DataFrame | None,
-    tiling: Tiling,
-    decimals: int | None,
+    queries: DataFrame, products: DataFrame, excluded: DataFrame | None, search: Search
 ) -> DataFrame:
     """One row per query and tile of its cell, with its best ``matches`` there."""
-    if "floor" not in queries.columns:
-        queries = queries.withColumn("floor", F.lit(NO_FLOOR))
-    rows = stack([queries, products.select("product_id", "vector", "cell")])
-    slices = rows.groupBy("cell").agg(
-        F.ceil(F.count("query") / tiling.tile_size).alias("query_slices"),
-        F.greatest(F.ceil(F.count("product_id") / tiling.tile_size), F.lit(1)).alias("product_slices"),
-    )
+
+    def slices_of(key: str) -> Column:
+        return F.ceil(F.count(key) / search.tile_size).cast("int")
 
     def own_or_every_slice(key: str, count: str) -> Column:
-        own = F.array(F.pmod(F.xxhash64(key), F.col(count)))
-        return F.explode(F.when(F.col(key).isNull(), F.sequence(F.lit(0), F.col(count) - 1)).otherwise(own))
+        own = F.array(F.pmod(F.hash(key), F.col(count)))
+        every = F.sequence(F.lit(0), F.col(count) - 1)
+        return F.explode(F.when(F.col(key).isNull(), every).otherwise(own))
 
-    def score(key: tuple[pa.Scalar, ...], tile: pa.Table) -> pa.Table:
-        scored = _score_tile(tile, decimals)
-        is_first = pa.repeat(key[-1].as_py() == 0, len(scored))
-        return scored.append_column("first_slice", is_first).cast(arrow_schema)
+    def score(tile: pa.Table) -> pa.Table:
+        return _score_tile(tile, search).select(schema.names).cast(arrow_schema)
 
+    rows = stack([queries, products.select("product_id", "vector", "cell")])
+    slices = rows.groupBy("cell").agg(
+        slices_of("query").alias("query_slices"),
+        F.greatest(slices_of("product_id"), F.lit(1)).alias("product_slices"),
+    )
     schema = StructType.fromDDL(
-        f"query string, depth bigint, vector {dict(rows.dtypes)['vector']}, cell int, floor double,"
-        " matches array<struct<product_id: string, score: double>>, first_slice boolean"
+        f"query string, depth bigint, vector {dict(rows.dtypes)['vector']}, cell int,"
+        " product_slice int, product_slices int, length double, floor double,"
+        " matches array<struct<minus_score: double, product_id: string>>"
     )
     arrow_schema = to_arrow_schema(schema)
+
+    # Tiles are few and costly, so they are dealt to the tasks in turn instead of by a hash.
+    turn = F.col("cell") + F.col("query_slice") * F.col("product_slices").cast("bigint")
+    tasks = shuffle_partitions(rows.sparkSession)
     return (
         (rows if excluded is None else stack([rows, excluded]))
-        .withColumn("depth", F.col("depth").cast("bigint"))
         .join(F.broadcast(slices.filter(F.col("query_slices") > 0)), "cell")
         .withColumn("query_slice", own_or_every_slice("query", "query_slices"))
         .withColumn("product_slice", own_or_every_slice("product_id", "product_slices"))
-        .drop("query_slices", "product_slices")
-        .groupBy("cell", "query_slice", "product_slice")
+        .withColumn("task", ((turn + F.col("product_slice")) % tasks).cast("int"))
+        .repartitionById(tasks, "task")
+        .groupBy("task", "cell", "query_slice", "product_slice")
         .applyInArrow(score, schema)
     )
 
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """A non-empty column of equally long arrays as a matrix of doubles."""
-    return np.asarray(pc.list_flatten(vectors), dtype=np.float64).reshape(len(vectors), -1)
+    """A column of equally long arrays as a matrix of doubles."""
+    values = np.asarray(pc.list_flatten(vectors), dtype=np.float64)
+    return values.reshape(len(vectors), len(values) // max(len(vectors), 1))
 
 
-def _score_tile(tile: pa.Table, decimals: int | None) -> pa.Table:
+def _score_tile(tile: pa.Table, search: Search) -> pa.Table:
     """A tile's rows name a query, a product, or both if that pair is excluded."""
     queries = tile.filter(tile["product_id"].is_null()).sort_by("depth")
     products = tile.filter(tile["query"].is_null()).sort_by("product_id")
@@ -130,54 +173,88 @@ def _score_tile(tile: pa.Table, decimals: int | None) -> pa.Table:
         "row": pc.index_in(tile["query"], queries["query"]),
         "column": pc.index_in(tile["product_id"], products["product_id"]),
     }
-    pairs = pa.table(places).drop_null()
-    excluded = np.zeros((len(queries), len(products)), dtype=bool)
-    excluded[pairs["row"].to_numpy(), pairs["column"].to_numpy()] = True
-
-    depths, floors = queries["depth"].to_numpy(), queries["floor"].to_numpy()
-    found = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
-    if len(queries) and len(products):
-        left, right = to_matrix(queries["vector"]), to_matrix(products["vector"])
-        longest = np.linalg.norm(right, axis=1).max()
-        slack = 1e-12 * longest * np.linalg.norm(left, axis=1) + (2 * 0.1**decimals if decimals else 0)
-        for start in range(0, len(left), _QUERIES_AT_ONCE):
-            some = slice(start, start + _QUERIES_AT_ONCE)
-            rough = left[some] @ right.T
-            rough[excluded[some]] = -np.inf
-            row, column = _shortlist(rough, depths[some].max(), floors[some], slack[some])
-            # A matrix product may round equal vectors differently; this sum does not.
-            scores = (left[row + start] * right[column]).sum(axis=1)
-            scores = np.round(scores, decimals) if decimals else scores
-            found.append(_keep_best(row + start, column, scores + 0.0, depths))
+    excluded = [np.asarray(each) for each in pa.table(places).drop_null().sort_by("row").columns]
+    left, right = to_matrix(queries["vector"]), to_matrix(products["vector"])
+    depths, floors = queries["depth"].to_numpy(), queries["floor"].to_numpy().copy()
 
-    row, column, scores = map(np.concatenate, zip(*found))
+    row, column, scores = _best_pairs(left, right, depths, floors, excluded, search)
+    ids = products["product_id"].take(column).combine_chunks()
+    matches = pa.StructArray.from_arrays([0.0 - scores, ids], ["minus_score", "product_id"])
     offsets = np.searchsorted(row, np.arange(len(queries) + 1))
-    is_full = np.diff(offsets) == depths
-    new_floors = np.full(len(queries), NO_FLOOR)
-    new_floors[is_full] = scores[offsets[1:][is_full] - 1]
-    matches = pa.StructArray.from_arrays(
-        [products["product_id"].take(column).combine_chunks(), pa.array(scores)], ["product_id", "score"]
-    )
     return (
-        queries.select(["query", "depth", "vector", "cell"])
-        .append_column("floor", pa.array(new_floors))
+        queries.drop_columns("floor")
+        .append_column("length", pa.array(np.linalg.norm(left, axis=1)))
+        .append_column("floor", pa.array(floors))
         .append_column("matches", pa.ListArray.from_arrays(offsets, matches))
     )
 
 
+def _best_pairs(
+    left: np.ndarray,
+    right: np.ndarray,
+    depths: np.ndarray,
+    floors: np.ndarray,
+    excluded: list[np.ndarray],
+    search: Search,
+) -> Scored:
+    """Each left row's best right rows, in order. ``floors`` is raised as they are found.
+
+    The right rows are taken in doubling batches from the longest down, and a left row drops out
+    once the rest are too short to reach its floor.
+    """
+    left_lengths, right_lengths = np.linalg.norm(left, axis=1), np.linalg.norm(right, axis=1)
+    longest = right_lengths.max(initial=0)
+    slack = 1e-12 * longest * left_lengths + (2 * 0.1**search.decimals if search.decimals else 0)
+
+    def contenders(rows: np.ndarray, columns: np.ndarray) -> Iterator[Scored]:
+        struck = np.isin(excluded[0], rows) & np.isin(excluded[1], columns)
+        struck_rows = rows.searchsorted(excluded[0][struck])
+        struck_columns = columns.searchsorted(excluded[1][struck])
+        batch, step = right[columns].T, max(_SCORES_AT_ONCE // len(columns), 1)
+        for first in range(0, len(rows), step):
+            some = rows[first : first + step]
+            rough = left[some] @ batch
+            here = slice(*struck_rows.searchsorted([first, first + step]))
+            rough[struck_rows[here] - first, struck_columns[here]] = -np.inf
+            row, column = _shortlist(rough, depths[some].max(), floors[some], slack[some])
+            row, column = some[row], columns[column]
+            # A matrix product may round equal vectors differently; this sum does not.
+            scores = (left[row] * right[column]).sum(axis=1)
+            yield row, column, scores.round(search.decimals) if search.decimals else scores
+
+    longest_first = np.argsort(-right_lengths, kind="stable")
+    best, final, start = (np.empty(0, int), np.empty(0, int), np.empty(0)), [], 0
+    while start < len(right):
+        columns = np.sort(longest_first[start : max(2 * start, _FIRST_PRODUCTS)])
+        reachable = right_lengths[columns].max() * (search.tail_reach if start else 1.0)
+        stays = floors - slack <= left_lengths * reachable
+        final.append([part[~stays[best[0]]] for part in best])
+        staying = [part[stays[best[0]]] for part in best]
+        found = zip(staying, *contenders(np.flatnonzero(stays), columns))
+        best = _keep_best(*map(np.concatenate, found), depths, floors)
+        start += len(columns)
+    row, column, scores = map(np.concatenate, zip(best, *final))
+    order = np.argsort(row, kind="stable")
+    return row[order], column[order], scores[order]
+
+
 def _shortlist(
     rough: np.ndarray, depth: int, floors: np.ndarray, slack: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """Row and column of every score that could be among its row's best, ties included."""
-    last = max(rough.shape[1] - depth, 0)
-    bar = np.maximum(np.partition(rough, last, axis=1)[:, last], floors) - slack
-    return np.divmod(np.flatnonzero(rough >= bar[:, None]), rough.shape[1])
+    passed = rough >= (floors - slack)[:, None]
+    if np.count_nonzero(passed) > 2 * depth * len(rough):
+        last_wanted = np.partition(rough, -depth, axis=1)[:, -depth]
+        passed &= rough >= (last_wanted - slack)[:, None]
+    return np.divmod(np.flatnonzero(passed), rough.shape[1])
 
 
 def _keep_best(
-    row: np.ndarray, column: np.ndarray, scores: np.ndarray, depths: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each row's best entries, in order; the input is sorted by row and column."""
-    order = np.lexsort((-scores, row))
-    kept = order[np.arange(len(row)) - np.searchsorted(row, row) < depths[row]]
-    return row[kept], column[kept], scores[kept]
+    row: np.ndarray, column: np.ndarray, scores: np.ndarray, depths: np.ndarray, floors: np.ndarray
+) -> Scored:
+    """Each row's best entries, in order; the last entry of a full row becomes its floor."""
+    order = np.lexsort((column, -scores, row))
+    row, column, scores = row[order], column[order], scores[order]
+    still_wanted = depths[row] - (np.arange(len(row)) - row.searchsorted(row))
+    floors[row[still_wanted == 1]] = scores[still_wanted == 1]
+    return row[still_wanted > 0], column[still_wanted > 0], scores[still_wanted > 0]

@@ -70,7 +70,8 @@ def notebook_customer_features(spark: SparkSession, source: str, output: str | N
     with run.store("notebook_features").new_version() as version:
         path = version.folder.path_of("customer_features.csv")
         write_csv(table, path)
-    return read_csv(spark, path, table.schema)
+    # No id is null, so a null one is an empty id that CSV could not tell from it.
+    return read_csv(spark, path, table.schema).fillna({PERSON: ""})
 
 
 @stage("feature_scaling", needs=(purchase_features,))

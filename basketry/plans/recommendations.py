@@ -12,10 +12,11 @@ from basketry.operators import collaborative, evaluation, recommender
 from basketry.operators.catalogue import with_category
 from basketry.operators.collaborative import of_kind
 from basketry.operators.evaluation import LIST_LENGTH
+from basketry.operators.factorisation import train_factors
 from basketry.operators.purchases import CUSTOMER, PRODUCT, hold_out_last_orders
 from basketry.operators.recommender import TOP_N, Recommender
 from basketry.operators.similarity import nearest_products
-from basketry.operators.vector_search import Tiling
+from basketry.operators.vector_search import Search
 from basketry.plans.catalogue import vectors_in
 from basketry.plans.purchases import matrix_in
 from basketry.plans.run import Run, owners_in, stage
@@ -34,7 +35,7 @@ def recommender_bundle(shop: Marketplace, version: Version) -> None:
 
     def collaborative_side() -> None:
         matrix = version.write(matrix_in(shop), "interactions")
-        version.write(collaborative.train_factors(matrix), "factors", partition_by="kind")
+        version.write(train_factors(matrix), "factors", partition_by="kind")
 
     def content_side() -> None:
         vectors = version.write(vectors_in(shop), "product_vectors")
@@ -67,21 +68,25 @@ def hybrid_recommendations(spark: SparkSession, source: str, output: str | None
     return Run(spark, source, output).build(recommendation_table).read()
 
 
+def _collaborative_top(run: Run, top_n: int, search: Search) -> DataFrame:
+    model = saved_recommender(run.finish(recommender_bundle))
+    customers = of_kind(model.factors, CUSTOMER).withColumn("depth", F.lit(top_n))
+    products = of_kind(model.factors, PRODUCT)
+    return collaborative.best_unbought(customers, products, model.interactions, search)
+
+
 def cf_recommendations(
-    spark: SparkSession, source: str, output: str | None = None, top_n: int = TOP_N, reach: float = 1.0
+    spark: SparkSession, source: str, output: str | None = None, top_n: int = TOP_N
 ) -> DataFrame:
     """Every buyer's best unbought products by the collaborative model alone."""
-    model = saved_recommender(Run(spark, source, output).finish(recommender_bundle))
-    customers = of_kind(model.factors, CUSTOMER).withColumn("depth", F.lit(top_n))
-    products = of_kind(model.factors, PRODUCT)
-    return collaborative.best_unbought(customers, products, model.interactions, top_n, reach)
+    return _collaborative_top(Run(spark, source, output), top_n, Search())
 
 
 def approx_cf_recommendations(
     spark: SparkSession, source: str, output: str | None = None, top_n: int = TOP_N
 ) -> DataFrame:
     """Nearly the best collaborative products, with true scores, from a narrower search."""
-    return cf_recommendations(spark, source, output, top_n, collaborative.APPROXIMATE_REACH)
+    return _collaborative_top(Run(spark, source, output), top_n, collaborative.APPROXIMATE)
 
 
 def _beside_content_side(
@@ -115,7 +120,8 @@ def popularity_hybrid_recommendations(spark: SparkSession, source: str, top_n: i
 
     tables = _beside_content_side(shop, top_n, purchase_side)
     # Everyone ranks products alike, so a small first band is enough for all but big buyers.
-    model = Recommender(*tables, neighbour_depth=top_n, decimals=10, tiling=Tiling(cell_size=16 * top_n))
+    search = Search(cell_size=16 * top_n)
+    model = Recommender(*tables, neighbour_depth=top_n, decimals=10, search=search)
     return model.for_everyone(top_n)
 
 
@@ -135,7 +141,7 @@ def evaluate_hit_rate(
     def purchase_side() -> tuple[DataFrame, ...]:
         pairs = _held_out_pairs(run.shop)
         matrix = evaluation.training_matrix(pairs)
-        return pairs, matrix, materialize(collaborative.train_factors(matrix))
+        return pairs, matrix, materialize(train_factors(matrix))
 
     pairs, *tables = _beside_content_side(run.shop, top_n, purchase_side)
     asks = evaluation.evaluated_persons(pairs).withColumn("top_n", F.lit(top_n))

@@ -1,0 +1,49 @@
+"""One Spark session and three marketplaces for all tests."""
+
+import os
+from pathlib import Path
+
+import pytest
+
+from basketry.session import build_session
+from tests.odd_market import odd_tables
+from tests.support import Market, make_market
+
+
+@pytest.fixture(scope="session")
+def spark(tmp_path_factory):
+    settings = {
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        "spark.sql.shuffle.partitions": "4",
+        # A zone with summer time shows any result that wrongly depends on the zone.
+        "spark.sql.session.timeZone": "America/New_York",
+        "spark.driver.memory": "4g",
+        # The tests are many small jobs, which do not repay the optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.ui.showConsoleProgress": "false",
+        "spark.log.level": "FATAL",
+    }
+    return build_session("local[*]", settings)
+
+
+@pytest.fixture(scope="session")
+def sample(tmp_path_factory):
+    """A realistic marketplace, large enough for the models to learn something."""
+    source = Path(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return Market(str(source), str(tmp_path_factory.mktemp("sample")))
+
+
+@pytest.fixture(scope="session")
+def odd(tmp_path_factory):
+    return make_market(tmp_path_factory.mktemp("odd"), odd_tables())
+
+
+@pytest.fixture(scope="session")
+def empty(tmp_path_factory):
+    return make_market(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(scope="session", params=["sample", "odd"])
+def market(request):
+    return request.getfixturevalue(request.param)
