@@ -24,13 +24,14 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> Data
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
-def lookup(rows: DataFrame, totals: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join ``rows``, where one key may be very frequent, to a frame just aggregated by ``keys``.
+def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Join ``rows``, where one key may be very frequent, to a table already partitioned by key.
 
     Adaptive execution splits a skewed join only if both sides come straight from a shuffle.
-    A plain join would reuse the aggregate's partitioning and leave the hot key to one task;
-    joining on the keys packed into a struct prevents that. ``totals`` has no null keys.
+    A plain join would reuse the partitioning that an aggregate or join gave ``table`` and leave
+    the hot key to one task; joining on the keys packed into a struct prevents that. ``table``
+    has no null keys.
     """
-    values = [name for name in totals.columns if name not in keys]
-    packed = totals.select(F.struct(*keys).alias("packed_key"), *values)
+    values = [name for name in table.columns if name not in keys]
+    packed = table.select(F.struct(*keys).alias("packed_key"), *values)
     return rows.join(packed, F.struct(*keys) == F.col("packed_key"), how).drop("packed_key")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketry.operators.scaling import Scaling
+from basketry.session import materialize
 
 UNKNOWN = "unknown"
 ENGLISH_NAME = "product_category_name_english"
@@ -39,6 +40,7 @@ def category_codes(catalogue: DataFrame) -> DataFrame:
 def product_vectors(catalogue: DataFrame) -> DataFrame:
     """Each product's category and its six content values, standardised over the catalogue."""
     coded = catalogue.join(category_codes(catalogue), "category")
+    coded = materialize(coded.select("product_id", "category", *CONTENT.values()))
     scaling = Scaling.fit(coded, list(CONTENT.values()))
     scaled = coded.select("product_id", "category", *scaling.columns())
     return scaled.toDF("product_id", "category", *VECTOR_COLUMNS)

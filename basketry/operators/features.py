@@ -168,13 +168,21 @@ def feature_snapshots(
         .agg(F.min("booked_on").alias("booked_on"), *_sums())
         .withColumn("num_products", F.col("product").isNotNull().cast("int"))
     )
-    carried = (
-        add_up(entries, [PERSON, "booked_on"])
-        .withColumn("as_of", F.explode(F.array(*calendar, never)))
-        .filter(F.col("booked_on") <= F.col("as_of"))
+    in_time = Window.partitionBy(PERSON).orderBy("booked_on")
+    so_far = in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    totals = add_up(entries.filter(F.col("booked_on").isNotNull()), [PERSON, "booked_on"]).select(
+        PERSON,
+        "booked_on",
+        F.lead("booked_on").over(in_time).alias("changed_on"),
+        F.max("last_purchase_at").over(so_far).alias("last_purchase_at"),
+        *[F.sum(name).over(so_far).alias(name) for name in (*ADDITIVE, "num_products")],
+    )
+    as_of, changed_on = F.col("as_of"), F.col("changed_on")
+    return (
+        totals.withColumn("as_of", F.explode(F.array(*calendar, never)))
+        .filter((F.col("booked_on") <= as_of) & (changed_on.isNull() | (as_of < changed_on)))
+        .select("as_of", PERSON, *feature_columns(as_of))
     )
-    totals = add_up(carried, ["as_of", PERSON])
-    return totals.select("as_of", PERSON, *feature_columns(F.col("as_of")))
 
 
 def merge_totals(stored: DataFrame | None, facts: DataFrame, new_pairs: DataFrame) -> DataFrame:

@@ -1,0 +1,112 @@
+"""Fitting the five-class head of a pretrained text model to our own reviews.
+
+The encoder stays frozen, so each text goes through it once. In an epoch, every shard of the
+examples runs mini-batch descent from the same weights, and Spark averages the results (McDonald
+et al., "Distributed Training Strategies for the Structured Perceptron").
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from basketry.functions.lots import SEED, lot
+from basketry.functions.text import STARS
+from basketry.operators.text_models import ModelLoader
+from basketry.operators.vector_search import to_matrix
+from basketry.sources.schemas import REVIEW_KEY
+
+EPOCHS = 2
+BATCH_SIZE = 16
+LEARNING_RATE = 0.3
+ROWS_PER_SHARD = 20_000
+
+
+def _inputs(embeddings: np.ndarray) -> np.ndarray:
+    """Embeddings at unit length, whatever the encoder's scale, and a constant for the bias."""
+    lengths = np.maximum(np.linalg.norm(embeddings, axis=1, keepdims=True), 1e-12)
+    return np.column_stack([embeddings / lengths, np.ones(len(embeddings))])
+
+
+@dataclass(frozen=True)
+class Head:
+    """A softmax layer: one row of ``weights`` per input, one column per star."""
+
+    weights: np.ndarray
+
+    def stars(self, embeddings: np.ndarray) -> np.ndarray:
+        """The most likely score for each embedding."""
+        return (_inputs(embeddings) @ self.weights).argmax(axis=1) + 1
+
+    def predict(self, embedded: DataFrame) -> DataFrame:
+        """Add ``predicted_sentiment`` for the column ``embedding``."""
+
+        def stars(embeddings: pa.Array) -> pa.Array:
+            return pa.array(self.stars(to_matrix(embeddings)), pa.int32())
+
+        return embedded.withColumn("predicted_sentiment", F.arrow_udf(stars, "int")("embedding"))
+
+    def on_top_of(self, load_encoder: ModelLoader) -> ModelLoader:
+        """The whole tuned model, which answers texts with labels such as '4 stars'."""
+
+        def load() -> Callable[[list[str]], list[str]]:
+            encode = load_encoder()
+            return lambda texts: [f"{n} stars" for n in self.stars(np.asarray(encode(texts)))]
+
+        return load
+
+
+def _descend(weights: np.ndarray, inputs: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """The weights after one pass of AdaGrad on the cross-entropy."""
+    weights, squares = weights.copy(), np.full_like(weights, 1e-3)
+    for start in range(0, len(inputs), BATCH_SIZE):
+        batch = slice(start, start + BATCH_SIZE)
+        logits = inputs[batch] @ weights
+        odds = np.exp(logits - logits.max(axis=1, keepdims=True))
+        errors = odds / odds.sum(axis=1, keepdims=True) - np.eye(len(STARS))[labels[batch]]
+        gradient = inputs[batch].T @ errors / BATCH_SIZE
+        squares += gradient**2
+        weights -= LEARNING_RATE * gradient / np.sqrt(squares)
+    return weights
+
+
+def _after_epoch(head: Head, shuffled: DataFrame, shards: int) -> Head:
+    def train_shard(shard: pa.Table) -> pa.Table:
+        shard = shard.sort_by("lot")
+        inputs = _inputs(to_matrix(shard["embedding"]))
+        weights = _descend(head.weights, inputs, shard["label"].to_numpy())
+        return pa.table({"weights": [weights.ravel()]})
+
+    averaged = (
+        shuffled.groupBy(F.floor(F.col("lot") * shards))
+        .applyInArrow(train_shard, "weights array<double>")
+        .select(F.posexplode("weights"))
+        .groupBy("pos")
+        .agg(F.avg("col").alias("weight"))
+        .toArrow()
+    )
+    return Head(averaged.sort_by("pos")["weight"].to_numpy().reshape(head.weights.shape))
+
+
+def train_head(
+    examples: DataFrame,
+    epochs: int = EPOCHS,
+    seed: int = SEED,
+    rows_per_shard: int = ROWS_PER_SHARD,
+) -> Iterator[Head]:
+    """The head after each epoch on stored reviews with their ``embedding`` and ``label``."""
+    rows, width = examples.agg(F.count("*"), F.max(F.size("embedding"))).first()
+    if not rows:
+        raise ValueError("Fine-tuning needs reviews that have both a text and a score.")
+    head = Head(np.zeros((width + 1, len(STARS))))
+    for epoch in range(epochs):
+        order = lot(REVIEW_KEY, f"epoch {epoch}", seed).alias("lot")
+        shuffled = examples.select("embedding", "label", order)
+        head = _after_epoch(head, shuffled, math.ceil(rows / rows_per_shard))
+        yield head

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketry.functions.lots import SEED, lot
-from basketry.operators.partial_sums import sum_over_rows
+from basketry.operators.partial_sums import in_chunks, sum_over_rows
 from basketry.session import spread
 
 STARTS = 10
@@ -48,11 +48,11 @@ class Clustering:
 
 
 def squared_distances(rows: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """The squared Euclidean distance of each row to each centre."""
-    distances = rows @ (-2 * centres.T)
-    distances += (centres**2).sum(axis=1)
-    distances += (rows**2).sum(axis=1)[:, None]
-    return np.maximum(distances, 0, out=distances)
+    """The squared Euclidean distance of each row to each centre, as one matrix product."""
+    left = np.column_stack([rows, np.vecdot(rows, rows), np.ones(len(rows))])
+    right = np.vstack([-2 * centres.T, np.ones(len(centres)), np.vecdot(centres, centres)])
+    distances = left @ right
+    return np.abs(distances, out=distances)
 
 
 def nearest(rows: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -83,9 +83,9 @@ def cluster(
     if not ks:
         return {}
     coordinates = points.drop(key)
-    summary = _sum_into_anchors(spread(coordinates), anchors)
+    sums = _sum_into_anchors(spread(coordinates), anchors)
     random = {k: np.random.default_rng([seed, k]) for k in ks}
-    seeded = [_seed_start(summary, anchors, k, random[k]) for k in ks for _ in range(starts)]
+    seeded = [_seed_start(sums, anchors, k, random[k]) for k in ks for _ in range(starts)]
     measured, _ = _assign_all(coordinates, seeded)
     best = [_first_best(measured[at : at + starts]) for at in range(0, len(measured), starts)]
     return dict(sorted(_refine(coordinates, anchors, best, rows).items()))
@@ -105,11 +105,21 @@ def _draw_anchors(points: DataFrame, key: str, rows: int, needed: int, seed: int
     return anchors
 
 
-def _sum_into_anchors(coordinates: DataFrame, anchors: np.ndarray) -> Clustering:
-    """On a grid the arithmetic is exact, so ties fall the same way however rows are divided."""
-    on_grid = coordinates.select([F.rint(coordinates[n] * _GRID) / _GRID for n in coordinates.columns])
-    (summary,), _ = _assign_all(on_grid.toDF(*coordinates.columns), [np.rint(anchors * _GRID) / _GRID])
-    return summary
+def _sum_into_anchors(coordinates: DataFrame, anchors: np.ndarray) -> np.ndarray:
+    """Per anchor, the number of rows nearest to it, followed by their summed coordinates.
+
+    On a grid the arithmetic is exact, so ties fall the same way however the rows are divided.
+    """
+
+    def on_grid(points: np.ndarray) -> np.ndarray:
+        return np.rint(points * _GRID) / _GRID
+
+    def summarise(rows: np.ndarray) -> np.ndarray:
+        rows, targets = on_grid(rows), on_grid(anchors)
+        labels = np.concatenate([nearest(some, targets) for some in in_chunks(rows, 256)])
+        return _sums_by_label(labels, np.column_stack([np.ones(len(rows)), rows]), len(anchors))
+
+    return sum_over_rows(coordinates, summarise, (len(anchors), 1 + anchors.shape[1]))
 
 
 def _first_best(starts: list[Clustering]) -> Clustering:
@@ -133,7 +143,7 @@ def _assign_all(
             labels = distances.argmin(axis=1)
             moved = labels != (nearest(rows, before[index]) if before else labels)
             cost = distances[np.arange(len(rows)), labels]
-            values = np.column_stack([np.ones(len(rows)), cost, moved, rows])
+            values = np.column_stack([cost, moved, np.ones(len(rows)), rows])
             tables.append(_sums_by_label(labels, values, len(centres)))
         return np.vstack(tables)
 
@@ -141,13 +151,16 @@ def _assign_all(
     sums = sum_over_rows(coordinates, summarise, (ends[-1], 3 + centre_sets[0].shape[1]))
     clusterings, moved_rows = [], []
     for centres, table in zip(centre_sets, np.split(sums, ends[:-1])):
-        sizes, costs, moved = table[:, :3].T
-        means = table[:, 3:] / np.maximum(sizes, 1)[:, None]
-        clusterings.append(Clustering(centres, sizes, means, float(costs.sum())))
+        costs, moved, sizes = table[:, :3].T
+        clusterings.append(Clustering(centres, sizes, _means(table[:, 2:]), float(costs.sum())))
         moved_rows.append(moved.sum())
     return clusterings, moved_rows
 
 
+def _means(sums: np.ndarray) -> np.ndarray:
+    return sums[:, 1:] / np.maximum(sums[:, :1], 1)
+
+
 def _revived(means: np.ndarray, sizes: np.ndarray, anchors: np.ndarray) -> np.ndarray:
     """The means as next centres; an empty cluster starts anew at the most remote anchor."""
     centres, placed = means.copy(), sizes > 0
@@ -158,10 +171,10 @@ def _revived(means: np.ndarray, sizes: np.ndarray, anchors: np.ndarray) -> np.nd
 
 
 def _seed_start(
-    summary: Clustering, anchors: np.ndarray, k: int, random: np.random.Generator
+    weighted: np.ndarray, anchors: np.ndarray, k: int, random: np.random.Generator
 ) -> np.ndarray:
     """Initial centres from greedy k-means++ and Lloyd's algorithm on the anchors' weighted sums."""
-    spots, weights = summary.means, summary.sizes
+    spots, weights = _means(weighted), weighted[:, 0]
     chosen, gaps, odds = [], np.full(len(spots), np.inf), weights
     while len(chosen) < k:
         tickets = random.random(2 + int(np.log(k)) if chosen else 1)
@@ -174,13 +187,12 @@ def _seed_start(
         odds = weights * gaps
 
     centres, labels = spots[chosen], None
-    weighted = np.column_stack([weights, spots * weights[:, None]])
     for _ in range(MAX_ITERATIONS):
         labels, before = nearest(spots, centres), labels
         if np.array_equal(labels, before):
             break
         sums = _sums_by_label(labels, weighted, k)
-        centres = _revived(sums[:, 1:] / np.maximum(sums[:, :1], 1), sums[:, 0], anchors)
+        centres = _revived(_means(sums), sums[:, 0], anchors)
     return centres
 
 

@@ -7,11 +7,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_ROWS_AT_ONCE = 1024
+
+def in_chunks(rows: np.ndarray, size: int) -> list[np.ndarray]:
+    """The rows in pieces small enough for their intermediate results to stay in the CPU cache."""
+    return [rows[start : start + size] for start in range(0, len(rows), size)]
 
 
 def sum_over_rows(
-    points: DataFrame, summarise: Callable[[np.ndarray], np.ndarray], shape: tuple[int, ...]
+    points: DataFrame,
+    summarise: Callable[[np.ndarray], np.ndarray],
+    shape: tuple[int, ...],
+    rows_at_once: int = 4096,
 ) -> np.ndarray:
     """Add up ``summarise`` over all rows of a frame of doubles, given to it as small matrices.
 
@@ -23,8 +29,8 @@ def sum_over_rows(
         total = np.zeros(shape)
         for batch in batches:
             rows = np.column_stack([column.to_numpy() for column in batch.columns])
-            for start in range(0, len(rows), _ROWS_AT_ONCE):
-                total += summarise(rows[start : start + _ROWS_AT_ONCE])
+            for some in in_chunks(rows, rows_at_once):
+                total += summarise(some)
         cells = np.flatnonzero(total)
         yield pa.record_batch({"cell": cells, "value": total.ravel()[cells]})
 

@@ -22,10 +22,13 @@ def order_owners(orders: DataFrame, customers: DataFrame) -> DataFrame:
     return orders.join(persons, "customer_id").select("order_id", "customer_id", PERSON, PURCHASED_AT)
 
 
+def _units(items: DataFrame, *columns: str) -> DataFrame:
+    return items.select(*ITEM_KEY, "product_id", *columns).distinct()
+
+
 def purchases(items: DataFrame, owners: DataFrame, *item_columns: str) -> DataFrame:
     """One row per unit that a person bought, with its product and the columns of ``owners``."""
-    units = items.select(*ITEM_KEY, "product_id", *item_columns).distinct()
-    return units.join(owners, "order_id")
+    return _units(items, *item_columns).join(owners, "order_id")
 
 
 def interaction_matrix(bought: DataFrame) -> DataFrame:
@@ -102,7 +105,7 @@ def hold_out_last_orders(items: DataFrame, owners: DataFrame) -> DataFrame:
         F.col("last_order_id").alias("order_id"), F.lit(HOLDOUT).alias("split")
     )
     marked = orders.join(last, "order_id", "left").fillna({"split": TRAIN})
-    return purchases(items, marked).select(*ITEM_KEY, *PAIR, "split")
+    return lookup(_units(items), marked, ["order_id"], "inner").select(*ITEM_KEY, *PAIR, "split")
 
 
 def with_novelty(split: DataFrame) -> DataFrame:

@@ -77,13 +77,14 @@ def score_reviews(reviews: DataFrame, model: SentimentModel) -> DataFrame:
     return scored.select(*REVIEW_KEY, "review_score", "predicted_sentiment").distinct()
 
 
-def validation_quality(predictions: DataFrame) -> DataFrame:
+def validation_quality(predictions: DataFrame, train_rows: int) -> DataFrame:
     """One row: the accuracy on held-out rows, next to that of always naming the largest class."""
     right = F.count_if(F.col("predicted_sentiment") == F.col("label") + 1)
     return (
         predictions.groupBy("label")
         .agg(F.count("*").alias("rows"), right.alias("right"))
         .agg(
+            F.lit(train_rows).cast("bigint").alias("train_rows"),
             F.coalesce(F.sum("rows"), F.lit(0)).alias("validation_rows"),
             (F.max("rows") / F.sum("rows")).alias("majority_accuracy"),
             (F.sum("right") / F.sum("rows")).alias("accuracy"),

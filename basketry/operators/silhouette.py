@@ -34,10 +34,12 @@ def mean_silhouettes(
     def summarise(chunk: np.ndarray) -> np.ndarray:
         member_of = np.hstack([np.eye(len(each))[nearest(chunk, each)] for each in centre_sets])
         distances = squared_distances(chunk, probe_points)
-        return np.column_stack([member_of.sum(axis=0), member_of.T @ np.sqrt(distances, out=distances)])
+        np.sqrt(distances, out=distances)
+        return np.column_stack([member_of.sum(axis=0), member_of.T @ distances])
 
     ends = np.cumsum([len(centres) for centres in centre_sets])
-    sums = sum_over_rows(points.drop(key), summarise, (ends[-1], 1 + len(probe_points)))
+    shape = (ends[-1], 1 + len(probe_points))
+    sums = sum_over_rows(points.drop(key), summarise, shape, rows_at_once=128)
     return [
         _mean_silhouette(nearest(probe_points, centres), table[:, 0], table[:, 1:].T)
         for centres, table in zip(centre_sets, np.split(sums, ends[:-1]))

@@ -56,7 +56,7 @@ class Boxes:
             return boxes
         wanted = max(count * _SAMPLED_PER_BOX, cell_size)
         sample = products.filter(lot(["product_id"], "boxes") * rows < wanted).limit(2 * wanted)
-        inside = {1: to_matrix(sample.select("vector").toArrow()["vector"])}
+        inside = {1: np.unique(to_matrix(sample.select("vector").toArrow()["vector"]), axis=0)}
         for node in range(1, count):
             points = inside.pop(node)
             if len(points):
@@ -123,15 +123,15 @@ def nearest_products(
         reach: the part of its radius within which a product looks into other boxes; 1 is exact.
         search: the size of the boxes and tiles, and the decimals of a similarity.
     """
-    catalogue = materialize(_directions(vectors))
+    catalogue = _directions(vectors)
     served = catalogue.withColumn("depth", F.lit(depth))
     if wanted is not None:
         served = catalogue.join(wanted, "product_id")
 
     # Ties go to the smaller id, so of identical products only the first few can ever be chosen.
     # Everything is taken one deeper, because a product finds itself among its matches.
-    eligible = materialize(top_per_group(catalogue, ["query"], ["product_id"], depth + 1))
-    boxes = Boxes.fit(eligible, search.cell_size)
+    eligible = top_per_group(catalogue, ["query"], ["product_id"], depth + 1)
+    boxes = Boxes.fit(catalogue, search.cell_size)
     boxed = materialize(eligible.withColumn("cell", boxes.within(F.col("vector"), F.lit(0.0))[0]))
     queries = boxed.filter(F.col("rank") == 1).withColumn("depth", F.lit(depth + 1))
     if wanted is not None:

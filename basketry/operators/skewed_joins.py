@@ -1,0 +1,75 @@
+"""Left joins of a parent table to several child tables in which one key may be very frequent.
+
+Adaptive execution splits neither the right side of a left join nor joins chained on one key, so
+the rows of a hot key would all meet in one task. Here each child's rows of such a key are cut
+into slices, and every combination of one slice per child is a *cell* that is joined on its own.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from basketry.frames import small_frame, stack
+from basketry.functions.lots import SEED
+
+ROWS_PER_SLICE = 200_000
+
+_SAMPLED_PER_SLICE = 100
+_MAX_SLICED_KEYS = 4096
+
+
+def left_join_all(
+    parent: DataFrame, children: Sequence[DataFrame], key: str, rows_per_slice: int = ROWS_PER_SLICE
+) -> DataFrame:
+    """The rows that chaining ``join(child, key, "left")`` gives; only the key is in two tables."""
+    hot = _slice_counts(children, key, rows_per_slice)
+    if not hot:
+        for child in children:
+            parent = parent.join(child, key, "left")
+        return parent
+
+    ddl = f"{key} {parent.schema[key].dataType.simpleString()}, slices array<bigint>"
+    grid = F.broadcast(small_frame(parent.sparkSession, hot, ddl))
+    slices = [F.coalesce(F.col("slices")[index], F.lit(1)) for index in range(len(children))]
+    axes = [f"slice_{index}" for index in range(len(children))]
+
+    def in_cells(rows: DataFrame, own_axis: str | None = None) -> DataFrame:
+        placed = rows.join(grid, key, "left")
+        for axis, count in zip(axes, slices):
+            own = F.pmod(F.xxhash64(*rows.columns), count)
+            every = F.explode(F.sequence(F.lit(0), count - 1))
+            placed = placed.withColumn(axis, own if axis == own_axis else every)
+        return placed
+
+    joined = in_cells(parent)
+    for child, axis, count in zip(children, axes, slices):
+        rows = in_cells(child, axis).drop("slices").withColumn("matched", F.lit(True))
+        # A key that was sliced has rows, so a slice that happens to be empty must not add nulls.
+        joined = joined.join(rows, [key, *axes], "left").filter(F.col("matched") | (count == 1))
+        joined = joined.drop("matched")
+    return joined.drop("slices", *axes)
+
+
+def _slice_counts(children: Sequence[DataFrame], key: str, rows_per_slice: int) -> list:
+    """The most frequent keys with their number of slices in each child, judged from a sample."""
+    share = min(_SAMPLED_PER_SLICE / rows_per_slice, 1.0)
+
+    def slices_in(child: int) -> Column:
+        rows = F.count_if(F.col("child") == child) / share
+        return F.greatest(F.ceil(rows / rows_per_slice), F.lit(1))
+
+    sampled = stack(
+        child.select(key, F.lit(index).alias("child")).sample(share, SEED)
+        for index, child in enumerate(children)
+    )
+    return (
+        sampled.groupBy(key)
+        .agg(F.array(*map(slices_in, range(len(children)))).alias("slices"))
+        .filter(F.array_max("slices") > 1)
+        .orderBy(F.array_max("slices").desc())
+        .limit(_MAX_SLICED_KEYS)
+        .collect()
+    )

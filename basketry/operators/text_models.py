@@ -10,18 +10,24 @@ import numpy as np
 from pyspark.ml.functions import predict_batch_udf
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, DataType, FloatType, StringType
 
 from basketry.session import materialize, shuffle_partitions
 
-# Called once in each Python worker. What it returns answers a batch of texts with as many.
-ModelLoader = Callable[[], Callable[[list[str]], Sequence[str]]]
+# Called once in each Python worker. What it returns gives one answer for each text of a batch.
+ModelLoader = Callable[[], Callable[[list[str]], Sequence]]
 
 BATCH_SIZE = 32
+EMBEDDING = ArrayType(FloatType())
 
 
 def with_model_answers(
-    rows: DataFrame, text: str, answer: str, load_model: ModelLoader, batch_size: int = BATCH_SIZE
+    rows: DataFrame,
+    text: str,
+    answer: str,
+    load_model: ModelLoader,
+    answer_type: DataType = StringType(),
+    batch_size: int = BATCH_SIZE,
 ) -> DataFrame:
     """Add the model's answer to the column ``text``, which has no nulls, as the column ``answer``.
 
@@ -31,9 +37,9 @@ def with_model_answers(
 
     def load_predictor() -> Callable[[np.ndarray], np.ndarray]:
         model = load_model()
-        return lambda texts: np.array(model(texts.tolist()), dtype=object)
+        return lambda texts: np.asarray(model(texts.tolist()))
 
-    predict = predict_batch_udf(load_predictor, return_type=StringType(), batch_size=batch_size)
+    predict = predict_batch_udf(load_predictor, return_type=answer_type, batch_size=batch_size)
     answers = (
         rows.select(text)
         .distinct()
@@ -44,37 +50,60 @@ def with_model_answers(
     return rows.join(materialize(answers), text).select(*rows.columns, answer)
 
 
+class _OnnxTransformer:
+    """A transformer in the usual layout of an export: ``model.onnx`` and its two JSON files."""
+
+    def __init__(self, folder: str, max_tokens: int):
+        import onnxruntime
+        from tokenizers import Tokenizer
+
+        self.config = json.loads(Path(folder, "config.json").read_text(encoding="utf-8"))
+        self.tokenizer = Tokenizer.from_file(str(Path(folder, "tokenizer.json")))
+        self.tokenizer.no_padding()
+        self.tokenizer.enable_truncation(max_tokens)
+        options = onnxruntime.SessionOptions()
+        options.intra_op_num_threads = 1
+        self.network = onnxruntime.InferenceSession(str(Path(folder, "model.onnx")), options)
+
+    def vectors(self, texts: list[str]) -> np.ndarray:
+        """The network's first output per text; a long text is read in windows and averaged."""
+        split = [[first, *first.overflowing] for first in self.tokenizer.encode_batch(texts)]
+        windows = [window for text in split for window in text]
+        outputs = np.concatenate(
+            [self._run(windows[at : at + BATCH_SIZE]) for at in range(0, len(windows), BATCH_SIZE)]
+        )
+        tokens = np.array([[max(sum(window.attention_mask), 1)] for window in windows])
+        starts = np.cumsum([0, *map(len, split[:-1])])
+        return np.add.reduceat(outputs * tokens, starts) / np.add.reduceat(tokens, starts)
+
+    def labels(self, texts: list[str]) -> list[str]:
+        """The name of each text's most likely class."""
+        return [self.config["id2label"][str(best)] for best in self.vectors(texts).argmax(axis=1)]
+
+    def _run(self, windows: list) -> np.ndarray:
+        for window in windows:
+            window.pad(max(1, *map(len, windows)), pad_id=self.config.get("pad_token_id", 0))
+        offered = {
+            "input_ids": np.int64([each.ids for each in windows]),
+            "attention_mask": np.int64([each.attention_mask for each in windows]),
+            "token_type_ids": np.int64([each.type_ids for each in windows]),
+        }
+        needed = {each.name: offered[each.name] for each in self.network.get_inputs()}
+        output, mask = self.network.run(None, needed)[0], offered["attention_mask"][..., None]
+        if output.ndim == 2:
+            return output
+        return (output * mask).sum(axis=1) / np.maximum(mask.sum(axis=1), 1)
+
+
 def onnx_classifier(folder: str, max_tokens: int = 512) -> ModelLoader:
-    """A text classifier in the usual layout of a transformer exported to ONNX.
+    """Labels from an exported classifier that takes up to ``max_tokens`` at a time.
 
     ``folder`` holds ``model.onnx``, ``tokenizer.json`` and a ``config.json`` with ``id2label``.
     Executors open it as a local path: a shared mount, or an archive shipped with the job.
-    ``max_tokens`` is the longest input that the model takes.
     """
+    return lambda: _OnnxTransformer(folder, max_tokens).labels
 
-    def load() -> Callable[[list[str]], list[str]]:
-        import onnxruntime
-        from tokenizers import Tokenizer
 
-        config = json.loads(Path(folder, "config.json").read_text(encoding="utf-8"))
-        tokenizer = Tokenizer.from_file(str(Path(folder, "tokenizer.json")))
-        tokenizer.enable_truncation(max_tokens)
-        tokenizer.enable_padding(pad_id=config.get("pad_token_id", 0))
-        options = onnxruntime.SessionOptions()
-        options.intra_op_num_threads = 1
-        network = onnxruntime.InferenceSession(str(Path(folder, "model.onnx")), options)
-
-        def classify(texts: list[str]) -> list[str]:
-            encoded = tokenizer.encode_batch(texts)
-            offered = {
-                "input_ids": [each.ids for each in encoded],
-                "attention_mask": [each.attention_mask for each in encoded],
-                "token_type_ids": [each.type_ids for each in encoded],
-            }
-            names = [needed.name for needed in network.get_inputs()]
-            logits = network.run(None, {name: np.int64(offered[name]) for name in names})[0]
-            return [config["id2label"][str(best)] for best in logits.argmax(axis=1)]
-
-        return classify
-
-    return load
+def onnx_encoder(folder: str, max_tokens: int = 512) -> ModelLoader:
+    """Embeddings from an export like that of ``onnx_classifier``; token states are averaged."""
+    return lambda: _OnnxTransformer(folder, max_tokens).vectors

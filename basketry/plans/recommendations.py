@@ -95,7 +95,7 @@ def _beside_content_side(
     """The results of ``purchase_side``, then vectors and neighbours, computed side by side."""
 
     def content_side() -> tuple[DataFrame, ...]:
-        vectors = materialize(vectors_in(shop))
+        vectors = vectors_in(shop)
         return vectors, materialize(nearest_products(vectors, depth))
 
     first, second = concurrently(shop.spark, purchase_side, content_side)

@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+import json
 from dataclasses import asdict
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketry.frames import stack
 from basketry.functions.lots import SEED
 from basketry.functions.text import stars_in_label
-from basketry.operators import reviews, sentiment
+from basketry.operators import reviews, sentiment, text_models
+from basketry.operators.fine_tuning import EPOCHS, Head, train_head
+from basketry.operators.ranking import top_rows
 from basketry.operators.sampling import TRAIN, VALIDATION, StratifiedSplit, draw
 from basketry.operators.sentiment import SentimentModel
-from basketry.operators.text_models import ModelLoader, onnx_classifier, with_model_answers
+from basketry.operators.text_models import EMBEDDING, ModelLoader, with_model_answers
 from basketry.plans.features import FEATURE_STORE, purchase_features
 from basketry.plans.run import Run, owners_in, stage
 from basketry.session import materialize, spread
@@ -84,10 +89,9 @@ def train_sentiment_classifier(spark: SparkSession, source: str, output: str | N
     split = StratifiedSplit(**trained.notes["split"])
     held_out = reviews.labelled_texts(run.shop["order_reviews"]).filter(split.side() == VALIDATION)
     predicted = saved_classifier(trained).predict(held_out).drop("review_text").distinct()
-    train_rows = F.lit(split.train_rows).cast("bigint").alias("train_rows")
     with run.store("sentiment_validation").new_version() as version:
-        quality = sentiment.validation_quality(version.write(predicted, "predictions"))
-        return version.write(quality.select(train_rows, "*"))
+        predictions = version.write(predicted, "predictions")
+        return version.write(sentiment.validation_quality(predictions, split.train_rows))
 
 
 def score_review_sentiment(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -104,12 +108,49 @@ def pretrained_sentiment_scores(
     Its labels start with the score, as in '4 stars'.
     """
     texts = reviews.review_texts(Marketplace(spark, source)["order_reviews"]).distinct()
-    loader = model if callable(model) else onnx_classifier(model)
+    loader = model if callable(model) else text_models.onnx_classifier(model)
     labelled = with_model_answers(texts, "review_text", "model_label", loader)
     stars = stars_in_label(F.col("model_label")).alias("predicted_sentiment")
     return labelled.select(*REVIEW_KEY, "review_score", stars)
 
 
+def finetune_pretrained_sentiment(
+    spark: SparkSession,
+    source: str,
+    model: str | ModelLoader,
+    output: str | None = None,
+    epochs: int = EPOCHS,
+) -> DataFrame:
+    """Tune the head of a pretrained model that you supply; return each epoch's held-out accuracy.
+
+    ``model`` is the folder of an encoder exported to ONNX, or a loader of any model that embeds
+    texts. The head is stored after every epoch; ``saved_head`` reads the one marked ``is_best``.
+    """
+    run = Run(spark, source, output)
+    labelled = reviews.labelled_texts(run.shop["order_reviews"])
+    split = StratifiedSplit.fit(labelled, REVIEW_KEY, "label")
+    loader = model if callable(model) else text_models.onnx_encoder(model)
+    texts = labelled.distinct().select("*", split.side())
+    embedded = with_model_answers(texts, "review_text", "embedding", loader, EMBEDDING)
+    examples = materialize(embedded.drop("review_text"))
+    training, held_out = (examples.filter(F.col("split") == side) for side in (TRAIN, VALIDATION))
+
+    with run.store("tuned_sentiment_model").new_version() as version:
+        results = []
+        for epoch, head in enumerate(train_head(training, epochs), start=1):
+            version.folder.create_text(f"head-{epoch}.json", json.dumps(head.weights.tolist()))
+            quality = sentiment.validation_quality(head.predict(held_out), split.train_rows)
+            results.append(quality.select(F.lit(epoch).alias("epoch"), "*"))
+        ranked = top_rows(stack(results), [F.desc("accuracy"), "epoch"], epochs)
+        return version.write(ranked.withColumn("is_best", F.col("rank") == 1).drop("rank"))
+
+
+def saved_head(version: Version) -> Head:
+    """The best head that ``finetune_pretrained_sentiment`` stored in a version."""
+    epoch = version.read().filter("is_best").first()["epoch"]
+    return Head(np.array(json.loads(version.folder.read_text(f"head-{epoch}.json"))))
+
+
 def sentiment_confusion(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """A cross-table of the scores that customers gave against the predicted sentiment."""
     return sentiment.confusion(Run(spark, source, output).finish(scored_reviews).read())

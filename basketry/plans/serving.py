@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 from basketry.functions.lots import SEED
 from basketry.operators import explanations, sampling, serving
+from basketry.operators.collaborative import of_kind
+from basketry.operators.purchases import CUSTOMER
+from basketry.operators.ranking import top_rows
 from basketry.operators.text_models import ModelLoader, with_model_answers
 from basketry.plans.purchases import purchased_categories
 from basketry.plans.recommendations import recommender_bundle, saved_recommender
@@ -55,6 +58,19 @@ def sample_customers(spark: SparkSession, source: str, size: int = 5, seed: int
     return sampling.draw(owners_in(Marketplace(spark, source)).select(PERSON), [PERSON], size, seed)
 
 
+def top_buyer_recommendations(
+    spark: SparkSession, source: str, output: str | None = None, buyers: int = 3, top_n: int = 3
+) -> DataFrame:
+    """The biggest buyers with their segment and best products, to check a new model by eye."""
+    customers, bundle = Run(spark, source, output).load_all(labelled_customers, recommender_bundle)
+    model = saved_recommender(bundle)
+    totals = of_kind(model.factors, CUSTOMER).select(PERSON, "purchases")
+    biggest = top_rows(totals, [F.desc("purchases"), PERSON], buyers, "buyer_rank")
+    picks = model.on_request(biggest.withColumn("top_n", F.lit(top_n))).drop("top_n")
+    segments = customers.read().select(PERSON, "segment_name")
+    return biggest.join(segments, PERSON).join(picks, PERSON)
+
+
 def explanation_prompts(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """For each buyer's top three products, the prompt from which a model would explain them."""
     run = Run(spark, source, output)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from basketry.operators.serving import SEGMENT_METRICS, answer_segments
 from basketry.plans import flows, recommendations, serving
-from basketry.plans.purchases_sql import HOLDOUT_LAST_ORDER, PURCHASED_CATEGORIES
+from basketry.plans.purchases_sql import HOLDOUT_LAST_ORDER, PURCHASED_CATEGORIES, TOP_BUYERS
 from basketry.plans.run import Run
 from basketry.plans.segmentation import labelled_customers
 from basketry.sources.schemas import PERSON
@@ -170,6 +170,16 @@ def test_profiles_hold_each_customers_figures_and_picks(spark, market, keeper, c
         assert profile.items() <= customers[profile[PERSON]].items()
 
 
+def test_the_biggest_buyers_get_their_own_three_picks(spark, market, keeper, customers):
+    expected = [
+        buyer | {"segment_name": customers[buyer[PERSON]]["segment_name"], "rank": rank} | pick
+        for buyer in market.sql(f"SELECT * RENAME (rank AS buyer_rank) FROM ({TOP_BUYERS})")
+        for rank, pick in enumerate(keeper.blended(buyer[PERSON], 3), start=1)
+    ]
+    found = serving.top_buyer_recommendations(spark, market.source, market.output)
+    assert_same_rows(found, expected)
+
+
 def test_prompts_state_segment_history_and_pick(spark, market, keeper, customers):
     found = grouped(rows(serving.explanation_prompts(spark, market.source, market.output)), PERSON)
     for history in market.sql(PURCHASED_CATEGORIES):

@@ -8,19 +8,18 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
 from basketry.plans.purchases_sql import INTERACTION_MATRIX
-from basketry.plans.recommendations_sql import CONTENT_RECOMMENDATIONS
 from basketry.plans.sentiment import merge_sentiment_features
 from basketry.streaming import aggregates, aggregates_sql, exports, recommendations
+from basketry.streaming.recommendations_sql import CURRENT_CONTENT_PICKS
 from tests import brute_force
 from tests.odd_market import odd_tables
 from tests.support import assert_same_rows, deliver, grouped, make_market, rows
 
-CONTENT_PICKS = f"SELECT * EXCLUDE (category) FROM ({CONTENT_RECOMMENDATIONS})"
 STATED = {
     aggregates.stream_customer_rfm: ("shop_orders", aggregates_sql.CUSTOMER_RFM),
     aggregates.stream_interaction_matrix: ("order_items", INTERACTION_MATRIX),
     aggregates.stream_weekly_review_scores: ("order_reviews", aggregates_sql.WEEKLY_REVIEW_SCORES),
-    recommendations.stream_content_recommendations: ("order_items", CONTENT_PICKS),
+    recommendations.stream_content_recommendations: ("order_items", CURRENT_CONTENT_PICKS),
 }
 
 

@@ -1,0 +1,117 @@
+"""Jobs that run a supplied model, on a tiny ONNX network that is made up for the tests."""
+
+import json
+
+import numpy as np
+import pytest
+
+from basketry.operators.fine_tuning import train_head
+from basketry.operators.text_models import onnx_classifier, onnx_encoder, with_model_answers
+from basketry.plans import sentiment
+from basketry.plans.run import Run
+from basketry.plans.sentiment_sql import TEXT_REVIEWS
+from tests.odd_market import COMMENTS
+from tests.support import rows
+
+tokenizers = pytest.importorskip("tokenizers")
+pytest.importorskip("onnxruntime")
+
+# The word at place n speaks for n stars.
+VOCABULARY = ["[UNK]", "pessimo", "ruim", "razoavel", "bom", "otimo"]
+
+
+def message(*fields):
+    """A protocol buffer from pairs of field number and integer, text or bytes."""
+
+    def varint(n):
+        return bytes([n]) if n < 128 else bytes([n % 128 + 128]) + varint(n // 128)
+
+    def encoded(number, value):
+        if isinstance(value, int):
+            return varint(8 * number) + varint(value)
+        data = value.encode() if isinstance(value, str) else value
+        return varint(8 * number + 2) + varint(len(data)) + data
+
+    return b"".join(encoded(*field) for field in fields)
+
+
+def lookup_network(table):
+    """An ONNX model that gives each token its row of the table."""
+    floats, integers = 1, 7
+
+    def port(name, kind):
+        return message((1, name), (2, message((1, message((1, kind))))))
+
+    shape = [(1, size) for size in table.shape]
+    weights = message(*shape, (2, floats), (8, "table"), (9, np.float32(table).tobytes()))
+    node = message((1, "table"), (1, "input_ids"), (2, "states"), (4, "Gather"))
+    ports = [(11, port("input_ids", integers)), (12, port("states", floats))]
+    graph = message((1, node), (2, "lookup"), (5, weights), *ports)
+    return message((1, 8), (7, graph), (8, message((2, 13))))
+
+
+@pytest.fixture(scope="module")
+def export(tmp_path_factory):
+    folder = tmp_path_factory.mktemp("model")
+    numbered = {word: number for number, word in enumerate(VOCABULARY)}
+    tokenizer = tokenizers.Tokenizer(tokenizers.models.WordLevel(numbered, "[UNK]"))
+    tokenizer.normalizer = tokenizers.normalizers.BertNormalizer()
+    tokenizer.pre_tokenizer = tokenizers.pre_tokenizers.BertPreTokenizer()
+    tokenizer.save(str(folder / "tokenizer.json"))
+    labels = dict(enumerate(["1 star", "2 stars", "3 stars", "4 stars", "5 stars"]))
+    (folder / "config.json").write_text(json.dumps({"id2label": labels}))
+    (folder / "model.onnx").write_bytes(lookup_network(np.eye(6)[:, 1:]))
+    return str(folder)
+
+
+def assert_plain_comments_get_their_score(scored, market):
+    stars = {(r["review_id"], r["order_id"]): r["predicted_sentiment"] for r in rows(scored)}
+    reviews, meant = market.sql(TEXT_REVIEWS), {text: int(n) for n, text in COMMENTS.items()}
+    assert len(stars) == len(reviews) and set(stars.values()) == {1, 2, 3, 4, 5}
+    for review in reviews:
+        if review["review_text"] in meant:
+            assert stars[review["review_id"], review["order_id"]] == meant[review["review_text"]]
+
+
+def test_star_labels_become_scores(spark, odd, export):
+    scored = sentiment.pretrained_sentiment_scores(spark, odd.source, export)
+    assert_plain_comments_get_their_score(scored, odd)
+
+
+def test_a_text_longer_than_the_model_takes_is_read_to_its_end(export):
+    classify = onnx_classifier(export, max_tokens=4)()
+    assert classify(["ruim " * 4 + "ótimo " * 200, "ruim", ""]) == ["5 stars", "2 stars", "1 star"]
+
+
+def test_each_distinct_text_is_answered_once(spark):
+    def load_counter():
+        seen = []
+        return lambda texts: [seen.append(text) or str(seen.count(text)) for text in texts]
+
+    texts = spark.range(500).selectExpr("cast(id % 40 AS string) AS text")
+    answered = rows(with_model_answers(texts, "text", "times", load_counter))
+    assert [row["times"] for row in answered] == ["1"] * 500
+
+
+def test_tuning_keeps_its_best_head_which_then_scores_reviews(spark, odd, export, tmp_path):
+    epochs = rows(sentiment.finetune_pretrained_sentiment(spark, odd.source, export, tmp_path))
+    (best,) = [epoch for epoch in epochs if epoch["is_best"]]
+    assert sorted(epoch["epoch"] for epoch in epochs) == [1, 2]
+    assert best["accuracy"] == max(each["accuracy"] for each in epochs)
+    assert best["accuracy"] > 2 * best["majority_accuracy"]
+
+    stored = Run(spark, odd.source, tmp_path).store("tuned_sentiment_model").latest()
+    tuned = sentiment.saved_head(stored).on_top_of(onnx_encoder(export))
+    scored = sentiment.pretrained_sentiment_scores(spark, odd.source, tuned)
+    assert_plain_comments_get_their_score(scored, odd)
+
+
+def test_heads_averaged_over_shards_learn_and_ignore_the_partitioning(spark):
+    labels = np.arange(2000) % 5
+    embeddings = np.eye(8)[labels] + np.random.default_rng(2).normal(0, 0.2, (2000, 8))
+    records = [(str(n), "o", n % 5, each) for n, each in enumerate(embeddings.tolist())]
+    examples = spark.createDataFrame(records, ["review_id", "order_id", "label", "embedding"])
+    (head,) = train_head(examples, epochs=1, rows_per_shard=500)
+    (again,) = train_head(examples.repartition(3), epochs=1, rows_per_shard=500)
+    assert np.mean(head.stars(embeddings) == labels + 1) > 0.95
+    assert again.weights == pytest.approx(head.weights)
