@@ -14,7 +14,7 @@ Customer segment: %s
 Products they previously bought (categories): %s
 Recommended product category: %s
 
-In one or two sentences addressed to the customer, give a brief, friendly explanation of the pick."""
+In one or two sentences addressed to the customer, give a brief, friendly explanation of it."""
 
 
 def prompts(recommendations: DataFrame, segments: DataFrame, histories: DataFrame) -> DataFrame:

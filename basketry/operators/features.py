@@ -133,7 +133,11 @@ def quarter_ends(orders: DataFrame) -> list[date]:
 
 
 def feature_snapshots(
-    orders: DataFrame, items: DataFrame, reviews: DataFrame, owners: DataFrame, dates: Sequence[date]
+    orders: DataFrame,
+    items: DataFrame,
+    reviews: DataFrame,
+    owners: DataFrame,
+    dates: Sequence[date],
 ) -> DataFrame:
     """The features as of each date, from the orders, deliveries and reviews known by then.
 

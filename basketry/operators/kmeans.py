@@ -203,7 +203,8 @@ def _refine(
     settled = []
     for _ in range(MAX_ITERATIONS):
         centres = [_revived(each.means, each.sizes, anchors) for each in moving]
-        successors, moved_rows = _assign_all(coordinates, centres, [each.centres for each in moving])
+        before = [each.centres for each in moving]
+        successors, moved_rows = _assign_all(coordinates, centres, before)
         still_moving = []
         for current, successor, moved in zip(moving, successors, moved_rows):
             if moved <= SETTLED_SHARE * rows and current.sizes.all():

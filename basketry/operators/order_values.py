@@ -61,7 +61,8 @@ def _percentile(percent: int) -> Column:
 def summary(orders: DataFrame) -> DataFrame:
     """One row: count, mean, sample deviation, extremes and exact quartiles of the order values."""
     values = _distinct_values(orders)
-    mean = F.sum(F.col("cents").cast("decimal(18,0)") * F.col("orders")).cast("double") / F.sum("orders")
+    total = F.sum(F.col("cents").cast("decimal(18,0)") * F.col("orders"))
+    mean = total.cast("double") / F.sum("orders")
     gap = F.col("cents") - values.agg(mean).scalar()
     variance = F.try_divide(F.sum(F.col("gap") ** 2 * F.col("orders")), F.sum("orders") - 1)
     in_cents = {
@@ -120,5 +121,6 @@ def approximate_percentiles(
     return (
         orders.agg(F.count("*").alias("order_count"), sketch.alias("found"))
         .select("*", F.posexplode(F.lit(list(percents))).alias("index", "quantile_pct"))
-        .select("quantile_pct", "order_count", to_amount(F.get("found", "index")).alias("order_value"))
+        .withColumn("order_value", to_amount(F.get("found", "index")))
+        .select("quantile_pct", "order_count", "order_value")
     )

@@ -106,7 +106,8 @@ def column_profile(tables: Tables) -> DataFrame:
     columns = small_frame(
         counts.sparkSession,
         described,
-        "column_id int, table_name string, column_name string, column_position int, data_type string",
+        "column_id int, table_name string, column_name string, column_position int,"
+        " data_type string",
     )
     return columns.join(counts, "column_id", "left").drop("column_id").fillna(0)
 
@@ -120,7 +121,9 @@ def key_integrity(tables: Tables) -> DataFrame:
 
     def side(link_id: int, table: str, column: str, is_child: bool) -> DataFrame:
         return tables[table].select(
-            F.lit(link_id).alias("link_id"), F.col(column).alias("key"), F.lit(is_child).alias("child")
+            F.lit(link_id).alias("link_id"),
+            F.col(column).alias("key"),
+            F.lit(is_child).alias("child"),
         )
 
     sides = []

@@ -19,7 +19,8 @@ PRODUCT = "product"
 def order_owners(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """The orders that lead to a person, with their checkout id, person and purchase time."""
     persons = customers.select("customer_id", PERSON).filter(F.col(PERSON).isNotNull())
-    return orders.join(persons, "customer_id").select("order_id", "customer_id", PERSON, PURCHASED_AT)
+    owned = orders.join(persons, "customer_id")
+    return owned.select("order_id", "customer_id", PERSON, PURCHASED_AT)
 
 
 def _units(items: DataFrame, *columns: str) -> DataFrame:

@@ -55,7 +55,9 @@ def _unbought(candidates: Sequence[DataFrame], bought: DataFrame, *scores: Colum
     )
 
 
-def content_recommendations(bought: DataFrame, neighbours: DataFrame, top_n: int = TOP_N) -> DataFrame:
+def content_recommendations(
+    bought: DataFrame, neighbours: DataFrame, top_n: int = TOP_N
+) -> DataFrame:
     """Each buyer's best unbought products among the ``top_n`` neighbours of what they bought."""
     bought = bought.select(*PAIR, F.lit(top_n).alias("top_n"))
     candidates = _unbought([_neighbours_of_bought(bought, neighbours)], bought)

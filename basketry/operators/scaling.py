@@ -32,7 +32,8 @@ class Scaling:
         # Rounding can leave a constant column a tiny deviation, so its extremes decide.
         deviations = [F.when(F.min(v) < F.max(v), F.stddev_pop(v)).otherwise(0.0) for v in values]
         means = [F.coalesce(F.avg(value), F.lit(0.0)) for value in values]
-        return cls(list(names), *frame.agg(F.array(*means), F.array(*deviations), F.count("*")).first())
+        measured = frame.agg(F.array(*means), F.array(*deviations), F.count("*")).first()
+        return cls(list(names), *measured)
 
     def columns(self) -> list[Column]:
         """The standardised columns, each named after its source with ``_z`` appended."""

@@ -31,7 +31,10 @@ SEGMENT_NAMES = (
 )
 SILENT, HIGH_VALUE, ENGAGED, AT_RISK, LOYAL = range(len(SEGMENT_NAMES))
 
-SWEEP_SCHEMA = "k int, persons bigint, inertia double, silhouette double, centres array<array<double>>"
+SILHOUETTE_SCHEMA = "persons bigint, silhouette double"
+SWEEP_SCHEMA = (
+    "k int, persons bigint, inertia double, silhouette double, centres array<array<double>>"
+)
 
 
 def clusters_by_segment(means: np.ndarray, names: Sequence[str]) -> list[int]:
@@ -105,7 +108,7 @@ class SegmentModel:
         rows = self.scaling.rows
         points = spread(_points(features, self.scaling))
         (score,) = mean_silhouettes(points, PERSON, rows, [np.array(self.centres)])
-        return small_frame(features.sparkSession, [(rows, score)], "persons bigint, silhouette double")
+        return small_frame(features.sparkSession, [(rows, score)], SILHOUETTE_SCHEMA)
 
 
 def _points(features: DataFrame, scaling: Scaling) -> DataFrame:

@@ -45,9 +45,8 @@ class SentimentModel:
     def train(cls, examples: DataFrame, buckets: int = TERM_BUCKETS) -> SentimentModel:
         """Learn from ``review_text`` and ``label``."""
         # Spark numbers the classes it meets, so one blank example each keeps all five in place.
-        blanks = small_frame(
-            examples.sparkSession, [("", star - 1) for star in STARS], "review_text string, label int"
-        )
+        one_per_class = [("", star - 1) for star in STARS]
+        blanks = small_frame(examples.sparkSession, one_per_class, "review_text string, label int")
         vectors = _with_term_vector(examples.select(*blanks.columns).union(blanks), buckets)
         learner = NaiveBayes(smoothing=SMOOTHING, rawPredictionCol="", probabilityCol="")
         return cls(learner.fit(vectors))

@@ -35,7 +35,10 @@ def similar_products(spark: SparkSession, source: str, top_n: int = TOP_N) -> Da
 
 
 def approx_similar_products(
-    spark: SparkSession, source: str, top_n: int = TOP_N, reach: float = similarity.APPROXIMATE_REACH
+    spark: SparkSession,
+    source: str,
+    top_n: int = TOP_N,
+    reach: float = similarity.APPROXIMATE_REACH,
 ) -> DataFrame:
     """Nearly the most similar products, with true similarities, from a narrower search."""
     return similarity.nearest_products(product_vectors(spark, source), top_n, reach=reach)

@@ -43,7 +43,8 @@ def source_readiness(spark: SparkSession, source: str) -> DataFrame:
     """
     shop = Marketplace(spark, source)
     found = [(name, shop.has(name), lacking) for name, lacking in shop.missing_columns().items()]
-    tables = small_frame(spark, found, "table_name string, present boolean, missing_columns array<string>")
+    schema = "table_name string, present boolean, missing_columns array<string>"
+    tables = small_frame(spark, found, schema)
     counts = [
         shop[name].agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"))
         for name, present, _ in found
@@ -83,10 +84,12 @@ def top_categories(spark: SparkSession, source: str, size: int = 10) -> DataFram
     return top_rows(counted, [F.desc("product_count"), "category"], size)
 
 
-def sample_review_texts(spark: SparkSession, source: str, size: int = 5, seed: int = SEED) -> DataFrame:
+def sample_review_texts(
+    spark: SparkSession, source: str, size: int = 5, seed: int = SEED
+) -> DataFrame:
     """A repeatable random sample of review comments with their scores, for reading by eye."""
     reviews = Marketplace(spark, source)["order_reviews"]
-    commented = reviews.filter(F.col(MESSAGE).isNotNull()).select(*REVIEW_KEY, "review_score", MESSAGE)
+    commented = reviews.select(*REVIEW_KEY, "review_score", MESSAGE).dropna(subset=MESSAGE)
     return sampling.draw(commented, REVIEW_KEY, size, seed)
 
 

@@ -33,7 +33,8 @@ def purchase_features(shop: Marketplace, version: Version) -> None:
     """The seven features with nothing counted twice."""
     orders = shop["shop_orders"]
     facts = features.order_facts(orders, shop["order_items"], shop["order_reviews"])
-    version.write(features.customer_features(facts, owners_in(shop), features.latest_purchase(orders)))
+    as_of = features.latest_purchase(orders)
+    version.write(features.customer_features(facts, owners_in(shop), as_of))
 
 
 def _joined_row_features(
@@ -41,7 +42,8 @@ def _joined_row_features(
 ) -> DataFrame:
     orders = shop["shop_orders"]
     facts = joined_order_facts(orders, shop["order_items"], shop["order_reviews"], payments, days)
-    return features.customer_features(facts, owners_in(shop), features.latest_purchase(orders), days)
+    as_of = features.latest_purchase(orders)
+    return features.customer_features(facts, owners_in(shop), as_of, days)
 
 
 @stage("weekly_features")
@@ -55,12 +57,16 @@ def customer_features(spark: SparkSession, source: str, output: str | None = Non
     return Run(spark, source, output).build(purchase_features).read()
 
 
-def weekly_customer_features(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def weekly_customer_features(
+    spark: SparkSession, source: str, output: str | None = None
+) -> DataFrame:
     """Store and return the weekly run's features, in which items and reviews weigh each other."""
     return Run(spark, source, output).build(weekly_features).read()
 
 
-def notebook_customer_features(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def notebook_customer_features(
+    spark: SparkSession, source: str, output: str | None = None
+) -> DataFrame:
     """Store as CSV and return the features over fully joined order rows, payments included.
 
     Spend is knowingly inflated: this job exists to reproduce figures that were made that way.
@@ -84,12 +90,16 @@ def feature_scaling(shop: Marketplace, version: Version, stored: Version) -> Non
     log.info("Scaling report: %s", version.folder.path_of("report"))
 
 
-def scaled_customer_features(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def scaled_customer_features(
+    spark: SparkSession, source: str, output: str | None = None
+) -> DataFrame:
     """Standardise the seven features, so that each weighs the same in clustering."""
     return Run(spark, source, output).build(feature_scaling).read("scaled")
 
 
-def feature_scaling_report(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def feature_scaling_report(
+    spark: SparkSession, source: str, output: str | None = None
+) -> DataFrame:
     """Per feature, its nulls before scaling and its mean and deviation afterwards."""
     return Run(spark, source, output).finish(feature_scaling).read("report")
 
@@ -101,7 +111,8 @@ def read_snapshots(store: Store) -> DataFrame:
         dates = sorted(set(version.notes["dates"]) - taken)
         taken.update(dates)
         if dates or not frames:
-            frames.append(version.read().filter(F.col("as_of").isin(*map(date.fromisoformat, dates))))
+            still_current = F.col("as_of").isin(*map(date.fromisoformat, dates))
+            frames.append(version.read().filter(still_current))
     return stack(frames)
 
 
@@ -134,9 +145,11 @@ def merge_new_orders(store: Store, orders: DataFrame, shop: Marketplace) -> Data
         return previous.read()
 
     new_ids = new_orders.select("order_id")
-    items, reviews = (shop[name].join(new_ids, "order_id") for name in ("order_items", "order_reviews"))
+    items = shop["order_items"].join(new_ids, "order_id")
+    reviews = shop["order_reviews"].join(new_ids, "order_id")
     owners = order_owners(new_orders, shop["shop_customers"])
-    facts = materialize(features.with_person(features.order_facts(new_orders, items, reviews), owners))
+    facts = features.order_facts(new_orders, items, reviews)
+    facts = materialize(features.with_person(facts, owners))
     times = [new_orders.select(PURCHASED_AT), *([previous.read("latest")] if previous else [])]
     with store.new_version() as version:
         version.write_all(
@@ -147,12 +160,15 @@ def merge_new_orders(store: Store, orders: DataFrame, shop: Marketplace) -> Data
             }
         )
         stored = previous.read("totals") if previous else None
-        totals = version.write(features.merge_totals(stored, facts, version.read("pairs")), "totals")
+        merged = features.merge_totals(stored, facts, version.read("pairs"))
+        totals = version.write(merged, "totals")
         as_of = features.latest_purchase(version.read("latest"))
         return version.write(totals.select(PERSON, *features.feature_columns(as_of), "change_type"))
 
 
-def refresh_customer_features(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def refresh_customer_features(
+    spark: SparkSession, source: str, output: str | None = None
+) -> DataFrame:
     """Update the stored features with the orders that have arrived since the last refresh."""
     run = Run(spark, source, output)
     return merge_new_orders(run.store(REFRESH_STORE), run.shop["shop_orders"], run.shop)

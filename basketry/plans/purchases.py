@@ -46,7 +46,8 @@ def id_indexes(spark: SparkSession, source: str) -> DataFrame:
 def repeat_buyers(spark: SparkSession, source: str) -> DataFrame:
     """Customers who bought in two or more orders, with their last order."""
     shop = Marketplace(spark, source)
-    return purchases.repeat_buyers(purchases.orders_with_items(owners_in(shop), shop["order_items"]))
+    orders = purchases.orders_with_items(owners_in(shop), shop["order_items"])
+    return purchases.repeat_buyers(orders)
 
 
 def top_buyers(spark: SparkSession, source: str, size: int = 3) -> DataFrame:
@@ -59,11 +60,13 @@ def top_buyers(spark: SparkSession, source: str, size: int = 3) -> DataFrame:
 def holdout_last_order(spark: SparkSession, source: str) -> DataFrame:
     """Split all purchases for evaluation by holding out each repeat buyer's last order."""
     shop = Marketplace(spark, source)
-    return purchases.with_novelty(purchases.hold_out_last_orders(shop["order_items"], owners_in(shop)))
+    split = purchases.hold_out_last_orders(shop["order_items"], owners_in(shop))
+    return purchases.with_novelty(split)
 
 
 def purchased_categories(spark: SparkSession, source: str) -> DataFrame:
     """The categories of each customer's first five products, as one line of text."""
     shop = Marketplace(spark, source)
     categories = catalogue.translated(shop["products"], shop["category_translation"])
-    return purchases.first_categories(shop["order_items"].join(owners_in(shop), "order_id"), categories)
+    bought = shop["order_items"].join(owners_in(shop), "order_id")
+    return purchases.first_categories(bought, categories)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,7 +61,9 @@ def train_recommender(spark: SparkSession, source: str, output: str | None = Non
     return saved_recommender(bundle).factors.select("kind", "id", "purchases", "factors")
 
 
-def hybrid_recommendations(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def hybrid_recommendations(
+    spark: SparkSession, source: str, output: str | None = None
+) -> DataFrame:
     """Store and return every buyer's top five: 60% collaborative score, 40% content similarity."""
     return Run(spark, source, output).build(recommendation_table).read()
 
@@ -89,39 +89,38 @@ def approx_cf_recommendations(
     return _collaborative_top(Run(spark, source, output), top_n, collaborative.APPROXIMATE)
 
 
-def _beside_content_side(
-    shop: Marketplace, depth: int, purchase_side: Callable[[], tuple[DataFrame, ...]]
-) -> tuple[DataFrame, ...]:
-    """The results of ``purchase_side``, then vectors and neighbours, computed side by side."""
-
-    def content_side() -> tuple[DataFrame, ...]:
-        vectors = vectors_in(shop)
-        return vectors, materialize(nearest_products(vectors, depth))
-
-    first, second = concurrently(shop.spark, purchase_side, content_side)
-    return (*first, *second)
+def _content_side(shop: Marketplace, depth: int) -> tuple[DataFrame, DataFrame]:
+    """The product vectors and their nearest neighbours."""
+    vectors = vectors_in(shop)
+    return vectors, materialize(nearest_products(vectors, depth))
 
 
 def content_recommendations(spark: SparkSession, source: str, top_n: int = TOP_N) -> DataFrame:
     """Every buyer's best products by similarity to what they bought; one purchase is enough."""
     shop = Marketplace(spark, source)
-    matrix, vectors, neighbours = _beside_content_side(shop, top_n, lambda: (materialize(matrix_in(shop)),))
+    matrix, (vectors, neighbours) = concurrently(
+        spark, lambda: materialize(matrix_in(shop)), lambda: _content_side(shop, top_n)
+    )
     named = with_category(recommender.content_recommendations(matrix, neighbours, top_n), vectors)
     return named.select(PERSON, "rank", "product_id", "category", "content_score")
 
 
-def popularity_hybrid_recommendations(spark: SparkSession, source: str, top_n: int = TOP_N) -> DataFrame:
+def popularity_hybrid_recommendations(
+    spark: SparkSession, source: str, top_n: int = TOP_N
+) -> DataFrame:
     """The blended ranking with popularity in place of the trained model: a control and fallback."""
     shop = Marketplace(spark, source)
 
-    def purchase_side() -> tuple[DataFrame, ...]:
+    def purchase_side() -> tuple[DataFrame, DataFrame]:
         matrix = materialize(matrix_in(shop))
         return matrix, collaborative.popularity_factors(matrix)
 
-    tables = _beside_content_side(shop, top_n, purchase_side)
+    (matrix, factors), (vectors, neighbours) = concurrently(
+        spark, purchase_side, lambda: _content_side(shop, top_n)
+    )
     # Everyone ranks products alike, so a small first band is enough for all but big buyers.
     search = Search(cell_size=16 * top_n)
-    model = Recommender(*tables, neighbour_depth=top_n, decimals=10, search=search)
+    model = Recommender(matrix, factors, vectors, neighbours, top_n, decimals=10, search=search)
     return model.for_everyone(top_n)
 
 
@@ -138,23 +137,27 @@ def evaluate_hit_rate(
     """
     run = Run(spark, source, output)
 
-    def purchase_side() -> tuple[DataFrame, ...]:
+    def purchase_side() -> tuple[DataFrame, DataFrame]:
         pairs = _held_out_pairs(run.shop)
-        matrix = evaluation.training_matrix(pairs)
-        return pairs, matrix, materialize(train_factors(matrix))
+        return pairs, materialize(train_factors(evaluation.training_matrix(pairs)))
 
-    pairs, *tables = _beside_content_side(run.shop, top_n, purchase_side)
+    (pairs, factors), (vectors, neighbours) = concurrently(
+        spark, purchase_side, lambda: _content_side(run.shop, top_n)
+    )
+    model = Recommender(evaluation.training_matrix(pairs), factors, vectors, neighbours, top_n)
     asks = evaluation.evaluated_persons(pairs).withColumn("top_n", F.lit(top_n))
-    recommended = Recommender(*tables, neighbour_depth=top_n).on_request(asks)
-    results = run.store("evaluation").replace(evaluation.outcomes(pairs, recommended))
+    results = run.store("evaluation").replace(evaluation.outcomes(pairs, model.on_request(asks)))
     return evaluation.hit_rate(results, pairs, top_n)
 
 
 def content_hit_rate(spark: SparkSession, source: str, top_n: int = LIST_LENGTH) -> DataFrame:
     """The hit rate of content similarity alone, to show what the collaborative model adds."""
     shop = Marketplace(spark, source)
-    pairs, _, neighbours = _beside_content_side(shop, top_n, lambda: (_held_out_pairs(shop),))
+    pairs, (_, neighbours) = concurrently(
+        spark, lambda: _held_out_pairs(shop), lambda: _content_side(shop, top_n)
+    )
     bought = evaluation.training_matrix(pairs)
     bought = lookup(bought, evaluation.evaluated_persons(pairs), [PERSON], "left_semi")
     recommended = recommender.content_recommendations(bought, neighbours, top_n)
-    return evaluation.hit_rate(evaluation.outcomes(pairs, recommended), pairs, top_n).drop("reachable_users")
+    results = evaluation.outcomes(pairs, recommended)
+    return evaluation.hit_rate(results, pairs, top_n).drop("reachable_users")

@@ -38,11 +38,13 @@ WITH bought AS ({INTERACTION_MATRIX}), popularity AS (
     FROM bought GROUP BY customer_unique_id
 ), popular AS (
     SELECT customer_unique_id, product_id, cf_score
-    FROM places JOIN popularity USING (place) ANTI JOIN bought USING (customer_unique_id, product_id)
+    FROM places JOIN popularity USING (place)
+    ANTI JOIN bought USING (customer_unique_id, product_id)
     QUALIFY {_rank("cf_score")} <= 10
 ), blended AS (
     SELECT customer_unique_id, product_id, coalesce(cf_score, 0) AS cf,
-           coalesce(content_score, 0) AS content, round(0.6 * cf + 0.4 * content, 10) AS hybrid_score
+           coalesce(content_score, 0) AS content,
+           round(0.6 * cf + 0.4 * content, 10) AS hybrid_score
     FROM popular FULL JOIN ({_content_candidates(5)}) USING (customer_unique_id, product_id)
 )
 SELECT customer_unique_id, {_rank("hybrid_score")}::INT AS rank, product_id,

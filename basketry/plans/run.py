@@ -49,7 +49,9 @@ class Run:
     run recognises finished stages, and how new source files make them all due again.
     """
 
-    def __init__(self, spark: SparkSession, source: str, output: str | None = None, retries: int = 0):
+    def __init__(
+        self, spark: SparkSession, source: str, output: str | None = None, retries: int = 0
+    ):
         self.spark = spark
         self.shop = Marketplace(spark, source)
         self.output = str(output or new_scratch_path(spark, "run")).rstrip("/")
@@ -70,31 +72,32 @@ class Run:
                 log.exception("Stage %s failed and is tried again", target.name)
         return self._attempt(target, inputs)
 
+    def last(self, *stages: Stage) -> Version | None:
+        """The newest output of any of the stages, whatever sources it was made from."""
+        versions = [self.store(each.store).latest(stage=each.name) for each in stages]
+        return max(filter(None, versions), key=lambda each: each.notes["started"], default=None)
+
+    def load(self, target: Stage) -> Version:
+        """A stage's last output, however old; only a stage that never ran is run first."""
+        return self.last(target) or self.build(target)
+
     def finish(self, target: Stage) -> Version:
         """A stage's output for the current sources; it runs only if there is none yet."""
-        done = self.store(target.store).latest(stage=target.name)
+        done = self.last(target)
         return done if done and done.notes["sources"] == self._sources else self.build(target)
 
     def finish_all(self, *targets: Stage) -> list[Version]:
         """``finish`` side by side for stages that do not need one another or a common stage."""
         return concurrently(self.spark, *(partial(self.finish, target) for target in targets))
 
-    def load_all(self, *targets: Stage) -> list[Version]:
-        """The stages' last outputs, however old; only a stage that never ran is run first."""
-
-        def load(target: Stage) -> Version:
-            return self.store(target.store).latest(stage=target.name) or self.build(target)
-
-        return concurrently(self.spark, *(partial(load, target) for target in targets))
-
     @cached_property
     def _sources(self) -> str | None:
         return self.shop.fingerprint() if self._resumable else None
 
     def _attempt(self, target: Stage, inputs: list[Version]) -> Version:
-        started = time.monotonic()
-        with self.store(target.store).new_version(stage=target.name, sources=self._sources) as version:
+        notes = {"stage": target.name, "sources": self._sources, "started": time.time()}
+        with self.store(target.store).new_version(**notes) as version:
             target.write(self.shop, version, *inputs)
-            version.notes["seconds"] = round(time.monotonic() - started, 3)
-        log.info("Stage %s wrote %s in %s s", target.name, version.folder.path, version.notes["seconds"])
+            seconds = version.notes["seconds"] = round(time.time() - notes["started"], 3)
+        log.info("Stage %s wrote %s in %s s", target.name, version.folder.path, seconds)
         return version

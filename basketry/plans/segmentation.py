@@ -76,7 +76,8 @@ def customer_pca(spark: SparkSession, source: str, output: str | None = None) ->
     """Every customer on the first two principal components, for a map of the segments."""
     labelled = Run(spark, source, output).finish(labelled_customers)
     projected = segments.with_principal_components(labelled.read(), saved_model(labelled).scaling)
-    return projected.select(PERSON, "segment", "avg_sentiment", "pc1", "pc2", "pc1_share", "pc2_share")
+    components = ["pc1", "pc2", "pc1_share", "pc2_share"]
+    return projected.select(PERSON, "segment", "avg_sentiment", *components)
 
 
 def segment_profiles(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -84,7 +85,9 @@ def segment_profiles(spark: SparkSession, source: str, output: str | None = None
     return segments.profiles(Run(spark, source, output).finish(labelled_customers).read())
 
 
-def segment_profile_heatmap(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def segment_profile_heatmap(
+    spark: SparkSession, source: str, output: str | None = None
+) -> DataFrame:
     """The segments' means rescaled from 0 to 1 per feature, to compare them side by side."""
     return segments.heatmap(segment_profiles(spark, source, output))
 

@@ -72,17 +72,22 @@ def saved_classifier(version: Version) -> SentimentModel:
 @stage("review_sentiment", needs=(sentiment_classifier,))
 def scored_reviews(shop: Marketplace, version: Version, classifier: Version) -> None:
     """The saved classifier's score for every review with text."""
-    version.write(sentiment.score_reviews(spread(shop["order_reviews"]), saved_classifier(classifier)))
+    model = saved_classifier(classifier)
+    version.write(sentiment.score_reviews(spread(shop["order_reviews"]), model))
 
 
 @stage(FEATURE_STORE, needs=(purchase_features, scored_reviews))
-def sentiment_features(shop: Marketplace, version: Version, stored: Version, scored: Version) -> None:
+def sentiment_features(
+    shop: Marketplace, version: Version, stored: Version, scored: Version
+) -> None:
     """The stored feature table with the two sentiment columns merged in."""
     per_person = sentiment.customer_sentiment(scored.read(), owners_in(shop))
     version.write(sentiment.with_sentiment(stored.read(), per_person))
 
 
-def train_sentiment_classifier(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def train_sentiment_classifier(
+    spark: SparkSession, source: str, output: str | None = None
+) -> DataFrame:
     """Train and save the classifier; store and return how the saved model does on held-out rows."""
     run = Run(spark, source, output)
     trained = run.build(sentiment_classifier)
@@ -94,7 +99,9 @@ def train_sentiment_classifier(spark: SparkSession, source: str, output: str | N
         return version.write(sentiment.validation_quality(predictions, split.train_rows))
 
 
-def score_review_sentiment(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def score_review_sentiment(
+    spark: SparkSession, source: str, output: str | None = None
+) -> DataFrame:
     """Store and return a sentiment from 1 to 5 for every review with text."""
     return Run(spark, source, output).build(scored_reviews).read()
 
@@ -161,6 +168,8 @@ def sentiment_correlation(spark: SparkSession, source: str, output: str | None =
     return sentiment.agreement(Run(spark, source, output).finish(scored_reviews).read())
 
 
-def merge_sentiment_features(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def merge_sentiment_features(
+    spark: SparkSession, source: str, output: str | None = None
+) -> DataFrame:
     """Merge each customer's mean sentiment and number of texts into the stored feature table."""
     return Run(spark, source, output).build(sentiment_features).read()

@@ -13,37 +13,53 @@ from basketry.operators import explanations, sampling, serving
 from basketry.operators.collaborative import of_kind
 from basketry.operators.purchases import CUSTOMER
 from basketry.operators.ranking import top_rows
+from basketry.operators.recommender import Recommender
 from basketry.operators.text_models import ModelLoader, with_model_answers
+from basketry.plans.features import purchase_features, weekly_features
 from basketry.plans.purchases import purchased_categories
 from basketry.plans.recommendations import recommender_bundle, saved_recommender
 from basketry.plans.run import Run, owners_in
-from basketry.plans.segmentation import labelled_customers
+from basketry.plans.segmentation import labelled_customers, weekly_labelled_customers
+from basketry.plans.sentiment import sentiment_features
 from basketry.session import concurrently, materialize
 from basketry.sources.marketplace import Marketplace
 from basketry.sources.schemas import PERSON
 
 
 def _requests(shop: Marketplace, endpoint: str) -> DataFrame:
-    return shop["api_requests"].filter(F.col("endpoint") == endpoint).drop("requested_at").distinct()
+    logged = shop["api_requests"].filter(F.col("endpoint") == endpoint)
+    return logged.drop("requested_at").distinct()
+
+
+def served_customers(run: Run) -> DataFrame:
+    """The newest stored table with segments, else the newest one without, else a new one."""
+    stored = (
+        run.last(labelled_customers, weekly_labelled_customers)
+        or run.last(sentiment_features, purchase_features, weekly_features)
+        or run.build(labelled_customers)
+    )
+    return stored.read()
+
+
+def served_tables(run: Run) -> tuple[DataFrame, Recommender]:
+    """The stored customers and recommender as they are; only what is missing gets trained."""
+    steps = partial(served_customers, run), partial(run.load, recommender_bundle)
+    customers, bundle = concurrently(run.spark, *steps)
+    return customers, saved_recommender(bundle)
 
 
 def serve_segments(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Store and return the answers to all segment requests; unknown customers get status 404."""
     run = Run(spark, source, output)
-    (customers,) = run.load_all(labelled_customers)
-    answers = serving.answer_segments(_requests(run.shop, serving.SEGMENTS), customers.read())
+    answers = serving.answer_segments(_requests(run.shop, serving.SEGMENTS), served_customers(run))
     return run.store("segment_responses").replace(answers)
 
 
 def serve_recommendations(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Store and return the answers to all recommendation requests, each at its own length.
-
-    The segments and bundle in ``output`` are used as they are, and trained only if there are none.
-    """
+    """Store and return the answers to all recommendation requests, each at its own length."""
     run = Run(spark, source, output)
-    customers, bundle = run.load_all(labelled_customers, recommender_bundle)
     requests = _requests(run.shop, serving.RECOMMENDATIONS)
-    answers = serving.answer(requests, customers.read(), saved_recommender(bundle))
+    answers = serving.answer(requests, *served_tables(run))
     return run.store("recommendation_responses").replace(answers.drop("endpoint"))
 
 
@@ -53,7 +69,9 @@ def unknown_customer_ids(spark: SparkSession, source: str) -> DataFrame:
     return serving.unknown_ids(shop["api_requests"], owners_in(shop))
 
 
-def sample_customers(spark: SparkSession, source: str, size: int = 5, seed: int = SEED) -> DataFrame:
+def sample_customers(
+    spark: SparkSession, source: str, size: int = 5, seed: int = SEED
+) -> DataFrame:
     """A repeatable random sample of known customer ids, for trying out the lookups."""
     return sampling.draw(owners_in(Marketplace(spark, source)).select(PERSON), [PERSON], size, seed)
 
@@ -62,7 +80,8 @@ def top_buyer_recommendations(
     spark: SparkSession, source: str, output: str | None = None, buyers: int = 3, top_n: int = 3
 ) -> DataFrame:
     """The biggest buyers with their segment and best products, to check a new model by eye."""
-    customers, bundle = Run(spark, source, output).load_all(labelled_customers, recommender_bundle)
+    run = Run(spark, source, output)
+    customers, bundle = run.finish_all(labelled_customers, recommender_bundle)
     model = saved_recommender(bundle)
     totals = of_kind(model.factors, CUSTOMER).select(PERSON, "purchases")
     biggest = top_rows(totals, [F.desc("purchases"), PERSON], buyers, "buyer_rank")

@@ -92,7 +92,12 @@ FEEDS = {
         optional={"customer_id": TEXT, "top_n": INT},
     ),
     "export_files": _table(
-        required={"file_id": BIGINT, "drop_id": BIGINT, "file_name": TEXT, "exported_at": TIMESTAMP},
+        required={
+            "file_id": BIGINT,
+            "drop_id": BIGINT,
+            "file_name": TEXT,
+            "exported_at": TIMESTAMP,
+        },
         optional={"file_text": TEXT},
     ),
 }

@@ -33,7 +33,9 @@ class Version:
     notes: dict = field(default_factory=dict)
     schemas: dict = field(default_factory=dict)
 
-    def write(self, frame: DataFrame, part: str = ROWS, partition_by: str | None = None) -> DataFrame:
+    def write(
+        self, frame: DataFrame, part: str = ROWS, partition_by: str | None = None
+    ) -> DataFrame:
         """Write a part and return it as read back."""
         frame.write.parquet(self.folder.path_of(part), partitionBy=partition_by)
         self.schemas[part] = frame.schema.jsonValue()

@@ -22,8 +22,9 @@ def stream_customer_rfm(spark: SparkSession, source: str, output: str | None = N
     """
     run = Run(spark, source, output)
     shop = run.shop
+    customers = shop["shop_customers"].select("customer_id", PERSON)
     with (
-        joined_often(shop["shop_customers"].select("customer_id", PERSON), "customer_id") as persons,
+        joined_often(customers, "customer_id") as persons,
         joined_often(order_cents(shop["order_items"]).drop("item_count"), "order_id") as values,
     ):
         totals = (
@@ -43,25 +44,33 @@ def stream_customer_rfm(spark: SparkSession, source: str, output: str | None = N
     return customers.select(PERSON, "last_purchase_at", *features.rfm_columns(as_of))
 
 
-def stream_interaction_matrix(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def stream_interaction_matrix(
+    spark: SparkSession, source: str, output: str | None = None
+) -> DataFrame:
     """Keep the purchase counts per customer and product current as order items arrive."""
     run = Run(spark, source, output)
     with joined_often(owners_in(run.shop).select("order_id", PERSON), "order_id") as owners:
-        matrix = purchases.interaction_matrix(purchases.purchases(run.shop.stream("order_items"), owners))
+        bought = purchases.purchases(run.shop.stream("order_items"), owners)
+        matrix = purchases.interaction_matrix(bought)
         return keep_current(run, "live_interactions", matrix, purchases.PAIR)
 
 
-def stream_review_sentiment(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def stream_review_sentiment(
+    spark: SparkSession, source: str, output: str | None = None
+) -> DataFrame:
     """Score reviews with the saved classifier as they arrive; keep customers' sentiment current."""
     run = Run(spark, source, output)
-    (classifier,) = run.load_all(sentiment_classifier)
-    scored = sentiment.score_reviews(run.shop.stream("order_reviews"), saved_classifier(classifier))
+    model = saved_classifier(run.load(sentiment_classifier))
+    scored = sentiment.score_reviews(run.shop.stream("order_reviews"), model)
     with joined_often(owners_in(run.shop).select("order_id", PERSON), "order_id") as owners:
-        return keep_current(run, "live_sentiment", sentiment.customer_sentiment(scored, owners), [PERSON])
+        per_person = sentiment.customer_sentiment(scored, owners)
+        return keep_current(run, "live_sentiment", per_person, [PERSON])
 
 
-def stream_weekly_review_scores(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Keep review volume, mean score and comments per week current; late rows count in their week."""
+def stream_weekly_review_scores(
+    spark: SparkSession, source: str, output: str | None = None
+) -> DataFrame:
+    """Keep reviews, mean score and comments per week current; late rows count in their week."""
     run = Run(spark, source, output)
     weeks = reviews.weekly_scores(run.shop.stream("order_reviews"))
     return keep_current(run, "live_weekly_scores", weeks, ["week_start"])

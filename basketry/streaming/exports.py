@@ -20,7 +20,8 @@ def stream_export_ingest(spark: SparkSession, source: str, output: str | None =
     drain(run.shop.stream("export_files"), store, lambda files, _: load_files(store, files))
 
     def entries(part: str, table_name: Column, kind: str) -> DataFrame:
-        return store.read_appended(part).select(table_name.alias("table_name"), F.lit(kind).alias("kind"))
+        rows = store.read_appended(part)
+        return rows.select(table_name.alias("table_name"), F.lit(kind).alias("kind"))
 
     stored = stack(
         [
@@ -29,7 +30,8 @@ def stream_export_ingest(spark: SparkSession, source: str, output: str | None =
             entries(QUARANTINE, F.col("table_name"), "rejected"),
         ]
     )
-    counts = [F.count_if(F.col("kind") == kind).alias(kind) for kind in ("files", "loaded", "rejected")]
+    kinds = ("files", "loaded", "rejected")
+    counts = [F.count_if(F.col("kind") == kind).alias(kind) for kind in kinds]
     return stored.groupBy("table_name").agg(*counts)
 
 
@@ -37,5 +39,6 @@ def stream_order_upserts(spark: SparkSession, source: str, output: str | None =
     """Keep the order table current from files that may arrive out of order."""
     run = Run(spark, source, output)
     table = order_table(run)
-    drain(run.shop.stream("export_files"), table.store, lambda files, _: merge_order_files(table, files))
+    arriving = run.shop.stream("export_files")
+    drain(arriving, table.store, lambda files, _: merge_order_files(table, files))
     return table.read().select(*ORDER_COLUMNS, "source_file_id")

@@ -11,9 +11,8 @@ from basketry.operators.purchases import PAIR
 from basketry.operators.recommender import TOP_N
 from basketry.operators.similarity import nearest_products
 from basketry.plans.catalogue import vectors_in
-from basketry.plans.recommendations import recommender_bundle, saved_recommender
 from basketry.plans.run import Run, owners_in, stage
-from basketry.plans.segmentation import labelled_customers
+from basketry.plans.serving import served_tables
 from basketry.session import materialize
 from basketry.sources.marketplace import Marketplace
 from basketry.sources.schemas import PERSON
@@ -32,7 +31,7 @@ def stream_content_recommendations(
 ) -> DataFrame:
     """Replace a customer's content recommendations whenever they buy a product new to them."""
     run = Run(spark, source, output)
-    (neighbours,) = run.load_all(neighbour_table)
+    neighbours = run.load(neighbour_table).read()
     baskets = run.store("live_baskets")
     table = KeyedTable(run.store("live_recommendations"), [PERSON])
 
@@ -40,7 +39,7 @@ def stream_content_recommendations(
         buyers = append_once(baskets, new_pairs, batch).select(PERSON).distinct()
         bought = materialize(lookup(baskets.read_appended(), buyers, [PERSON], "left_semi"))
         lists = (
-            recommender.content_recommendations(bought, neighbours.read())
+            recommender.content_recommendations(bought, neighbours)
             .groupBy(PERSON)
             .agg(F.collect_list(F.struct("rank", "product_id", "content_score")).alias("picks"))
         )
@@ -54,15 +53,14 @@ def stream_content_recommendations(
 
 
 def stream_serve_requests(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Answer each arriving request exactly once, from the segments and bundle found at the start."""
+    """Answer each arriving request once, from the segments and bundle found at the start."""
     run = Run(spark, source, output)
-    customers, bundle = run.load_all(labelled_customers, recommender_bundle)
-    model = saved_recommender(bundle)
+    customers, model = served_tables(run)
     received, responses = run.store("live_requests"), run.store("live_responses")
 
     def respond(requests: DataFrame, batch: int) -> None:
         requests = append_once(received, requests, batch)
-        answers = serving.answer(requests, customers.read(), model)
+        answers = serving.answer(requests, customers, model)
         product_ids = F.col("recommendations.product_id").alias("product_ids")
         echoed = ["request_id", "endpoint", "status", "segment"]
         append_once(responses, answers.select(*echoed, product_ids, "result_count"), batch)

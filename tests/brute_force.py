@@ -68,7 +68,8 @@ def delivered_files(market: Market) -> list[dict]:
 def merged_orders(market: Market) -> list[dict]:
     """The orders after applying every delivered version in turn."""
     known = {row["order_id"]: row for row in market.sql("FROM shop_orders")}
-    merged = {key: row | {"change_type": "kept", "source_file_id": None} for key, row in known.items()}
+    untouched = {"change_type": "kept", "source_file_id": None}
+    merged = {order_id: row | untouched for order_id, row in known.items()}
     for file in delivered_files(market):
         for row in filter(None, file["records"] if file["table_name"] == "shop_orders" else []):
             change = "updated" if row["order_id"] in known else "inserted"
@@ -119,7 +120,8 @@ class Shopkeeper:
         self.products = sorted(name for kind, name in self.factors if kind == "product")
         self.product_factors = np.array([self.factors["product", name] for name in self.products])
         self.neighbours = grouped(market.sql(nearest_products(neighbour_depth)), "product_id")
-        self.category = {row["product_id"]: row["category"] for row in market.sql(PRODUCT_CATEGORIES)}
+        catalogue = market.sql(PRODUCT_CATEGORIES)
+        self.category = {product["product_id"]: product["category"] for product in catalogue}
         self.bought = defaultdict(set)
         for pair in market.sql(INTERACTION_MATRIX):
             self.bought[pair[PERSON]].add(pair["product_id"])

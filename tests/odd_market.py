@@ -66,7 +66,8 @@ def _trade(dice: random.Random, product_ids: list[str]) -> dict[str, list]:
         if n % 41 != 1:
             customers.append((checkout, person, "00120", dice.choice([" São Paulo", ""]), None))
         if n % 37 != 2:
-            orders.append((order, checkout, "sent", bought_at, arrived, promised if n % 9 else None))
+            estimate = promised if n % 9 else None
+            orders.append((order, checkout, "sent", bought_at, arrived, estimate))
         for place in range(1, 1 + dice.choice([0, 1, 1, 2, 2, 6])):
             product = dice.choice(["p00", *dice.choices([*product_ids, "uncatalogued"], k=2)])
             price = dice.choice([None, 0.0, 0.1, 19.99, dice.randrange(90_000) / 100])
@@ -109,7 +110,8 @@ def _requests(dice: random.Random) -> list[tuple]:
             *(("recommendations", n) for n in (None, 5, 1, 0, -1, 21, 2**31 - 1)),
         ]
     ]
-    logged = [(n, OPENING + timedelta(hours=dice.randrange(99)), *ask) for n, ask in enumerate(asks)]
+    times = [OPENING + timedelta(hours=dice.randrange(99)) for _ in asks]
+    logged = [(n, times[n], *ask) for n, ask in enumerate(asks)]
     return logged + logged[::7]
 
 
@@ -135,14 +137,12 @@ def _exports(tables: dict[str, list]) -> list[tuple]:
         f"{name}.csv": csv_file(schema.names, tables[name][:60], "\r\n")
         for name, schema in SOURCE_TABLES.items()
     }
+    versions += [[f"t{n}", "c", "s", time, "", ""] for n, time in enumerate(times)]
+    ragged = f'\r\n\n"",c,s,{noon},,\nshort,c,s,{noon},\nlong,c,s,{noon},,,\n \n'
+    amounts = [each for n in numbers for each in ([n, "", 1, 1], [1, "", n, 1], [1, "", 1, n])]
     dirty = {
-        "shop_orders.csv": "\ufeff\n"
-        + csv_file(order, [*versions, *([f"t{n}", "c", "s", t, "", ""] for n, t in enumerate(times))])
-        + f'\r\n\n"",c,s,{noon},,\nshort,c,s,{noon},\nlong,c,s,{noon},,,\n \nnew,"c,1",s,{noon},"",',
-        "order_payments.csv": csv_file(
-            payment,
-            [["o", *each] for n in numbers for each in ([n, "", 1, 1], [1, "", n, 1], [1, "", 1, n])],
-        ),
+        "shop_orders.csv": f'\ufeff\n{csv_file(order, versions)}{ragged}new,"c,1",s,{noon},"",',
+        "order_payments.csv": csv_file(payment, [["o", *each] for each in amounts]),
         "order_reviews.csv": csv_file(
             ["extra", *reversed(SOURCE_TABLES["order_reviews"].names)],
             [["x", noon, "", text, "", " 4", "o", "r"] for text in ODD_COMMENTS] + [["x"]],
@@ -153,7 +153,7 @@ def _exports(tables: dict[str, list]) -> list[tuple]:
         "shop_customers.csv": "",
         "geolocation.csv": "lat,lng\n1,2\n",
     }
-    misnamed = {"shop_orders.CSV": clean["shop_orders.csv"], "sellers.csv.tmp": "", "notes.txt": "x"}
+    misnamed = {"shop_orders.CSV": clean["shop_orders.csv"], "sellers.csv.tmp": "", "a.txt": "x"}
     older = {"shop_orders.csv": csv_file(order, [["o000", "c000", "stale", noon, noon, noon]])}
     tied = {"shop_orders.csv": csv_file(order, [["new", "c", "same time", noon, noon, ""]])}
     drops = [(1, clean), (3, dirty), (4, misnamed), (3, tied), (2, older)]

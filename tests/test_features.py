@@ -53,7 +53,8 @@ def test_a_refresh_equals_a_full_build_and_survives_a_stop(spark, tmp_path, monk
     new = {row[PERSON] for row in market.sql(OWNED_ORDERS) if row["order_id"] in late_ids}
     changes = dict.fromkeys(old, "aged") | dict.fromkeys(new, "inserted")
     changes |= dict.fromkeys(old & new, "updated")
-    expected = [row | {"change_type": changes[row[PERSON]]} for row in market.sql(CUSTOMER_FEATURES)]
+    rebuilt = market.sql(CUSTOMER_FEATURES)
+    expected = [row | {"change_type": changes[row[PERSON]]} for row in rebuilt]
     for _ in range(2):
         refreshed = features.refresh_customer_features(spark, market.source, market.output)
         assert_same_rows(refreshed, expected)

@@ -5,9 +5,12 @@ from pathlib import Path
 
 import pytest
 
+from basketry.operators.segments import SEGMENT_NAMES
 from basketry.plans import flows, segmentation
+from basketry.plans.features import customer_features
 from basketry.plans.flows_sql import WEEKLY_OUTPUT_ROWS
 from basketry.plans.run import Run, stage
+from basketry.plans.serving import serve_segments
 from basketry.sources.schemas import SourceError
 from basketry.sources.store import KeyedTable, Store
 from tests.support import assert_same_rows, deliver, make_market
@@ -54,7 +57,7 @@ def test_a_stage_runs_again_only_for_new_sources(spark, tmp_path):
 
     assert [run().finish(counted).read().first()[0] for _ in range(2)] == [1, 1]
     deliver(market.source, "sellers", [("t",)])
-    assert run().load_all(counted)[0].read().first()[0] == 1
+    assert run().load(counted).read().first()[0] == 1
     assert calls == ["copied", "counted"]
     assert run().finish(counted).read().first()[0] == 2
 
@@ -88,3 +91,13 @@ def test_the_weekly_run_retries_and_then_resumes_where_it_failed(spark, odd, tmp
         report = flows.weekly_retrain(spark, odd.source, tmp_path)
         assert_same_rows(report, odd.sql(WEEKLY_OUTPUT_ROWS))
     assert list(map(versions, stores)) == [1, 1, 1, 2]
+
+    answers = serve_segments(spark, odd.source, tmp_path).filter("status = 200").collect()
+    assert {answer["avg_sentiment"] for answer in answers} == {0}
+    assert {answer["segment"] for answer in answers} <= set(SEGMENT_NAMES)
+
+
+def test_features_alone_are_served_without_segment_or_sentiment(spark, odd, tmp_path):
+    customer_features(spark, odd.source, tmp_path)
+    answers = serve_segments(spark, odd.source, tmp_path).filter("status = 200")
+    assert set(answers.select("segment", "avg_sentiment").collect()) == {("unknown", 0)}

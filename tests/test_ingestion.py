@@ -46,7 +46,7 @@ def test_drops_are_judged_by_their_names_and_headers(spark, market):
         records = {file["file_name"]: brute_force.csv_records(file["file_text"]) for file in files}
         wanted = {f"{table}.csv": set(schema.names) for table, schema in SOURCE_TABLES.items()}
         present = sorted(wanted.keys() & records.keys())
-        bad = [name for name in present if not records[name] or wanted[name] - set(records[name][0])]
+        bad = [name for name in present if wanted[name].difference(*records[name][:1])]
         expected.append(
             {
                 "drop_id": drop,

@@ -32,7 +32,8 @@ def served(picks):
 
 
 def asked_of(keeper, request):
-    return keeper.blended(request["customer_id"], 5 if request["top_n"] is None else request["top_n"])
+    length = 5 if request["top_n"] is None else request["top_n"]
+    return keeper.blended(request["customer_id"], length)
 
 
 def by_request(market, answers, endpoint):
@@ -50,7 +51,8 @@ def test_bought_products_score_above_the_median(keeper):
     for person, bought in keeper.bought.items():
         if len(bought) < len(keeper.products) / 2:
             scores = keeper.product_factors @ keeper.factors["customer", person]
-            above += list(scores[np.searchsorted(keeper.products, list(bought))] > np.median(scores))
+            of_bought = scores[np.searchsorted(keeper.products, list(bought))]
+            above.extend(of_bought > np.median(scores))
     assert np.mean(above) > 0.95
 
 
@@ -138,8 +140,9 @@ def test_segment_requests(spark, market, customers):
 
 def test_a_table_without_segments_or_sentiment_is_still_served(spark):
     features = spark.createDataFrame([("a", 1, 2, 3, 4, 5, 6)], [PERSON, *SEGMENT_METRICS[:-1]])
-    request = spark.createDataFrame([(1, "segments", "a")], ["request_id", "endpoint", "customer_id"])
-    assert answer_segments(request, features).first() == (1, "a", 200, "unknown", 1, 2, 3, 4, 5, 6, 0)
+    asked = spark.createDataFrame([(1, "segments", "a")], ["request_id", "endpoint", "customer_id"])
+    answer = answer_segments(asked, features).first()
+    assert answer == (1, "a", 200, "unknown", 1, 2, 3, 4, 5, 6, 0)
 
 
 def test_streamed_requests_are_answered_once_without_the_source_tables(

@@ -51,7 +51,8 @@ def test_a_split_is_exact_fair_and_the_same_for_any_partitioning(numbers):
 def test_every_labelled_review_gets_a_side(spark, market):
     found = rows(sentiment.stratified_review_split(spark, market.source))
     assert_a_fifth_is_held_out(found)
-    labelled = f"SELECT review_id, order_id, label, '' AS split FROM ({TEXT_REVIEWS}) WHERE label >= 0"
+    columns = "review_id, order_id, label, '' AS split"
+    labelled = f"SELECT {columns} FROM ({TEXT_REVIEWS}) WHERE label >= 0"
     assert_same_rows([row | {"split": ""} for row in found], market.sql(labelled))
 
 
@@ -69,7 +70,8 @@ def test_the_tuning_sample_is_drawn_from_the_labelled_texts(spark, market):
 def test_a_sample_larger_than_its_population_is_all_of_it(spark, odd):
     columns = f"review_id, order_id, review_score, {MESSAGE}"
     commented = odd.sql(f"SELECT DISTINCT {columns} FROM order_reviews WHERE {MESSAGE} IS NOT NULL")
-    assert_same_rows(exploration.sample_review_texts(spark, odd.source, 999).drop("draw"), commented)
+    drawn = exploration.sample_review_texts(spark, odd.source, 999)
+    assert_same_rows(drawn.drop("draw"), commented)
     persons = odd.sql(f"SELECT DISTINCT {PERSON} FROM ({OWNED_ORDERS})")
     assert_same_rows(serving.sample_customers(spark, odd.source, 999).drop("draw"), persons)
 

@@ -35,7 +35,8 @@ def as_if_large(spark):
 def skewed(spark, name, size=30_000, hot=0):
     """A table in which one key has a third of the rows."""
     key = F.when(F.col("id") % 3 == 0, hot).otherwise(F.col("id"))
-    return spark.range(size, numPartitions=16).select(key.alias("key"), F.xxhash64("id").alias(name))
+    ids = spark.range(size, numPartitions=16)
+    return ids.select(key.alias("key"), F.xxhash64("id").alias(name))
 
 
 def largest_task_share(frame):

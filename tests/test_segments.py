@@ -23,7 +23,8 @@ def assert_well_clustered_and_named(customers, names, engaged_by):
     points, labels = standardised(customers, names), labels_of(customers)
     means = np.array([points[labels == segment].mean(axis=0) for segment in range(5)])
     assert np.mean(brute_force.squared_gaps(points, means).argmin(axis=1) == labels) >= 0.99
-    assert ((points - means[labels]) ** 2).sum() <= 1.05 * brute_force.best_of_ten_inertia(points, 5)
+    inertia = ((points - means[labels]) ** 2).sum()
+    assert inertia <= 1.05 * brute_force.best_of_ten_inertia(points, 5)
 
     mean = dict(zip(names, means.T))
     assert mean["frequency"].argmax() == 4
@@ -106,7 +107,8 @@ def test_profiles_and_their_heatmap(spark, market, customers):
             assert mean == pytest.approx(np.mean([each[name] for each in members]), abs=0.00501)
             cell = {"segment": profile["segment"], "feature": name, "mean_value": mean}
             cells.append(cell | {"normalized_value": (mean - min(means)) / np.ptp(means)})
-    assert_same_rows(segmentation.segment_profile_heatmap(spark, market.source, market.output), cells)
+    heatmap = segmentation.segment_profile_heatmap(spark, market.source, market.output)
+    assert_same_rows(heatmap, cells)
 
 
 def test_new_customers_are_placed_without_moving_the_segments(spark, market):
@@ -117,7 +119,8 @@ def test_new_customers_are_placed_without_moving_the_segments(spark, market):
             FROM ({OWNED_ORDERS}) GROUP BY {PERSON}
         ) USING ({PERSON}) ORDER BY {PERSON}
     """)
-    found = rows(segmentation.assign_new_customers(spark, market.source, market.output).sort(PERSON))
+    assigned = segmentation.assign_new_customers(spark, market.source, market.output)
+    found = rows(assigned.sort(PERSON))
     assert [(r[PERSON], r["is_new"]) for r in found] == [(r[PERSON], r["is_new"]) for r in known]
     established = [a | b for a, b in zip(known, found) if not a["is_new"]]
     assert 0 < len(established) < len(known)

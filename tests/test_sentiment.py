@@ -62,7 +62,8 @@ def test_the_classifier_beats_the_largest_class_on_held_out_reviews(spark, sampl
     assert quality["accuracy"] > quality["majority_accuracy"] + 0.1
 
     store = Run(spark, sample.source, tmp_path).store("sentiment_validation")
-    right = [row["predicted_sentiment"] == row["label"] + 1 for row in rows(store.read("predictions"))]
+    predictions = rows(store.read("predictions"))
+    right = [row["predicted_sentiment"] == row["label"] + 1 for row in predictions]
     assert quality["accuracy"] == pytest.approx(np.mean(right))
 
 

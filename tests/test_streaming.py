@@ -40,9 +40,10 @@ def streamed(spark, tmp_path, monkeypatch):
         market = make_market(tmp_path, tables | {table: arriving[::2]})
         job(spark, market.source, market.output)
         deliver(market.source, table, arriving[1::2])
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="by zero"):
+        with monkeypatch.context() as patch:
             patch.setattr(DataStreamWriter, "foreachBatch", dying_after_the_batch)
-            job(spark, market.source, market.output)
+            with pytest.raises(StreamingQueryException, match="by zero"):
+                job(spark, market.source, market.output)
         return job(spark, market.source, market.output)
 
     return run

@@ -68,7 +68,8 @@ def test_chosen_products_are_served_to_their_own_depth(spark, products, cosines)
 def test_the_narrower_search_finds_nine_in_ten_with_true_similarities(products, cosines):
     reach = similarity.APPROXIMATE_REACH
     found = rows(similarity.nearest_products(products, 5, reach=reach, search=SMALL_BOXES))
-    own, other = ([int(r[name][1:]) for r in found] for name in ("product_id", "similar_product_id"))
+    own = [int(row["product_id"][1:]) for row in found]
+    other = [int(row["similar_product_id"][1:]) for row in found]
     similarities = np.array([row["similarity"] for row in found])
     assert len(set(zip(own, other))) == len(found) == 900 * 5
     assert similarities == pytest.approx(cosines[own, other], abs=2e-9)
