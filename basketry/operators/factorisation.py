@@ -30,7 +30,7 @@ from basketry.operators.purchases import CUSTOMER, PRODUCT, matrix_margins
 from basketry.session import materialize, materialize_by
 from basketry.sources.schemas import PERSON
 
-_MIN_BLOCKS = 8
+_MAX_HEAVY_IDS = 2**18
 _ITERATIONS_PER_CHECKPOINT = 4
 _PAIRS_AT_ONCE = 4096
 
@@ -63,6 +63,12 @@ class AlsSettings:
     pairs_per_block: int = 1_000_000
     heavy_per_block: int = 100
 
+    def blocks_for(self, pairs: int) -> int:
+        """Every block writes to every other, so their number grows at most with a square root."""
+        blocks = min(pairs / self.pairs_per_block, math.sqrt(pairs / self.heavy_per_block))
+        step = 8 if pairs > self.pairs_per_block / 10 else 4
+        return step * max(math.ceil(blocks / step), 1)
+
 
 def train_factors(matrix: DataFrame, settings: AlsSettings = AlsSettings()) -> DataFrame:
     """``kind``, ``id``, ``purchases`` and ``factors`` of every buyer and bought product.
@@ -70,7 +76,7 @@ def train_factors(matrix: DataFrame, settings: AlsSettings = AlsSettings()) -> D
     ``matrix`` is read several times, so it should be stored. The number of blocks follows the
     data and not the cluster, so the same matrix always gives the same factors.
     """
-    blocks = _MIN_BLOCKS * math.ceil((matrix.count() + 1) / settings.pairs_per_block / _MIN_BLOCKS)
+    blocks = settings.blocks_for(matrix.count())
     links = _links(matrix, blocks, settings.heavy_per_block * blocks)
     by_block = links.repartitionById(blocks, "block").groupBy("block", "kind")
     layouts = materialize_by(by_block.applyInArrow(_lay_out, _LAYOUT), "kind")
@@ -134,10 +140,10 @@ def _links(matrix: DataFrame, blocks: int, heavy_from: int) -> DataFrame:
             F.col(f"{other_kind}_place").alias("other_place"),
         )
 
-    # The threshold grows with the matrix, so each kind has at most pairs_per_block divided by
-    # heavy_per_block heavy ids. That is what allows them to be broadcast.
+    # The limit bounds the broadcast. An id beyond it is solved as a light one, to the same result.
     place = F.row_number().over(Window.partitionBy("kind", block_of("id")).orderBy("id")) - 1
     heavy = matrix_margins(matrix).filter(F.col("pairs") > heavy_from)
+    heavy = heavy.orderBy(F.desc("pairs"), "kind", "id").limit(_MAX_HEAVY_IDS)
     heavy = materialize(heavy.withColumn("place", place))
     customer, product = (CUSTOMER, PERSON), (PRODUCT, "product_id")
     both_ends = F.array(seen_from(*customer, *product), seen_from(*product, *customer))
@@ -200,11 +206,14 @@ def _lay_out(links: pa.Table) -> pa.Table:
     )
 
 
-def _unpacked(column: pa.ChunkedArray, *shape: int, dtype: type = np.int64) -> np.ndarray:
-    """The arrays that a binary column holds, one below the other."""
-    return np.concatenate(
-        [np.frombuffer(each.as_buffer(), dtype).reshape(-1, *shape) for each in column]
-    )
+def _unpacked(layout: pa.Table, name: str, *shape: int) -> np.ndarray:
+    return np.frombuffer(layout[name][0].as_buffer(), np.int64).reshape(-1, *shape)
+
+
+def _received(inbox: pa.Table, name: str, dtype: type, *shape: int) -> list[np.ndarray]:
+    """The array of that name from each message, in the order of the senders."""
+    buffers = (inbox[name][at].as_buffer() for at in np.argsort(inbox["sender"]))
+    return [np.frombuffer(buffer, dtype).reshape(-1, *shape) for buffer in buffers]
 
 
 def _equations(others: np.ndarray, extra: np.ndarray) -> np.ndarray:
@@ -228,22 +237,22 @@ def _alike(own_pairs: np.ndarray) -> Iterator[np.ndarray]:
 
 def _solve(layout: pa.Table, inbox: pa.Table, settings: AlsSettings) -> np.ndarray:
     """The factors of a block's rows that are best given the other kind's."""
-    width, inbox = settings.factors, inbox.sort_by("sender")
-    shared = _unpacked(inbox["gram"], width, width, dtype=np.float64).sum(axis=0)
+    width = settings.factors
+    shared = sum(_received(inbox, "gram", np.float64, width))
     shared += settings.regularisation * np.eye(width)
     factors = np.empty((layout["size"][0].as_py(), width))
 
-    heavy_rows = _unpacked(layout["heavy_rows"])
+    heavy_rows = _unpacked(layout, "heavy_rows")
     sums = np.zeros((len(heavy_rows), width, width + 1))
-    parts = _unpacked(inbox["sums"], width, width + 1, dtype=np.float64)
-    for place, part in zip(_unpacked(inbox["places"]), parts):
-        sums[place] += part
+    parts = _received(inbox, "sums", np.float64, width, width + 1)
+    for places, part in zip(_received(inbox, "places", np.int64), parts):
+        sums[places] += part
     factors[heavy_rows] = _solved(shared, sums)
 
     # In these coordinates, the part of the equations that all rows share is the identity.
     whitening = np.linalg.inv(np.linalg.cholesky(shared))
-    vectors = _unpacked(inbox["vectors"], width, dtype=np.float32) @ whitening.T
-    for pairs in _alike(_unpacked(layout["own_pairs"], 3)):
+    vectors = np.vstack(_received(inbox, "vectors", np.float32, width)) @ whitening.T
+    for pairs in _alike(_unpacked(layout, "own_pairs", 3)):
         others, extra = vectors[pairs[..., 1]], settings.alpha * pairs[..., 2]
         if pairs.shape[1] < width:
             system = np.eye(pairs.shape[1]) + extra[..., None] * (others @ others.mT)
@@ -265,8 +274,8 @@ def _messages(
     def by_block(block: np.ndarray, values: np.ndarray) -> list[bytes]:
         return [each.tobytes() for each in np.split(values, block.searchsorted(range(1, blocks)))]
 
-    sent_to, sent_rows = _unpacked(layout["sent_rows"], 2).T
-    summed = _unpacked(layout["summed_pairs"], 4)
+    sent_to, sent_rows = _unpacked(layout, "sent_rows", 2).T
+    summed = _unpacked(layout, "summed_pairs", 4)
     starts = np.flatnonzero(np.diff(summed[:, :2], axis=0, prepend=-1).any(axis=1))
     sums = [
         _equations(factors[pairs[:, 2]], settings.alpha * pairs[:, 3])

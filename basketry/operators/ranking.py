@@ -28,7 +28,7 @@ def top_per_group(frame: DataFrame, keys: Sequence[str], order: Order, n: int) -
 def bucket_offsets(bucketed: DataFrame, groups: Sequence[str], weight: Column) -> DataFrame:
     """Per group and ``bucket``: its ``size``, the ``offset`` of all before it, and the ``total``.
 
-    Buckets and groups must have a bounded number of values, since one task sorts a group's.
+    A group must have far fewer buckets than rows, since one task sorts them.
     """
     in_group = Window.partitionBy(*groups)
     return (
@@ -49,8 +49,7 @@ def with_positions(
     """Add ``position``, the rows before this one in its group, and the group's ``total`` rows.
 
     Rows stand in the order of their ``bucket`` and then of ``order``. They are sorted only within
-    buckets; the ``bucket_offsets``, bounded in number, are broadcast to do the rest. With
-    ``weight``, a row stands for that many.
+    buckets, and the ``bucket_offsets`` do the rest. With ``weight``, a row stands for that many.
     """
     size = F.col(weight) if weight else F.lit(1)
     bucketed = frame.withColumn("bucket", F.coalesce(bucket, F.lit(0)))
@@ -61,6 +60,6 @@ def with_positions(
     )
     return (
         bucketed.withColumn("in_bucket", F.sum(size).over(so_far) - size)
-        .join(F.broadcast(bucket_offsets(bucketed, groups, size)), [*groups, "bucket"])
+        .join(bucket_offsets(bucketed, groups, size), [*groups, "bucket"])
         .select(*frame.columns, (F.col("offset") + F.col("in_bucket")).alias("position"), "total")
     )

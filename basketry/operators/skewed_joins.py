@@ -39,9 +39,10 @@ def left_join_all(
     def in_cells(rows: DataFrame, own_axis: str | None = None) -> DataFrame:
         placed = rows.join(grid, key, "left")
         for axis, count in zip(axes, slices):
-            own = F.pmod(F.xxhash64(*rows.columns), count)
-            every = F.explode(F.sequence(F.lit(0), count - 1))
-            placed = placed.withColumn(axis, own if axis == own_axis else every)
+            if axis == own_axis:
+                placed = _dealt_out(placed, axis, count)
+            else:
+                placed = placed.withColumn(axis, F.explode(F.sequence(F.lit(0), count - 1)))
         return placed
 
     joined = in_cells(parent)
@@ -53,6 +54,15 @@ def left_join_all(
     return joined.drop("slices", *axes)
 
 
+def _dealt_out(rows: DataFrame, name: str, count: Column) -> DataFrame:
+    """Number the rows from 0 to ``count`` - 1 in turn; unlike a hash, that spreads copies too.
+
+    They are sorted first, so that a task that has to run again deals them out the same way.
+    """
+    turn = F.monotonically_increasing_id() + F.spark_partition_id()
+    return rows.sortWithinPartitions(*rows.columns).withColumn(name, turn % count)
+
+
 def _slice_counts(children: Sequence[DataFrame], key: str, rows_per_slice: int) -> list:
     """The most frequent keys with their number of slices in each child, judged from a sample."""
     share = min(_SAMPLED_PER_SLICE / rows_per_slice, 1.0)

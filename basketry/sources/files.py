@@ -28,6 +28,11 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._entry("")))
 
+    def file_size(self, name: str = "") -> int:
+        """The bytes of an entry, or of the path itself, if that is a file; 0 for a directory."""
+        status = self._fs.getFileStatus(self._entry(name))
+        return status.getLen() if status.isFile() else 0
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._fs.open(self._entry(name))

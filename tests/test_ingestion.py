@@ -1,5 +1,6 @@
 """Raw CSV folders and delivered files, against Python's own CSV reader."""
 
+from datetime import datetime
 from pathlib import Path
 
 import pytest
@@ -11,10 +12,11 @@ from basketry.functions import csv_text
 from basketry.plans import exploration, ingestion
 from basketry.plans.run import Run
 from basketry.sources.marketplace import Marketplace
+from basketry.sources.raw_csv import LARGE_FILE_BYTES, read_csv
 from basketry.sources.schemas import SOURCE_TABLES, SourceError
 from tests import brute_force
-from tests.odd_market import csv_file, odd_tables
-from tests.support import assert_same_rows, deliver, grouped, rows
+from tests.odd_market import ODD_COMMENTS, csv_file, odd_tables
+from tests.support import assert_same_rows, deliver, grouped, rows, session_settings
 
 FIELDS = st.text(alphabet='aé ,"\r\n\\😀', max_size=6)
 FILES = st.lists(st.lists(FIELDS, min_size=2, max_size=4), min_size=1, max_size=4)
@@ -124,6 +126,28 @@ def test_a_raw_folder_is_stored_unchanged_but_for_empty_strings(spark, odd, raw_
         assert {v["row_count"] for v in volumes if v["table_name"] == table} == {len(expected)}
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n", "\n\n"])
+def test_a_large_file_is_split_without_breaking_its_records(spark, tmp_path, line_end):
+    schema, noon = SOURCE_TABLES["order_reviews"], datetime(2024, 1, 5, 12, 0, 0, 7)
+    texts = [*ODD_COMMENTS, "\n", '"\n"', "\r", "a\n" * 900, "#1"]
+    records = [["r", "o", None, title, text, noon, None] for title in texts for text in texts]
+    path = tmp_path / "order_reviews.csv"
+    path.write_bytes(("\ufeff" + csv_file(schema.names, records, line_end)).encode())
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "9k"}):
+        found = rows(read_csv(spark, str(path), schema, large_from=0))
+    expected = [dict(zip(schema.names, (value or None for value in each))) for each in records]
+    assert_same_rows(found, expected)
+
+
+@pytest.mark.parametrize("large_from", [0, LARGE_FILE_BYTES])
+@pytest.mark.parametrize("record", ["o,one,card,1,9.9", "o,1,card,1"])
+def test_a_malformed_record_fails_the_read(spark, tmp_path, record, large_from):
+    schema, path = SOURCE_TABLES["order_payments"], tmp_path / "order_payments.csv"
+    path.write_text(f"{','.join(schema.names)}\n{record}\n")
+    with pytest.raises(Exception, match="MALFORMED_RECORD_IN_PARSING"):
+        read_csv(spark, str(path), schema, large_from).collect()
+
+
 @pytest.mark.parametrize(
     ("damage", "complaint"),
     [

@@ -10,7 +10,7 @@ from basketry.operators.ranking import top_per_group
 from basketry.operators.skewed_joins import left_join_all
 from basketry.plans import exploration, purchases, sentiment
 from basketry.session import SKEW_DEFAULTS, new_scratch_path, shared_folder
-from tests.support import assert_same_rows, physical_plan, rows
+from tests.support import assert_same_rows, physical_plan, rows, session_settings
 
 
 @pytest.fixture
@@ -24,12 +24,8 @@ def as_if_large(spark):
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
     }
-    before = {key: spark.conf.get(key) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    yield
-    for key, value in before.items():
-        spark.conf.set(key, value)
+    with session_settings(spark, settings):
+        yield
 
 
 def skewed(spark, name, size=30_000, hot=0):
@@ -53,7 +49,8 @@ def test_a_lookup_spreads_a_hot_key_that_a_plain_join_does_not(spark, as_if_larg
 
 def test_left_joins_spread_the_hot_key_of_any_child(spark, as_if_large):
     parent = spark.range(30_000).toDF("key")
-    children = [skewed(spark, "first"), skewed(spark, "second", hot=3)]
+    copies = skewed(spark, "copy", hot=3).withColumn("copy", F.lit(1))
+    children = [skewed(spark, "different"), copies]
     assert largest_task_share(left_join_all(parent, children, "key", rows_per_slice=300)) < 0.1
 
 
