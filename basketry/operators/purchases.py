@@ -23,13 +23,14 @@ def order_owners(orders: DataFrame, customers: DataFrame) -> DataFrame:
     return owned.select("order_id", "customer_id", PERSON, PURCHASED_AT)
 
 
-def _units(items: DataFrame, *columns: str) -> DataFrame:
+def units(items: DataFrame, *columns: str) -> DataFrame:
+    """One row per unit sold, however often its item row came."""
     return items.select(*ITEM_KEY, "product_id", *columns).distinct()
 
 
 def purchases(items: DataFrame, owners: DataFrame, *item_columns: str) -> DataFrame:
     """One row per unit that a person bought, with its product and the columns of ``owners``."""
-    return _units(items, *item_columns).join(owners, "order_id")
+    return units(items, *item_columns).join(owners, "order_id")
 
 
 def interaction_matrix(bought: DataFrame) -> DataFrame:
@@ -106,7 +107,7 @@ def hold_out_last_orders(items: DataFrame, owners: DataFrame) -> DataFrame:
         F.col("last_order_id").alias("order_id"), F.lit(HOLDOUT).alias("split")
     )
     marked = orders.join(last, "order_id", "left").fillna({"split": TRAIN})
-    return lookup(_units(items), marked, ["order_id"], "inner").select(*ITEM_KEY, *PAIR, "split")
+    return lookup(units(items), marked, ["order_id"], "inner").select(*ITEM_KEY, *PAIR, "split")
 
 
 def with_novelty(split: DataFrame) -> DataFrame:

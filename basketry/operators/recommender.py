@@ -14,6 +14,7 @@ from basketry.operators.collaborative import best_unbought, of_kind
 from basketry.operators.purchases import CUSTOMER, PAIR, PRODUCT
 from basketry.operators.ranking import top_per_group
 from basketry.operators.similarity import nearest_products
+from basketry.operators.skew import hot_keys, per_key
 from basketry.operators.vector_search import Search
 from basketry.session import materialize
 from basketry.sources.schemas import PERSON
@@ -43,16 +44,30 @@ def _neighbours_of_bought(bought: DataFrame, neighbours: DataFrame) -> DataFrame
     )
 
 
-def _unbought(candidates: Sequence[DataFrame], bought: DataFrame, *scores: Column) -> DataFrame:
-    """Merge candidate lists and strike out bought products, in a single aggregation."""
-    content_score = F.greatest(F.max("content_score"), F.lit(0.0)).alias("content_score")
-    return (
-        stack([*candidates, bought.withColumn("owned", F.lit(True))])
-        .groupBy(*PAIR, "top_n")
-        .agg(F.max("owned").alias("owned"), content_score, *scores)
-        .filter(F.col("owned").isNull())
-        .drop("owned")
-    )
+def _best_candidates(
+    candidates: DataFrame, bought: DataFrame, score: Column, longest: int
+) -> DataFrame:
+    """Merge the entries for each product, strike out the bought ones and rank by ``score``.
+
+    A product that is not on one of the lists scores 0 there. Bought products join the same
+    aggregation as rows of their own, which saves an anti join.
+    """
+    merged = [F.greatest(F.max("content_score"), F.lit(0.0)).alias("content_score")]
+    if "cf_score" in candidates.columns:
+        merged.append(F.coalesce(F.max("cf_score"), F.lit(0.0)).alias("cf_score"))
+
+    def ranked(entries: DataFrame) -> DataFrame:
+        unbought = (
+            entries.groupBy(*PAIR, "top_n")
+            .agg(F.max("owned").alias("owned"), *merged)
+            .filter(F.col("owned").isNull())
+            .withColumn("score", score)
+        )
+        return top_per_group(unbought, [PERSON, "top_n"], [F.desc("score"), "product_id"], longest)
+
+    entries = stack([candidates, bought.withColumn("owned", F.lit(True))])
+    best = per_key(entries, PERSON, hot_keys(bought, PERSON), ranked)
+    return best.filter(F.col("rank") <= F.col("top_n"))
 
 
 def content_recommendations(
@@ -60,9 +75,9 @@ def content_recommendations(
 ) -> DataFrame:
     """Each buyer's best unbought products among the ``top_n`` neighbours of what they bought."""
     bought = bought.select(*PAIR, F.lit(top_n).alias("top_n"))
-    candidates = _unbought([_neighbours_of_bought(bought, neighbours)], bought)
-    ranked = top_per_group(candidates, [PERSON], [F.desc("content_score"), "product_id"], top_n)
-    return ranked.select(PERSON, "rank", "product_id", "content_score")
+    candidates = _neighbours_of_bought(bought, neighbours)
+    best = _best_candidates(candidates, bought, F.col("content_score"), top_n)
+    return best.select(PERSON, "rank", "product_id", "content_score")
 
 
 @dataclass(frozen=True)
@@ -128,15 +143,12 @@ class Recommender:
         ]
 
     def _blend(self, proposed: DataFrame, bought: DataFrame, longest: int) -> DataFrame:
-        cf_score = F.coalesce(F.max("cf_score"), F.lit(0.0)).alias("cf_score")
-        lists = [proposed.drop("rank"), *self._content_candidates(bought, longest)]
+        candidates = stack([proposed.drop("rank"), *self._content_candidates(bought, longest)])
         blended = CF_WEIGHT * F.col("cf_score") + CONTENT_WEIGHT * F.col("content_score")
         if self.decimals is not None:
             blended = F.round(blended, self.decimals)
-        scored = _unbought(lists, bought, cf_score).withColumn("hybrid_score", blended)
-        best_first = [F.desc("hybrid_score"), "product_id"]
-        ranked = top_per_group(scored, [PERSON, "top_n"], best_first, longest)
-        named = with_category(ranked.filter(F.col("rank") <= F.col("top_n")), self.product_vectors)
+        best = _best_candidates(candidates, bought, blended, longest)
+        named = with_category(best.withColumnRenamed("score", "hybrid_score"), self.product_vectors)
         return named.select(PERSON, "top_n", "rank", "product_id", "category", *SCORES)
 
 

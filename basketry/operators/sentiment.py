@@ -119,15 +119,11 @@ def agreement(scored: DataFrame) -> DataFrame:
     )
 
 
-def customer_sentiment(scored: DataFrame, owners: DataFrame) -> DataFrame:
+def customer_sentiment(scored: DataFrame) -> DataFrame:
     """The mean predicted sentiment and number of scored reviews of each person who has any."""
-    return (
-        scored.join(owners, "order_id")
-        .groupBy(PERSON)
-        .agg(
-            F.avg("predicted_sentiment").alias("avg_sentiment"),
-            F.count("*").alias("num_reviews_with_text"),
-        )
+    return scored.groupBy(PERSON).agg(
+        F.avg("predicted_sentiment").alias("avg_sentiment"),
+        F.count("*").alias("num_reviews_with_text"),
     )
 
 

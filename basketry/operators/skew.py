@@ -1,13 +1,11 @@
-"""Left joins of a parent table to several child tables in which one key may be very frequent.
+"""Joins and per-key work for tables in which one key may hold a large share of the rows.
 
-Adaptive execution splits neither the right side of a left join nor joins chained on one key, so
-the rows of a hot key would all meet in one task. Here each child's rows of such a key are cut
-into slices, and every combination of one slice per child is a *cell* that is joined on its own.
+Hot keys are found in a sample. That decides only how the work is divided, never its result.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,10 +19,34 @@ _SAMPLED_PER_SLICE = 100
 _MAX_SLICED_KEYS = 4096
 
 
+def hot_keys(table: DataFrame, key: str, rows_per_slice: int = ROWS_PER_SLICE) -> list:
+    """The keys with more rows than one task should get; at most the few thousand hottest."""
+    return [found for found, _ in _slice_counts([table], key, rows_per_slice)]
+
+
+def per_key(
+    rows: DataFrame, key: str, hot: list, steps: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Apply ``steps``, which never mix rows of different keys, with as few shuffles as is safe.
+
+    Ordinary keys are brought together once, after which no step needs a shuffle of its own. The
+    ``hot`` ones stay spread out, so that each step reduces their rows before it shuffles them.
+    """
+    if not hot:
+        return steps(rows.repartition(key))
+    is_hot = F.col(key).isin(hot).eqNullSafe(True)
+    return steps(rows.filter(~is_hot).repartition(key)).union(steps(rows.filter(is_hot)))
+
+
 def left_join_all(
     parent: DataFrame, children: Sequence[DataFrame], key: str, rows_per_slice: int = ROWS_PER_SLICE
 ) -> DataFrame:
-    """The rows that chaining ``join(child, key, "left")`` gives; only the key is in two tables."""
+    """The rows that chaining ``join(child, key, "left")`` gives; only the key is in two tables.
+
+    Adaptive execution splits neither the right side of a left join nor joins chained on one key.
+    So each child's rows of a hot key are cut into slices here, and every combination of one slice
+    per child is a *cell* that is joined on its own.
+    """
     hot = _slice_counts(children, key, rows_per_slice)
     if not hot:
         for child in children:

@@ -81,7 +81,7 @@ def sentiment_features(
     shop: Marketplace, version: Version, stored: Version, scored: Version
 ) -> None:
     """The stored feature table with the two sentiment columns merged in."""
-    per_person = sentiment.customer_sentiment(scored.read(), owners_in(shop))
+    per_person = sentiment.customer_sentiment(scored.read().join(owners_in(shop), "order_id"))
     version.write(sentiment.with_sentiment(stored.read(), per_person))
 
 

@@ -1,5 +1,6 @@
 """Structured Streaming jobs that keep stored tables current.
 
 Each job processes what has arrived and returns the stored table. Called again with the same
-``output``, it continues where it stopped.
+``output``, it continues where it stopped. With ``poll_seconds`` it keeps running instead, and
+looks for new files that often until its query is stopped.
 """

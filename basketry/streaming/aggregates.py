@@ -7,70 +7,63 @@ from pyspark.sql import functions as F
 
 from basketry.operators import features, purchases, reviews, sentiment
 from basketry.operators.order_values import order_cents
-from basketry.plans.run import Run, owners_in
 from basketry.plans.sentiment import saved_classifier, sentiment_classifier
 from basketry.sources.schemas import PERSON, PURCHASED_AT
-from basketry.streaming.micro_batches import joined_often, keep_current
+from basketry.streaming.micro_batches import StreamRun
 
 
-def stream_customer_rfm(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def stream_customer_rfm(
+    spark: SparkSession, source: str, output: str | None = None, poll_seconds: int = 0
+) -> DataFrame:
     """Keep each customer's recency, frequency and spend current as orders arrive.
 
     Only the time of the last purchase is stored and recency is derived on reading, so a new
     order changes one row instead of all. Orders without a person share a row with a null key,
     because they still move the date that recency is measured against.
     """
-    run = Run(spark, source, output)
-    shop = run.shop
-    customers = shop["shop_customers"].select("customer_id", PERSON)
-    with (
-        joined_often(customers, "customer_id") as persons,
-        joined_often(order_cents(shop["order_items"]).drop("item_count"), "order_id") as values,
-    ):
-        totals = (
-            shop.stream("shop_orders")
-            .join(values, "order_id", "left")
-            .join(persons, "customer_id", "left")
-            .groupBy(PERSON)
-            .agg(
-                F.max(PURCHASED_AT).alias("last_purchase_at"),
-                F.count("*").alias("orders"),
-                F.sum("cents").alias("cents"),
-            )
+    run = StreamRun(spark, source, "shop_orders", output, poll_seconds)
+    values = order_cents(run.shop["order_items"]).drop("item_count")
+    persons = run.shop["shop_customers"].select("customer_id", PERSON)
+    orders = run.arriving.select("order_id", "customer_id", PURCHASED_AT)
+    valued = run.join(orders, values, "order_id", "left")
+    totals = (
+        run.join(valued, persons, "customer_id", "left")
+        .groupBy(PERSON)
+        .agg(
+            F.max(PURCHASED_AT).alias("last_purchase_at"),
+            F.count("*").alias("orders"),
+            F.sum("cents").alias("cents"),
         )
-        stored = keep_current(run, "live_customer_totals", totals, [PERSON])
+    )
+    stored = run.keep_current("live_customer_totals", totals, [PERSON])
     as_of = stored.agg(F.max("last_purchase_at")).scalar()
     customers = stored.filter(F.col(PERSON).isNotNull())
     return customers.select(PERSON, "last_purchase_at", *features.rfm_columns(as_of))
 
 
 def stream_interaction_matrix(
-    spark: SparkSession, source: str, output: str | None = None
+    spark: SparkSession, source: str, output: str | None = None, poll_seconds: int = 0
 ) -> DataFrame:
     """Keep the purchase counts per customer and product current as order items arrive."""
-    run = Run(spark, source, output)
-    with joined_often(owners_in(run.shop).select("order_id", PERSON), "order_id") as owners:
-        bought = purchases.purchases(run.shop.stream("order_items"), owners)
-        matrix = purchases.interaction_matrix(bought)
-        return keep_current(run, "live_interactions", matrix, purchases.PAIR)
+    run = StreamRun(spark, source, "order_items", output, poll_seconds)
+    matrix = purchases.interaction_matrix(run.with_person(purchases.units(run.arriving)))
+    return run.keep_current("live_interactions", matrix, purchases.PAIR)
 
 
 def stream_review_sentiment(
-    spark: SparkSession, source: str, output: str | None = None
+    spark: SparkSession, source: str, output: str | None = None, poll_seconds: int = 0
 ) -> DataFrame:
     """Score reviews with the saved classifier as they arrive; keep customers' sentiment current."""
-    run = Run(spark, source, output)
+    run = StreamRun(spark, source, "order_reviews", output, poll_seconds)
     model = saved_classifier(run.load(sentiment_classifier))
-    scored = sentiment.score_reviews(run.shop.stream("order_reviews"), model)
-    with joined_often(owners_in(run.shop).select("order_id", PERSON), "order_id") as owners:
-        per_person = sentiment.customer_sentiment(scored, owners)
-        return keep_current(run, "live_sentiment", per_person, [PERSON])
+    scored = run.with_person(sentiment.score_reviews(run.arriving, model))
+    return run.keep_current("live_sentiment", sentiment.customer_sentiment(scored), [PERSON])
 
 
 def stream_weekly_review_scores(
-    spark: SparkSession, source: str, output: str | None = None
+    spark: SparkSession, source: str, output: str | None = None, poll_seconds: int = 0
 ) -> DataFrame:
     """Keep reviews, mean score and comments per week current; late rows count in their week."""
-    run = Run(spark, source, output)
-    weeks = reviews.weekly_scores(run.shop.stream("order_reviews"))
-    return keep_current(run, "live_weekly_scores", weeks, ["week_start"])
+    run = StreamRun(spark, source, "order_reviews", output, poll_seconds)
+    weeks = reviews.weekly_scores(run.arriving)
+    return run.keep_current("live_weekly_scores", weeks, ["week_start"])

@@ -8,16 +8,17 @@ from pyspark.sql import functions as F
 from basketry.frames import stack
 from basketry.operators.order_versions import ORDER_COLUMNS
 from basketry.plans.ingestion import LEDGER, QUARANTINE, load_files, merge_order_files, order_table
-from basketry.plans.run import Run
 from basketry.sources.schemas import SOURCE_TABLES
-from basketry.streaming.micro_batches import drain
+from basketry.streaming.micro_batches import StreamRun
 
 
-def stream_export_ingest(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def stream_export_ingest(
+    spark: SparkSession, source: str, output: str | None = None, poll_seconds: int = 0
+) -> DataFrame:
     """Append arriving files to the typed tables; return each table's files and stored records."""
-    run = Run(spark, source, output)
+    run = StreamRun(spark, source, "export_files", output, poll_seconds)
     store = run.store("exports")
-    drain(run.shop.stream("export_files"), store, lambda files, _: load_files(store, files))
+    run.drain(run.arriving, store, lambda files, _: load_files(store, files))
 
     def entries(part: str, table_name: Column, kind: str) -> DataFrame:
         rows = store.read_appended(part)
@@ -35,10 +36,11 @@ def stream_export_ingest(spark: SparkSession, source: str, output: str | None =
     return stored.groupBy("table_name").agg(*counts)
 
 
-def stream_order_upserts(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def stream_order_upserts(
+    spark: SparkSession, source: str, output: str | None = None, poll_seconds: int = 0
+) -> DataFrame:
     """Keep the order table current from files that may arrive out of order."""
-    run = Run(spark, source, output)
+    run = StreamRun(spark, source, "export_files", output, poll_seconds)
     table = order_table(run)
-    arriving = run.shop.stream("export_files")
-    drain(arriving, table.store, lambda files, _: merge_order_files(table, files))
+    run.drain(run.arriving, table.store, lambda files, _: merge_order_files(table, files))
     return table.read().select(*ORDER_COLUMNS, "source_file_id")

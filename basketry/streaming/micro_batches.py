@@ -7,13 +7,16 @@ where it is limited by disk rather than memory.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from basketry.plans.run import Run
-from basketry.session import apply_defaults, shuffle_partitions
+from basketry.operators.skew import hot_keys
+from basketry.plans.run import Run, owners_in
+from basketry.session import apply_defaults, concurrently, shuffle_partitions
+from basketry.sources.schemas import PERSON
 from basketry.sources.store import KeyedTable, Store
 
 STATE_DEFAULTS = {
@@ -24,30 +27,75 @@ STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-
-def drain(
-    stream: DataFrame, store: Store, handle: Callable[[DataFrame, int], None], mode: str = "append"
-) -> None:
-    """Pass everything that has arrived to ``handle``, batch by batch, and then stop.
-
-    Progress is kept inside the store that the batches go to. After a stop, the last batch may
-    come again under the same number, so ``handle`` must be safe to repeat. If nothing has ever
-    arrived, it gets one empty batch, so that the tables exist all the same.
-    """
-    apply_defaults(store.spark, STATE_DEFAULTS)
-    query = (
-        stream.writeStream.outputMode(mode)
-        .foreachBatch(handle)
-        .option("checkpointLocation", store.folder.path_of("progress"))
-        .trigger(availableNow=True)
-        .start()
-    )
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
-    if store.latest() is None:
-        handle(store.spark.createDataFrame([], stream.schema), -1)
+BatchHandler = Callable[[DataFrame, int], None]
+
+
+class StreamRun(Run):
+    """A run in which one source table is read as the stream ``arriving``."""
+
+    def __init__(
+        self, spark: SparkSession, source: str, table: str, output: str | None, poll_seconds: int
+    ):
+        super().__init__(spark, source, output)
+        apply_defaults(spark, STATE_DEFAULTS)
+        self.table = table
+        self.arriving = self.shop.stream(table)
+        self.poll_seconds = poll_seconds
+        self._static_tables: list[DataFrame] = []
+
+    def join(self, stream: DataFrame, static: DataFrame, key: str, how: str = "inner") -> DataFrame:
+        """Join to a static table that is cached by key, so that only micro-batches are shuffled.
+
+        A stream with state runs without adaptive execution. So the keys that are hot in the
+        streamed table so far are salted, and their static rows repeated for every salt.
+        """
+        partitions = shuffle_partitions(self.spark)
+        is_hot = F.col(key).isin(hot_keys(self.shop[self.table], key))
+        salts, keys = F.when(is_hot, partitions).otherwise(1), [key, "salt"]
+        repeated = static.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        cached = repeated.repartition(partitions, *keys).sortWithinPartitions(*keys).persist()
+        self._static_tables.append(cached)
+        salted = stream.withColumn("salt", F.pmod(F.hash(*stream.columns), salts))
+        return salted.join(cached, keys, how).drop("salt")
+
+    def with_person(self, stream: DataFrame) -> DataFrame:
+        """The rows whose order leads to a person, with that person."""
+        return self.join(stream, owners_in(self.shop).select("order_id", PERSON), "order_id")
+
+    def drain(
+        self, stream: DataFrame, store: Store, handle: BatchHandler, mode: str = "append"
+    ) -> None:
+        """Pass the stream to ``handle``, batch by batch.
+
+        Progress is kept inside the store that the batches go to. After a stop, the last batch may
+        come again under the same number, so ``handle`` must be safe to repeat. If nothing has ever
+        arrived, it gets one empty batch, so that the tables exist all the same.
+        """
+        polling = {"processingTime": f"{self.poll_seconds} seconds"}
+        writer = (
+            stream.writeStream.outputMode(mode)
+            .foreachBatch(handle)
+            .option("checkpointLocation", store.folder.path_of("progress"))
+            .trigger(**(polling if self.poll_seconds else {"availableNow": True}))
+        )
+        with ExitStack() as cleanup:
+            for static in self._static_tables:
+                cleanup.callback(static.unpersist)
+            concurrently(self.spark, *(static.count for static in self._static_tables))
+            query = writer.start()
+            cleanup.callback(query.stop)
+            query.awaitTermination()
+        if store.latest() is None:
+            handle(self.spark.createDataFrame([], stream.schema), -1)
+
+    def keep_current(self, name: str, totals: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Upsert the changed rows of a streaming aggregate into a stored table, and return that.
+
+        The rows hold totals so far, not increments, so writing a batch twice changes nothing.
+        """
+        table = KeyedTable(self.store(name), keys)
+        self.drain(totals, table.store, lambda changed, _: table.upsert(changed), mode="update")
+        return table.read()
 
 
 def append_once(store: Store, rows: DataFrame, batch: int) -> DataFrame:
@@ -59,25 +107,3 @@ def append_once(store: Store, rows: DataFrame, batch: int) -> DataFrame:
         return last.read()
     with store.new_version(batch=batch) as version:
         return version.write(rows)
-
-
-def keep_current(run: Run, name: str, totals: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Upsert the changed rows of a streaming aggregate into a stored table, and return that.
-
-    The rows hold totals so far, not increments, so writing a batch twice changes nothing.
-    """
-    table = KeyedTable(run.store(name), keys)
-    drain(totals, table.store, lambda changed, _: table.upsert(changed), mode="update")
-    return table.read()
-
-
-@contextmanager
-def joined_often(static: DataFrame, key: str) -> Iterator[DataFrame]:
-    """Cache a static table partitioned by its join key, so that only micro-batches are shuffled."""
-    partitions = shuffle_partitions(static.sparkSession)
-    cached = static.repartition(partitions, key).sortWithinPartitions(key).persist()
-    try:
-        cached.count()
-        yield cached
-    finally:
-        cached.unpersist()

@@ -11,13 +11,13 @@ from basketry.operators.purchases import PAIR
 from basketry.operators.recommender import TOP_N
 from basketry.operators.similarity import nearest_products
 from basketry.plans.catalogue import vectors_in
-from basketry.plans.run import Run, owners_in, stage
+from basketry.plans.run import stage
 from basketry.plans.serving import served_tables
 from basketry.session import materialize
 from basketry.sources.marketplace import Marketplace
-from basketry.sources.schemas import PERSON
+from basketry.sources.schemas import ITEM_KEY, PERSON
 from basketry.sources.store import KeyedTable, Version
-from basketry.streaming.micro_batches import append_once, drain, joined_often
+from basketry.streaming.micro_batches import StreamRun, append_once
 
 
 @stage("product_neighbours")
@@ -27,10 +27,10 @@ def neighbour_table(shop: Marketplace, version: Version) -> None:
 
 
 def stream_content_recommendations(
-    spark: SparkSession, source: str, output: str | None = None
+    spark: SparkSession, source: str, output: str | None = None, poll_seconds: int = 0
 ) -> DataFrame:
     """Replace a customer's content recommendations whenever they buy a product new to them."""
-    run = Run(spark, source, output)
+    run = StreamRun(spark, source, "order_items", output, poll_seconds)
     neighbours = run.load(neighbour_table).read()
     baskets = run.store("live_baskets")
     table = KeyedTable(run.store("live_recommendations"), [PERSON])
@@ -46,15 +46,16 @@ def stream_content_recommendations(
         # A buyer who has run out of candidates gets a row too, which clears their old list.
         table.upsert(buyers.join(lists, PERSON, "left"))
 
-    with joined_often(owners_in(run.shop).select("order_id", PERSON), "order_id") as owners:
-        pairs = run.shop.stream("order_items").join(owners, "order_id").select(*PAIR).distinct()
-        drain(pairs, table.store, refresh)
+    pairs = run.with_person(run.arriving.select(*ITEM_KEY, "product_id")).select(*PAIR)
+    run.drain(pairs.distinct(), table.store, refresh)
     return table.read().select(PERSON, F.inline("picks"))
 
 
-def stream_serve_requests(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def stream_serve_requests(
+    spark: SparkSession, source: str, output: str | None = None, poll_seconds: int = 0
+) -> DataFrame:
     """Answer each arriving request once, from the segments and bundle found at the start."""
-    run = Run(spark, source, output)
+    run = StreamRun(spark, source, "api_requests", output, poll_seconds)
     customers, model = served_tables(run)
     received, responses = run.store("live_requests"), run.store("live_responses")
 
@@ -65,5 +66,5 @@ def stream_serve_requests(spark: SparkSession, source: str, output: str | None =
         echoed = ["request_id", "endpoint", "status", "segment"]
         append_once(responses, answers.select(*echoed, product_ids, "result_count"), batch)
 
-    drain(run.shop.stream("api_requests").dropDuplicates(["request_id"]), responses, respond)
+    run.drain(run.arriving.dropDuplicates(["request_id"]), responses, respond)
     return responses.read_appended()

@@ -41,13 +41,14 @@ class Market:
 
 
 def deliver(folder: Path | str, table: str, records: Iterable[Sequence]) -> None:
-    """Add one file to a source table."""
+    """Add one file to a source table; a stream sees it only once it is complete."""
     schema = to_arrow_schema(SCHEMAS[table])
     path = Path(folder, f"{table}.parquet")
     path.mkdir(parents=True, exist_ok=True)
     named = [dict(zip(schema.names, record)) for record in records]
     number = len(list(path.iterdir()))
-    pq.write_table(pa.Table.from_pylist(named, schema), path / f"part-{number}.parquet")
+    pq.write_table(pa.Table.from_pylist(named, schema), path / "_pending")
+    (path / "_pending").rename(path / f"part-{number}.parquet")
 
 
 def make_market(folder: Path, tables: dict[str, list]) -> Market:

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from basketry.frames import lookup
 from basketry.operators.ranking import top_per_group
-from basketry.operators.skewed_joins import left_join_all
-from basketry.plans import exploration, purchases, sentiment
+from basketry.operators.skew import hot_keys, left_join_all, per_key
+from basketry.plans import exploration, purchases, recommendations, sentiment
+from basketry.plans.recommendations_sql import POPULARITY_HYBRID
 from basketry.session import SKEW_DEFAULTS, new_scratch_path, shared_folder
 from tests.support import assert_same_rows, physical_plan, rows, session_settings
 
@@ -65,6 +66,24 @@ def test_sliced_left_joins_give_the_rows_of_plain_ones(spark, rows_per_slice):
     assert_same_rows(left_join_all(parent, children, "key", rows_per_slice), rows(expected))
 
 
+def test_ordinary_keys_take_one_shuffle_and_hot_keys_stay_spread(spark, as_if_large):
+    def two_largest(table):
+        return top_per_group(table.distinct(), ["key"], [F.desc("value")], 2)
+
+    table = skewed(spark, "value")
+    hot = hot_keys(table, "key", rows_per_slice=1000)
+    assert hot == [0]
+    assert largest_task_share(per_key(table, "key", hot, lambda same: same)) < 0.1
+    assert_same_rows(per_key(table, "key", hot, two_largest), rows(two_largest(table)))
+    assert physical_plan(per_key(table, "key", [], two_largest)).count("Exchange") == 1
+
+
+def test_a_buyer_who_counts_as_hot_gets_the_same_picks(spark, odd, monkeypatch):
+    monkeypatch.setattr("basketry.operators.recommender.hot_keys", lambda *_: ["reseller", "3"])
+    picks = recommendations.popularity_hybrid_recommendations(spark, odd.source)
+    assert_same_rows(picks, odd.sql(POPULARITY_HYBRID))
+
+
 def test_a_group_is_cut_to_its_top_rows_before_the_shuffle(spark):
     plan = physical_plan(top_per_group(skewed(spark, "value", 300), ["key"], ["value"], 5))
     assert "WindowGroupLimit" in plan.split("Exchange")[-1]

@@ -1,7 +1,9 @@
 """Streams end at the batch result, whatever the order of arrival and wherever they stop."""
 
 import random
+import time
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -9,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from basketry.plans.purchases_sql import INTERACTION_MATRIX
 from basketry.plans.sentiment import merge_sentiment_features
-from basketry.streaming import aggregates, aggregates_sql, exports, recommendations
+from basketry.streaming import aggregates, aggregates_sql, exports, micro_batches, recommendations
 from basketry.streaming.recommendations_sql import CURRENT_CONTENT_PICKS
 from tests import brute_force
 from tests.odd_market import odd_tables
@@ -28,6 +30,7 @@ def streamed(spark, tmp_path, monkeypatch):
     """Runs a job while a shuffled table arrives in two parts.
 
     The second batch is written, but the job dies before Spark records that, so it comes again.
+    By then some keys count as hot, which changes the plan under the stored state.
     """
     register = DataStreamWriter.foreachBatch
 
@@ -40,6 +43,7 @@ def streamed(spark, tmp_path, monkeypatch):
         market = make_market(tmp_path, tables | {table: arriving[::2]})
         job(spark, market.source, market.output)
         deliver(market.source, table, arriving[1::2])
+        monkeypatch.setattr(micro_batches, "hot_keys", lambda *_: ["o-all", "c003", "o003"])
         with monkeypatch.context() as patch:
             patch.setattr(DataStreamWriter, "foreachBatch", dying_after_the_batch)
             with pytest.raises(StreamingQueryException, match="by zero"):
@@ -64,6 +68,24 @@ def test_a_stream_without_rows_gives_an_empty_table(spark, empty, job):
     assert job(spark, empty.source).count() == 0
 
 
+def test_a_polling_stream_takes_up_new_files_until_it_is_stopped(spark, odd, tmp_path):
+    reviews = odd_tables()["order_reviews"]
+    market = make_market(tmp_path, {"order_reviews": reviews[:50]})
+    with ThreadPoolExecutor() as pool:
+        job = aggregates.stream_weekly_review_scores
+        running = pool.submit(job, spark, market.source, market.output, poll_seconds=1)
+        while not spark.streams.active and not running.done():
+            time.sleep(0.1)
+        for query in spark.streams.active:
+            try:
+                query.processAllAvailable()
+                deliver(market.source, "order_reviews", reviews[50:])
+                query.processAllAvailable()
+            finally:
+                query.stop()
+    assert_same_rows(running.result(), odd.sql(aggregates_sql.WEEKLY_REVIEW_SCORES))
+
+
 def test_streamed_sentiment_equals_the_merged_features(spark, streamed, odd, tmp_path):
     merged = merge_sentiment_features(spark, odd.source, tmp_path / "output")
     live = streamed(aggregates.stream_review_sentiment, "order_reviews")
