@@ -15,13 +15,13 @@ Spark ML's ALS suits a marketplace badly in two ways, which are handled here:
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from basketry.frames import stack
@@ -43,7 +43,11 @@ _LAYOUT = """
     kind string, block int, size int, ids array<string>, purchases array<bigint>,
     heavy_rows binary, own_pairs binary, sent_rows binary, summed_pairs binary
 """
+
+# From one block to another: the product of the sender's factors with themselves, the vectors that
+# the receiver's light ids need, and summed equations for its heavy ids at the given places.
 _MESSAGE = "block int, sender int, gram binary, vectors binary, places binary, sums binary"
+
 _FACTORS = "kind string, id string, purchases bigint, factors array<float>"
 
 
@@ -60,13 +64,14 @@ class AlsSettings:
     iterations: int = 20
     alpha: float = 1.0
     seed: int = SEED
-    pairs_per_block: int = 1_000_000
+    pairs_per_block: int = 500_000
     heavy_per_block: int = 100
 
     def blocks_for(self, pairs: int) -> int:
         """Every block writes to every other, so their number grows at most with a square root."""
         blocks = min(pairs / self.pairs_per_block, math.sqrt(pairs / self.heavy_per_block))
-        step = 8 if pairs > self.pairs_per_block / 10 else 4
+        # Rounding up to a usual number of cores leaves none of them idle in the last wave.
+        step = 8 if pairs > self.pairs_per_block / 5 else 4
         return step * max(math.ceil(blocks / step), 1)
 
 
@@ -82,6 +87,9 @@ def train_factors(matrix: DataFrame, settings: AlsSettings = AlsSettings()) -> D
     layouts = materialize_by(by_block.applyInArrow(_lay_out, _LAYOUT), "kind")
     indexes = layouts.drop("ids", "purchases")
 
+    def in_blocks(rows: DataFrame) -> GroupedData:
+        return rows.repartitionById(blocks, "block").groupBy("block")
+
     def start(layout: pa.Table) -> pa.Table:
         random = np.random.default_rng([settings.seed, layout["block"][0].as_py()])
         factors = random.normal(0, 0.01, (layout["size"][0].as_py(), settings.factors))
@@ -93,29 +101,24 @@ def train_factors(matrix: DataFrame, settings: AlsSettings = AlsSettings()) -> D
         return _messages(layout, _solve(layout, inbox, settings), blocks, settings)
 
     def finish(layout: pa.Table, inbox: pa.Table) -> pa.Table:
-        solved = _solve(layout, inbox, settings) if len(layout) else np.empty(0)
-        factors = pa.FixedSizeListArray.from_arrays(np.float32(solved).ravel(), settings.factors)
-        return pa.table(
-            {
-                "kind": layout["kind"].take(np.zeros(len(factors), int)),
-                "id": pc.list_flatten(layout["ids"]),
-                "purchases": pc.list_flatten(layout["purchases"]),
-                "factors": factors.cast(pa.list_(pa.float32())),
-            }
-        )
+        solved = _solve(layout, inbox, settings) if len(layout) else np.empty((0, settings.factors))
+        return _factor_rows(layout, solved)
+
+    def answers_of(kind: str, inbox: DataFrame) -> DataFrame:
+        own = in_blocks(indexes.filter(F.col("kind") == kind))
+        return own.cogroup(in_blocks(inbox)).applyInArrow(update, _MESSAGE)
 
-    def turn(kind: str, inbox: DataFrame, step: Callable = update) -> DataFrame:
-        known, schema = (indexes, _MESSAGE) if step is update else (layouts, _FACTORS)
-        own = known.filter(F.col("kind") == kind).repartitionById(blocks, "block")
-        received = inbox.repartitionById(blocks, "block")
-        return own.groupBy("block").cogroup(received.groupBy("block")).applyInArrow(step, schema)
+    def factors_of(kind: str, inbox: DataFrame) -> DataFrame:
+        own = in_blocks(layouts.filter(F.col("kind") == kind))
+        return own.cogroup(in_blocks(inbox)).applyInArrow(finish, _FACTORS)
 
-    inbox = indexes.filter(F.col("kind") == PRODUCT).groupBy("block").applyInArrow(start, _MESSAGE)
+    to_customers = in_blocks(indexes.filter(F.col("kind") == PRODUCT)).applyInArrow(start, _MESSAGE)
     for remaining in reversed(range(settings.iterations - 1)):
-        inbox = turn(PRODUCT, turn(CUSTOMER, inbox))
+        to_customers = answers_of(PRODUCT, answers_of(CUSTOMER, to_customers))
         if remaining % _ITERATIONS_PER_CHECKPOINT == 0:
-            inbox = materialize(inbox)
-    return turn(CUSTOMER, inbox, finish).union(turn(PRODUCT, turn(CUSTOMER, inbox), finish))
+            to_customers = materialize(to_customers)
+    to_products = answers_of(CUSTOMER, to_customers)
+    return factors_of(CUSTOMER, to_customers).union(factors_of(PRODUCT, to_products))
 
 
 def _links(matrix: DataFrame, blocks: int, heavy_from: int) -> DataFrame:
@@ -251,9 +254,10 @@ def _solve(layout: pa.Table, inbox: pa.Table, settings: AlsSettings) -> np.ndarr
 
     # In these coordinates, the part of the equations that all rows share is the identity.
     whitening = np.linalg.inv(np.linalg.cholesky(shared))
-    vectors = np.vstack(_received(inbox, "vectors", np.float32, width)) @ whitening.T
+    vectors = np.vstack(_received(inbox, "vectors", np.float32, width))
     for pairs in _alike(_unpacked(layout, "own_pairs", 3)):
-        others, extra = vectors[pairs[..., 1]], settings.alpha * pairs[..., 2]
+        others = np.tensordot(vectors[pairs[..., 1]], whitening.T, axes=1)
+        extra = settings.alpha * pairs[..., 2]
         if pairs.shape[1] < width:
             system = np.eye(pairs.shape[1]) + extra[..., None] * (others @ others.mT)
             best = (np.linalg.solve(system, 1 + extra[..., None]).mT @ others)[:, 0]
@@ -292,3 +296,15 @@ def _messages(
             "sums": by_block(summed_for, np.array(sums)),
         }
     )
+
+
+def _factor_rows(layout: pa.Table, factors: np.ndarray) -> pa.Table:
+    vectors = pa.FixedSizeListArray.from_arrays(np.float32(factors).ravel(), factors.shape[1])
+    return pa.table(
+        {
+            "kind": layout["kind"].take(np.zeros(len(vectors), int)),
+            "id": pc.list_flatten(layout["ids"]),
+            "purchases": pc.list_flatten(layout["purchases"]),
+            "factors": vectors.cast(pa.list_(pa.float32())),
+        }
+    )

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from basketry.frames import small_frame, stack
@@ -19,9 +19,33 @@ _SAMPLED_PER_SLICE = 100
 _MAX_SLICED_KEYS = 4096
 
 
+def slice_counts(
+    tables: Sequence[DataFrame], key: str, rows_per_slice: int = ROWS_PER_SLICE
+) -> list[Row]:
+    """The hot keys, at most the few thousand hottest, with the ``slices`` needed in each table."""
+    share = min(_SAMPLED_PER_SLICE / rows_per_slice, 1.0)
+
+    def slices_in(table: int) -> Column:
+        rows = F.count_if(F.col("table") == table) / share
+        return F.greatest(F.ceil(rows / rows_per_slice), F.lit(1))
+
+    sampled = stack(
+        table.select(key, F.lit(index).alias("table")).sample(share, SEED)
+        for index, table in enumerate(tables)
+    )
+    return (
+        sampled.groupBy(key)
+        .agg(F.array(*map(slices_in, range(len(tables)))).alias("slices"))
+        .filter(F.array_max("slices") > 1)
+        .orderBy(F.array_max("slices").desc())
+        .limit(_MAX_SLICED_KEYS)
+        .collect()
+    )
+
+
 def hot_keys(table: DataFrame, key: str, rows_per_slice: int = ROWS_PER_SLICE) -> list:
-    """The keys with more rows than one task should get; at most the few thousand hottest."""
-    return [found for found, _ in _slice_counts([table], key, rows_per_slice)]
+    """The keys with more rows than one task should get."""
+    return [found for found, _ in slice_counts([table], key, rows_per_slice)]
 
 
 def per_key(
@@ -39,15 +63,14 @@ def per_key(
 
 
 def left_join_all(
-    parent: DataFrame, children: Sequence[DataFrame], key: str, rows_per_slice: int = ROWS_PER_SLICE
+    parent: DataFrame, children: Sequence[DataFrame], key: str, hot: list[Row]
 ) -> DataFrame:
     """The rows that chaining ``join(child, key, "left")`` gives; only the key is in two tables.
 
     Adaptive execution splits neither the right side of a left join nor joins chained on one key.
     So each child's rows of a hot key are cut into slices here, and every combination of one slice
-    per child is a *cell* that is joined on its own.
+    per child is a *cell* that is joined on its own. ``hot`` holds the children's ``slice_counts``.
     """
-    hot = _slice_counts(children, key, rows_per_slice)
     if not hot:
         for child in children:
             parent = parent.join(child, key, "left")
@@ -83,25 +106,3 @@ def _dealt_out(rows: DataFrame, name: str, count: Column) -> DataFrame:
     """
     turn = F.monotonically_increasing_id() + F.spark_partition_id()
     return rows.sortWithinPartitions(*rows.columns).withColumn(name, turn % count)
-
-
-def _slice_counts(children: Sequence[DataFrame], key: str, rows_per_slice: int) -> list:
-    """The most frequent keys with their number of slices in each child, judged from a sample."""
-    share = min(_SAMPLED_PER_SLICE / rows_per_slice, 1.0)
-
-    def slices_in(child: int) -> Column:
-        rows = F.count_if(F.col("child") == child) / share
-        return F.greatest(F.ceil(rows / rows_per_slice), F.lit(1))
-
-    sampled = stack(
-        child.select(key, F.lit(index).alias("child")).sample(share, SEED)
-        for index, child in enumerate(children)
-    )
-    return (
-        sampled.groupBy(key)
-        .agg(F.array(*map(slices_in, range(len(children)))).alias("slices"))
-        .filter(F.array_max("slices") > 1)
-        .orderBy(F.array_max("slices").desc())
-        .limit(_MAX_SLICED_KEYS)
-        .collect()
-    )

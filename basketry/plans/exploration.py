@@ -15,10 +15,11 @@ from basketry.functions.text import star_score
 from basketry.operators import catalogue, joined_orders, profiling, sampling
 from basketry.operators import order_values as values
 from basketry.operators.ranking import top_rows
-from basketry.plans.run import Run
+from basketry.plans.run import Run, stage
 from basketry.session import concurrently
 from basketry.sources.marketplace import Marketplace
 from basketry.sources.schemas import MESSAGE, REVIEW_KEY
+from basketry.sources.store import Version
 
 
 def table_shapes(spark: SparkSession, source: str) -> DataFrame:
@@ -147,15 +148,17 @@ REPORT_DETAILS = (
 )
 
 
-def exploration_report(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Store and return the headline figures, with seven detail tables stored beside them."""
-    run = Run(spark, source, output)
-    with run.store("exploration_report").new_version() as report:
+@stage("exploration_report")
+def report_tables(shop: Marketplace, version: Version) -> None:
+    """The headline figures, and each detail table as a part named after its job."""
+
+    def write_detail(job: Callable[[SparkSession, str], DataFrame]) -> None:
+        version.write(job(shop.spark, shop.folder.path), job.__name__)
 
-        def write_detail(job: Callable[[SparkSession, str], DataFrame]) -> None:
-            report.write(job(spark, source), job.__name__)
+    details = [partial(write_detail, job) for job in REPORT_DETAILS]
+    concurrently(shop.spark, partial(version.write, profiling.headline_figures(shop)), *details)
 
-        headline = profiling.headline_figures(run.shop)
-        details = [partial(write_detail, job) for job in REPORT_DETAILS]
-        concurrently(spark, partial(report.write, headline), *details)
-    return report.read()
+
+def exploration_report(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Store and return the headline figures, with seven detail tables stored beside them."""
+    return Run(spark, source, output).build(report_tables).read()

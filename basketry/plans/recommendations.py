@@ -156,8 +156,8 @@ def content_hit_rate(spark: SparkSession, source: str, top_n: int = LIST_LENGTH)
     pairs, (_, neighbours) = concurrently(
         spark, lambda: _held_out_pairs(shop), lambda: _content_side(shop, top_n)
     )
-    bought = evaluation.training_matrix(pairs)
-    bought = lookup(bought, evaluation.evaluated_persons(pairs), [PERSON], "left_semi")
+    matrix, evaluated = evaluation.training_matrix(pairs), evaluation.evaluated_persons(pairs)
+    bought = materialize(lookup(matrix, evaluated, [PERSON], "left_semi"))
     recommended = recommender.content_recommendations(bought, neighbours, top_n)
     results = evaluation.outcomes(pairs, recommended)
     return evaluation.hit_rate(results, pairs, top_n).drop("reachable_users")

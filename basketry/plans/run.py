@@ -49,13 +49,10 @@ class Run:
     run recognises finished stages, and how new source files make them all due again.
     """
 
-    def __init__(
-        self, spark: SparkSession, source: str, output: str | None = None, retries: int = 0
-    ):
+    def __init__(self, spark: SparkSession, source: str, output: str | None = None):
         self.spark = spark
         self.shop = Marketplace(spark, source)
         self.output = str(output or new_scratch_path(spark, "run")).rstrip("/")
-        self.retries = retries
         self._resumable = output is not None
 
     def store(self, name: str) -> Store:
@@ -63,13 +60,12 @@ class Run:
         return Store(self.spark, f"{self.output}/{name}")
 
     def build(self, target: Stage) -> Version:
-        """Run a stage anew, after those that it needs and that are not finished."""
+        """Run a stage anew, after the unfinished ones that it needs; a failure is retried once."""
         inputs = self.finish_all(*target.needs)
-        for _ in range(self.retries):
-            try:
-                return self._attempt(target, inputs)
-            except Exception:
-                log.exception("Stage %s failed and is tried again", target.name)
+        try:
+            return self._attempt(target, inputs)
+        except Exception:
+            log.exception("Stage %s failed and is tried again", target.name)
         return self._attempt(target, inputs)
 
     def last(self, *stages: Stage) -> Version | None:

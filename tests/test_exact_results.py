@@ -1,5 +1,7 @@
 """Every job whose result SQL can state is compared with that SQL in DuckDB."""
 
+from functools import partial
+
 import pytest
 
 from basketry.plans import (
@@ -18,6 +20,7 @@ from basketry.plans import (
     serving,
     serving_sql,
 )
+from basketry.session import concurrently
 from tests.support import assert_same_rows
 
 STATED = {
@@ -57,10 +60,11 @@ STATED = {
 }
 
 
-@pytest.mark.parametrize("tables", ["sample", "odd", "empty"])
 @pytest.mark.parametrize("job", STATED, ids=lambda job: job.__name__)
-def test_job_returns_what_its_sql_states(spark, request, job, tables):
-    market = request.getfixturevalue(tables)
-    result, expected = job(spark, market.source), market.table(STATED[job])
-    assert result.columns == expected.column_names
-    assert_same_rows(result, expected.to_pylist())
+def test_job_returns_what_its_sql_states(spark, sample, odd, empty, job):
+    def compare(market):
+        result, expected = job(spark, market.source), market.table(STATED[job])
+        assert result.columns == expected.column_names
+        assert_same_rows(result, expected.to_pylist())
+
+    concurrently(spark, *(partial(compare, market) for market in (sample, odd, empty)))

@@ -6,7 +6,8 @@ from pathlib import Path
 import pytest
 
 from basketry.operators.segments import SEGMENT_NAMES
-from basketry.plans import flows, segmentation
+from basketry.plans import exploration, flows, segmentation
+from basketry.plans.exploration_sql import TOP_CATEGORIES
 from basketry.plans.features import customer_features
 from basketry.plans.flows_sql import WEEKLY_OUTPUT_ROWS
 from basketry.plans.run import Run, stage
@@ -62,6 +63,13 @@ def test_a_stage_runs_again_only_for_new_sources(spark, tmp_path):
     assert run().finish(counted).read().first()[0] == 2
 
 
+def test_the_report_is_stored_with_its_detail_tables(spark, odd, tmp_path):
+    exploration.exploration_report(spark, odd.source, tmp_path)
+    report = Store(spark, tmp_path / "exploration_report")
+    assert all(report.read(job.__name__).count() for job in exploration.REPORT_DETAILS)
+    assert_same_rows(report.read("top_categories"), odd.sql(TOP_CATEGORIES))
+
+
 def test_the_weekly_run_refuses_incomplete_sources_before_writing(spark, tmp_path):
     deliver(tmp_path / "source", "sellers", [])
     spark.range(1).write.parquet(str(tmp_path / "source" / "products.parquet"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from basketry.frames import lookup
 from basketry.operators.ranking import top_per_group
-from basketry.operators.skew import hot_keys, left_join_all, per_key
+from basketry.operators.skew import hot_keys, left_join_all, per_key, slice_counts
 from basketry.plans import exploration, purchases, recommendations, sentiment
 from basketry.plans.recommendations_sql import POPULARITY_HYBRID
 from basketry.session import SKEW_DEFAULTS, new_scratch_path, shared_folder
@@ -52,7 +52,8 @@ def test_left_joins_spread_the_hot_key_of_any_child(spark, as_if_large):
     parent = spark.range(30_000).toDF("key")
     copies = skewed(spark, "copy", hot=3).withColumn("copy", F.lit(1))
     children = [skewed(spark, "different"), copies]
-    assert largest_task_share(left_join_all(parent, children, "key", rows_per_slice=300)) < 0.1
+    hot = slice_counts(children, "key", rows_per_slice=300)
+    assert largest_task_share(left_join_all(parent, children, "key", hot)) < 0.1
 
 
 @pytest.mark.parametrize("rows_per_slice", [1, 7, 10_000])
@@ -63,7 +64,8 @@ def test_sliced_left_joins_give_the_rows_of_plain_ones(spark, rows_per_slice):
     expected = parent
     for child in children:
         expected = expected.join(child, "key", "left")
-    assert_same_rows(left_join_all(parent, children, "key", rows_per_slice), rows(expected))
+    hot = slice_counts(children, "key", rows_per_slice)
+    assert_same_rows(left_join_all(parent, children, "key", hot), rows(expected))
 
 
 def test_ordinary_keys_take_one_shuffle_and_hot_keys_stay_spread(spark, as_if_large):

@@ -7,7 +7,7 @@ from itertools import groupby
 import numpy as np
 import pytest
 
-from basketry.operators.sentiment import SentimentModel, agreement
+from basketry.operators.sentiment import SentimentModel, agreement, with_sentiment
 from basketry.plans import sentiment
 from basketry.plans.features_sql import CUSTOMER_FEATURES
 from basketry.plans.run import Run
@@ -109,6 +109,13 @@ def test_a_constant_prediction_has_no_correlation(spark):
     assert agreement(scores).collect() == [(2, None, 0.5)]
 
 
+def test_merging_into_a_merged_table_replaces_its_sentiment(spark):
+    columns = [PERSON, "avg_sentiment", "num_reviews_with_text"]
+    stored = spark.createDataFrame([("a", 1.0, 9), ("b", 2.0, 9)], columns)
+    merged = with_sentiment(stored, spark.createDataFrame([("a", 4.5, 2)], columns))
+    assert sorted(merged.collect()) == [("a", 4.5, 2), ("b", 0, 0)]
+
+
 def test_sentiment_is_merged_without_touching_the_other_features(spark, market, scored):
     written = defaultdict(list)
     for review in scored:
