@@ -13,7 +13,7 @@ from basketry.sources.schemas import MESSAGE, PERSON, PURCHASED_AT
 
 Tables = Mapping[str, DataFrame]
 
-# Child table, column and parent table of every reference between the source tables.
+# Child table, column and parent table of every link between the source tables.
 LINKS = (
     ("shop_orders", "customer_id", "shop_customers"),
     ("order_items", "order_id", "shop_orders"),

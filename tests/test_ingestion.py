@@ -16,7 +16,7 @@ from basketry.sources.raw_csv import LARGE_FILE_BYTES, read_csv
 from basketry.sources.schemas import SOURCE_TABLES, SourceError
 from tests import brute_force
 from tests.odd_market import ODD_COMMENTS, csv_file, odd_tables
-from tests.support import assert_same_rows, deliver, grouped, rows, session_settings
+from tests.support import assert_same_rows, deliver, grouped, make_market, rows, session_settings
 
 FIELDS = st.text(alphabet='aé ,"\r\n\\😀', max_size=6)
 FILES = st.lists(st.lists(FIELDS, min_size=2, max_size=4), min_size=1, max_size=4)
@@ -102,6 +102,15 @@ def test_the_newest_version_of_an_order_wins_however_often_it_is_merged(spark, m
         assert_same_rows(merged, brute_force.merged_orders(market))
 
 
+def test_the_last_version_wins_in_a_file_that_is_parsed_in_slices(spark, tmp_path):
+    versions = [[f"o{n % 7}", "c", n, "2024-01-05 12:00:00", "", ""] for n in range(12_000)]
+    text = csv_file(SOURCE_TABLES["shop_orders"].names, versions)
+    file = (1, 1, "shop_orders.csv", datetime(2024, 1, 6), text)
+    market = make_market(tmp_path, {"export_files": [file]})
+    merged = ingestion.merge_order_exports(spark, market.source)
+    assert_same_rows(merged, brute_force.merged_orders(market))
+
+
 @pytest.fixture
 def raw_folder(odd, tmp_path):
     """The odd tables as CSV files, with their columns reversed and one added."""
