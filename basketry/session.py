@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache
+from tempfile import TemporaryDirectory
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from basketry.sources.files import Folder
+
 # By default Spark leaves a skewed join alone when splitting it would cost another shuffle.
 # One product, order or reseller can hold a large share of a table, so that shuffle pays.
 SKEW_DEFAULTS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
@@ -49,19 +52,26 @@ def apply_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> None:
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that all executors can reach, and make sure checkpoints go there.
 
-    It is ``spark.checkpoint.dir``. Only a single-machine session may leave that unset.
+    It is ``spark.checkpoint.dir``. Only a single-machine session may leave that unset; it then
+    gets a folder of its own, which is removed when the process ends.
     """
     context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    current = context.getCheckpointDir()
+    folder = spark.conf.get("spark.checkpoint.dir", None) or current
     if not folder:
         if not _is_single_machine(spark):
             raise ValueError("Set spark.checkpoint.dir to a folder that all executors share.")
-        folder = tempfile.mkdtemp(prefix="basketry-")
-    if context.getCheckpointDir() is None:
+        folder = _own_folder().name
+    if not current or not Folder(spark, folder).encloses(current):
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 
+@cache
+def _own_folder() -> TemporaryDirectory:
+    return TemporaryDirectory(prefix="basketry-", ignore_cleanup_errors=True)
+
+
 def new_scratch_path(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing else uses."""
     return f"{shared_folder(spark)}/basketry/{purpose}-{uuid.uuid4().hex}"

@@ -22,6 +22,10 @@ class Folder:
         """Whether the entry exists."""
         return self._fs.exists(self._entry(name))
 
+    def encloses(self, path: str) -> bool:
+        """Whether the path is this folder or lies in it, however the two are spelt."""
+        return Folder(self.spark, path)._full_path().startswith(self._full_path())
+
     def names(self) -> list[str]:
         """The sorted names of the entries; none if the folder does not exist."""
         if not self.has(""):
@@ -52,5 +56,8 @@ class Folder:
         if not self._fs.rename(pending, self._entry(name)):
             raise OSError(f"Could not create {self.path_of(name)}")
 
+    def _full_path(self) -> str:
+        return self._fs.makeQualified(self._entry("")).toString().rstrip("/") + "/"
+
     def _entry(self, name: str):
         return self._hadoop_path(self.path_of(name))

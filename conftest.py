@@ -28,10 +28,16 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def sample(tmp_path_factory):
+def test_data():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", False)
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def sample(test_data, tmp_path_factory):
     """A realistic marketplace, large enough for the models to learn something."""
-    source = Path(os.environ["TEST_DATA_DIR"], "sf0.01")
-    return Market(str(source), str(tmp_path_factory.mktemp("sample")))
+    return Market(str(test_data / "sf0.01"), str(tmp_path_factory.mktemp("sample")))
 
 
 @pytest.fixture(scope="session")
