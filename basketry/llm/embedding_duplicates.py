@@ -19,6 +19,7 @@ from basketry.functions.lots import SEED, lot
 from basketry.llm.binary_codes import CodeBook, unit_rows
 from basketry.llm.candidate_groups import TILE, group_members, in_tiles, own_slice
 from basketry.llm.components import components, merge_labels, with_component
+from basketry.llm.samples import lowest_tickets
 from basketry.operators.partial_sums import in_chunks
 from basketry.session import materialize
 
@@ -38,7 +39,7 @@ class IndexSettings:
     recall: float = 0.9995
     tables: int = 32
     sample_size: int = 4096
-    slice_size: int = 512
+    slice_size: int = 128
     seed: int = SEED
 
 
@@ -90,7 +91,7 @@ def _has_direction(vector: str) -> Column:
 
 def _learn_codes(distinct: DataFrame, settings: IndexSettings) -> CodeBook:
     """Codes for vectors of the most usual length, which serve for any other too."""
-    drawn = distinct.orderBy(lot(["id"], "codes", settings.seed)).limit(settings.sample_size)
+    drawn = lowest_tickets(distinct, lot(["id"], "codes", settings.seed), settings.sample_size)
     vectors = drawn.select("vector").toArrow()["vector"].combine_chunks()
     sample = np.ones((1, 1))
     if len(vectors):

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from basketry.functions.lots import SEED, lot
 from basketry.llm.adam import descend
+from basketry.llm.samples import lowest_tickets
 from basketry.llm.text_statistics import SHARES, count_all
 from basketry.llm.words import Tokens, per_text
 
@@ -54,7 +55,7 @@ class QualityModel:
 
         def drawn(ids: DataFrame, is_trusted: bool) -> DataFrame:
             ticket = lot(["doc_id"], f"quality sample, trusted {is_trusted}", seed)
-            chosen = ids.select("doc_id").distinct().orderBy(ticket).limit(sample_size)
+            chosen = lowest_tickets(ids.select("doc_id").distinct(), ticket, sample_size)
             return chosen.withColumn("is_trusted", F.lit(is_trusted))
 
         def features_of(texts: pa.Array) -> pa.Array:
