@@ -33,32 +33,28 @@ def components(links: DataFrame) -> DataFrame:
     """``id`` and ``component``, the smallest id it reaches, for every id that reaches a smaller.
 
     ``links`` has the same two columns, for any pairs. In each round every id takes its smallest
-    neighbour as parent and all links move up to parents, which halves the length of paths (Liu
-    and Tarjan, "Simple Concurrent Labeling Algorithms for Connected Components"). A hub's links
-    are only aggregated and joined, so they never have to meet in one task.
+    neighbour as parent, hands its other links to that parent and links to its grandparent, which
+    halves the length of paths (Liu and Tarjan, "Simple Concurrent Labeling Algorithms for Connected
+    Components"). Links never multiply, and a hub's are only aggregated and joined, so they need not
+    meet in one task.
     """
-    high, low = F.col("id"), F.col("component")
-
-    def ordered(rows: DataFrame, one: Column, other: Column) -> DataFrame:
-        ends = F.greatest(one, other).alias("id"), F.least(one, other).alias("component")
-        return materialize(rows.filter(one != other).select(*ends).distinct())
-
-    links = ordered(links, high, low)
+    high, low = F.greatest("id", "component").alias("id"), F.least("id", "component").alias("other")
+    other = F.col("other")
     while True:
-        is_unsettled = (F.count("*") > 1).alias("is_unsettled")
+        links = materialize(links.filter(F.col("id") != F.col("component")).select(high, low))
+        is_unsettled = (F.min(other) < F.max(other)) | F.bool_or(other.isNull())
+        both_ends = F.stack(F.lit(2), "id", other, other, F.lit(None)).alias("id", "other")
         parents = materialize(
-            links.union(links.select(low, F.lit(None)))
+            links.select(both_ends)
             .groupBy("id")
-            .agg(F.min(low).alias("parent"), is_unsettled)
-            .filter(F.col("parent").isNotNull())
+            .agg(F.min(other).alias("component"), is_unsettled.alias("is_unsettled"))
+            .filter(F.col("component").isNotNull())
         )
-        if not parents.agg(F.bool_or("is_unsettled")).first()[0]:
-            return links
-        of_high = parents.select("id", "parent")
-        of_low = of_high.toDF("component", "grandparent")
-        moved = links.join(of_low, "component", "left").join(of_high, "id")
-        upper_end = F.when(F.col("parent") == low, high).otherwise(F.col("parent"))
-        links = ordered(moved, upper_end, F.coalesce("grandparent", low))
+        found = parents.select("id", "component")
+        if parents.filter("is_unsettled").isEmpty():
+            return found
+        to_lift = links.union(found.select("component", "id"))
+        links = with_component(to_lift, found).select(other.alias("id"), "component")
 
 
 def with_component(rows: DataFrame, found: DataFrame) -> DataFrame:

@@ -112,9 +112,8 @@ def _linked_classes(texts: DataFrame, keyed: DataFrame, settings: MinHashSetting
     """The components of the verified links among the representatives."""
     members = materialize(group_members(keyed).drop("tables"))
     sizes = members.groupBy("leader").agg(_slices(F.col("load"), settings).alias("slices"))
-    members = materialize(lookup(members, sizes, ["leader"], "inner"))
     groups = F.collect_list(F.struct("leader", "slices")).alias("groups")
-    memberships = members.groupBy("id").agg(groups)
+    memberships = lookup(members, sizes, ["leader"], "inner").groupBy("id", "load").agg(groups)
     candidates = materialize(texts.join(memberships, "id").withColumn("text", readable("text")))
 
     both_deals = F.array_distinct(F.array(*(own_slice(F.col("slices"), deal) for deal in (0, 1))))
@@ -122,8 +121,9 @@ def _linked_classes(texts: DataFrame, keyed: DataFrame, settings: MinHashSetting
     sliced = sliced.withColumn("slice", F.explode(both_deals)).groupBy("leader", "slice")
     found = components(_verified_links(sliced, settings))
 
-    in_large_groups = with_component(members.filter(F.col("slices") > 1), found)
-    tiles = _unsettled_tiles(in_large_groups, candidates, settings)
+    large = candidates.withColumn("groups", F.filter("groups", lambda each: each["slices"] > 1))
+    large = materialize(with_component(large.filter(F.array_size("groups") > 0), found))
+    tiles = _unsettled_tiles(large, settings)
     return found if tiles is None else components(found.union(_verified_links(tiles, settings)))
 
 
@@ -148,10 +148,9 @@ def _verified_links(tiles: GroupedData, settings: MinHashSettings) -> DataFrame:
     return tiles.applyInArrow(verify, "id bigint, component bigint")
 
 
-def _unsettled_tiles(
-    members: DataFrame, candidates: DataFrame, settings: MinHashSettings
-) -> GroupedData | None:
+def _unsettled_tiles(large: DataFrame, settings: MinHashSettings) -> GroupedData | None:
     """The tiles that could still join two classes of a sliced group; None if there are none."""
+    members = large.select("id", "component", F.inline("groups"))
     largest = (
         members.groupBy("leader", "component")
         .count()
@@ -160,11 +159,9 @@ def _unsettled_tiles(
         .filter(F.col("classes") > 1)
     )
     is_outside = (F.col("component") != F.col("top.component")).alias("is_outside")
-    divided = lookup(members, largest, ["leader"], "inner")
-    divided = divided.groupBy("id", "component", "load").agg(
-        F.collect_list(F.struct("leader", is_outside)).alias("groups")
-    )
-    divided = materialize(divided.join(candidates.select("id", "text"), "id"))
+    groups = F.collect_list(F.struct("leader", is_outside)).alias("groups")
+    sides = lookup(members, largest, ["leader"], "inner").groupBy("id").agg(groups)
+    divided = materialize(large.drop("groups").join(sides, "id"))
     if divided.isEmpty():
         return None
 
@@ -175,8 +172,11 @@ def _unsettled_tiles(
         _slices(F.when(outside, F.col("load")), settings).alias("outer"),
         _slices(F.when(~outside, F.col("load")), settings).alias("inner"),
     )
+    sizes = materialize(sizes.filter(outer > 0))
+    if sizes.isEmpty():
+        return None
     return in_tiles(
-        lookup(hopeful, sizes.filter(outer > 0), ["leader"], "inner"),
+        hopeful.join(sizes, "leader"),
         own=F.when(outside, own_slice(outer)).otherwise(outer + own_slice(inner)),
         partners=F.when(outside, outer + inner).otherwise(outer),
     ).groupBy(*TILE)
