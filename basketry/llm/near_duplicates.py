@@ -30,6 +30,9 @@ from basketry.session import materialize
 
 _ROUNDING = 1e-9
 
+# Slices that are paired with one another are this much larger, so that fewer copies are sent.
+_PAIRED_SLICE_FACTOR = 4
+
 
 @dataclass(frozen=True)
 class MinHashSettings:
@@ -44,8 +47,8 @@ class MinHashSettings:
     threshold: float = 0.8
     bands: int = 32
     band_size: int = 6
-    slice_texts: int = 256
-    slice_bytes: int = 2**21
+    slice_texts: int = 64
+    slice_bytes: int = 2**19
 
 
 def duplicate_classes(docs: DataFrame, settings: MinHashSettings = MinHashSettings()) -> DataFrame:
@@ -111,7 +114,8 @@ def _sketched(texts: DataFrame, settings: MinHashSettings) -> DataFrame:
 def _linked_classes(texts: DataFrame, keyed: DataFrame, settings: MinHashSettings) -> DataFrame:
     """The components of the verified links among the representatives."""
     members = materialize(group_members(keyed).drop("tables"))
-    sizes = members.groupBy("leader").agg(_slices(F.col("load"), settings).alias("slices"))
+    slices = _slices(F.col("load"), settings.slice_bytes).alias("slices")
+    sizes = members.groupBy("leader").agg(slices)
     groups = F.collect_list(F.struct("leader", "slices")).alias("groups")
     memberships = lookup(members, sizes, ["leader"], "inner").groupBy("id", "load").agg(groups)
     candidates = materialize(texts.join(memberships, "id").withColumn("text", readable("text")))
@@ -127,9 +131,9 @@ def _linked_classes(texts: DataFrame, keyed: DataFrame, settings: MinHashSetting
     return found if tiles is None else components(found.union(_verified_links(tiles, settings)))
 
 
-def _slices(load: Column, settings: MinHashSettings) -> Column:
+def _slices(load: Column, slice_bytes: int) -> Column:
     """The slices that a group's loads fill, which are never more than its texts."""
-    return F.least(F.ceil(F.sum(load) / settings.slice_bytes), F.count(load))
+    return F.least(F.ceil(F.sum(load) / slice_bytes), F.count(load))
 
 
 def _verified_links(tiles: GroupedData, settings: MinHashSettings) -> DataFrame:
@@ -168,9 +172,10 @@ def _unsettled_tiles(large: DataFrame, settings: MinHashSettings) -> GroupedData
     hopeful = divided.join(_too_distinctive(divided, settings), "id", "left_anti")
     hopeful = materialize(hopeful).select("id", "component", "load", "text", F.inline("groups"))
     outside, outer, inner = F.col("is_outside"), F.col("outer"), F.col("inner")
+    slice_bytes = settings.slice_bytes * _PAIRED_SLICE_FACTOR
     sizes = hopeful.groupBy("leader").agg(
-        _slices(F.when(outside, F.col("load")), settings).alias("outer"),
-        _slices(F.when(~outside, F.col("load")), settings).alias("inner"),
+        _slices(F.when(outside, F.col("load")), slice_bytes).alias("outer"),
+        _slices(F.when(~outside, F.col("load")), slice_bytes).alias("inner"),
     )
     sizes = materialize(sizes.filter(outer > 0))
     if sizes.isEmpty():
