@@ -181,7 +181,7 @@ def _unsettled_tiles(large: DataFrame, settings: MinHashSettings) -> GroupedData
     if sizes.isEmpty():
         return None
     return in_tiles(
-        hopeful.join(sizes, "leader"),
+        lookup(hopeful, sizes, ["leader"], "inner"),
         own=F.when(outside, own_slice(outer)).otherwise(outer + own_slice(inner)),
         partners=F.when(outside, outer + inner).otherwise(outer),
     ).groupBy(*TILE)
