@@ -27,11 +27,6 @@ def star_score(text: str | Column) -> Column:
     return F.when(digit.isin(*map(str, STARS)), digit.try_cast("int"))
 
 
-def stars_in_label(label: Column) -> Column:
-    """The score in a model's label such as '1 star' or '4 stars'; null for any other label."""
-    return star_score(F.substring_index(F.trim(label), " ", 1))
-
-
 def words(text: str) -> Column:
     """All runs of letters and digits, in lower case and without accents."""
     # Spark SQL has no Unicode normalisation of its own, but ships ICU; this is its NFD.

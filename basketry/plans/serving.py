@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from functools import partial
-from pkgutil import resolve_name
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +13,6 @@ from basketry.operators.collaborative import of_kind
 from basketry.operators.purchases import CUSTOMER
 from basketry.operators.ranking import top_rows
 from basketry.operators.recommender import Recommender
-from basketry.operators.text_models import ModelLoader, with_model_answers
 from basketry.plans.features import purchase_features, weekly_features
 from basketry.plans.purchases import purchased_categories
 from basketry.plans.recommendations import recommender_bundle, saved_recommender
@@ -103,19 +101,3 @@ def explanation_prompts(spark: SparkSession, source: str, output: str | None = N
 
     histories = partial(purchased_categories, spark, source)
     return explanations.prompts(*concurrently(spark, recommend, segment, histories))
-
-
-def generated_explanations(
-    spark: SparkSession, source: str, model: str | ModelLoader, output: str | None = None
-) -> DataFrame:
-    """Store and return an explanation of each pick, written by a language model that you supply.
-
-    ``model`` is a loader, or its name as 'package.module:function'. Customers with the same
-    segment, history and recommended category share a prompt, which the model sees only once.
-    """
-    run = Run(spark, source, output)
-    prompts = materialize(explanation_prompts(spark, source, run.output))
-    loader = model if callable(model) else resolve_name(model)
-    explained = with_model_answers(prompts, "prompt", "explanation", loader)
-    columns = [PERSON, "rank", "product_id", "category", "explanation"]
-    return run.store("explanations").replace(explained.select(*columns))

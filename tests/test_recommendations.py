@@ -195,13 +195,3 @@ def test_prompts_state_segment_history_and_pick(spark, market, keeper, customers
                 f"\nRecommended product category: {pick['category']}\n"
             ) in row["prompt"]
     assert not found
-
-
-def test_every_pick_gets_the_models_answer_to_its_own_prompt(spark, market, keeper, customers):
-    # A made-up model that only repeats the recommended category.
-    def load_parrot():
-        return lambda prompts: [each.split("category: ")[1].split("\n")[0] for each in prompts]
-
-    found = rows(serving.generated_explanations(spark, market.source, load_parrot, market.output))
-    assert len(found) == sum(len(keeper.blended(person, 3)) for person in keeper.bought)
-    assert all(row["explanation"] == row["category"] for row in found)
