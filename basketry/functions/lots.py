@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,3 +19,19 @@ def lot(keys: Sequence[str], purpose: str, seed: int = SEED) -> Column:
 def lot_bucket(drawn: Column) -> Column:
     """Which of ``LOT_BUCKETS`` equally likely ranges a lot falls into, in ascending order."""
     return F.floor(drawn * LOT_BUCKETS)
+
+
+def scrambled(values: np.ndarray) -> np.ndarray:
+    """Unsigned 64-bit numbers mixed one to one. The constants are those of SplitMix64."""
+    values = values + np.uint64(0x9E3779B97F4A7C15)
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        values ^= values >> np.uint64(shift)
+        values *= np.uint64(factor)
+    values ^= values >> np.uint64(31)
+    return values
+
+
+def many_lots(hashes: np.ndarray, count: int, draw: int = 0) -> np.ndarray:
+    """Inside a task, ``count`` lots in (0, 1) for each 64-bit hash; every ``draw`` gives others."""
+    salts = scrambled(np.arange(draw * count, (draw + 1) * count, dtype=np.uint64))
+    return ((scrambled(hashes.view(np.uint64)[:, None] ^ salts) >> np.uint64(12)) + 0.5) / 2**52

@@ -25,14 +25,15 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from basketry.frames import stack
-from basketry.functions.lots import SEED
+from basketry.functions.lots import SEED, many_lots
 from basketry.operators.purchases import CUSTOMER, PRODUCT, matrix_margins
-from basketry.session import materialize, materialize_by
+from basketry.session import materialize, staged_by
 from basketry.sources.schemas import PERSON
 
 _MAX_HEAVY_IDS = 2**18
 _ITERATIONS_PER_CHECKPOINT = 4
 _PAIRS_AT_ONCE = 4096
+_START_RANGE = 0.035
 
 # The factors of a customer who shares no product with anyone fade with every iteration. They are
 # held at this length, so that single precision keeps their direction and can still rank products.
@@ -41,13 +42,17 @@ _SHORTEST = 1e-15
 # A block's ids in ascending order, and index arrays in which a *row* is a place in that order.
 _LAYOUT = """
     kind string, block int, size int, ids array<string>, purchases array<bigint>,
-    heavy_rows binary, own_pairs binary, sent_rows binary, summed_pairs binary
+    hashes binary, heavy_rows binary, own_pairs binary, sent_rows binary, summed_pairs binary
 """
 
 # From one block to another: the product of the sender's factors with themselves, the vectors that
 # the receiver's light ids need, and summed equations for its heavy ids at the given places.
 _MESSAGE = "block int, sender int, gram binary, vectors binary, places binary, sums binary"
 
+# The block to which a message with nothing but that product is addressed, to be summed first.
+_EVERY_BLOCK = -1
+_GRAMS_PER_TASK = 1024
+
 _FACTORS = "kind string, id string, purchases bigint, factors array<float>"
 
 
@@ -57,6 +62,8 @@ class AlsSettings:
 
     ``pairs_per_block`` sizes the tasks. An id is heavy if it has more than ``heavy_per_block``
     pairs for each block, which is about where its sums get smaller than the factors behind them.
+    Up to ``direct_blocks`` blocks send each other their Gram matrices, which saves a step; more
+    have theirs summed once. These three only divide the work and do not change the model.
     """
 
     factors: int = 50
@@ -66,10 +73,11 @@ class AlsSettings:
     seed: int = SEED
     pairs_per_block: int = 500_000
     heavy_per_block: int = 100
+    direct_blocks: int = 32
 
     def blocks_for(self, pairs: int) -> int:
-        """Every block writes to every other, so their number grows at most with a square root."""
-        blocks = min(pairs / self.pairs_per_block, math.sqrt(pairs / self.heavy_per_block))
+        """Enough blocks for each to hold about ``pairs_per_block`` pairs at most."""
+        blocks = pairs / self.pairs_per_block
         # Rounding up to a usual number of cores leaves none of them idle in the last wave.
         step = 8 if pairs > self.pairs_per_block / 5 else 4
         return step * max(math.ceil(blocks / step), 1)
@@ -78,22 +86,26 @@ class AlsSettings:
 def train_factors(matrix: DataFrame, settings: AlsSettings = AlsSettings()) -> DataFrame:
     """``kind``, ``id``, ``purchases`` and ``factors`` of every buyer and bought product.
 
-    ``matrix`` is read several times, so it should be stored. The number of blocks follows the
-    data and not the cluster, so the same matrix always gives the same factors.
+    ``matrix`` is read several times, so it should be stored. A product's first factors follow from
+    its id and the seed, so the same matrix gives the same model however it is divided.
     """
     blocks = settings.blocks_for(matrix.count())
-    links = _links(matrix, blocks, settings.heavy_per_block * blocks)
+    links = _links(matrix, blocks, min(settings.heavy_per_block * blocks, settings.pairs_per_block))
+    links = links.withColumn("hash", F.xxhash64(F.lit(f"factors:{settings.seed}"), "id"))
     by_block = links.repartitionById(blocks, "block").groupBy("block", "kind")
-    layouts = materialize_by(by_block.applyInArrow(_lay_out, _LAYOUT), "kind")
-    indexes = layouts.drop("ids", "purchases")
+    with staged_by(by_block.applyInArrow(_lay_out, _LAYOUT), "kind") as layouts:
+        return materialize(_alternate(layouts, blocks, settings))
+
+
+def _alternate(layouts: DataFrame, blocks: int, settings: AlsSettings) -> DataFrame:
+    indexes = layouts.drop("ids", "purchases", "hashes")
 
     def in_blocks(rows: DataFrame) -> GroupedData:
         return rows.repartitionById(blocks, "block").groupBy("block")
 
     def start(layout: pa.Table) -> pa.Table:
-        random = np.random.default_rng([settings.seed, layout["block"][0].as_py()])
-        factors = random.normal(0, 0.01, (layout["size"][0].as_py(), settings.factors))
-        return _messages(layout, factors, blocks, settings)
+        lots = many_lots(_unpacked(layout, "hashes"), settings.factors)
+        return _messages(layout, (lots - 0.5) * _START_RANGE, blocks, settings)
 
     def update(layout: pa.Table, inbox: pa.Table) -> pa.Table:
         if not len(layout):
@@ -104,15 +116,21 @@ def train_factors(matrix: DataFrame, settings: AlsSettings = AlsSettings()) -> D
         solved = _solve(layout, inbox, settings) if len(layout) else np.empty((0, settings.factors))
         return _factor_rows(layout, solved)
 
+    def delivered(messages: DataFrame) -> DataFrame:
+        if blocks <= settings.direct_blocks:
+            return messages
+        return _with_shared_gram(materialize(messages), blocks, settings.factors)
+
     def answers_of(kind: str, inbox: DataFrame) -> DataFrame:
         own = in_blocks(indexes.filter(F.col("kind") == kind))
-        return own.cogroup(in_blocks(inbox)).applyInArrow(update, _MESSAGE)
+        return delivered(own.cogroup(in_blocks(inbox)).applyInArrow(update, _MESSAGE))
 
     def factors_of(kind: str, inbox: DataFrame) -> DataFrame:
         own = in_blocks(layouts.filter(F.col("kind") == kind))
         return own.cogroup(in_blocks(inbox)).applyInArrow(finish, _FACTORS)
 
-    to_customers = in_blocks(indexes.filter(F.col("kind") == PRODUCT)).applyInArrow(start, _MESSAGE)
+    products = layouts.filter(F.col("kind") == PRODUCT).drop("ids", "purchases")
+    to_customers = delivered(in_blocks(products).applyInArrow(start, _MESSAGE))
     for remaining in reversed(range(settings.iterations - 1)):
         to_customers = answers_of(PRODUCT, answers_of(CUSTOMER, to_customers))
         if remaining % _ITERATIONS_PER_CHECKPOINT == 0:
@@ -121,6 +139,25 @@ def train_factors(matrix: DataFrame, settings: AlsSettings = AlsSettings()) -> D
     return factors_of(CUSTOMER, to_customers).union(factors_of(PRODUCT, to_products))
 
 
+def _with_shared_gram(messages: DataFrame, blocks: int, width: int) -> DataFrame:
+    """Sum the senders' Gram matrices in two levels, and give every block that one sum."""
+
+    def add_up(grams: pa.Table) -> pa.Table:
+        return _gram_message(pc.min(grams["sender"]).as_py(), _summed_grams(grams, width))
+
+    for_all = F.col("block") == _EVERY_BLOCK
+    total = (
+        messages.filter(for_all)
+        .withColumn("block", F.floor(F.col("sender") / _GRAMS_PER_TASK))
+        .groupBy("block")
+        .applyInArrow(add_up, _MESSAGE)
+        .groupBy("block")
+        .applyInArrow(add_up, _MESSAGE)
+        .withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    )
+    return messages.filter(~for_all).unionByName(total)
+
+
 def _links(matrix: DataFrame, blocks: int, heavy_from: int) -> DataFrame:
     """Each pair as seen from both its ends, with their blocks and, if heavy, their places there.
 
@@ -189,13 +226,15 @@ def _lay_out(links: pa.Table) -> pa.Table:
     slot = np.zeros_like(row)
     slot[light] = np.unique_inverse((other_block * len(links) + other)[light]).inverse_indices
     sent = np.unique((other_block * len(links) + row)[other_light])
+    firsts = np.unique(row, return_index=True)[1]
     arrays = {
+        "hashes": links["hash"].to_numpy()[firsts],
         "heavy_rows": np.unique(row[~light]),
         "own_pairs": in_order(light, np.bincount(row)[row], row, slot, count)[:, 1:],
         "sent_rows": np.column_stack(np.divmod(sent, len(links))),
         "summed_pairs": in_order(~other_light, other_block, other_place, row, count),
     }
-    ids = links["id"].take(np.unique(row, return_index=True)[1]).combine_chunks()
+    ids = links["id"].take(firsts).combine_chunks()
     purchases = np.int64(np.bincount(row, count))
     return pa.table(
         {
@@ -219,6 +258,16 @@ def _received(inbox: pa.Table, name: str, dtype: type, *shape: int) -> list[np.n
     return [np.frombuffer(buffer, dtype).reshape(-1, *shape) for buffer in buffers]
 
 
+def _summed_grams(inbox: pa.Table, width: int) -> np.ndarray:
+    return np.concatenate(_received(inbox, "gram", np.float64, width, width)).sum(axis=0)
+
+
+def _gram_message(sender: int, gram: np.ndarray) -> pa.Table:
+    address = {"block": np.int32([_EVERY_BLOCK]), "sender": np.int32([sender])}
+    nothing_else = dict.fromkeys(["vectors", "places", "sums"], [b""])
+    return pa.table(address | {"gram": [gram.tobytes()]} | nothing_else)
+
+
 def _equations(others: np.ndarray, extra: np.ndarray) -> np.ndarray:
     """What pairs with ``extra`` confidence add to the normal equations, right-hand side last."""
     extra = extra[..., None]
@@ -241,7 +290,7 @@ def _alike(own_pairs: np.ndarray) -> Iterator[np.ndarray]:
 def _solve(layout: pa.Table, inbox: pa.Table, settings: AlsSettings) -> np.ndarray:
     """The factors of a block's rows that are best given the other kind's."""
     width = settings.factors
-    shared = sum(_received(inbox, "gram", np.float64, width))
+    shared = _summed_grams(inbox, width)
     shared += settings.regularisation * np.eye(width)
     factors = np.empty((layout["size"][0].as_py(), width))
 
@@ -273,10 +322,11 @@ def _solve(layout: pa.Table, inbox: pa.Table, settings: AlsSettings) -> np.ndarr
 def _messages(
     layout: pa.Table, factors: np.ndarray, blocks: int, settings: AlsSettings
 ) -> pa.Table:
-    """One message for each block of the other kind: the vectors and sums that it needs."""
+    """The vectors and sums for each block of the other kind that needs any, and the Gram matrix."""
 
-    def by_block(block: np.ndarray, values: np.ndarray) -> list[bytes]:
-        return [each.tobytes() for each in np.split(values, block.searchsorted(range(1, blocks)))]
+    def by_block(block: np.ndarray, values: np.ndarray) -> pa.Array:
+        parts = np.split(values, block.searchsorted(receivers))[1:]
+        return pa.array([each.tobytes() for each in parts], pa.binary())
 
     sent_to, sent_rows = _unpacked(layout, "sent_rows", 2).T
     summed = _unpacked(layout, "summed_pairs", 4)
@@ -286,16 +336,22 @@ def _messages(
         for pairs in np.split(summed, starts)[1:]
     ]
     summed_for, places = summed[starts, :2].T
-    return pa.table(
+    sender, gram = layout["block"][0], factors.T @ factors
+    is_direct = blocks <= settings.direct_blocks
+    receivers = np.int32(np.arange(blocks) if is_direct else np.union1d(sent_to, summed_for))
+    messages = pa.table(
         {
-            "block": np.arange(blocks, dtype=np.int32),
-            "sender": pa.repeat(layout["block"][0], blocks),
-            "gram": pa.repeat((factors.T @ factors).tobytes(), blocks),
+            "block": receivers,
+            "sender": pa.repeat(sender, len(receivers)),
+            "gram": pa.repeat(gram.tobytes() if is_direct else b"", len(receivers)),
             "vectors": by_block(sent_to, np.float32(factors)[sent_rows]),
             "places": by_block(summed_for, places),
             "sums": by_block(summed_for, np.array(sums)),
         }
     )
+    if is_direct:
+        return messages
+    return pa.concat_tables([messages, _gram_message(sender.as_py(), gram)])
 
 
 def _factor_rows(layout: pa.Table, factors: np.ndarray) -> pa.Table:

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import cache
 from tempfile import TemporaryDirectory
 from typing import Any
@@ -83,12 +84,16 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def materialize_by(frame: DataFrame, column: str) -> DataFrame:
-    """Like ``materialize``, but a filter on ``column`` then reads only the matching files."""
+@contextmanager
+def staged_by(frame: DataFrame, column: str) -> Iterator[DataFrame]:
+    """Like ``materialize``, but a filter on ``column`` reads only the matching files.
+
+    They go to a folder that is created here and removed when the block ends.
+    """
     spark = frame.sparkSession
-    path = new_scratch_path(spark, "staged")
-    frame.write.partitionBy(column).parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    with Folder(spark, f"{shared_folder(spark)}/basketry").temporary_child("staged") as path:
+        frame.write.partitionBy(column).parquet(path)
+        yield spark.read.schema(frame.schema).parquet(path)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

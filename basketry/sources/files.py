@@ -1,8 +1,13 @@
-"""Small file operations on any file system that Spark can write to. Nothing here deletes."""
+"""Small file operations on any file system that Spark can write to."""
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 class Folder:
@@ -32,10 +37,21 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._entry("")))
 
-    def file_size(self, name: str = "") -> int:
-        """The bytes of an entry, or of the path itself, if that is a file; 0 for a directory."""
-        status = self._fs.getFileStatus(self._entry(name))
-        return status.getLen() if status.isFile() else 0
+    @contextmanager
+    def temporary_child(self, purpose: str) -> Iterator[str]:
+        """The path of a new entry for the block to write, which is removed afterwards."""
+        name = f"{purpose}-{uuid.uuid4().hex}"
+        try:
+            yield self.path_of(name)
+        finally:
+            self._fs.delete(self._entry(name), True)
+
+    def fingerprint(self, names: Iterable[str]) -> str:
+        """A digest of the paths, sizes and times of those entries' files; no content is read."""
+        paths = [self.path_of(name) for name in names if self.has(name)]
+        files = self.spark.read.load(paths, format="binaryFile", recursiveFileLookup=True)
+        digest = F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))
+        return files.agg(digest).first()[0]
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""

@@ -6,7 +6,6 @@ from collections.abc import Iterator, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from basketry.session import SKEW_DEFAULTS, apply_defaults, concurrently
 from basketry.sources.files import Folder
@@ -69,10 +68,7 @@ class Marketplace(Mapping[str, DataFrame]):
 
     def fingerprint(self) -> str:
         """A digest of the source files' names, sizes and times; no content is read."""
-        paths = [self._path(table) for table in SOURCE_TABLES if self.has(table)]
-        files = self.spark.read.load(paths, format="binaryFile", recursiveFileLookup=True)
-        digest = F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))
-        return files.agg(digest).first()[0]
+        return self.folder.fingerprint(f"{table}.parquet" for table in SOURCE_TABLES)
 
     def _path(self, table: str) -> str:
         return self.folder.path_of(f"{table}.parquet")

@@ -54,6 +54,15 @@ def test_summing_the_equations_of_heavy_ids_in_parts_changes_nothing(spark, coun
     assert np.vstack(in_parts) == pytest.approx(np.vstack(factors), abs=1e-4)
 
 
+@pytest.mark.parametrize("direct_blocks", [0, 100])
+def test_the_number_of_blocks_does_not_change_the_model(spark, counts, factors, direct_blocks):
+    settings = replace(SETTINGS, pairs_per_block=30, direct_blocks=direct_blocks)
+    pairs = np.count_nonzero(counts)
+    assert settings.blocks_for(pairs) >= 4 * SETTINGS.blocks_for(pairs)
+    again = trained(spark, counts, settings)
+    assert np.vstack(again) == pytest.approx(np.vstack(factors), abs=1e-4)
+
+
 def test_factors_do_not_depend_on_the_partitioning(spark, counts, factors):
     again = trained(spark, counts, SETTINGS, partitions=5)
     assert np.array_equal(np.vstack(again), np.vstack(factors))
