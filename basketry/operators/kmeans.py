@@ -1,40 +1,36 @@
-"""K-means with many starts, for many k, in a few shared passes over the data.
+"""K-means with many starts, for many k, in shared passes over all rows.
 
 Spark ML runs one start per fit and takes no initial centres, so ten starts for nine values of k
 would read the data thousands of times. Here all of them share each pass:
 
-1. Anchors are drawn, favouring outlying rows (Bachem et al., "Scalable k-Means Clustering via
-   Lightweight Coresets"), and one pass sums every row into its nearest anchor.
-2. Each start is seeded on these weighted sums, as in k-means|| (Bahmani et al.).
-3. One pass measures every start on all rows, and further passes run Lloyd's algorithm on the
-   best start for each k until its assignment stands still.
+1. Every start is seeded by greedy k-means++, one pass per centre. A start's first k centres serve
+   for that k.
+2. Every start runs Lloyd's algorithm until its assignment stands still.
+3. For each k, the start with the least inertia is chosen.
 """
 
 from __future__ import annotations
 
-import logging
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketry.functions.lots import SEED, lot
+from basketry.functions.lots import SEED, many_lots
 from basketry.operators.partial_sums import in_chunks, sum_over_rows
-from basketry.session import spread
 
 STARTS = 10
-ANCHORS = 2048
-MAX_ITERATIONS = 100
+MAX_ITERATIONS = 300
 
 # A clustering is final once moving its centres to their means would reassign at most this share.
 SETTLED_SHARE = 0.003
 
-_GRID = 2**16
-
-log = logging.getLogger(__name__)
+# Relative differences below this are rounding, which varies with the order of the rows.
+_ROUNDING = 1e-12
 
 
 @dataclass(frozen=True)
@@ -60,11 +56,6 @@ def nearest(rows: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return squared_distances(rows, centres).argmin(axis=1)
 
 
-def as_matrix(few_rows: DataFrame) -> np.ndarray:
-    """A frame of doubles whose rows the caller has limited, as a matrix."""
-    return np.column_stack([column.to_numpy() for column in few_rows.toArrow().columns])
-
-
 def cluster(
     points: DataFrame,
     key: str,
@@ -76,59 +67,84 @@ def cluster(
 ) -> dict[int, Clustering]:
     """The best clustering for each k for which there are k + ``spare`` distinct points.
 
-    ``points`` has ``rows`` rows: a unique ``key`` and standardised coordinates.
-    """
-    anchors = _draw_anchors(points, key, rows, max(ks) + spare, seed)
-    ks = [k for k in ks if k + spare <= len(anchors)]
-    if not ks:
-        return {}
-    coordinates = points.drop(key)
-    sums = _sum_into_anchors(spread(coordinates), anchors)
-    random = {k: np.random.default_rng([seed, k]) for k in ks}
-    seeded = [_seed_start(sums, anchors, k, random[k]) for k in ks for _ in range(starts)]
-    measured, _ = _assign_all(coordinates, seeded)
-    best = [_first_best(measured[at : at + starts]) for at in range(0, len(measured), starts)]
-    return dict(sorted(_refine(coordinates, anchors, best, rows).items()))
-
-
-def _draw_anchors(points: DataFrame, key: str, rows: int, needed: int, seed: int) -> np.ndarray:
-    """About ``ANCHORS`` distinct points, and at least ``needed`` if there are that many."""
-    names = [name for name in points.columns if name != key]
-    # Standardised coordinates have a mean square of 1, so importance averages 1 too.
-    importance = (1 + sum(F.col(name) * F.col(name) for name in names) / len(names)) / 2
-    ticket = lot([key], "anchor", seed) / importance
-    drawn = points.filter(ticket * rows < ANCHORS).orderBy(ticket, key).limit(2 * ANCHORS)
-    anchors = np.unique(as_matrix(drawn.drop(key)), axis=0)
-    if len(anchors) < needed:
-        others = points.drop(key).distinct().orderBy(*names).limit(needed)
-        anchors = np.unique(np.vstack([anchors, as_matrix(others)]), axis=0)
-    return anchors
-
-
-def _sum_into_anchors(coordinates: DataFrame, anchors: np.ndarray) -> np.ndarray:
-    """Per anchor, the number of rows nearest to it, followed by their summed coordinates.
-
-    On a grid the arithmetic is exact, so ties fall the same way however the rows are divided.
+    ``points`` has ``rows`` rows: a unique ``key`` and standardised coordinates. It is an error if
+    no start settles with k clusters.
     """
+    seeds = _seed_starts(points, key, max(ks) + spare, starts, seed)
+    ks = sorted(k for k in ks if k + spare <= seeds.shape[1])
+    settled = _settle(points.drop(key), [start[:k] for k in ks for start in seeds], rows)
+    best = {}
+    for k in ks:
+        fits = [each for each in settled if len(each.centres) == k and each.sizes.all()]
+        if not fits:
+            raise ValueError(f"No start settled with {k} clusters in {MAX_ITERATIONS} passes.")
+        best[k] = fits[_first_least(np.array([each.inertia for each in fits]), rows)]
+    return best
 
-    def on_grid(points: np.ndarray) -> np.ndarray:
-        return np.rint(points * _GRID) / _GRID
 
-    def summarise(rows: np.ndarray) -> np.ndarray:
-        rows, targets = on_grid(rows), on_grid(anchors)
-        labels = np.concatenate([nearest(some, targets) for some in in_chunks(rows, 256)])
-        return _sums_by_label(labels, np.column_stack([np.ones(len(rows)), rows]), len(anchors))
+def _first_least(costs: np.ndarray, scale: float) -> np.ndarray:
+    return (costs <= costs.min(axis=-1, keepdims=True) + _ROUNDING * scale).argmax(axis=-1)
 
-    return sum_over_rows(coordinates, summarise, (len(anchors), 1 + anchors.shape[1]))
 
+def _seed_starts(points: DataFrame, key: str, k: int, starts: int, seed: int) -> np.ndarray:
+    """Per start, ``k`` rows as centres; fewer if there are not that many distinct ones."""
+    names = [name for name in points.columns if name != key]
+    keyed = points.select(F.xxhash64(F.lit(f"centres:{seed}"), key), *names)
+    chosen = np.empty((starts, 0, len(names)))
+    trials = np.zeros((starts, 2 + int(math.log(k)), len(names)))
+    for step in range(k + 1):
+        costs, successors = _try_centres(keyed, chosen, trials, step)
+        # The first centre is drawn evenly; each later one is the best of its trials.
+        winners = np.arange(starts), _first_least(costs, costs.max()) * (step > 1)
+        if step:
+            chosen = np.concatenate([chosen, trials[winners][:, None]], axis=1)
+        trials = successors[winners]
+        if np.isnan(trials).any():
+            break
+    return chosen
 
-def _first_best(starts: list[Clustering]) -> Clustering:
-    lowest = min(start.inertia for start in starts)
-    return next(start for start in starts if math.isclose(start.inertia, lowest, abs_tol=1e-9))
 
+def _try_centres(
+    keyed: DataFrame, chosen: np.ndarray, trials: np.ndarray, step: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """One pass: per start and trial, the inertia with that centre added and the next trials then.
 
-def _sums_by_label(labels: np.ndarray, values: np.ndarray, k: int) -> np.ndarray:
-    return np.column_stack([np.bincount(labels, column, k) for column in values.T])
+    A trial is the first row in a race where each row's speed is its squared distance to the
+    centres. It is NaN if every row is a centre already. At step 0 all rows are equally fast.
+    """
+    starts, count, width = trials.shape
+    cells = starts * count * count
+
+    def race(keys: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        centres = np.concatenate([trials, chosen], axis=1).reshape(-1, width)
+        gaps = squared_distances(rows, centres).reshape(len(rows), starts, -1)
+        gaps = np.minimum(gaps[..., :count], gaps[..., count:].min(2, keepdims=True, initial=np.inf))
+        gaps *= gaps > _ROUNDING * (1 + np.vecdot(rows, rows))[:, None, None]
+        speeds = gaps if step else np.ones_like(gaps)
+        waits = -np.log(many_lots(keys, starts * count, step)).reshape(-1, starts, 1, count)
+        return gaps.sum(axis=0).repeat(count), (speeds[..., None] / waits).reshape(-1, cells)
+
+    def leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        costs, leads, leading = np.zeros(cells), np.zeros(cells), np.full((cells, width), np.nan)
+        for batch in (some for whole in batches for some in in_chunks(whole, 2048)):
+            keys, *columns = (column.to_numpy() for column in batch.columns)
+            rows = np.column_stack(columns)
+            cost, paces = race(keys, rows)
+            ahead = paces.max(axis=0) > leads
+            leading[ahead] = rows[paces.argmax(axis=0)[ahead]]
+            costs, leads = costs + cost, np.maximum(leads, paces.max(axis=0))
+        columns = {"cell": np.arange(cells), "cost": costs, "lead": leads, "row": list(leading)}
+        yield pa.record_batch(columns)
+
+    found = (
+        keyed.mapInArrow(leaders, "cell bigint, cost double, lead double, row array<double>")
+        .groupBy("cell")
+        .agg(F.sum("cost"), F.max(F.struct("lead", "row"))["row"])
+    )
+    costs, successors = np.zeros(cells), np.full((cells, width), np.nan)
+    for cell, cost, row in found.collect():
+        costs[cell], successors[cell] = cost, row
+    return costs[::count].reshape(starts, count), successors.reshape(starts, count, count, width)
 
 
 def _assign_all(
@@ -144,7 +160,7 @@ def _assign_all(
             moved = labels != (nearest(rows, before[index]) if before else labels)
             cost = distances[np.arange(len(rows)), labels]
             values = np.column_stack([cost, moved, np.ones(len(rows)), rows])
-            tables.append(_sums_by_label(labels, values, len(centres)))
+            tables.append((labels == np.arange(len(centres))[:, None]) @ values)
         return np.vstack(tables)
 
     ends = np.cumsum([len(centres) for centres in centre_sets])
@@ -152,68 +168,20 @@ def _assign_all(
     clusterings, moved_rows = [], []
     for centres, table in zip(centre_sets, np.split(sums, ends[:-1])):
         costs, moved, sizes = table[:, :3].T
-        clusterings.append(Clustering(centres, sizes, _means(table[:, 2:]), float(costs.sum())))
+        means = np.divide(table[:, 3:], sizes[:, None], centres.copy(), where=sizes[:, None] > 0)
+        clusterings.append(Clustering(centres, sizes, means, float(costs.sum())))
         moved_rows.append(moved.sum())
     return clusterings, moved_rows
 
 
-def _means(sums: np.ndarray) -> np.ndarray:
-    return sums[:, 1:] / np.maximum(sums[:, :1], 1)
-
-
-def _revived(means: np.ndarray, sizes: np.ndarray, anchors: np.ndarray) -> np.ndarray:
-    """The means as next centres; an empty cluster starts anew at the most remote anchor."""
-    centres, placed = means.copy(), sizes > 0
-    for empty in np.flatnonzero(~placed):
-        centres[empty] = anchors[squared_distances(anchors, centres[placed]).min(axis=1).argmax()]
-        placed[empty] = True
-    return centres
-
-
-def _seed_start(
-    weighted: np.ndarray, anchors: np.ndarray, k: int, random: np.random.Generator
-) -> np.ndarray:
-    """Initial centres from greedy k-means++ and Lloyd's algorithm on the anchors' weighted sums."""
-    spots, weights = _means(weighted), weighted[:, 0]
-    chosen, gaps, odds = [], np.full(len(spots), np.inf), weights
-    while len(chosen) < k:
-        tickets = random.random(2 + int(np.log(k)) if chosen else 1)
-        cumulative = np.cumsum(odds)
-        trials = np.searchsorted(cumulative, tickets * cumulative[-1])
-        outcomes = np.minimum(gaps[:, None], squared_distances(spots, spots[trials]))
-        winner = (weights @ outcomes).argmin()
-        chosen.append(trials[winner])
-        gaps = outcomes[:, winner]
-        odds = weights * gaps
-
-    centres, labels = spots[chosen], None
+def _settle(coordinates: DataFrame, seeds: list[np.ndarray], rows: int) -> list[Clustering]:
+    """Run Lloyd's algorithm from all seeds at once; return the clusterings that have settled."""
+    moving, settled = _assign_all(coordinates, seeds)[0] if seeds else [], []
     for _ in range(MAX_ITERATIONS):
-        labels, before = nearest(spots, centres), labels
-        if np.array_equal(labels, before):
-            break
-        sums = _sums_by_label(labels, weighted, k)
-        centres = _revived(_means(sums), sums[:, 0], anchors)
-    return centres
-
-
-def _refine(
-    coordinates: DataFrame, anchors: np.ndarray, moving: list[Clustering], rows: int
-) -> dict[int, Clustering]:
-    """Run Lloyd's algorithm on all rows for all clusterings at once, until each has settled."""
-    settled = []
-    for _ in range(MAX_ITERATIONS):
-        centres = [_revived(each.means, each.sizes, anchors) for each in moving]
-        before = [each.centres for each in moving]
-        successors, moved_rows = _assign_all(coordinates, centres, before)
-        still_moving = []
-        for current, successor, moved in zip(moving, successors, moved_rows):
-            if moved <= SETTLED_SHARE * rows and current.sizes.all():
-                settled.append(current)
-            else:
-                still_moving.append(successor)
-        moving = still_moving
         if not moving:
             break
-    else:
-        log.warning("%d clusterings still moved after %d passes", len(moving), MAX_ITERATIONS)
-    return {len(each.centres): each for each in settled + moving}
+        before = [each.centres for each in moving]
+        steps = list(zip(moving, *_assign_all(coordinates, [x.means for x in moving], before)))
+        settled += [current for current, _, moved in steps if moved <= SETTLED_SHARE * rows]
+        moving = [successor for _, successor, moved in steps if moved > SETTLED_SHARE * rows]
+    return settled

@@ -1,16 +1,25 @@
-"""The mean silhouette under plain Euclidean distance, which Spark ML's evaluator lacks."""
+"""The mean silhouette under plain Euclidean distance, which Spark ML's evaluator lacks.
+
+The exact figure needs all pairs of points. Here all rows are summed into small *cells*, none of
+which crosses a cluster's border, and every row is measured against every cell. Its mean distance
+to a cell's rows is at least the distance d to their mean and at most the root of d * d plus their
+variance. That encloses the true figure, and cells are refined until the bounds are close enough.
+"""
 
 from collections.abc import Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from basketry.functions.lots import SEED, lot
-from basketry.operators.kmeans import as_matrix, nearest, squared_distances
-from basketry.operators.partial_sums import sum_over_rows
+from basketry.operators.kmeans import nearest, squared_distances
+from basketry.operators.partial_sums import in_chunks, sum_over_rows
 
-# Silhouettes vary by about 0.2 between points, so this many give a standard error near 0.003.
-PROBES = 4096
+TOLERANCE = 0.02
+FIRST_CELLS = 4096
+MAX_CELLS = 2**19
 
 
 def mean_silhouettes(
@@ -18,41 +27,77 @@ def mean_silhouettes(
     key: str,
     rows: int,
     centre_sets: Sequence[np.ndarray],
-    probes: int = PROBES,
+    cells: int = FIRST_CELLS,
+    tolerance: float = TOLERANCE,
     seed: int = SEED,
 ) -> list[float]:
-    """Estimate the mean silhouette of the clustering that each set of centres gives.
+    """For each set of centres, the mean silhouette of all rows, proven to be within ``tolerance``.
 
-    The exact figure needs all pairs of points. This one averages the exact silhouettes of some
-    random points, each measured against every row, so it is unbiased and no outlier is missed.
-    One pass serves all clusterings. With at most ``probes`` rows the result is exact.
+    The passes serve all sets at once. It is an error if ``MAX_CELLS`` cannot reach the tolerance.
     """
-    ticket = lot([key], "probe", seed)
-    drawn = points.filter(ticket * rows < 2 * probes).orderBy(ticket, key).limit(probes)
-    probe_points = as_matrix(drawn.drop(key))
+    while True:
+        summary = _summarise_cells(points, key, cells / rows, centre_sets, seed)
+        low, high = _summed_bounds(points.drop(key), summary, centre_sets) / rows
+        if (high - low).max() <= 2 * tolerance or cells >= rows:
+            return ((low + high) / 2).tolist()
+        cells *= 4
+
+
+def _few_rows(frame: DataFrame) -> np.ndarray:
+    table = frame.limit(MAX_CELLS + 1).toArrow()
+    if len(table) > MAX_CELLS:
+        raise ValueError(f"The silhouette needs over {MAX_CELLS} cells; allow a larger tolerance.")
+    return np.column_stack([column.to_numpy() for column in table.columns])
+
+
+def _summarise_cells(
+    points: DataFrame, key: str, share: float, centre_sets: Sequence[np.ndarray], seed: int
+) -> np.ndarray:
+    """Per cell its rows, variance and mean. Cells form around drawn rows, outlying ones likelier."""
+    names = [name for name in points.columns if name != key]
+    importance = 1 + sum(F.col(name) ** 2 for name in names) / len(names)
+    drawn = points.filter(lot([key], "cell", seed) < share * importance)
+    anchors = np.unique(_few_rows(drawn.drop(key)), axis=0)
+
+    def cell_of(*columns: pa.Array) -> pa.Array:
+        chunks = in_chunks(np.column_stack([column.to_numpy() for column in columns]), 64)
+        labels = [[nearest(some, each) for each in (anchors, *centre_sets)] for some in chunks]
+        return pa.array([row.tobytes() for row in np.hstack(labels, dtype=np.int32).T])
+
+    by_cell = points.withColumn(key, F.arrow_udf(cell_of, "binary")(*names)).groupBy(key)
+    variance = sum(F.var_pop(name) for name in names)
+    return _few_rows(by_cell.agg(F.count("*"), variance, *map(F.avg, names)).drop(key))
+
+
+def _summed_bounds(
+    coordinates: DataFrame, cells: np.ndarray, centre_sets: Sequence[np.ndarray]
+) -> np.ndarray:
+    """The lower and the upper bound of the sum of all silhouettes, for each set of centres."""
+    counts, variances, means = cells[:, :1], cells[:, 1], cells[:, 2:]
+    # Clusters are convex, so a cell's mean lies in the same one as its rows.
+    members = [np.eye(len(each))[nearest(means, each)] * counts for each in centre_sets]
+    sizes, all_members = [each.sum(axis=0) for each in members], np.hstack(members)
+    ends = np.cumsum([len(each) for each in centre_sets])[:-1]
 
     def summarise(chunk: np.ndarray) -> np.ndarray:
-        member_of = np.hstack([np.eye(len(each))[nearest(chunk, each)] for each in centre_sets])
-        distances = squared_distances(chunk, probe_points)
-        np.sqrt(distances, out=distances)
-        return np.column_stack([member_of.sum(axis=0), member_of.T @ distances])
-
-    ends = np.cumsum([len(centres) for centres in centre_sets])
-    shape = (ends[-1], 1 + len(probe_points))
-    sums = sum_over_rows(points.drop(key), summarise, shape, rows_at_once=128)
-    return [
-        _mean_silhouette(nearest(probe_points, centres), table[:, 0], table[:, 1:].T)
-        for centres, table in zip(centre_sets, np.split(sums, ends[:-1]))
-    ]
-
-
-def _mean_silhouette(labels: np.ndarray, sizes: np.ndarray, distance_sums: np.ndarray) -> float:
-    """From each probe's cluster and its summed distance to the members of every cluster."""
+        squares = squared_distances(chunk, means)
+        sums = (np.hsplit(np.sqrt(x) @ all_members, ends) for x in (squares, squares + variances))
+        bounds = []
+        for centres, size, near, far in zip(centre_sets, sizes, *sums):
+            labels = nearest(chunk, centres)
+            bounds.append([_summed(labels, size, far, near), _summed(labels, size, near, far)])
+        return np.transpose(bounds)
+
+    return sum_over_rows(coordinates, summarise, (2, len(centre_sets)), rows_at_once=32)
+
+
+def _summed(labels: np.ndarray, sizes: np.ndarray, to_own: np.ndarray, to_rest: np.ndarray) -> float:
+    """The sum of silhouettes, from two tables of each row's summed distance to each cluster."""
     own = (np.arange(len(labels)), labels)
-    within = distance_sums[own] / np.maximum(sizes[labels] - 1, 1)
-    to_clusters = np.where(sizes > 0, distance_sums / np.maximum(sizes, 1), np.inf)
+    within = to_own[own] / np.maximum(sizes[labels] - 1, 1)
+    to_clusters = np.where(sizes > 0, to_rest / np.maximum(sizes, 1), np.inf)
     to_clusters[own] = np.inf
     between = to_clusters.min(axis=1)
     larger = np.maximum(within, between)
     counts = (sizes[labels] > 1) & (larger > 0) & np.isfinite(larger)
-    return float(((between - within)[counts] / larger[counts]).sum() / len(labels))
+    return float(((between - within)[counts] / larger[counts]).sum())

@@ -104,8 +104,10 @@ def best_of_ten_inertia(points: np.ndarray, k: int) -> float:
 def silhouette(points: np.ndarray, labels: np.ndarray) -> float:
     """The mean silhouette from all pairs of points."""
     sizes, scores = np.bincount(labels), []
-    for point, label in zip(points, labels):
-        sums = np.bincount(labels, np.linalg.norm(points - point, axis=1))
+    squares, members = np.vecdot(points, points), np.eye(len(sizes))[:, labels].copy()
+    columns = points.T.copy()
+    for point, square, label in zip(points, squares, labels):
+        sums = members @ np.sqrt(np.abs(squares - 2 * point @ columns + square))
         within = sums[label] / max(sizes[label] - 1, 1)
         between = np.delete(sums / sizes, label).min()
         scores.append((between - within) / max(within, between) if sizes[label] > 1 else 0.0)

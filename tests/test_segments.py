@@ -10,6 +10,7 @@ from basketry.operators.silhouette import mean_silhouettes
 from basketry.plans import segmentation
 from basketry.plans.features_sql import CUSTOMER_FEATURES, WEEKLY_FEATURES
 from basketry.plans.purchases_sql import OWNED_ORDERS
+from basketry.plans.run import Run
 from basketry.sources.schemas import PERSON
 from tests import brute_force
 from tests.support import assert_same_rows, rows, standardised
@@ -74,12 +75,25 @@ def test_the_silhouette_of_the_segments(spark, market, customers):
     assert tuple(found) == pytest.approx((len(customers), exact), abs=1e-6)
 
 
-def test_a_silhouette_from_some_points_is_close_to_that_from_all(spark):
+def test_coarse_cells_are_refined_until_the_silhouette_is_within_its_tolerance(spark):
     points = np.random.default_rng(3).lognormal(size=(6000, 2))
     centres = np.array([[0.5, 0.5], [4.0, 1.0], [1.0, 4.0]])
     frame = spark.createDataFrame([(n, *xy) for n, xy in enumerate(points.tolist())], list("nxy"))
     exact = brute_force.silhouette(points, brute_force.squared_gaps(points, centres).argmin(axis=1))
     assert mean_silhouettes(frame, "n", 6000, [centres], 1500) == pytest.approx([exact], abs=0.02)
+    refined = mean_silhouettes(frame, "n", 6000, [centres], cells=2, tolerance=0.001)
+    assert refined == pytest.approx([exact], abs=0.001)
+
+
+def test_segments_and_silhouette_of_over_twenty_thousand_persons(spark, test_data, tmp_path):
+    run = Run(spark, test_data / "sf0.1", tmp_path)
+    version = run.build(segmentation.weekly_labelled_customers)
+    persons = rows(version.read())
+    assert len(persons) > 20_000
+    assert_well_clustered_and_named(persons, PURCHASE_FEATURES, "avg_review_score")
+    exact = brute_force.silhouette(standardised(persons, PURCHASE_FEATURES), labels_of(persons))
+    found = segmentation.saved_model(version).silhouette(version.read()).first()
+    assert found["silhouette"] == pytest.approx(exact, abs=0.02)
 
 
 def test_principal_components(spark, market, customers):
