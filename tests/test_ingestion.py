@@ -12,7 +12,7 @@ from basketry.functions import csv_text
 from basketry.plans import exploration, ingestion
 from basketry.plans.run import Run
 from basketry.sources.marketplace import Marketplace
-from basketry.sources.raw_csv import LARGE_FILE_BYTES, read_csv
+from basketry.sources.raw_csv import read_csv
 from basketry.sources.schemas import SOURCE_TABLES, SourceError
 from tests import brute_force
 from tests.odd_market import ODD_COMMENTS, csv_file, odd_tables
@@ -143,18 +143,40 @@ def test_a_large_file_is_split_without_breaking_its_records(spark, tmp_path, lin
     path = tmp_path / "order_reviews.csv"
     path.write_bytes(("\ufeff" + csv_file(schema.names, records, line_end)).encode())
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "9k"}):
-        found = rows(read_csv(spark, str(path), schema, large_from=0))
+        found = rows(read_csv(spark, str(path), schema))
     expected = [dict(zip(schema.names, (value or None for value in each))) for each in records]
     assert_same_rows(found, expected)
 
 
-@pytest.mark.parametrize("large_from", [0, LARGE_FILE_BYTES])
 @pytest.mark.parametrize("record", ["o,one,card,1,9.9", "o,1,card,1"])
-def test_a_malformed_record_fails_the_read(spark, tmp_path, record, large_from):
+def test_a_malformed_record_fails_the_read(spark, tmp_path, record):
     schema, path = SOURCE_TABLES["order_payments"], tmp_path / "order_payments.csv"
     path.write_text(f"{','.join(schema.names)}\n{record}\n")
     with pytest.raises(Exception, match="MALFORMED_RECORD_IN_PARSING"):
-        read_csv(spark, str(path), schema, large_from).collect()
+        read_csv(spark, str(path), schema).collect()
+
+
+def test_line_breaks_in_quotes_are_kept_in_parts_with_either_ending(spark, raw_folder, tmp_path):
+    names, cities = SOURCE_TABLES["sellers"].names, ["x\ry", "x\ny", "x\r\ny", "\r\n", "x\r"]
+    parts = raw_folder / "sellers.csv"
+    parts.unlink()
+    parts.mkdir()
+    expected = []
+    for name, line_end in {"lf": "\n", "crlf": "\r\n"}.items():
+        records = [[name, str(n), city, city] for n in range(200) for city in cities] + [names]
+        (parts / f"part-{name}.csv").write_bytes(csv_file(names, records, line_end).encode())
+        expected += [dict(zip(names, record)) for record in records]
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "9k"}):
+        ingestion.ingest_raw_folder(spark, str(raw_folder), tmp_path / "out")
+    stored = Run(spark, raw_folder, tmp_path / "out").store("source_tables")
+    assert_same_rows(stored.read("sellers.parquet"), expected)
+
+
+def test_stray_quotes_fail_the_read_instead_of_joining_records(spark, tmp_path):
+    schema, path = SOURCE_TABLES["category_translation"], tmp_path / "names.csv"
+    path.write_text(",".join(schema.names) + '\ntv,32" wide\nmonitor,27" wide\n')
+    with pytest.raises(Exception, match="Stray quote"):
+        read_csv(spark, str(path), schema).collect()
 
 
 @pytest.mark.parametrize(
