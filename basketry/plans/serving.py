@@ -30,9 +30,13 @@ def _requests(shop: Marketplace, endpoint: str) -> DataFrame:
 
 
 def served_customers(run: Run) -> DataFrame:
-    """The newest stored table with segments, else the newest one without, else a new one."""
+    """The stored table with the most to serve: sentiment and segments, else what there is.
+
+    The weekly table has no sentiment, so it is only a fallback, even if it is newer.
+    """
     stored = (
-        run.last(labelled_customers, weekly_labelled_customers)
+        run.last(labelled_customers)
+        or run.last(weekly_labelled_customers)
         or run.last(sentiment_features, purchase_features, weekly_features)
         or run.build(labelled_customers)
     )

@@ -11,10 +11,11 @@ from basketry.plans.exploration_sql import TOP_CATEGORIES
 from basketry.plans.features import customer_features
 from basketry.plans.flows_sql import WEEKLY_OUTPUT_ROWS
 from basketry.plans.run import Run, stage
-from basketry.plans.serving import serve_segments
+from basketry.plans.serving import serve_recommendations, serve_segments
 from basketry.sources.schemas import SourceError
 from basketry.sources.store import KeyedTable, Store
-from tests.support import assert_same_rows, deliver, make_market
+from basketry.streaming.recommendations import stream_serve_requests
+from tests.support import assert_same_rows, deliver, make_market, rows
 
 
 def test_readers_keep_the_last_complete_version(spark, tmp_path):
@@ -105,6 +106,19 @@ def test_the_weekly_run_retries_and_then_resumes_where_it_failed(spark, odd, tmp
     assert {answer["segment"] for answer in answers} <= set(SEGMENT_NAMES)
 
 
+def test_a_weekly_run_does_not_change_what_is_served(spark, odd, tmp_path):
+    jobs = serve_segments, serve_recommendations
+    flows.publish_customer_profiles(spark, odd.source, tmp_path)
+    before = [rows(job(spark, odd.source, tmp_path)) for job in jobs]
+    assert any(answer["avg_sentiment"] for answer in before[0])
+    flows.weekly_retrain(spark, odd.source, tmp_path)
+    for job, answers in zip(jobs, before):
+        assert_same_rows(job(spark, odd.source, tmp_path), answers)
+    streamed = stream_serve_requests(spark, odd.source, tmp_path).select("request_id", "segment")
+    served = {(answer["request_id"], answer["segment"]) for answer in sum(before, [])}
+    assert served <= set(streamed.collect())
+
+
 def test_features_alone_are_served_without_segment_or_sentiment(spark, odd, tmp_path):
     customer_features(spark, odd.source, tmp_path)
     answers = serve_segments(spark, odd.source, tmp_path).filter("status = 200")
