@@ -29,12 +29,11 @@ def star_score(text: str | Column) -> Column:
 
 def words(text: str) -> Column:
     """All runs of letters and digits, in lower case and without accents."""
+    given = F.coalesce(text, F.lit(""))
     # Spark SQL has no Unicode normalisation of its own, but ships ICU; this is its NFD.
     decomposed = F.java_method(
-        F.lit("com.ibm.icu.text.Normalizer"),
-        F.lit("decompose"),
-        F.lower(F.coalesce(text, F.lit(""))),
-        F.lit(False),
+        F.lit("com.ibm.icu.text.Normalizer"), F.lit("decompose"), F.lower(given), F.lit(False)
     )
-    unaccented = F.regexp_replace(decomposed, r"\p{Mn}", "")
+    if_ascii = F.when(F.length(given) == F.octet_length(given), F.lower(given))
+    unaccented = if_ascii.otherwise(F.regexp_replace(decomposed, r"\p{Mn}", ""))
     return F.regexp_extract_all(unaccented, F.lit(r"[\p{L}\p{Nd}]+"), 0)

@@ -39,7 +39,8 @@ def category_codes(catalogue: DataFrame) -> DataFrame:
 
 def product_vectors(catalogue: DataFrame) -> DataFrame:
     """Each product's category and its six content values, standardised over the catalogue."""
-    coded = catalogue.join(category_codes(catalogue), "category")
+    # There is a code per translated name, however many products there are.
+    coded = catalogue.join(F.broadcast(category_codes(catalogue)), "category")
     coded = materialize(coded.select("product_id", "category", *CONTENT.values()))
     scaling = Scaling.fit(coded, list(CONTENT.values()))
     scaled = coded.select("product_id", "category", *scaling.columns())

@@ -16,7 +16,7 @@ from basketry.operators import catalogue, joined_orders, profiling, sampling
 from basketry.operators import order_values as values
 from basketry.operators.ranking import top_rows
 from basketry.plans.run import Run, stage
-from basketry.session import concurrently
+from basketry.session import concurrently, materialize
 from basketry.sources.marketplace import Marketplace
 from basketry.sources.schemas import MESSAGE, REVIEW_KEY
 from basketry.sources.store import Version
@@ -137,14 +137,12 @@ def join_inflation_audit(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-REPORT_DETAILS = (
+_DETAIL_JOBS = (
     table_shapes,
     review_score_distribution,
     sample_review_texts,
     top_categories,
     payment_type_counts,
-    order_value_summary,
-    order_value_histogram,
 )
 
 
@@ -155,7 +153,15 @@ def report_tables(shop: Marketplace, version: Version) -> None:
     def write_detail(job: Callable[[SparkSession, str], DataFrame]) -> None:
         version.write(job(shop.spark, shop.folder.path), job.__name__)
 
-    details = [partial(write_detail, job) for job in REPORT_DETAILS]
+    def write_order_values() -> None:
+        cents = materialize(values.order_cents(shop["order_items"]).select("cents"))
+        concurrently(
+            shop.spark,
+            lambda: version.write(values.summary(cents), "order_value_summary"),
+            lambda: version.write(values.histogram(cents), "order_value_histogram"),
+        )
+
+    details = [write_order_values, *(partial(write_detail, job) for job in _DETAIL_JOBS)]
     concurrently(shop.spark, partial(version.write, profiling.headline_figures(shop)), *details)
 
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from dataclasses import asdict
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +13,7 @@ from basketry.operators import collaborative, evaluation, recommender
 from basketry.operators.catalogue import with_category
 from basketry.operators.collaborative import of_kind
 from basketry.operators.evaluation import LIST_LENGTH
-from basketry.operators.factorisation import train_factors
+from basketry.operators.factorisation import AlsSettings, train_factors
 from basketry.operators.purchases import CUSTOMER, PRODUCT, hold_out_last_orders
 from basketry.operators.recommender import TOP_N, Recommender
 from basketry.operators.similarity import nearest_products
@@ -27,22 +30,33 @@ from basketry.sources.store import Version
 STORED_NEIGHBOURS = 20
 
 
-@stage("recommender")
-def recommender_bundle(shop: Marketplace, version: Version) -> None:
-    """All that serving needs: purchase counts, factors with their ids, vectors and neighbours."""
+def _write_factors(shop: Marketplace, version: Version, settings: AlsSettings) -> None:
+    matrix = version.write(matrix_in(shop), "interactions")
+    version.write(train_factors(matrix, settings), "factors", partition_by="kind")
+    version.notes["settings"] = asdict(settings)
 
-    def collaborative_side() -> None:
-        matrix = version.write(matrix_in(shop), "interactions")
-        version.write(train_factors(matrix), "factors", partition_by="kind")
 
+def _write_bundle(shop: Marketplace, version: Version, settings: AlsSettings) -> None:
     def content_side() -> None:
         vectors = version.write(vectors_in(shop), "product_vectors")
         version.write(nearest_products(vectors, STORED_NEIGHBOURS), "neighbours")
 
-    concurrently(shop.spark, collaborative_side, content_side)
+    concurrently(shop.spark, partial(_write_factors, shop, version, settings), content_side)
     version.notes["neighbour_depth"] = STORED_NEIGHBOURS
 
 
+@stage("collaborative_model")
+def collaborative_model(shop: Marketplace, version: Version) -> None:
+    """Purchase counts and factors alone, for the jobs that need no catalogue."""
+    _write_factors(shop, version, AlsSettings())
+
+
+@stage("recommender")
+def recommender_bundle(shop: Marketplace, version: Version) -> None:
+    """All that serving needs: purchase counts, factors with their ids, vectors and neighbours."""
+    _write_bundle(shop, version, AlsSettings())
+
+
 def saved_recommender(bundle: Version) -> Recommender:
     """The recommender in a stored bundle; it reads no source table."""
     parts = {part: bundle.read(part) for part in bundle.schemas}
@@ -69,10 +83,10 @@ def hybrid_recommendations(
 
 
 def _collaborative_top(run: Run, top_n: int, search: Search) -> DataFrame:
-    model = saved_recommender(run.finish(recommender_bundle))
-    customers = of_kind(model.factors, CUSTOMER).withColumn("depth", F.lit(top_n))
-    products = of_kind(model.factors, PRODUCT)
-    return collaborative.best_unbought(customers, products, model.interactions, search)
+    model = run.current(recommender_bundle) or run.finish(collaborative_model)
+    customers = of_kind(model.read("factors"), CUSTOMER).withColumn("depth", F.lit(top_n))
+    products = of_kind(model.read("factors"), PRODUCT)
+    return collaborative.best_unbought(customers, products, model.read("interactions"), search)
 
 
 def cf_recommendations(

@@ -8,6 +8,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property, partial
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from basketry.operators import purchases
@@ -60,10 +61,15 @@ class Run:
         return Store(self.spark, f"{self.output}/{name}")
 
     def build(self, target: Stage) -> Version:
-        """Run a stage anew, after the unfinished ones that it needs; a failure is retried once."""
+        """Run a stage anew, after the unfinished ones that it needs.
+
+        A failure is retried once, unless it is the input's and so certain to happen again.
+        """
         inputs = self.finish_all(*target.needs)
         try:
             return self._attempt(target, inputs)
+        except (ValueError, AnalysisException):
+            raise
         except Exception:
             log.exception("Stage %s failed and is tried again", target.name)
         return self._attempt(target, inputs)
@@ -77,10 +83,14 @@ class Run:
         """A stage's last output, however old; only a stage that never ran is run first."""
         return self.last(target) or self.build(target)
 
+    def current(self, target: Stage) -> Version | None:
+        """A stage's last output, if that was made from the current sources."""
+        done = self.last(target)
+        return done if done and done.notes["sources"] == self._sources else None
+
     def finish(self, target: Stage) -> Version:
         """A stage's output for the current sources; it runs only if there is none yet."""
-        done = self.last(target)
-        return done if done and done.notes["sources"] == self._sources else self.build(target)
+        return self.current(target) or self.build(target)
 
     def finish_all(self, *targets: Stage) -> list[Version]:
         """``finish`` side by side for stages that do not need one another or a common stage."""

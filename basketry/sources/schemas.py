@@ -115,6 +115,11 @@ ANSWERED_AT = "review_answer_timestamp"
 # Rows that agree in these columns are copies of one another.
 ITEM_KEY = ["order_id", "order_item_id"]
 REVIEW_KEY = ["review_id", "order_id"]
+TABLE_KEYS = {table: schema.names[:1] for table, schema in SOURCE_TABLES.items()} | {
+    "order_items": ITEM_KEY,
+    "order_payments": ["order_id", "payment_sequential"],
+    "order_reviews": REVIEW_KEY,
+}
 
 
 class SourceError(ValueError):

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from basketry.operators.skew import hot_keys
 from basketry.plans.run import Run, owners_in
 from basketry.session import apply_defaults, concurrently, shuffle_partitions
-from basketry.sources.schemas import PERSON
+from basketry.sources.schemas import PERSON, TABLE_KEYS
 from basketry.sources.store import KeyedTable, Store
 
 STATE_DEFAULTS = {
@@ -50,7 +50,8 @@ class StreamRun(Run):
         streamed table so far are salted, and their static rows repeated for every salt.
         """
         partitions = shuffle_partitions(self.spark)
-        is_hot = F.col(key).isin(hot_keys(self.shop[self.table], key))
+        is_unique = TABLE_KEYS.get(self.table) == [key]
+        is_hot = F.col(key).isin([] if is_unique else hot_keys(self.shop[self.table], key))
         salts, keys = F.when(is_hot, partitions).otherwise(1), [key, "salt"]
         repeated = static.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
         cached = repeated.repartition(partitions, *keys).sortWithinPartitions(*keys).persist()

@@ -64,10 +64,28 @@ def test_a_stage_runs_again_only_for_new_sources(spark, tmp_path):
     assert run().finish(counted).read().first()[0] == 2
 
 
+def test_an_error_in_the_input_is_not_retried(spark, empty):
+    calls = []
+
+    @stage("refused")
+    def refusing(shop, version):
+        calls.append(version)
+        raise SourceError("unusable")
+
+    with pytest.raises(SourceError):
+        Run(spark, empty.source).build(refusing)
+    assert len(calls) == 1
+
+
 def test_the_report_is_stored_with_its_detail_tables(spark, odd, tmp_path):
     exploration.exploration_report(spark, odd.source, tmp_path)
     report = Store(spark, tmp_path / "exploration_report")
-    assert all(report.read(job.__name__).count() for job in exploration.REPORT_DETAILS)
+    details = report.latest().schemas.keys() - {"rows"}
+    assert len(details) == 7
+    for name in details:
+        expected = rows(getattr(exploration, name)(spark, odd.source))
+        assert expected
+        assert_same_rows(report.read(name), expected)
     assert_same_rows(report.read("top_categories"), odd.sql(TOP_CATEGORIES))
 
 
