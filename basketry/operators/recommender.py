@@ -14,7 +14,7 @@ from basketry.operators.collaborative import best_unbought, of_kind
 from basketry.operators.purchases import CUSTOMER, PAIR, PRODUCT
 from basketry.operators.ranking import top_per_group
 from basketry.operators.similarity import nearest_products
-from basketry.operators.skew import hot_keys, per_key
+from basketry.operators.skew import ROWS_PER_SLICE, hot_keys, per_key
 from basketry.operators.vector_search import Search
 from basketry.session import materialize
 from basketry.sources.schemas import PERSON
@@ -66,7 +66,9 @@ def _best_candidates(
         return top_per_group(unbought, [PERSON, "top_n"], [F.desc("score"), "product_id"], longest)
 
     entries = stack([candidates, bought.withColumn("owned", F.lit(True))])
-    best = per_key(entries, PERSON, hot_keys(bought, PERSON), ranked)
+    # Each bought product brings a list of candidates, and it is those that make a buyer hot.
+    hot = hot_keys(bought, PERSON, max(ROWS_PER_SLICE // max(longest, 1), 1))
+    best = per_key(entries, PERSON, hot, ranked)
     return best.filter(F.col("rank") <= F.col("top_n"))
 
 
@@ -112,7 +114,8 @@ class Recommender:
     def on_request(self, asks: DataFrame) -> DataFrame:
         """One list for each distinct pair of person and positive ``top_n`` in ``asks``.
 
-        The candidates depend on the length, so a short list need not begin a longer one.
+        The candidates depend on the length, so a short list need not begin a longer one. Lists
+        beyond the stored neighbours are planned apart, so that they do not slow the others.
         """
         asks = materialize(asks.select(PERSON, "top_n").filter(F.col("top_n") > 0).distinct())
         longest = asks.agg(F.max("top_n")).first()[0] or 1
@@ -124,26 +127,30 @@ class Recommender:
             .join(asks, PERSON)
             .filter(F.col("rank") / CF_CANDIDATES_PER_PLACE <= F.col("top_n"))
         )
-        return self._blend(proposed, bought.join(asks, PERSON), longest)
+        bought = bought.join(asks, PERSON)
+        if longest <= self.neighbour_depth:
+            return self._blend(proposed, bought, longest)
+        proposed, is_long = materialize(proposed), F.col("top_n") > self.neighbour_depth
+        return stack(
+            self._blend(proposed.filter(which), bought.filter(which), length)
+            for which, length in ((~is_long, self.neighbour_depth), (is_long, longest))
+        )
+
+    def nearest(self, wanted: DataFrame, longest: int) -> DataFrame:
+        """Ranked neighbours that cover each ``product_id`` to its ``depth``; stored ones if enough."""
+        if longest <= self.neighbour_depth:
+            return self.neighbours
+        return nearest_products(self.product_vectors, longest, wanted)
 
     def _proposals(self, customers: DataFrame, bought: DataFrame) -> DataFrame:
         depth = F.col("top_n").cast("bigint") * CF_CANDIDATES_PER_PLACE
         products = of_kind(self.factors, PRODUCT)
         return best_unbought(customers.withColumn("depth", depth), products, bought, self.search)
 
-    def _content_candidates(self, bought: DataFrame, longest: int) -> list[DataFrame]:
-        if longest <= self.neighbour_depth:
-            return [_neighbours_of_bought(bought, self.neighbours)]
-        is_long = F.col("top_n") > self.neighbour_depth
-        wanted = bought.filter(is_long).groupBy("product_id").agg(F.max("top_n").alias("depth"))
-        searched = nearest_products(self.product_vectors, longest, wanted)
-        return [
-            _neighbours_of_bought(bought.filter(~is_long), self.neighbours),
-            _neighbours_of_bought(bought.filter(is_long), searched),
-        ]
-
     def _blend(self, proposed: DataFrame, bought: DataFrame, longest: int) -> DataFrame:
-        candidates = stack([proposed.drop("rank"), *self._content_candidates(bought, longest)])
+        wanted = bought.groupBy("product_id").agg(F.max("top_n").alias("depth"))
+        by_content = _neighbours_of_bought(bought, self.nearest(wanted, longest))
+        candidates = stack([proposed.drop("rank"), by_content])
         blended = CF_WEIGHT * F.col("cf_score") + CONTENT_WEIGHT * F.col("content_score")
         if self.decimals is not None:
             blended = F.round(blended, self.decimals)

@@ -4,7 +4,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from basketry.operators.collaborative import APPROXIMATE, best_unbought, of_kind
 from basketry.operators.serving import SEGMENT_METRICS, answer_segments
+from basketry.operators.vector_search import Search
 from basketry.plans import flows, recommendations, serving
 from basketry.plans.purchases_sql import HOLDOUT_LAST_ORDER, PURCHASED_CATEGORIES, TOP_BUYERS
 from basketry.plans.run import Run
@@ -79,6 +81,20 @@ def test_approximate_picks_are_unbought_truly_scored_and_mostly_the_best(spark,
     assert np.mean(right) >= 0.9
 
 
+def test_the_narrower_search_is_good_in_a_catalogue_where_it_prunes(spark, test_data, tmp_path):
+    model = Run(spark, test_data / "sf0.1", tmp_path).build(recommendations.collaborative_model)
+    products = of_kind(model.read("factors"), "product")
+    customers = of_kind(model.read("factors"), "customer").withColumn("depth", F.lit(5))
+    assert products.count() > 5000
+
+    def picks(search):
+        found = best_unbought(customers, products, model.read("interactions"), search)
+        return {(row[PERSON], row["product_id"]) for row in rows(found)}
+
+    exact, narrower, blind = map(picks, [Search(), APPROXIMATE, Search(tail_reach=1e-9)])
+    assert len(exact & narrower) / len(exact) >= 0.98 > len(exact & blind) / len(exact)
+
+
 def test_blended_picks(spark, market, keeper):
     expected = [
         {PERSON: person, "rank": rank, **pick}
