@@ -19,12 +19,14 @@ from basketry.plans.run import Run, owners_in, stage
 from basketry.session import materialize
 from basketry.sources.marketplace import Marketplace
 from basketry.sources.raw_csv import read_csv, write_csv
-from basketry.sources.schemas import PERSON, PURCHASED_AT
+from basketry.sources.schemas import ITEM_KEY, PERSON, PURCHASED_AT, REVIEW_KEY
 from basketry.sources.store import Store, Version
 
 FEATURE_STORE = "customer_features"
 REFRESH_STORE = "refreshed_features"
 
+_LEDGERS = {"orders": ["order_id"], "items": ITEM_KEY, "reviews": REVIEW_KEY}
+
 log = logging.getLogger(__name__)
 
 
@@ -133,32 +135,32 @@ def customer_feature_snapshots(
 
 
 def merge_new_orders(store: Store, orders: DataFrame, shop: Marketplace) -> DataFrame:
-    """Merge those of ``orders`` that are new to the store into its features, and return these.
+    """Merge what is new of ``orders``, their items and their reviews into the stored features.
 
-    Items and reviews go with their order. Beside the features, each version keeps the totals
-    behind them and adds to two ledgers: the merged orders, so that none counts twice however
-    late it comes, and who bought which product, so that no product counts twice.
+    Beside the features, each version keeps the totals behind them and adds to ledgers: of the
+    merged orders, items and reviews, so that each counts once however late it comes, and of who
+    bought which product. A row whose order leads to no person yet waits until it does.
     """
     previous = store.latest()
-    new_orders = materialize(store.unseen(orders, "orders", ["order_id"]))
-    if previous and new_orders.isEmpty():
+    if previous and not _LEDGERS.keys() <= previous.schemas.keys():
+        raise ValueError(f"{store.folder.path} lacks a ledger; refresh into a new output folder.")
+    owners = materialize(order_owners(orders, shop["shop_customers"]).select("order_id", PERSON))
+    arrived = {"orders": orders, "items": shop["order_items"], "reviews": shop["order_reviews"]}
+    new = {
+        part: materialize(store.unseen(rows, part, _LEDGERS[part]).join(owners, "order_id", "semi"))
+        for part, rows in arrived.items()
+    }
+    times = [orders.select(PURCHASED_AT), *([previous.read("latest")] if previous else [])]
+    latest = stack(times).agg(F.max(PURCHASED_AT).alias(PURCHASED_AT))
+    is_same_date = previous and latest.first() == previous.read("latest").first()
+    if is_same_date and all(rows.isEmpty() for rows in new.values()):
         return previous.read()
 
-    new_ids = new_orders.select("order_id")
-    items = shop["order_items"].join(new_ids, "order_id")
-    reviews = shop["order_reviews"].join(new_ids, "order_id")
-    owners = order_owners(new_orders, shop["shop_customers"])
-    facts = features.order_facts(new_orders, items, reviews)
-    facts = materialize(features.with_person(facts, owners))
-    times = [new_orders.select(PURCHASED_AT), *([previous.read("latest")] if previous else [])]
+    facts = materialize(features.with_person(features.order_facts(**new), owners))
+    pairs = store.unseen(facts.select(*PAIR).dropna().distinct(), "pairs", PAIR)
     with store.new_version() as version:
-        version.write_all(
-            {
-                "orders": new_ids,
-                "pairs": store.unseen(facts.select(*PAIR).dropna().distinct(), "pairs", PAIR),
-                "latest": stack(times).agg(F.max(PURCHASED_AT).alias(PURCHASED_AT)),
-            }
-        )
+        ledgers = {part: rows.select(*_LEDGERS[part]).distinct() for part, rows in new.items()}
+        version.write_all(ledgers | {"pairs": pairs, "latest": latest})
         stored = previous.read("totals") if previous else None
         merged = features.merge_totals(stored, facts, version.read("pairs"))
         totals = version.write(merged, "totals")
@@ -169,6 +171,6 @@ def merge_new_orders(store: Store, orders: DataFrame, shop: Marketplace) -> Data
 def refresh_customer_features(
     spark: SparkSession, source: str, output: str | None = None
 ) -> DataFrame:
-    """Update the stored features with the orders that have arrived since the last refresh."""
+    """Update the stored features with the orders, items and reviews since the last refresh."""
     run = Run(spark, source, output)
     return merge_new_orders(run.store(REFRESH_STORE), run.shop["shop_orders"], run.shop)

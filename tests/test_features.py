@@ -4,6 +4,8 @@ from datetime import date, datetime
 
 import pytest
 
+from basketry.operators.features import PURCHASE_FEATURES
+from basketry.operators.scaling import Scaling
 from basketry.plans import features
 from basketry.plans.features_sql import CUSTOMER_FEATURES, FEATURE_SNAPSHOTS
 from basketry.plans.purchases_sql import OWNED_ORDERS
@@ -60,6 +62,30 @@ def test_a_refresh_equals_a_full_build_and_survives_a_stop(spark, tmp_path, monk
         assert_same_rows(refreshed, expected)
 
 
+def test_a_refresh_takes_in_late_items_reviews_and_customers(spark, odd, tmp_path):
+    tables, late = odd_tables(), ["order_items", "order_reviews", "shop_customers"]
+    market = make_market(tmp_path, tables | {name: tables[name][::2] for name in late})
+    features.refresh_customer_features(spark, market.source, market.output)
+    for name in late:
+        deliver(market.source, name, tables[name][1::2])
+    refreshed = features.refresh_customer_features(spark, market.source, market.output)
+    assert_same_rows(refreshed.drop("change_type"), odd.sql(CUSTOMER_FEATURES))
+
+
+def test_scaling_of_a_column_with_a_null_and_of_a_constant_one(spark):
+    table = spark.createDataFrame([(None, 7), (0, 7), (4, 7), (4, 7)], "gappy int, flat int")
+    scaling = Scaling.fit(table, table.columns)
+    assert table.select(*scaling.columns()).collect() == [(-1, 0), (-1, 0), (1, 0), (1, 0)]
+    gappy, flat = scaling.report(table).collect()
+    assert tuple(gappy) == pytest.approx(("gappy", 1, 0, 1)) and flat == ("flat", 0, 0, 0)
+
+
+def test_the_scaling_report_covers_the_seven_features(spark, odd):
+    standard = {"null_count": 0, "scaled_mean": 0.0, "scaled_deviation": 1.0}
+    expected = [{"feature": name, **standard} for name in PURCHASE_FEATURES]
+    assert_same_rows(features.feature_scaling_report(spark, odd.source), expected)
+
+
 def test_rerunning_a_snapshot_replaces_only_its_date(spark, tmp_path):
     market, day = make_market(tmp_path, odd_tables()), date(2023, 3, 31)
     before = rows(features.customer_feature_snapshots(spark, market.source, market.output))
