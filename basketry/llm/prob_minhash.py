@@ -13,7 +13,8 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from basketry.llm.words import Tokens, mix, window_hashes
+from basketry.functions.lots import scrambled
+from basketry.llm.words import Tokens, window_hashes
 
 _CELLS_AT_ONCE = 2**20
 
@@ -59,8 +60,8 @@ class Shingles:
 
     def fingerprints(self) -> np.ndarray:
         """Two 64-bit numbers per text that are equal where shingles and weights are."""
-        first = mix(self.hashes + np.uint64(np.rint(np.exp(self.weights - 1))))
-        return np.column_stack([np.add.reduceat(x, self.bounds[:-1]) for x in (first, mix(first))])
+        first = scrambled(self.hashes + np.uint64(np.rint(np.exp(self.weights - 1))))
+        return np.add.reduceat(np.column_stack([first, scrambled(first)]), self.bounds[:-1])
 
     def signatures(self, registers: int) -> np.ndarray:
         """Per text and register a shingle, on which two texts agree as often as they are similar.
@@ -76,7 +77,7 @@ class Shingles:
         clock, drawn = np.zeros(len(hashes)), 0
         while len(hashes):
             steps = np.arange(drawn, drawn + 1 + drawn // 3, dtype=np.uint64)
-            bits = mix(hashes + mix(steps)[:, None])
+            bits = scrambled(hashes + scrambled(steps)[:, None])
             waits = -np.log((np.int64(bits >> np.uint64(24)) + 0.5) / 2**40) / weights
             times = clock + np.cumsum(waits, axis=0)
             slots = owner * registers + ((bits.view(np.int64) & 2**24 - 1) * registers >> 24)
@@ -128,5 +129,5 @@ def band_keys(signatures: np.ndarray, bands: int) -> np.ndarray:
     """Per signature, one hash for each of ``bands`` equal runs of its registers."""
     keys = np.tile(np.arange(bands, dtype=np.uint64), (len(signatures), 1))
     for register in signatures.reshape(len(signatures), bands, -1).transpose(2, 0, 1):
-        keys = mix(keys ^ register)
+        keys = scrambled(keys ^ register)
     return keys.view(np.int64)

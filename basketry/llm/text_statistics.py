@@ -7,7 +7,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
 
-from basketry.llm.words import Tokens, mix, per_text, window_hashes
+from basketry.functions.lots import scrambled
+from basketry.llm.words import Tokens, per_text, window_hashes
 
 SYMBOLS = "[#*$%&|<>]"
 REPEAT_WINDOW = 3
@@ -99,7 +100,7 @@ def count_all(words: Tokens, lines: Tokens) -> dict[str, np.ndarray]:
 def _in_repeated_window(words: Tokens) -> np.ndarray:
     """For each word, whether a window that covers it occurs again in the same text."""
     # With its text in the hash of every word, a window across two texts equals no other.
-    in_text = mix(np.uint64(words.owner * len(words.vocabulary) + words.ids))
+    in_text = scrambled(np.uint64(words.owner * len(words.vocabulary) + words.ids))
     windows = window_hashes(in_text, REPEAT_WINDOW)
     order = np.argsort(windows)
     twins = np.flatnonzero(np.diff(windows[order]) == 0)

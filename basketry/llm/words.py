@@ -13,6 +13,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from basketry.functions.lots import scrambled
+
 # Texts are worked on in slices of about this size, in which every row counts as some bytes more.
 _SLICE_BYTES = 2**20
 _ROW_BYTES = 1024
@@ -117,20 +119,10 @@ class Tokens:
         return self.owner.searchsorted(np.arange(self.texts + 1))
 
 
-def mix(values: np.ndarray) -> np.ndarray:
-    """Scramble unsigned 64-bit numbers one to one. The constants are those of SplitMix64."""
-    values = values + np.uint64(0x9E3779B97F4A7C15)
-    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
-        values ^= values >> np.uint64(shift)
-        values *= np.uint64(factor)
-    values ^= values >> np.uint64(31)
-    return values
-
-
 def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     """One hash for each run of ``width`` consecutive hashes; their order matters."""
     count = max(len(hashes) - width + 1, 0)
     combined = np.zeros(count, np.uint64)
     for offset in range(width):
-        combined = mix(combined ^ hashes[offset : offset + count])
+        combined = scrambled(combined ^ hashes[offset : offset + count])
     return combined
