@@ -6,7 +6,7 @@ would read the data thousands of times. Here all of them share each pass:
 1. Every start is seeded by greedy k-means++, one pass per centre. A start's first k centres serve
    for that k.
 2. Every start runs Lloyd's algorithm until its assignment stands still.
-3. For each k, the start with the least inertia is chosen.
+3. For each k, the start with the least inertia is chosen, and goes on until its centres rest too.
 """
 
 from __future__ import annotations
@@ -26,9 +26,15 @@ from basketry.operators.partial_sums import in_chunks, sum_over_rows
 STARTS = 10
 MAX_ITERATIONS = 300
 
-# A clustering is final once moving its centres to their means would reassign at most this share.
+# A start has settled once moving its centres to their means would reassign at most this share.
 SETTLED_SHARE = 0.003
 
+# The chosen centres lie at most this many deviations from their means.
+FINAL_SHIFT = 0.02
+
+# Centres step past their means. Any stride below 2 lowers the inertia, and this one saves passes.
+_STRIDE = 1.5
+
 # Relative differences below this are rounding, which varies with the order of the rows.
 _ROUNDING = 1e-12
 
@@ -42,6 +48,14 @@ class Clustering:
     means: np.ndarray
     inertia: float
 
+    def shifts(self) -> np.ndarray:
+        """How far each centre lies from its mean."""
+        return np.linalg.norm(self.means - self.centres, axis=1)
+
+    def inertia_at_means(self) -> float:
+        """The inertia of the same clusters around their means."""
+        return self.inertia - self.sizes @ self.shifts() ** 2
+
 
 def squared_distances(rows: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """The squared Euclidean distance of each row to each centre, as one matrix product."""
@@ -72,14 +86,17 @@ def cluster(
     """
     seeds = _seed_starts(points, key, max(ks) + spare, starts, seed)
     ks = sorted(k for k in ks if k + spare <= seeds.shape[1])
-    settled = _settle(points.drop(key), [start[:k] for k in ks for start in seeds], rows)
-    best = {}
-    for k in ks:
-        fits = [each for each in settled if len(each.centres) == k and each.sizes.all()]
-        if not fits:
+
+    def best(fits: list[Clustering], k: int) -> Clustering:
+        whole = [each for each in fits if len(each.centres) == k and each.sizes.all()]
+        if not whole:
             raise ValueError(f"No start settled with {k} clusters in {MAX_ITERATIONS} passes.")
-        best[k] = fits[_first_least(np.array([each.inertia for each in fits]), rows)]
-    return best
+        return whole[_first_least(np.array([each.inertia_at_means() for each in whole]), rows)]
+
+    coordinates, every_start = points.drop(key), [start[:k] for k in ks for start in seeds]
+    settled = _settle(coordinates, every_start, rows, _STRIDE, math.inf)
+    final = _settle(coordinates, [best(settled, k).means for k in ks], rows, 1, FINAL_SHIFT)
+    return {k: best(final, k) for k in ks}
 
 
 def _first_least(costs: np.ndarray, scale: float) -> np.ndarray:
@@ -118,7 +135,8 @@ def _try_centres(
     def race(keys: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         centres = np.concatenate([trials, chosen], axis=1).reshape(-1, width)
         gaps = squared_distances(rows, centres).reshape(len(rows), starts, -1)
-        gaps = np.minimum(gaps[..., :count], gaps[..., count:].min(2, keepdims=True, initial=np.inf))
+        to_chosen = gaps[..., count:].min(axis=2, keepdims=True, initial=np.inf)
+        gaps = np.minimum(gaps[..., :count], to_chosen)
         gaps *= gaps > _ROUNDING * (1 + np.vecdot(rows, rows))[:, None, None]
         speeds = gaps if step else np.ones_like(gaps)
         waits = -np.log(many_lots(keys, starts * count, step)).reshape(-1, starts, 1, count)
@@ -148,16 +166,18 @@ def _try_centres(
 
 
 def _assign_all(
-    coordinates: DataFrame, centre_sets: list[np.ndarray], before: list[np.ndarray] | None = None
+    coordinates: DataFrame, centre_sets: list[np.ndarray], before: Sequence[Clustering] = ()
 ) -> tuple[list[Clustering], list[float]]:
-    """One pass: the clustering of each set of centres, and its rows placed unlike ``before``."""
+    """One pass: each set's clustering, and the rows that the means of the one before would move."""
 
     def summarise(rows: np.ndarray) -> np.ndarray:
         tables = []
         for index, centres in enumerate(centre_sets):
             distances = squared_distances(rows, centres)
             labels = distances.argmin(axis=1)
-            moved = labels != (nearest(rows, before[index]) if before else labels)
+            moved = np.zeros(len(rows))
+            if before:
+                moved = nearest(rows, before[index].centres) != nearest(rows, before[index].means)
             cost = distances[np.arange(len(rows)), labels]
             values = np.column_stack([cost, moved, np.ones(len(rows)), rows])
             tables.append((labels == np.arange(len(centres))[:, None]) @ values)
@@ -174,14 +194,19 @@ def _assign_all(
     return clusterings, moved_rows
 
 
-def _settle(coordinates: DataFrame, seeds: list[np.ndarray], rows: int) -> list[Clustering]:
+def _settle(
+    coordinates: DataFrame, seeds: list[np.ndarray], rows: int, stride: float, max_shift: float
+) -> list[Clustering]:
     """Run Lloyd's algorithm from all seeds at once; return the clusterings that have settled."""
     moving, settled = _assign_all(coordinates, seeds)[0] if seeds else [], []
     for _ in range(MAX_ITERATIONS):
         if not moving:
             break
-        before = [each.centres for each in moving]
-        steps = list(zip(moving, *_assign_all(coordinates, [x.means for x in moving], before)))
-        settled += [current for current, _, moved in steps if moved <= SETTLED_SHARE * rows]
-        moving = [successor for _, successor, moved in steps if moved > SETTLED_SHARE * rows]
+        centres = [each.centres + stride * (each.means - each.centres) for each in moving]
+        steps, moving = zip(moving, *_assign_all(coordinates, centres, moving)), []
+        for current, successor, moved in steps:
+            if moved <= SETTLED_SHARE * rows and current.shifts().max() <= max_shift:
+                settled.append(current)
+            else:
+                moving.append(successor)
     return settled

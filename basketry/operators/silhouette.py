@@ -53,7 +53,7 @@ def _few_rows(frame: DataFrame) -> np.ndarray:
 def _summarise_cells(
     points: DataFrame, key: str, share: float, centre_sets: Sequence[np.ndarray], seed: int
 ) -> np.ndarray:
-    """Per cell its rows, variance and mean. Cells form around drawn rows, outlying ones likelier."""
+    """Per cell its rows, variance and mean. They form around drawn rows, outliers likelier."""
     names = [name for name in points.columns if name != key]
     importance = 1 + sum(F.col(name) ** 2 for name in names) / len(names)
     drawn = points.filter(lot([key], "cell", seed) < share * importance)
@@ -91,7 +91,9 @@ def _summed_bounds(
     return sum_over_rows(coordinates, summarise, (2, len(centre_sets)), rows_at_once=32)
 
 
-def _summed(labels: np.ndarray, sizes: np.ndarray, to_own: np.ndarray, to_rest: np.ndarray) -> float:
+def _summed(
+    labels: np.ndarray, sizes: np.ndarray, to_own: np.ndarray, to_rest: np.ndarray
+) -> float:
     """The sum of silhouettes, from two tables of each row's summed distance to each cluster."""
     own = (np.arange(len(labels)), labels)
     within = to_own[own] / np.maximum(sizes[labels] - 1, 1)
