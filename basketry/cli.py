@@ -70,6 +70,10 @@ def _parser() -> argparse.ArgumentParser:
             flag, default = f"--{option.replace('_', '-')}", parameter.default
             if default is parameter.empty:
                 command.add_argument(flag, required=True)
+            elif parameter.annotation == "int | None":
+                command.add_argument(flag, type=int)
+            elif parameter.annotation == "Sequence[str] | None":
+                command.add_argument(flag, nargs="+")
             elif isinstance(default, int | float):
                 command.add_argument(flag, type=type(default), default=default, help=f"[{default}]")
     return parser

@@ -35,6 +35,18 @@ def popularity_factors(matrix: DataFrame) -> DataFrame:
     return margins.select("kind", "id", F.array(factor).alias("factors"))
 
 
+def most_popular_unbought(persons: DataFrame, matrix: DataFrame, depth: int) -> DataFrame:
+    """For each of the persons, the ``rank`` of the unbought products with the most buyers."""
+    asking = persons.select(PERSON, F.lit([1.0]).alias("factors"), F.lit(depth).alias("depth"))
+    products = of_kind(popularity_factors(matrix), PRODUCT)
+    return best_unbought(asking, products, matrix, popularity_search(depth))
+
+
+def popularity_search(depth: int) -> Search:
+    """Everyone ranks products alike, so a small first band is enough for all but big buyers."""
+    return Search(cell_size=16 * depth)
+
+
 def _length(vector: Column) -> Column:
     return F.sqrt(F.aggregate(vector, F.lit(0.0), lambda total, x: total + x.cast("double") * x))
 

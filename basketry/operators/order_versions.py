@@ -1,8 +1,9 @@
-"""Which delivered version of an order is current."""
+"""Which delivered version of an order, or of any other row, is current."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from basketry.frames import stack
 from basketry.operators.ranking import top_per_group
 from basketry.sources.schemas import SOURCE_TABLES
 
@@ -37,3 +38,10 @@ def newer_rows(stored: DataFrame, versions: DataFrame) -> DataFrame:
         .filter(F.col("stored_origin").isNull() | (F.struct(*_ORIGIN) > F.col("stored_origin")))
         .select(*ORDER_COLUMNS, change_type.alias("change_type"), *_ORIGIN)
     )
+
+
+def upserted(stored: DataFrame, versions: DataFrame, keys: list[str]) -> DataFrame:
+    """A whole table in which each key's newest version has replaced all its earlier rows."""
+    rows = stack([stored, versions.withColumnRenamed("file_id", "source_file_id")])
+    age = F.rank().over(Window.partitionBy(*keys).orderBy(*map(F.desc, _ORIGIN)))
+    return rows.withColumn("age", age).filter(F.col("age") == 1).drop("age")

@@ -137,7 +137,7 @@ class Recommender:
         )
 
     def nearest(self, wanted: DataFrame, longest: int) -> DataFrame:
-        """Ranked neighbours that cover each ``product_id`` to its ``depth``; stored ones if enough."""
+        """Neighbours that cover each ``product_id`` to its ``depth``; the stored ones if enough."""
         if longest <= self.neighbour_depth:
             return self.neighbours
         return nearest_products(self.product_vectors, longest, wanted)

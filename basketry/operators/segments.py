@@ -111,6 +111,20 @@ class SegmentModel:
         return small_frame(features.sparkSession, [(rows, score)], SILHOUETTE_SCHEMA)
 
 
+def numbered_segments(
+    features: DataFrame, names: Sequence[str], k: int, centres: list[list[float]] | None = None
+) -> DataFrame:
+    """Add ``k`` and an unnamed ``segment`` from 0, by the sweep's ``centres`` or by a new fit."""
+    scaling = Scaling.fit(features, names)
+    if centres is None:
+        found = cluster(_points(features, scaling), PERSON, scaling.rows, [k]) if k >= 2 else {}
+        if k not in found:
+            raise ValueError(f"k is {k}, but must be from 2 to the number of different customers.")
+        centres = found[k].centres.tolist()
+    assigned = SegmentModel(scaling, centres, [""] * k).assign(features)
+    return assigned.select(*features.columns, F.lit(k).alias("k"), "segment")
+
+
 def _points(features: DataFrame, scaling: Scaling) -> DataFrame:
     return features.select(PERSON, *scaling.columns())
 
@@ -158,10 +172,11 @@ def profiles(segmented: DataFrame, names: Sequence[str] = ALL_FEATURES) -> DataF
     """Each segment's size, percentage of all customers and feature means to two decimals."""
     means = [F.round(F.avg(name), 2).alias(name) for name in names]
     pct = F.round(F.col("size") * 100 / F.sum("size").over(Window.partitionBy()), 1)
+    labels = [name for name in ("segment", "segment_name") if name in segmented.columns]
     return (
-        segmented.groupBy("segment", "segment_name")
+        segmented.groupBy(*labels)
         .agg(F.count("*").alias("size"), *means)
-        .select("segment", "segment_name", "size", pct.alias("pct"), *names)
+        .select(*labels, "size", pct.alias("pct"), *names)
     )
 
 

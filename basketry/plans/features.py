@@ -30,13 +30,18 @@ _LEDGERS = {"orders": ["order_id"], "items": ITEM_KEY, "reviews": REVIEW_KEY}
 log = logging.getLogger(__name__)
 
 
-@stage(FEATURE_STORE)
-def purchase_features(shop: Marketplace, version: Version) -> None:
-    """The seven features with nothing counted twice."""
+def features_in(shop: Marketplace) -> DataFrame:
+    """The marketplace's seven features per person, with nothing counted twice."""
     orders = shop["shop_orders"]
     facts = features.order_facts(orders, shop["order_items"], shop["order_reviews"])
     as_of = features.latest_purchase(orders)
-    version.write(features.customer_features(facts, owners_in(shop), as_of))
+    return features.customer_features(facts, owners_in(shop), as_of)
+
+
+@stage(FEATURE_STORE)
+def purchase_features(shop: Marketplace, version: Version) -> None:
+    """The seven features with nothing counted twice."""
+    version.write(features_in(shop))
 
 
 def _joined_row_features(
@@ -75,11 +80,16 @@ def notebook_customer_features(
     """
     run = Run(spark, source, output)
     table = _joined_row_features(run.shop, run.shop["order_payments"], calendar_days)
-    with run.store("notebook_features").new_version() as version:
+    return export_csv(run.store("notebook_features"), table)
+
+
+def export_csv(store: Store, table: DataFrame) -> DataFrame:
+    """Make a CSV copy of a customer table the store's current version; return it as read back."""
+    with store.new_version() as version:
         path = version.folder.path_of("customer_features.csv")
         write_csv(table, path)
     # No id is null, so a null one is an empty id that CSV could not tell from it.
-    return read_csv(spark, path, table.schema).fillna({PERSON: ""})
+    return read_csv(store.spark, path, table.schema).fillna({PERSON: ""})
 
 
 @stage("feature_scaling", needs=(purchase_features,))

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import asdict
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.frames import lookup
+from basketry.frames import lookup, small_frame
 from basketry.operators import collaborative, evaluation, recommender
 from basketry.operators.catalogue import with_category
 from basketry.operators.collaborative import of_kind
@@ -29,6 +30,18 @@ from basketry.sources.store import Version
 # The bundle holds enough neighbours for lists up to this length; longer ones are searched live.
 STORED_NEIGHBOURS = 20
 
+# The usual settings, and each of them changed in turn.
+COMPARED_SETTINGS = (
+    AlsSettings(),
+    AlsSettings(factors=25),
+    AlsSettings(regularisation=1.0),
+    AlsSettings(iterations=10),
+)
+_TUNING_REPORT = """
+    setting int, factors int, regularization double, iterations int,
+    users bigint, reachable_users bigint, hits bigint, hit_rate double, chosen boolean
+"""
+
 
 def _write_factors(shop: Marketplace, version: Version, settings: AlsSettings) -> None:
     matrix = version.write(matrix_in(shop), "interactions")
@@ -132,8 +145,7 @@ def popularity_hybrid_recommendations(
     (matrix, factors), (vectors, neighbours) = concurrently(
         spark, purchase_side, lambda: _content_side(shop, top_n)
     )
-    # Everyone ranks products alike, so a small first band is enough for all but big buyers.
-    search = Search(cell_size=16 * top_n)
+    search = collaborative.popularity_search(top_n)
     model = Recommender(matrix, factors, vectors, neighbours, top_n, decimals=10, search=search)
     return model.for_everyone(top_n)
 
@@ -159,11 +171,51 @@ def evaluate_hit_rate(
         spark, purchase_side, lambda: _content_side(run.shop, top_n)
     )
     model = Recommender(evaluation.training_matrix(pairs), factors, vectors, neighbours, top_n)
-    asks = evaluation.evaluated_persons(pairs).withColumn("top_n", F.lit(top_n))
-    results = run.store("evaluation").replace(evaluation.outcomes(pairs, model.on_request(asks)))
+    results = run.store("evaluation").replace(_outcomes(model, pairs, top_n))
     return evaluation.hit_rate(results, pairs, top_n)
 
 
+def _outcomes(model: Recommender, pairs: DataFrame, top_n: int) -> DataFrame:
+    asks = evaluation.evaluated_persons(pairs).withColumn("top_n", F.lit(top_n))
+    return evaluation.outcomes(pairs, model.on_request(asks))
+
+
+def tune_recommender(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    settings: Sequence[AlsSettings] = COMPARED_SETTINGS,
+    top_n: int = LIST_LENGTH,
+) -> DataFrame:
+    """Compare settings by their hit rate on held-out last orders, and save the best as a bundle.
+
+    Each setting's outcomes per customer are stored with the report. The one with most hits, or the
+    first of those, is trained on all purchases into 'tuned_recommender', for ``saved_recommender``.
+    """
+    run = Run(spark, source, output)
+    pairs, (vectors, neighbours) = concurrently(
+        spark, lambda: _held_out_pairs(run.shop), lambda: _content_side(run.shop, top_n)
+    )
+    matrix = evaluation.training_matrix(pairs)
+
+    def measure(report: Version, number: int, each: AlsSettings) -> Row:
+        model = Recommender(matrix, train_factors(matrix, each), vectors, neighbours, top_n)
+        results = report.write(_outcomes(model, pairs, top_n), f"outcomes_{number}")
+        return evaluation.hit_rate(results, pairs, top_n).drop("random_baseline").first()
+
+    with run.store("recommender_tuning").new_version() as report:
+        trials = [partial(measure, report, *each) for each in enumerate(settings, start=1)]
+        figures = concurrently(spark, *trials)
+        best = max(range(len(settings)), key=lambda at: figures[at]["hits"])
+        with run.store("tuned_recommender").new_version() as bundle:
+            _write_bundle(run.shop, bundle, settings[best])
+        rows = [
+            (at + 1, each.factors, each.regularisation, each.iterations, *figures[at], at == best)
+            for at, each in enumerate(settings)
+        ]
+        return report.write(small_frame(spark, rows, _TUNING_REPORT))
+
+
 def content_hit_rate(spark: SparkSession, source: str, top_n: int = LIST_LENGTH) -> DataFrame:
     """The hit rate of content similarity alone, to show what the collaborative model adds."""
     shop = Marketplace(spark, source)

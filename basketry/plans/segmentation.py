@@ -11,7 +11,7 @@ from basketry.functions.dates import days_before
 from basketry.operators import segments
 from basketry.operators.features import PURCHASE_FEATURES, latest_purchase
 from basketry.operators.segments import ALL_FEATURES, SegmentModel
-from basketry.plans.features import purchase_features, weekly_features
+from basketry.plans.features import export_csv, purchase_features, weekly_features
 from basketry.plans.run import Run, owners_in, stage
 from basketry.plans.sentiment import sentiment_features
 from basketry.session import materialize
@@ -21,6 +21,9 @@ from basketry.sources.store import Version
 
 MODEL_FILE = "segment_model.json"
 
+# Fewer segments nearly always have the best silhouette, but are too coarse to act on.
+FEWEST_CHOSEN_SEGMENTS = 4
+
 
 def save_model(model: SegmentModel, version: Version) -> None:
     """Keep the scaling, centres and names in a version."""
@@ -66,6 +69,36 @@ def segment_count_sweep(spark: SparkSession, source: str, output: str | None = N
     return segments.count_sweep(features, ALL_FEATURES)
 
 
+def segment_with_chosen_k(
+    spark: SparkSession, source: str, output: str | None = None, k: int | None = None
+) -> DataFrame:
+    """Store and return ``k`` numbered segments, with their profiles stored beside them.
+
+    Without ``k``, the sweep is run and stored too, and its best silhouette from four up decides.
+    """
+    run = Run(spark, source, output)
+    features, centres = run.finish(sentiment_features).read(), None
+    with run.store("chosen_segments").new_version() as version:
+        if k is None:
+            sweep = version.write(segments.count_sweep(features, ALL_FEATURES), "sweep")
+            eligible = sweep.filter(F.col("k") >= FEWEST_CHOSEN_SEGMENTS)
+            best = eligible.orderBy(F.desc("silhouette"), "k").first()
+            if best is None:
+                raise ValueError("There are too few different customers to choose a k.")
+            k, centres = best["k"], best["centres"]
+        labelled = version.write(segments.numbered_segments(features, ALL_FEATURES, k, centres))
+        version.write(segments.profiles(labelled), "profiles")
+    return labelled
+
+
+def export_labelled_features(
+    spark: SparkSession, source: str, output: str | None = None
+) -> DataFrame:
+    """Hand over the stored table with sentiment and segments as CSV; return it as read back."""
+    run = Run(spark, source, output)
+    return export_csv(run.store("labelled_features_csv"), run.load(labelled_customers).read())
+
+
 def segment_silhouette(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """How well the segments are separated, by their estimated mean silhouette."""
     labelled = Run(spark, source, output).finish(labelled_customers)

@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketry.frames import small_frame, stack
 from basketry.functions.lots import SEED
-from basketry.operators import explanations, sampling, serving
-from basketry.operators.collaborative import of_kind
+from basketry.operators import experiments, explanations, sampling, serving
+from basketry.operators.collaborative import most_popular_unbought, of_kind
 from basketry.operators.purchases import CUSTOMER
 from basketry.operators.ranking import top_rows
-from basketry.operators.recommender import Recommender
+from basketry.operators.recommender import TOP_N, Recommender
 from basketry.plans.features import purchase_features, weekly_features
 from basketry.plans.purchases import purchased_categories
 from basketry.plans.recommendations import recommender_bundle, saved_recommender
@@ -65,6 +67,51 @@ def serve_recommendations(spark: SparkSession, source: str, output: str | None =
     return run.store("recommendation_responses").replace(answers.drop("endpoint"))
 
 
+def serve_similar_products(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    product_ids: Sequence[str] | None = None,
+    top_n: int = TOP_N,
+) -> DataFrame:
+    """Store and return the saved bundle's nearest products for some ids, or for all that sold."""
+    run = Run(spark, source, output)
+    if product_ids is None:
+        asked = run.shop["order_items"]
+    else:
+        asked = small_frame(spark, zip(product_ids), "product_id string")
+    answers = serving.answer_similar(asked, saved_recommender(run.load(recommender_bundle)), top_n)
+    return run.store("similar_product_responses").replace(answers)
+
+
+def assign_ab_test(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    seed: int = SEED,
+    top_n: int = TOP_N,
+) -> DataFrame:
+    """Split each segment's buyers in two: one arm is shown popular products, one its own picks."""
+    run = Run(spark, source, output)
+    steps = [partial(run.load, each) for each in (labelled_customers, recommender_bundle)]
+    customers, bundle = concurrently(spark, *steps)
+    model = saved_recommender(bundle)
+    buyers = (
+        customers.read()
+        .select(PERSON, "segment_name", "frequency", "monetary", "avg_review_score")
+        .join(of_kind(model.factors, CUSTOMER), PERSON, "left_semi")
+    )
+    arms = materialize(experiments.with_arms(buyers, "segment_name", seed))
+    is_control = F.col("arm") == experiments.CONTROL
+    popular = most_popular_unbought(arms.filter(is_control), model.interactions, top_n)
+    personal = model.on_request(arms.filter(~is_control).withColumn("top_n", F.lit(top_n)))
+    in_order = F.sort_array(F.collect_list(F.struct("rank", "product_id")))["product_id"]
+    shown = stack([popular, personal]).groupBy(PERSON).agg(in_order.alias("product_ids"))
+    assigned = arms.join(shown, PERSON, "left")
+    listed = assigned.withColumn("product_ids", F.coalesce("product_ids", F.array()))
+    return run.store("ab_test").replace(listed)
+
+
 def unknown_customer_ids(spark: SparkSession, source: str) -> DataFrame:
     """The requested customer ids that cannot be found, and how often each was asked for."""
     shop = Marketplace(spark, source)

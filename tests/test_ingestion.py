@@ -1,5 +1,6 @@
 """Raw CSV folders and delivered files, against Python's own CSV reader."""
 
+from collections import Counter
 from datetime import datetime
 from pathlib import Path
 
@@ -9,11 +10,13 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from basketry.functions import csv_text
-from basketry.plans import exploration, ingestion
+from basketry.plans import exploration, flows, ingestion
+from basketry.plans.features_sql import CUSTOMER_FEATURES, WEEKLY_FEATURES
+from basketry.plans.purchases_sql import PURCHASE_INTERACTIONS
 from basketry.plans.run import Run
 from basketry.sources.marketplace import Marketplace
 from basketry.sources.raw_csv import read_csv
-from basketry.sources.schemas import SOURCE_TABLES, SourceError
+from basketry.sources.schemas import PERSON, SOURCE_TABLES, TABLE_KEYS, SourceError
 from tests import brute_force
 from tests.odd_market import ODD_COMMENTS, csv_file, odd_tables
 from tests.support import assert_same_rows, deliver, grouped, make_market, rows, session_settings
@@ -194,6 +197,41 @@ def test_an_incomplete_raw_folder_stores_nothing(spark, raw_folder, tmp_path, da
     assert not Path(tmp_path, "out").exists()
 
 
+def test_the_weekly_run_from_csv_does_each_stage_once(spark, odd, raw_folder, tmp_path):
+    tables = {
+        table: [[None if value == "" else value for value in row] for row in records]
+        for table, records in odd_tables().items()
+    }
+    market = make_market(tmp_path, tables)
+    bought = Counter(row[PERSON] for row in market.sql(PURCHASE_INTERACTIONS))
+    expected = [
+        row | {"purchases": bought[row[PERSON]], "has_factors": row[PERSON] in bought}
+        for row in market.sql(WEEKLY_FEATURES)
+    ]
+    for _ in range(2):
+        found = flows.weekly_retrain_from_csv(spark, str(raw_folder), market.output)
+        assert_same_rows(found.drop("segment", "segment_name"), expected)
+    for name in ("source_tables", "weekly_segments", "recommender"):
+        assert len(list(Path(market.output, name).iterdir())) == 1
+
+
+def test_applied_drops_give_the_features_of_the_merged_tables(spark, market, tmp_path):
+    drops = rows(ingestion.validate_export_drops(spark, market.source).filter("accepted"))
+    accepted, merged = {drop["drop_id"] for drop in drops}, {}
+    files = [file for file in brute_force.delivered_files(market) if file["drop_id"] in accepted]
+    for table, keys in TABLE_KEYS.items():
+        later = [row for file in files if file["table_name"] == table for row in file["records"]]
+        versions = filter(None, market.sql(f"FROM {table}") + later)
+        merged[table] = {tuple(map(row.get, keys)): row.values() for row in versions}.values()
+
+    first = flows.apply_export_drops(spark, market.source, tmp_path, hold_back_days=7)
+    known = {row[PERSON] for row in rows(first)}
+    rebuilt = make_market(tmp_path, merged).sql(CUSTOMER_FEATURES)
+    expected = [row | {"is_new": row[PERSON] not in known} for row in rebuilt]
+    for _ in range(2):
+        assert_same_rows(flows.apply_export_drops(spark, market.source, tmp_path), expected)
+
+
 def test_readiness_names_missing_tables_and_columns(spark, tmp_path):
     deliver(tmp_path, "sellers", odd_tables()["sellers"])
     names = spark.createDataFrame([("casa",)], "product_category_name string")

@@ -1,10 +1,13 @@
 """The trained recommender and all that is served from it, against one-by-one recommending."""
 
+from collections import Counter
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from basketry.operators.collaborative import APPROXIMATE, best_unbought, of_kind
+from basketry.operators.factorisation import AlsSettings
 from basketry.operators.serving import SEGMENT_METRICS, answer_segments
 from basketry.operators.vector_search import Search
 from basketry.plans import flows, recommendations, serving
@@ -145,6 +148,51 @@ def test_each_request_gets_a_list_of_its_own_length(spark, market, keeper, custo
         assert list(answer.values())[1:] == expected
 
 
+@pytest.mark.parametrize("top_n", [0, 5, 30])
+def test_similar_products_are_served_from_the_bundle_alone(spark, market, keeper, tmp_path, top_n):
+    asked = [*sorted(keeper.category)[:20] * 2, "no such product", None]
+    answers = rows(serving.serve_similar_products(spark, tmp_path, market.output, asked, top_n))
+    assert len(answers) == len(set(asked))
+    for answer in answers:
+        nearest = keeper.neighbours[answer["product_id"]][:top_n]
+        pairs = [(row["similar_product_id"], row["similarity"]) for row in nearest]
+        expected = [(other, keeper.category[other], similarity) for other, similarity in pairs]
+        assert [tuple(each.values()) for each in answer["neighbours"]] == served(expected)
+        assert answer["found"] == (answer["product_id"] in keeper.category)
+        assert answer["result_count"] == len(expected)
+
+
+def test_each_segment_is_halved_into_popular_and_personal_lists(spark, market, keeper, customers):
+    assigned = rows(serving.assign_ab_test(spark, market.source, market.output))
+    buyers = Counter(product for bought in keeper.bought.values() for product in bought)
+    popular, lead = sorted(buyers, key=lambda product: (-buyers[product], product)), Counter()
+    assert sorted(row[PERSON] for row in assigned) == sorted(keeper.bought)
+    for row in assigned:
+        person, is_control = row[PERSON], row.pop("arm") == "control"
+        lead[row["segment_name"]] += 1 if is_control else -1
+        unbought = [product for product in popular if product not in keeper.bought[person]]
+        picks = [pick["product_id"] for pick in keeper.blended(person, 5)]
+        assert row.pop("product_ids") == (unbought[:5] if is_control else picks)
+        assert row.items() <= customers[person].items()
+    assert max(map(abs, lead.values())) <= 1
+
+
+def test_the_first_setting_with_most_hits_is_trained_on_all_purchases(spark, odd, tmp_path):
+    settings = [AlsSettings(factors=width, iterations=2) for width in (1, 8, 8)]
+    report = rows(recommendations.tune_recommender(spark, odd.source, tmp_path, settings))
+    report.sort(key=lambda row: row["setting"])
+    run, hits = Run(spark, odd.source, tmp_path), [row["hits"] for row in report]
+    best = hits.index(max(hits))
+    assert hits[1] == hits[2] and [row["chosen"] for row in report] == [n == best for n in range(3)]
+    assert run.store("recommender_tuning").read("outcomes_1").filter("hit").count() == hits[0]
+    bundle = run.store("tuned_recommender").latest()
+    factors = rows(recommendations.saved_recommender(bundle).factors)
+    assert AlsSettings(**bundle.notes["settings"]) == settings[best]
+    assert {len(row["factors"]) for row in factors} == {settings[best].factors}
+    assert sum(row["purchases"] for row in factors) == 2 * len(odd.sql(HOLDOUT_LAST_ORDER))
+    assert run.store("recommender").latest() is None
+
+
 def test_segment_requests(spark, market, customers):
     answers = serving.serve_segments(spark, market.source, market.output)
     for request, answer in by_request(market, answers, "segments"):

@@ -11,7 +11,7 @@ from basketry.operators.ranking import top_per_group
 from basketry.operators.skew import hot_keys, left_join_all, per_key, slice_counts
 from basketry.plans import exploration, purchases, recommendations, sentiment
 from basketry.plans.recommendations_sql import POPULARITY_HYBRID
-from basketry.session import SKEW_DEFAULTS, new_scratch_path, shared_folder, staged_by
+from basketry.session import SKEW_DEFAULTS, build_session, new_scratch_path, shared_folder, staged_by
 from tests.support import assert_same_rows, physical_plan, rows, session_settings
 
 
@@ -114,10 +114,14 @@ def test_intermediate_results_go_to_the_sessions_shared_folder(spark):
 
 
 def test_checkpoints_follow_a_new_shared_folder_and_staged_tables_are_released(spark, tmp_path):
-    with session_settings(spark, {"spark.checkpoint.dir": str(tmp_path)}):
+    before = spark.conf.get("spark.checkpoint.dir")
+    build_session(settings={"spark.checkpoint.dir": str(tmp_path)})
+    try:
         with staged_by(spark.range(4).withColumn("odd", F.col("id") % 2), "odd") as staged:
             assert staged.filter("odd = 1").count() == 2 and any(tmp_path.rglob("*.parquet"))
         assert str(tmp_path) in spark.sparkContext.getCheckpointDir()
+    finally:
+        build_session(settings={"spark.checkpoint.dir": before})
     assert not any(Path(tmp_path, "basketry").iterdir())
 
 

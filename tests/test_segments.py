@@ -69,6 +69,25 @@ def test_the_sweep_reports_good_clusterings_truthfully(spark, market, customers)
         assert row["silhouette"] == pytest.approx(exact, abs=1e-6)
 
 
+@pytest.mark.parametrize("given", [None, 3])
+def test_a_chosen_number_of_segments(spark, odd, given):
+    labelled = rows(segmentation.segment_with_chosen_k(spark, odd.source, odd.output, given))
+    stored, k = Run(spark, odd.source, odd.output).store("chosen_segments"), given
+    if given is None:
+        k = max(rows(stored.read("sweep").filter("k >= 4")), key=lambda x: x["silhouette"])["k"]
+    points, labels = standardised(labelled, ALL_FEATURES), labels_of(labelled)
+    assert {row["k"] for row in labelled} == {k} and set(labels) == set(range(k))
+    means = np.array([points[labels == segment].mean(axis=0) for segment in range(k)])
+    assert ((points - means[labels]) ** 2).sum() <= 1.1 * brute_force.best_of_ten_inertia(points, k)
+    sizes = stored.read("profiles").select("segment", "size").collect()
+    assert dict(sizes) == dict(enumerate(np.bincount(labels)))
+
+
+def test_the_labelled_table_survives_its_export(spark, market, customers):
+    exported = rows(segmentation.export_labelled_features(spark, market.source, market.output))
+    assert sorted(exported, key=lambda customer: customer[PERSON]) == customers
+
+
 def test_the_silhouette_of_the_segments(spark, market, customers):
     exact = brute_force.silhouette(standardised(customers, ALL_FEATURES), labels_of(customers))
     found = segmentation.segment_silhouette(spark, market.source, market.output).first()
