@@ -11,7 +11,13 @@ from basketry.operators.ranking import top_per_group
 from basketry.operators.skew import hot_keys, left_join_all, per_key, slice_counts
 from basketry.plans import exploration, purchases, recommendations, sentiment
 from basketry.plans.recommendations_sql import POPULARITY_HYBRID
-from basketry.session import SKEW_DEFAULTS, build_session, new_scratch_path, shared_folder, staged_by
+from basketry.session import (
+    SKEW_DEFAULTS,
+    build_session,
+    new_scratch_path,
+    shared_folder,
+    staged_by,
+)
 from tests.support import assert_same_rows, physical_plan, rows, session_settings
 
 
