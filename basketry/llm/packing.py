@@ -26,6 +26,8 @@ from basketry.operators.skew import hot_keys
 
 LOT_BYTES = 2**23
 
+_MAX_TASKS = 2**17
+
 # What a row and a token id count for in the size of a lot.
 _ROW_BYTES = 256
 _TOKEN_BYTES = 4
@@ -108,9 +110,12 @@ def pack_sequences(
     # A row that is repeated enough to fill a lot is spread over one lot per input partition.
     is_hot = F.col("key").isin(hot_keys(rows, "key", max(count // lots, 1000)))
     lot = F.pmod(F.xxhash64("key", F.when(is_hot, F.spark_partition_id())), F.lit(lots))
+    # With one lot, a task has read all its input before it writes, and tasks are of equal size.
+    tasks = min(lots, _MAX_TASKS)
     return (
-        rows.withColumn("lot", lot)
-        .groupBy("lot")
+        rows.withColumns({"lot": lot, "task": (lot % tasks).cast("int")})
+        .repartitionById(tasks, "task")
+        .groupBy("task", "lot")
         .applyInArrow(
             lambda table: _pack_lot(table, lengths),
             "sequence_id bigint, capacity int, n_tokens int, doc_ids array<bigint>,"
