@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
+import atexit
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from functools import cache
 from tempfile import TemporaryDirectory
 from typing import Any
 
@@ -62,17 +62,14 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not _is_single_machine(spark):
             raise ValueError("Set spark.checkpoint.dir to a folder that all executors share.")
-        folder = _own_folder().name
+        own = TemporaryDirectory(prefix="basketry-", ignore_cleanup_errors=True, delete=False)
+        atexit.register(own.cleanup)
+        folder = own.name
     if not current or not Folder(spark, folder).encloses(current):
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 
-@cache
-def _own_folder() -> TemporaryDirectory:
-    return TemporaryDirectory(prefix="basketry-", ignore_cleanup_errors=True)
-
-
 def new_scratch_path(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing else uses."""
     return f"{shared_folder(spark)}/basketry/{purpose}-{uuid.uuid4().hex}"

@@ -1,9 +1,12 @@
 """What keeps the jobs sound on a cluster: hot keys, pruned scans and the shared folder."""
 
+import subprocess
+import sys
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from basketry.frames import lookup
@@ -131,6 +134,12 @@ def test_checkpoints_follow_a_new_shared_folder_and_staged_tables_are_released(s
     assert not any(Path(tmp_path, "basketry").iterdir())
 
 
+def test_helpers_that_travel_with_a_task_load_without_this_package(tmp_path):
+    script = "import pickle, sys; sys.modules['basketry'] = None; pickle.load(sys.stdin.buffer)"
+    travelling = cloudpickle.dumps([shared_folder, new_scratch_path, lookup])
+    subprocess.run([sys.executable, "-c", script], input=travelling, cwd=tmp_path, check=True)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
