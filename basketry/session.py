@@ -62,7 +62,7 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not _is_single_machine(spark):
             raise ValueError("Set spark.checkpoint.dir to a folder that all executors share.")
-        own = TemporaryDirectory(prefix="basketry-", ignore_cleanup_errors=True, delete=False)
+        own = TemporaryDirectory(prefix="basketry-", ignore_cleanup_errors=True)
         atexit.register(own.cleanup)
         folder = own.name
     if not current or not Folder(spark, folder).encloses(current):
