@@ -13,17 +13,19 @@ from contextlib import contextmanager
 from dataclasses import dataclass, field
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from basketry.frames import stack
 from basketry.session import concurrently
 from basketry.sources.files import Folder
 
 MANIFEST = "_manifest.json"
 ROWS = "rows"
 
+# The part that lists the files dealt with. Every batch reads it, so it is kept in few folders.
+LEDGER = "files"
+MAX_LEDGER_FOLDERS = 32
+
 
 @dataclass
 class Version:
@@ -33,6 +35,11 @@ class Version:
     notes: dict = field(default_factory=dict)
     schemas: dict = field(default_factory=dict)
 
+    @property
+    def number(self) -> int:
+        """Its place among the versions of its store."""
+        return int(self.folder.path.rpartition("/")[2])
+
     def write(
         self, frame: DataFrame, part: str = ROWS, partition_by: str | None = None
     ) -> DataFrame:
@@ -41,9 +48,12 @@ class Version:
         self.schemas[part] = frame.schema.jsonValue()
         return self.read(part)
 
-    def write_all(self, parts: Mapping[str, DataFrame]) -> None:
-        """Write several parts side by side."""
-        writes = [partial(self.write, frame, part) for part, frame in parts.items()]
+    def write_all(
+        self, parts: Mapping[str, DataFrame], partition_by: Mapping[str, str] | None = None
+    ) -> None:
+        """Write several parts side by side, each divided by its column in ``partition_by``."""
+        columns = partition_by or {}
+        writes = [partial(self.write, parts[part], part, columns.get(part)) for part in parts]
         concurrently(self.folder.spark, *writes)
 
     def schema(self, part: str = ROWS) -> StructType:
@@ -77,15 +87,31 @@ class Store:
         """The newest complete version that carries the given notes."""
         return next((each for each in self.versions() if notes.items() <= each.notes.items()), None)
 
+    def path_of(self, number: int) -> str:
+        """The folder of a version."""
+        return self.folder.path_of(f"{number:010d}")
+
     @contextmanager
     def new_version(self, **notes) -> Iterator[Version]:
         """Open a version that becomes visible when the block ends without an error."""
         number = max(map(int, self._names()), default=0) + 1
-        version = Version(Folder(self.spark, self.folder.path_of(f"{number:010d}")), notes)
+        version = Version(Folder(self.spark, self.path_of(number)), notes)
         yield version
         manifest = {"notes": version.notes, "schemas": version.schemas}
         version.folder.create_text(MANIFEST, json.dumps(manifest))
 
+    def add(
+        self,
+        version: Version,
+        parts: Mapping[str, DataFrame],
+        partition_by: Mapping[str, str] | None = None,
+    ) -> None:
+        """Write parts to an open version; a ``LEDGER`` in too many folders is gathered into it."""
+        if LEDGER in parts and len(self._holding(LEDGER)) >= MAX_LEDGER_FOLDERS:
+            parts = {**parts, LEDGER: parts[LEDGER].unionByName(self.read_appended(LEDGER))}
+            version.notes["gathered"] = LEDGER
+        version.write_all(parts, partition_by)
+
     def replace(self, frame: DataFrame) -> DataFrame:
         """Make ``frame`` the current content and return it as read back."""
         with self.new_version() as version:
@@ -100,7 +126,7 @@ class Store:
 
     def read_appended(self, part: str = ROWS) -> DataFrame | None:
         """A part to which every version adds rows; None if no version has it."""
-        versions = [version for version in self.versions() if part in version.schemas]
+        versions = self._holding(part)
         if not versions:
             return None
         paths = [version.folder.path_of(part) for version in versions]
@@ -111,52 +137,15 @@ class Store:
         seen = self.read_appended(part)
         return frame if seen is None else frame.join(seen, list(keys), "left_anti")
 
+    def _holding(self, part: str) -> list[Version]:
+        """The versions that together have each row of an appended part once, newest first."""
+        found = []
+        for version in self.versions():
+            if part in version.schemas:
+                found.append(version)
+            if version.notes.get("gathered") == part:
+                break
+        return found
+
     def _names(self) -> list[str]:
         return [name for name in self.folder.names() if name.isdigit()]
-
-
-class KeyedTable:
-    """A stored table with one row per key, where an upsert writes only the rows that change.
-
-    Reading lays the changes over the last full copy. After ``max_changes`` upserts the next one
-    writes a full copy again, which keeps reads cheap.
-    """
-
-    def __init__(self, store: Store, keys: Sequence[str], max_changes: int = 32):
-        self.store = store
-        self.keys = list(keys)
-        self.max_changes = max_changes
-
-    def upsert(self, changes: DataFrame, **alongside: DataFrame) -> None:
-        """Insert or replace rows by key, in one version with the parts named in ``alongside``."""
-        layers = self._layers()
-        full = not layers or len(layers) > self.max_changes
-        rows = self._flatten([changes, *layers]) if full else changes
-        with self.store.new_version(full=full) as version:
-            version.write_all({ROWS: rows, **alongside})
-
-    def read(self) -> DataFrame | None:
-        """The current rows; None before the first upsert."""
-        layers = self._layers()
-        return self._flatten(layers) if layers else None
-
-    def _layers(self) -> list[DataFrame]:
-        layers = []
-        for version in self.store.versions():
-            layers.append(version.read())
-            if version.notes["full"]:
-                break
-        return layers
-
-    def _flatten(self, newest_first: list[DataFrame]) -> DataFrame:
-        *layers, base = newest_first
-        if not layers:
-            return base
-        changed = layers[0]
-        if len(layers) > 1:
-            aged = stack(layer.withColumn("age", F.lit(age)) for age, layer in enumerate(layers))
-            place = F.row_number().over(Window.partitionBy(*self.keys).orderBy("age"))
-            changed = aged.withColumn("age", place).filter(F.col("age") == 1).drop("age")
-        same_key = [F.col(f"base.{key}").eqNullSafe(F.col(f"changed.{key}")) for key in self.keys]
-        kept = base.alias("base").join(stack(layers).alias("changed"), same_key, "left_anti")
-        return kept.unionByName(changed)

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from basketry.frames import stack
 from basketry.operators.order_versions import ORDER_COLUMNS
-from basketry.plans.ingestion import LEDGER, QUARANTINE, load_files, merge_order_files, order_table
+from basketry.plans.ingestion import QUARANTINE, load_files, merge_order_files, order_table
 from basketry.sources.schemas import SOURCE_TABLES
+from basketry.sources.store import LEDGER
 from basketry.streaming.micro_batches import StreamRun
 
 

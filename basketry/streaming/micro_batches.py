@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from basketry.operators.skew import hot_keys
 from basketry.plans.run import Run, owners_in
 from basketry.session import apply_defaults, concurrently, shuffle_partitions
+from basketry.sources.keyed_table import KeyedTable
 from basketry.sources.schemas import PERSON, TABLE_KEYS
-from basketry.sources.store import KeyedTable, Store
+from basketry.sources.store import Store
 
 STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (

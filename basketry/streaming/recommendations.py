@@ -14,9 +14,10 @@ from basketry.plans.catalogue import vectors_in
 from basketry.plans.run import stage
 from basketry.plans.serving import served_tables
 from basketry.session import materialize
+from basketry.sources.keyed_table import KeyedTable
 from basketry.sources.marketplace import Marketplace
 from basketry.sources.schemas import ITEM_KEY, PERSON
-from basketry.sources.store import KeyedTable, Version
+from basketry.sources.store import Version
 from basketry.streaming.micro_batches import StreamRun, append_once
 
 

@@ -12,8 +12,10 @@ from basketry.plans.features import customer_features
 from basketry.plans.flows_sql import WEEKLY_OUTPUT_ROWS
 from basketry.plans.run import Run, stage
 from basketry.plans.serving import serve_recommendations, serve_segments
+from basketry.sources import store as stores
+from basketry.sources.keyed_table import KeyedTable
 from basketry.sources.schemas import SourceError
-from basketry.sources.store import KeyedTable, Store
+from basketry.sources.store import LEDGER, Store
 from basketry.streaming.recommendations import stream_serve_requests
 from tests.support import assert_same_rows, deliver, make_market, rows
 
@@ -38,7 +40,36 @@ def test_upserts_replace_rows_by_key_before_and_after_a_full_copy(spark, tmp_pat
         table.upsert(spark.createDataFrame(list(changes.items()), "key int, value int"))
         expected |= changes
         assert Counter(map(tuple, table.read().collect())) == Counter(expected.items())
-    assert [each.notes["full"] for each in table.store.versions()] == [0, 1, 0, 0, 1]
+    depths = list(zip(*(map(len, each.notes["layers"]) for each in table.store.versions())))
+    assert (2, 1, 3, 2, 1) in depths and max(map(max, depths)) == 3
+
+
+def test_a_batch_reads_and_rewrites_only_the_buckets_that_it_touches(spark, tmp_path):
+    def folders(frame):
+        return {Path(file).parent for file in frame.inputFiles()}
+
+    table = KeyedTable(Store(spark, tmp_path), ["id"], max_changes=1)
+    table.upsert(spark.range(200).selectExpr("id", "0 AS value"))
+    at_first = folders(table.read())
+    for value in (1, 2):
+        table.upsert(spark.sql(f"SELECT 7L AS id, {value} AS value"))
+        near = table.read(touched_by=spark.sql("SELECT 7 AS id"))
+        assert len({folder.name for folder in folders(near)}) == 1 < len(at_first)
+        assert dict(near.collect())[7] == value
+    assert len(at_first - folders(table.read())) == len(folders(near)) == 1
+    assert sorted(table.read().collect()) == [(key, 2 * (key == 7)) for key in range(200)]
+    assert table.read(touched_by=spark.range(0)).count() == 0
+
+
+def test_a_ledger_stays_whole_and_in_few_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stores, "MAX_LEDGER_FOLDERS", 2)
+    store = Store(spark, tmp_path)
+    for step in range(5):
+        with store.new_version() as version:
+            store.add(version, {LEDGER: spark.range(step, step + 1)})
+        ledger = store.read_appended(LEDGER)
+        assert sorted(ledger.collect()) == [(each,) for each in range(step + 1)]
+        assert len({Path(file).parent for file in ledger.inputFiles()}) <= 2
 
 
 def test_a_stage_runs_again_only_for_new_sources(spark, tmp_path):
