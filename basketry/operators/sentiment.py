@@ -119,14 +119,25 @@ def agreement(scored: DataFrame) -> DataFrame:
     )
 
 
-def customer_sentiment(scored: DataFrame) -> DataFrame:
-    """The mean predicted sentiment and number of scored reviews of each person who has any."""
+def sentiment_totals(scored: DataFrame) -> DataFrame:
+    """Per person, the predicted ``stars`` and scored reviews, which add up over batches."""
     return scored.groupBy(PERSON).agg(
-        F.avg("predicted_sentiment").alias("avg_sentiment"),
+        F.sum("predicted_sentiment").alias("stars"),
         F.count("*").alias("num_reviews_with_text"),
     )
 
 
+def mean_sentiment(totals: DataFrame) -> DataFrame:
+    """Turn ``sentiment_totals`` into each person's mean and number of reviews."""
+    count = F.col("num_reviews_with_text")
+    return totals.select(PERSON, (F.col("stars") / count).alias("avg_sentiment"), count)
+
+
+def customer_sentiment(scored: DataFrame) -> DataFrame:
+    """The mean predicted sentiment and number of scored reviews of each person who has any."""
+    return mean_sentiment(sentiment_totals(scored))
+
+
 def with_sentiment(features: DataFrame, sentiment: DataFrame) -> DataFrame:
     """Set the sentiment columns of a feature table, to 0 for persons who wrote nothing."""
     merged = features.drop(*SENTIMENT_FEATURES).join(sentiment, PERSON, "left")

@@ -9,6 +9,7 @@ from basketry.operators import features, purchases, reviews, sentiment
 from basketry.operators.order_values import order_cents
 from basketry.plans.sentiment import saved_classifier, sentiment_classifier
 from basketry.sources.schemas import PERSON, PURCHASED_AT
+from basketry.streaming.attribution import add_up_by_person
 from basketry.streaming.micro_batches import StreamRun
 
 
@@ -46,8 +47,8 @@ def stream_interaction_matrix(
 ) -> DataFrame:
     """Keep the purchase counts per customer and product current as order items arrive."""
     run = StreamRun(spark, source, "order_items", output, poll_seconds)
-    matrix = purchases.interaction_matrix(run.with_person(purchases.units(run.arriving)))
-    return run.keep_current("live_interactions", matrix, purchases.PAIR)
+    units, counts = purchases.units(run.arriving), purchases.interaction_matrix
+    return add_up_by_person(run, "live_interactions", units, purchases.PAIR, counts)
 
 
 def stream_review_sentiment(
@@ -56,8 +57,9 @@ def stream_review_sentiment(
     """Score reviews with the saved classifier as they arrive; keep customers' sentiment current."""
     run = StreamRun(spark, source, "order_reviews", output, poll_seconds)
     model = saved_classifier(run.load(sentiment_classifier))
-    scored = run.with_person(sentiment.score_reviews(run.arriving, model))
-    return run.keep_current("live_sentiment", sentiment.customer_sentiment(scored), [PERSON])
+    scored = sentiment.score_reviews(run.arriving, model)
+    totals = add_up_by_person(run, "live_sentiment", scored, [PERSON], sentiment.sentiment_totals)
+    return sentiment.mean_sentiment(totals)
 
 
 def stream_weekly_review_scores(

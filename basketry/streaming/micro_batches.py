@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.operators.skew import hot_keys
-from basketry.plans.run import Run, owners_in
+from basketry.plans.run import Run
 from basketry.session import apply_defaults, concurrently, shuffle_partitions
 from basketry.sources.keyed_table import KeyedTable
-from basketry.sources.schemas import PERSON, TABLE_KEYS
+from basketry.sources.schemas import TABLE_KEYS
 from basketry.sources.store import Store
 
 STATE_DEFAULTS = {
@@ -60,10 +60,6 @@ class StreamRun(Run):
         salted = stream.withColumn("salt", F.pmod(F.hash(*stream.columns), salts))
         return salted.join(cached, keys, how).drop("salt")
 
-    def with_person(self, stream: DataFrame) -> DataFrame:
-        """The rows whose order leads to a person, with that person."""
-        return self.join(stream, owners_in(self.shop).select("order_id", PERSON), "order_id")
-
     def drain(
         self, stream: DataFrame, store: Store, handle: BatchHandler, mode: str = "append"
     ) -> None:
@@ -100,12 +96,19 @@ class StreamRun(Run):
         return table.read()
 
 
+def is_repeat(store: Store, rows: DataFrame, batch: int) -> bool:
+    """Whether the store has this micro-batch already, in which case its rows are passed over."""
+    last = store.latest()
+    if last is None or last.notes["batch"] != batch:
+        return False
+    # A stream commits its state only when the batch is consumed.
+    rows.write.format("noop").mode("append").save()
+    return True
+
+
 def append_once(store: Store, rows: DataFrame, batch: int) -> DataFrame:
     """Add a micro-batch's rows to a store unless it has them already; return them as stored."""
-    last = store.latest()
-    if last and last.notes["batch"] == batch:
-        # A stream commits its state only when the batch is consumed.
-        rows.write.format("noop").mode("append").save()
-        return last.read()
+    if is_repeat(store, rows, batch):
+        return store.read()
     with store.new_version(batch=batch) as version:
         return version.write(rows)

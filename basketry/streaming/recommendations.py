@@ -16,8 +16,9 @@ from basketry.plans.serving import served_tables
 from basketry.session import materialize
 from basketry.sources.keyed_table import KeyedTable
 from basketry.sources.marketplace import Marketplace
-from basketry.sources.schemas import ITEM_KEY, PERSON
+from basketry.sources.schemas import PERSON
 from basketry.sources.store import Version
+from basketry.streaming.attribution import upsert_by_person
 from basketry.streaming.micro_batches import StreamRun, append_once
 
 
@@ -33,12 +34,16 @@ def stream_content_recommendations(
     """Replace a customer's content recommendations whenever they buy a product new to them."""
     run = StreamRun(spark, source, "order_items", output, poll_seconds)
     neighbours = run.load(neighbour_table).read()
-    baskets = run.store("live_baskets")
+    baskets = KeyedTable(run.store("live_baskets"), PAIR, bucket_by=[PERSON])
     table = KeyedTable(run.store("live_recommendations"), [PERSON])
 
-    def refresh(new_pairs: DataFrame, batch: int) -> None:
-        buyers = append_once(baskets, new_pairs, batch).select(PERSON).distinct()
-        bought = materialize(lookup(baskets.read_appended(), buyers, [PERSON], "left_semi"))
+    def refresh(items: DataFrame) -> DataFrame:
+        # The lists are stored before the new pairs are, so after a stop they are made again.
+        pairs, stored = items.select(*PAIR), baskets.read(touched_by=items)
+        stored = pairs.limit(0) if stored is None else stored
+        new_pairs = materialize(pairs.subtract(stored))
+        buyers = new_pairs.select(PERSON).distinct()
+        bought = materialize(lookup(stored, buyers, [PERSON], "left_semi").union(new_pairs))
         lists = (
             recommender.content_recommendations(bought, neighbours)
             .groupBy(PERSON)
@@ -46,9 +51,9 @@ def stream_content_recommendations(
         )
         # A buyer who has run out of candidates gets a row too, which clears their old list.
         table.upsert(buyers.join(lists, PERSON, "left"))
+        return new_pairs
 
-    pairs = run.with_person(run.arriving.select(*ITEM_KEY, "product_id")).select(*PAIR)
-    run.drain(pairs.distinct(), table.store, refresh)
+    upsert_by_person(run, run.arriving.select("order_id", "product_id"), baskets, refresh)
     return table.read().select(PERSON, F.inline("picks"))
 
 

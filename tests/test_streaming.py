@@ -11,7 +11,14 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from basketry.plans.purchases_sql import INTERACTION_MATRIX
 from basketry.plans.sentiment import merge_sentiment_features
-from basketry.streaming import aggregates, aggregates_sql, exports, micro_batches, recommendations
+from basketry.streaming import (
+    aggregates,
+    aggregates_sql,
+    attribution,
+    exports,
+    micro_batches,
+    recommendations,
+)
 from basketry.streaming.recommendations_sql import CURRENT_CONTENT_PICKS
 from tests import brute_force
 from tests.odd_market import odd_tables
@@ -43,7 +50,8 @@ def streamed(spark, tmp_path, monkeypatch):
         market = make_market(tmp_path, tables | {table: arriving[::2]})
         job(spark, market.source, market.output)
         deliver(market.source, table, arriving[1::2])
-        monkeypatch.setattr(micro_batches, "hot_keys", lambda *_: ["o-all", "c003", "o003"])
+        for module in (micro_batches, attribution):
+            monkeypatch.setattr(module, "hot_keys", lambda *_: ["o-all", "c003", "o003"])
         with monkeypatch.context() as patch:
             patch.setattr(DataStreamWriter, "foreachBatch", dying_after_the_batch)
             with pytest.raises(StreamingQueryException, match="by zero"):
@@ -68,22 +76,56 @@ def test_a_stream_without_rows_gives_an_empty_table(spark, empty, job):
     assert job(spark, empty.source).count() == 0
 
 
-def test_a_polling_stream_takes_up_new_files_until_it_is_stopped(spark, odd, tmp_path):
-    reviews = odd_tables()["order_reviews"]
-    market = make_market(tmp_path, {"order_reviews": reviews[:50]})
+def polled(spark, job, market, later):
+    """The result of a polling job, to which the rows in ``later`` come one table at a time."""
     with ThreadPoolExecutor() as pool:
-        job = aggregates.stream_weekly_review_scores
         running = pool.submit(job, spark, market.source, market.output, poll_seconds=1)
         while not spark.streams.active and not running.done():
             time.sleep(0.1)
         for query in spark.streams.active:
             try:
                 query.processAllAvailable()
-                deliver(market.source, "order_reviews", reviews[50:])
-                query.processAllAvailable()
+                for table, records in later.items():
+                    deliver(market.source, table, records)
+                    # The first call may be answered by a look at the folder from just before.
+                    query.processAllAvailable()
+                    query.processAllAvailable()
             finally:
                 query.stop()
-    assert_same_rows(running.result(), odd.sql(aggregates_sql.WEEKLY_REVIEW_SCORES))
+    return running.result()
+
+
+def test_a_polling_stream_takes_up_new_files_until_it_is_stopped(spark, odd, tmp_path):
+    reviews = odd_tables()["order_reviews"]
+    market = make_market(tmp_path, {"order_reviews": reviews[:50]})
+    job = aggregates.stream_weekly_review_scores
+    live = polled(spark, job, market, {"order_reviews": reviews[50:]})
+    assert_same_rows(live, odd.sql(aggregates_sql.WEEKLY_REVIEW_SCORES))
+
+
+@pytest.fixture
+def early_items(tmp_path):
+    """A marketplace that lacks half of its orders and a third of its customers, and those rows."""
+    tables = odd_tables()
+    later = {"shop_orders": tables["shop_orders"][::2]}
+    later["shop_customers"] = tables["shop_customers"][::3]
+    first = {name: [row for row in tables[name] if row not in later[name]] for name in later}
+    return make_market(tmp_path, tables | first), later
+
+
+def test_a_polling_stream_counts_an_item_whose_order_comes_later(spark, odd, early_items):
+    live = polled(spark, aggregates.stream_interaction_matrix, *early_items)
+    assert_same_rows(live, odd.sql(INTERACTION_MATRIX))
+
+
+def test_a_restarted_stream_recommends_from_items_whose_orders_came_since(spark, odd, early_items):
+    market, later = early_items
+    job = recommendations.stream_content_recommendations
+    expected = odd.sql(CURRENT_CONTENT_PICKS)
+    assert 0 < job(spark, market.source, market.output).count() < len(expected)
+    for table, records in later.items():
+        deliver(market.source, table, records)
+    assert_same_rows(job(spark, market.source, market.output), expected)
 
 
 def test_streamed_sentiment_equals_the_merged_features(spark, streamed, odd, tmp_path):
