@@ -2,20 +2,19 @@
 
 from __future__ import annotations
 
-import math
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketry.operators.cones import HOME, in_cones
 from basketry.operators.purchases import CUSTOMER, PRODUCT, matrix_margins
 from basketry.operators.vector_search import Search, best_matches, ranked_matches
 from basketry.session import materialize
 from basketry.sources.schemas import PERSON
 
-APPROXIMATE = Search(tail_reach=0.35)
-
-# Vector lengths are rounded up to these steps; all doubles together fill under 35,000 of them.
-_STEPS_PER_DOUBLING = 16
+# A customer is scored against the 512 longest products, and at most eight cones of the others.
+APPROXIMATE = Search(cell_size=512, cone_size=64, probes=8)
 
 
 def of_kind(rows: DataFrame, kind: str) -> DataFrame:
@@ -47,60 +46,29 @@ def popularity_search(depth: int) -> Search:
     return Search(cell_size=16 * depth)
 
 
-def _length(vector: Column) -> Column:
-    return F.sqrt(F.aggregate(vector, F.lit(0.0), lambda total, x: total + x.cast("double") * x))
-
-
-def _band_tops(products: DataFrame, first_size: int) -> list[int]:
-    """The highest length ``step`` of each band, from the longest products down.
-
-    Each band holds about as many products as all before it, so there are only a few dozen.
-    """
-    tops, passed, in_band = [], 0, 0
-    for step, count in sorted(products.groupBy("step").count().collect(), reverse=True):
-        size = max(first_size, passed - in_band)
-        if not tops or (in_band + count > size and in_band >= size / 4):
-            tops.append(step)
-            in_band = 0
-        passed += count
-        in_band += count
-    return tops
-
-
 def best_unbought(
     customers: DataFrame, products: DataFrame, bought: DataFrame, search: Search = Search()
 ) -> DataFrame:
     """Per customer, ``rank`` and ``cf_score`` of the best products that they have not bought.
 
-    A dot product is at most the product of the two lengths, and rarely bought products have
-    short vectors. So products are banded by length, everyone is scored against the longest
-    band, and a customer goes on to a shorter band only if it could beat what they have found
-    (Teflioudi et al., "LEMP: Fast Retrieval of Large Entries in a Matrix Product").
+    Everyone is scored against the products with the longest vectors, and goes on to a cone of
+    shorter ones only if its length and direction could beat what they have found.
 
     Args:
         customers: the persons to serve, with their ``factors`` and wanted ``depth``.
         products: all candidates, with their ``factors``.
         bought: the pairs of person and product to leave out.
-        search: the size of the first band and of the tiles, and how exact the search is.
+        search: the size of the first band, the cones and the tiles, and how exact the search is.
     """
-    step = F.ceil(F.log2(_length(F.col("factors")) + 1e-300) * _STEPS_PER_DOUBLING + 1e-9)
-    stepped = materialize(
-        products.select("product_id", F.col("factors").alias("vector"), step.alias("step"))
-    )
-    tops = _band_tops(stepped, search.cell_size)
-
-    def last_band_reaching(lowest_step: Column) -> Column:
-        return sum(((lowest_step <= top).cast("int") for top in tops[1:]), F.lit(0))
-
-    def bands_in_reach(_: Column, floor: Column) -> Column:
-        # A floor of 0 or less has no logarithm: then any product could beat it.
-        needed = F.log2(floor / search.tail_reach) * _STEPS_PER_DOUBLING
-        return F.sequence(F.lit(0), last_band_reaching(F.coalesce(needed, F.lit(-math.inf))))
-
-    banded = stepped.withColumn("cell", last_band_reaching(F.col("step")))
-    query, home = F.col(PERSON).alias("query"), F.lit(0).alias("cell")
-    queries = customers.select(query, "depth", F.col("factors").alias("vector"), home)
-    excluded = bought.join(banded, "product_id").select(query, "product_id", "cell")
-    lists = best_matches(queries, banded, bands_in_reach, search, excluded)
+    query, vector = F.col(PERSON).alias("query"), F.col("factors").alias("vector")
+    home = F.lit(HOME).alias("cell")
+    placed, cones = in_cones(products.select("product_id", vector), search)
+    excluded = bought.select(query, "product_id", home)
+    if len(cones.cells):
+        cells = placed.select("product_id", "cell")
+        excluded = materialize(excluded.drop("cell").join(cells, "product_id"))
+    queries = customers.select(query, "depth", vector, home)
+    in_reach = partial(cones.in_reach, probes=search.probes)
+    lists = best_matches(queries, placed, in_reach, search, excluded)
     lists = lists.withColumnRenamed("query", PERSON)
     return ranked_matches(lists, PERSON, "product_id", "cf_score")

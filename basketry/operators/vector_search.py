@@ -46,13 +46,15 @@ class Search:
     Attributes:
         cell_size: the intended number of products in a cell.
         tile_size: the intended number of queries, and of products, in a tile.
-        tail_reach: the largest cosine expected beyond the longest products; 1 is exact.
+        cone_size: the intended number of products in a cell that is cut by direction.
+        probes: if set, a query whose list is full visits at most this many cones.
         decimals: if set, scores are rounded to this many before they are ranked.
     """
 
     cell_size: int = 2**14
     tile_size: int = 2**14
-    tail_reach: float = 1.0
+    cone_size: int = 2**13
+    probes: int | None = None
     decimals: int | None = None
 
 
@@ -75,7 +77,8 @@ def best_matches(
     """
     asked = queries.select("query", F.col("depth").cast("bigint"), "vector", "cell")
     asked = asked.withColumn("floor", F.lit(NO_FLOOR))
-    unit_floor = F.coalesce(F.try_divide("floor", "length"), F.lit(NO_FLOOR))
+    found_floor = F.nullif("floor", F.lit(NO_FLOOR))
+    unit_floor = F.coalesce(F.try_divide(found_floor, "length"), F.lit(NO_FLOOR))
     further = F.array_remove(cells_in_reach(F.col("vector"), unit_floor), F.col("cell"))
     travels = (F.col("product_slice") == 0) & (F.size("further") > 0)
     at_home = materialize(
@@ -226,8 +229,7 @@ def _best_pairs(
     best, final, start = (np.empty(0, int), np.empty(0, int), np.empty(0)), [], 0
     while start < len(right):
         columns = np.sort(longest_first[start : max(2 * start, _FIRST_PRODUCTS)])
-        reachable = right_lengths[columns].max() * (search.tail_reach if start else 1.0)
-        stays = floors - slack <= left_lengths * reachable
+        stays = floors - slack <= left_lengths * right_lengths[columns].max()
         final.append([part[~stays[best[0]]] for part in best])
         staying = [part[stays[best[0]]] for part in best]
         found = zip(staying, *contenders(np.flatnonzero(stays), columns))

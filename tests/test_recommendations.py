@@ -1,6 +1,7 @@
 """The trained recommender and all that is served from it, against one-by-one recommending."""
 
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -94,7 +95,7 @@ def test_the_narrower_search_is_good_in_a_catalogue_where_it_prunes(spark, test_
         found = best_unbought(customers, products, model.read("interactions"), search)
         return {(row[PERSON], row["product_id"]) for row in rows(found)}
 
-    exact, narrower, blind = map(picks, [Search(), APPROXIMATE, Search(tail_reach=1e-9)])
+    exact, narrower, blind = map(picks, [Search(), APPROXIMATE, replace(APPROXIMATE, probes=0)])
     assert len(exact & narrower) / len(exact) >= 0.98 > len(exact & blind) / len(exact)
 
 

@@ -8,6 +8,7 @@ import pytest
 from basketry.operators import similarity
 from basketry.operators.catalogue import VECTOR_COLUMNS
 from basketry.operators.collaborative import best_unbought
+from basketry.operators.cones import HOME, in_cones
 from basketry.operators.vector_search import Search
 from basketry.plans import catalogue
 from basketry.plans.catalogue_sql import SIMILAR_PRODUCTS
@@ -83,7 +84,42 @@ def test_approximate_neighbours_of_a_catalogue(spark, market):
     assert len(found) == 5 * len(exact) and np.mean(right) >= 0.9
 
 
-@pytest.mark.parametrize("search", [Search(), Search(cell_size=50, tile_size=64)])
+@pytest.fixture(scope="module")
+def clustered(spark):
+    """Products of very different lengths in a dozen directions, a few of them zero."""
+    random = np.random.default_rng(7)
+    items = random.normal(size=(12, 8))[np.arange(1200) % 12] + random.normal(0, 0.1, (1200, 8))
+    items *= random.lognormal(0, 0.5, (1200, 1))
+    items[:3] = 0
+    records = [(f"p{n:04}", item) for n, item in enumerate(items.tolist())]
+    return spark.createDataFrame(records, ["product_id", "vector"])
+
+
+def test_a_cone_bounds_its_scores_more_tightly_than_their_length_does(clustered):
+    placed, cones = in_cones(clustered, Search(cell_size=100, cone_size=8))
+    members = grouped(rows(placed), "cell", "product_id")
+    assert sorted(members) == [HOME, *cones.cells] and sum(map(len, members.values())) == 1200
+    tastes = np.random.default_rng(8).normal(size=(300, 8))
+    tastes /= np.linalg.norm(tastes, axis=1, keepdims=True)
+    bounds = cones.bounds(tastes)
+    for cell, bound in zip(cones.cells, bounds.T):
+        assert (np.array([each["vector"] for each in members[cell]]) @ tastes.T <= bound).all()
+    assert bounds.mean() < cones.longest.mean() / 2
+
+
+def test_probing_still_fills_the_list_of_one_who_has_bought_nearly_all(spark, clustered):
+    products = clustered.withColumnRenamed("vector", "factors")
+    customer = spark.createDataFrame([("c", [1.0] * 8, 5)], [PERSON, "factors", "depth"])
+    bought = products.filter("product_id > 'p0003'").selectExpr(f"'c' AS {PERSON}", "product_id")
+    found = best_unbought(customer, products, bought, Search(cell_size=100, cone_size=8, probes=1))
+    assert sorted(row["product_id"] for row in rows(found)) == [f"p{n:04}" for n in range(4)]
+
+
+@pytest.mark.parametrize(
+    "search",
+    [Search(), Search(cell_size=50, tile_size=64), Search(cell_size=50, cone_size=10)],
+    ids=["one cell", "bands", "cones"],
+)
 def test_best_unbought_products_equal_those_from_all_pairs(spark, search):
     random = np.random.default_rng(6)
     items = random.normal(size=(1500, 5)) * random.lognormal(0, 2, (1500, 1))
