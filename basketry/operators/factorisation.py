@@ -51,7 +51,9 @@ _MESSAGE = "block int, sender int, gram binary, vectors binary, places binary, s
 
 # The block to which a message with nothing but that product is addressed, to be summed first.
 _EVERY_BLOCK = -1
-_GRAMS_PER_TASK = 1024
+
+# What many blocks send to one is first added up in groups of this many senders.
+_SENDERS_PER_TASK = 1024
 
 _FACTORS = "kind string, id string, purchases bigint, factors array<float>"
 
@@ -119,7 +121,10 @@ def _alternate(layouts: DataFrame, blocks: int, settings: AlsSettings) -> DataFr
     def delivered(messages: DataFrame) -> DataFrame:
         if blocks <= settings.direct_blocks:
             return messages
-        return _with_shared_gram(materialize(messages), blocks, settings.factors)
+        messages = materialize(messages)
+        for_all = F.col("block") == _EVERY_BLOCK
+        gram = _shared_gram(messages.filter(for_all), blocks, settings.factors)
+        return _with_combined_sums(messages.filter(~for_all), settings.factors).unionByName(gram)
 
     def answers_of(kind: str, inbox: DataFrame) -> DataFrame:
         own = in_blocks(indexes.filter(F.col("kind") == kind))
@@ -139,23 +144,39 @@ def _alternate(layouts: DataFrame, blocks: int, settings: AlsSettings) -> DataFr
     return factors_of(CUSTOMER, to_customers).union(factors_of(PRODUCT, to_products))
 
 
-def _with_shared_gram(messages: DataFrame, blocks: int, width: int) -> DataFrame:
+def _shared_gram(messages: DataFrame, blocks: int, width: int) -> DataFrame:
     """Sum the senders' Gram matrices in two levels, and give every block that one sum."""
 
     def add_up(grams: pa.Table) -> pa.Table:
         return _gram_message(pc.min(grams["sender"]).as_py(), _summed_grams(grams, width))
 
-    for_all = F.col("block") == _EVERY_BLOCK
-    total = (
-        messages.filter(for_all)
-        .withColumn("block", F.floor(F.col("sender") / _GRAMS_PER_TASK))
+    return (
+        messages.withColumn("block", F.floor(F.col("sender") / _SENDERS_PER_TASK))
         .groupBy("block")
         .applyInArrow(add_up, _MESSAGE)
         .groupBy("block")
         .applyInArrow(add_up, _MESSAGE)
         .withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
     )
-    return messages.filter(~for_all).unionByName(total)
+
+
+def _with_combined_sums(messages: DataFrame, width: int) -> DataFrame:
+    """Add up a heavy id's equations on the way, so that its task gets few instead of everyone's."""
+
+    def add_up(some: pa.Table) -> pa.Table:
+        places, sums = _summed_equations(some, width)
+        address = some.select(["block", "sender"]).sort_by("sender")[:1]
+        content = {"gram": b"", "vectors": b"", "places": places.tobytes(), "sums": sums.tobytes()}
+        return pa.Table.from_pylist([address.to_pylist()[0] | content], some.schema)
+
+    nothing = F.lit(b"")
+    combined = (
+        messages.filter(F.length("places") > 0)
+        .withColumn("vectors", nothing)
+        .groupBy("block", F.floor(F.col("sender") / _SENDERS_PER_TASK))
+        .applyInArrow(add_up, _MESSAGE)
+    )
+    return messages.withColumns({"places": nothing, "sums": nothing}).unionByName(combined)
 
 
 def _links(matrix: DataFrame, blocks: int, heavy_from: int) -> DataFrame:
@@ -262,6 +283,16 @@ def _summed_grams(inbox: pa.Table, width: int) -> np.ndarray:
     return np.concatenate(_received(inbox, "gram", np.float64, width, width)).sum(axis=0)
 
 
+def _summed_equations(inbox: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The places of the heavy ids for which there are sums, and the total for each."""
+    sent = _received(inbox, "places", np.int64)
+    places = np.unique(np.concatenate(sent))
+    sums = np.zeros((len(places), width, width + 1))
+    for own, part in zip(sent, _received(inbox, "sums", np.float64, width, width + 1)):
+        sums[places.searchsorted(own)] += part
+    return places, sums
+
+
 def _gram_message(sender: int, gram: np.ndarray) -> pa.Table:
     address = {"block": np.int32([_EVERY_BLOCK]), "sender": np.int32([sender])}
     nothing_else = dict.fromkeys(["vectors", "places", "sums"], [b""])
@@ -294,12 +325,8 @@ def _solve(layout: pa.Table, inbox: pa.Table, settings: AlsSettings) -> np.ndarr
     shared += settings.regularisation * np.eye(width)
     factors = np.empty((layout["size"][0].as_py(), width))
 
-    heavy_rows = _unpacked(layout, "heavy_rows")
-    sums = np.zeros((len(heavy_rows), width, width + 1))
-    parts = _received(inbox, "sums", np.float64, width, width + 1)
-    for places, part in zip(_received(inbox, "places", np.int64), parts):
-        sums[places] += part
-    factors[heavy_rows] = _solved(shared, sums)
+    places, sums = _summed_equations(inbox, width)
+    factors[_unpacked(layout, "heavy_rows")[places]] = _solved(shared, sums)
 
     # In these coordinates, the part of the equations that all rows share is the identity.
     whitening = np.linalg.inv(np.linalg.cholesky(shared))

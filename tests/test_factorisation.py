@@ -5,6 +5,7 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
+from basketry.operators import factorisation
 from basketry.operators.factorisation import AlsSettings, train_factors
 from basketry.sources.schemas import PERSON
 from tests.support import grouped, rows
@@ -63,6 +64,13 @@ def test_the_number_of_blocks_does_not_change_the_model(spark, counts, factors,
     assert np.vstack(again) == pytest.approx(np.vstack(factors), abs=1e-4)
 
 
+def test_sums_that_are_combined_on_the_way_give_the_same_model(spark, counts, factors, monkeypatch):
+    monkeypatch.setattr(factorisation, "_SENDERS_PER_TASK", 3)
+    settings = replace(SETTINGS, pairs_per_block=60, heavy_per_block=1, direct_blocks=0)
+    combined = trained(spark, counts, settings)
+    assert np.vstack(combined) == pytest.approx(np.vstack(factors), abs=1e-4)
+
+
 def test_factors_do_not_depend_on_the_partitioning(spark, counts, factors):
     again = trained(spark, counts, SETTINGS, partitions=5)
     assert np.array_equal(np.vstack(again), np.vstack(factors))
