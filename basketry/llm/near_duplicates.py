@@ -79,11 +79,24 @@ def duplicate_classes(docs: DataFrame, settings: MinHashSettings = MinHashSettin
 def drop_near_duplicates(
     docs: DataFrame, settings: MinHashSettings = MinHashSettings()
 ) -> DataFrame:
-    """The row with the smallest id in each of the ``duplicate_classes``, once if it is repeated."""
-    name = unused_name(docs, "kept_id")
-    kept = duplicate_classes(docs, settings).filter("kept").select(F.col("doc_id").alias(name))
-    survivors = docs.join(kept, F.col("doc_id").eqNullSafe(F.col(name)), "left_semi")
-    return survivors.dropDuplicates(["doc_id", "text"])
+    """The row with the smallest id in each of the ``duplicate_classes``, once if it is repeated.
+
+    The texts meet only the ids that go or recur, in one join. Just those of a recurring id are
+    moved again, to be compared with each other.
+    """
+    name = unused_name(docs, "listed_id")
+    listed = materialize(
+        duplicate_classes(docs, settings)
+        .groupBy(F.col("doc_id").alias(name))
+        .agg(F.bool_or("kept").alias("kept"), F.count("*").alias("rows"))
+        .filter(~F.col("kept") | (F.col("rows") > 1))
+    )
+    same_id, recurring = F.col("doc_id").eqNullSafe(F.col(name)), listed.filter("kept").select(name)
+    single = docs.join(listed.select(name), same_id, "left_anti")
+    if recurring.isEmpty():
+        return single
+    repeated = docs.join(recurring, same_id, "left_semi")
+    return single.union(repeated.dropDuplicates(["doc_id", "text"]))
 
 
 def _sketched(texts: DataFrame, settings: MinHashSettings) -> DataFrame:
