@@ -6,6 +6,7 @@ randomness on the whole corpus, and are never shuffled.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -21,11 +22,16 @@ FALSE_DISCOVERY_RATE = 0.01
 
 @dataclass(frozen=True)
 class Pattern:
-    """A regular expression whose ``group``, with which it ends, is a secret if long enough."""
+    """A regular expression whose ``group``, with which it ends, is a secret if long enough.
+
+    ``hint`` is a cheaper expression that every such match contains. A text without it is not
+    searched, which changes no result.
+    """
 
     regex: str
     min_length: int = 0
     group: int = 0
+    hint: str | None = None
 
     def find(self, text: Column) -> Column:
         """``start``, ``end`` and ``value`` of the secret in each leftmost non-overlapping match."""
@@ -42,7 +48,14 @@ class Pattern:
             long_enough = F.filter(found, lambda each: F.length(each["value"]) >= self.min_length)
             return F.when(F.array_size(matches) > 0, long_enough).otherwise(F.array())
 
-        return bind(F.regexp_extract_all(text, F.lit(self.regex), 0), located)
+        secrets = bind(F.regexp_extract_all(text, F.lit(self.regex), 0), located)
+        return F.when(text.rlike(self.hint), secrets).otherwise(F.array()) if self.hint else secrets
+
+
+def _run_of(symbols: str, min_length: int) -> Pattern:
+    """Java looks listed symbols up in a table, where it would try ranges one after the other."""
+    listed = re.escape("".join(sorted(set(symbols))))
+    return Pattern(f"[{listed}]{{{min_length},}}")
 
 
 # The known kinds of secret. Spans with the same start are listed in this order.
@@ -51,15 +64,16 @@ PATTERNS = {
         r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""",
         min_length=8,
         group=2,
+        hint=r"""[:=] *["']?[A-Za-z0-9+/_.=-]{8}""",
     ),
     "access": Pattern("AKIA[A-Z0-9]{12,}"),
-    "hex": Pattern("[0-9a-f]{32,}"),
+    "hex": _run_of(randomness.ENCODINGS["hex"], 32),
 }
 
 # A run of an encoding's symbols is tested if it mixes digits, capitals or small letters. Below
 # this length no test can tell a key from a word.
 MIN_CANDIDATE_LENGTH = 20
-_CANDIDATE = Pattern(f"[A-Za-z0-9+/_-]{{{MIN_CANDIDATE_LENGTH},}}")
+_CANDIDATE = _run_of("".join(randomness.ENCODINGS.values()), MIN_CANDIDATE_LENGTH)
 
 # P-values are counted in this many steps per halving, down to a floor.
 _STEPS_PER_HALVING = 8
