@@ -2,10 +2,14 @@
 
 Equal vectors are searched for once. The others meet in the buckets of the Hamming tables, where
 tiles of bounded size compare them and pass on only counts and a spanning forest, never the pairs.
+
+Near copies need no tile. Vectors within half the threshold's angle of one pivot are all linked
+with each other, by the triangle inequality. They form a *core*, whose links are simply counted.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,6 +28,7 @@ from basketry.operators.partial_sums import in_chunks
 from basketry.session import materialize
 
 _VECTORS_AT_ONCE = 1024
+_ROUNDING = 1e-9
 
 
 @dataclass(frozen=True)
@@ -100,7 +105,7 @@ def _learn_codes(distinct: DataFrame, settings: IndexSettings) -> CodeBook:
 
 
 def _reranked(distinct: DataFrame, book: CodeBook, settings: IndexSettings) -> DataFrame:
-    """Per tile and ``id`` with a link there: its ``links``, and the ``component`` it is in."""
+    """Per core or tile and ``id`` linked there: its ``links``, and the ``component`` it is in."""
 
     def encode(vectors: pa.Array) -> pa.Array:
         codes = np.vstack([book.substrings(some) for some in in_chunks(vectors, _VECTORS_AT_ONCE)])
@@ -114,17 +119,85 @@ def _reranked(distinct: DataFrame, book: CodeBook, settings: IndexSettings) -> D
     coded = materialize(distinct.withColumns({"code": code, "length": F.array_size("vector")}))
     keys = F.transform("code", lambda bits, table: F.xxhash64("label", "length", table, bits))
     members = materialize(group_members(coded.select("id", keys.alias("keys"))))
-    slices = F.ceil(F.count("*") / settings.slice_size).alias("slices")
-    members = lookup(members, members.groupBy("leader").agg(slices), ["leader"], "inner")
-    tiles = in_tiles(members.join(coded, "id"), own_slice(F.col("slices")), F.col("slices"))
-    return tiles.groupBy(*TILE, "label", "length").applyInArrow(
-        compare, "id bigint, links bigint, component bigint"
+    cored = materialize(_with_core(coded, members, settings.threshold))
+    tiles = _tiles(members, cored, settings.slice_size).groupBy(*TILE, "label", "length")
+    across_cores = tiles.applyInArrow(compare, "id bigint, links bigint, component bigint")
+    return across_cores.union(_links_in_cores(cored))
+
+
+def _with_core(coded: DataFrame, members: DataFrame, threshold: float) -> DataFrame:
+    """The vectors that are in a group, with their ``core``: their pivot's id, if that is close.
+
+    A vector's pivot is the first, in a random order, of all that it shares a group with. So the
+    members of a large cluster of near copies almost always agree on it.
+    """
+
+    def cosines(vectors: pa.Array, pivots: pa.Array) -> pa.Array:
+        lengths, found = np.asarray(pc.list_value_length(vectors)), np.empty(len(vectors))
+        for length in np.unique(lengths):
+            alike = lengths == length
+            sides = (unit_rows(side.filter(alike), length) for side in (vectors, pivots))
+            found[alike] = np.vecdot(*sides)
+        return pa.array(found)
+
+    ticket = F.struct(F.xxhash64("id"), "id")
+    firsts = members.groupBy("leader").agg(F.min(ticket).alias("first"))
+    chosen = lookup(members, firsts, ["leader"], "inner").groupBy("id")
+    chosen = chosen.agg(F.min("first")["id"].alias("core"))
+    pivots = (
+        coded.withColumnRenamed("id", "core")
+        .join(chosen, "core", "left_semi")
+        .groupBy("core")
+        .agg(F.min(F.struct("label", "length", "vector")).alias("pivot"))
+    )
+    cosine = F.arrow_udf(cosines, "double")("vector", "pivot.vector")
+    is_alike = (F.col("label") == F.col("pivot.label")) & (F.col("length") == F.col("pivot.length"))
+    is_close = is_alike & (cosine >= math.sqrt((1 + threshold) / 2) + _ROUNDING)
+    paired = lookup(coded.join(chosen, "id"), pivots, ["core"], "inner")
+    return paired.withColumn("core", F.when(is_close, F.col("core"))).drop("pivot")
+
+
+def _links_in_cores(cored: DataFrame) -> DataFrame:
+    """Each ``id`` with its ``links`` to the rest of its core, and the smallest id there."""
+    rows = cored.select("id", "core", "copies").dropna()
+    totals = rows.groupBy("core").agg(F.sum("copies").alias("all"), F.min("id").alias("component"))
+    rows = lookup(rows, totals, ["core"], "inner")
+    links = (F.col("all") - F.col("copies")).alias("links")
+    return rows.select("id", links, "component").filter(F.col("links") > 0)
+
+
+def _tiles(members: DataFrame, cored: DataFrame, slice_size: int) -> DataFrame:
+    """The members of each group in tiles that cover its pairs, but for those in its main core.
+
+    That core is set apart if it is the whole group or more than a slice.
+    """
+    count, total, outer, inner = map(F.col, ("top.count", "total", "outer", "inner"))
+    apart = F.when((count == total) | (count > slice_size), count).otherwise(0)
+    sizes = (
+        members.join(cored.select("id", "core"), "id")
+        .groupBy("leader", "core")
+        .agg(F.count("core").alias("count"), F.count("*").alias("members"))
+        .groupBy("leader")
+        .agg(F.max(F.struct("count", "core")).alias("top"), F.sum("members").alias("total"))
+        .select(
+            "leader",
+            F.when(apart > 0, F.col("top.core")).alias("main_core"),
+            F.ceil((total - apart) / slice_size).alias("outer"),
+            F.ceil(apart / slice_size).alias("inner"),
+        )
+    )
+    inside = F.col("core") == F.col("main_core")
+    return in_tiles(
+        lookup(members, sizes.filter(outer > 0), ["leader"], "inner").join(cored, "id"),
+        own=F.when(inside, outer + own_slice(inner)).otherwise(own_slice(outer)),
+        partners=F.when(inside, outer).otherwise(outer + inner),
     )
 
 
 def _compare(tile: pa.Table, book: CodeBook, threshold: float) -> pa.Table:
     """A pair may be in several groups. It counts in that of the first table in which it meets."""
     ids, copies, own = (tile[name].to_numpy() for name in ("id", "copies", "slice"))
+    core, loose = tile["core"].fill_null(0).to_numpy(), np.asarray(tile["core"].is_null())
     left, right = (np.flatnonzero(own == tile[side][0].as_py()) for side in TILE[1:])
     codes = np.asarray(pc.list_flatten(tile["code"])).view(np.uint32).reshape(len(tile), -1)
     tables = tile["tables"].combine_chunks()
@@ -135,6 +208,7 @@ def _compare(tile: pa.Table, book: CodeBook, threshold: float) -> pa.Table:
     retrieved = (distances.min(axis=2) == 0) & (distances.sum(axis=2) <= book.radius)
     retrieved &= np.take_along_axis(in_group[left], distances.argmin(axis=2), axis=1)
     retrieved &= (own[left, None] != own[right]) | (left[:, None] < right)
+    retrieved &= (core[left, None] != core[right]) | loose[left, None] | loose[right]
     units = unit_rows(tile["vector"].combine_chunks(), tile["length"][0].as_py())
     linked = np.zeros((len(tile), len(tile)), bool)
     linked[np.ix_(left, right)] = retrieved & (units[left] @ units[right].T >= threshold)

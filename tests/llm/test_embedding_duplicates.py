@@ -4,8 +4,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from basketry.llm import queries
+from basketry.llm import embedding_duplicates, queries
 from basketry.llm.binary_codes import CodeBook, learn_rotation
+from basketry.llm.candidate_groups import in_tiles
 from basketry.llm.embedding_duplicates import IndexSettings, link_embeddings
 from tests.llm.support import by_id, frame_of, smallest_reachable
 from tests.support import rows
@@ -43,6 +44,38 @@ def test_links_are_true_counted_once_and_nearly_all_found(spark, dimensions, off
     assert all(row["kept"] == (row["component_id"] == key) for key, row in found.items())
 
 
+def test_the_work_on_a_cluster_of_near_copies_grows_in_proportion(spark, monkeypatch):
+    tiled = []
+
+    def counted(*arguments, **named):
+        tiles = in_tiles(*arguments, **named)
+        tiled.append(tiles.count())
+        return tiles
+
+    monkeypatch.setattr(embedding_duplicates, "in_tiles", counted)
+    random = np.random.default_rng(1)
+    centre = units(random.normal(size=(1, 32)))
+    # Six vectors on the fringe are each linked with only a part of the cluster.
+    sideways = random.normal(size=(6, 32))
+    fringe = centre + 0.203 * units(sideways - sideways @ centre.T * centre)
+    cluster = centre + random.normal(0, 0.003, (2400, 32))
+    for size in (600, 2400):
+        vectors = np.float32(np.vstack([fringe, cluster[:size]]))
+        records = [(vec_id, vector, 0) for vec_id, vector in enumerate(vectors.tolist())]
+        linked = link_embeddings(frame_of(spark, records, VECTORS), IndexSettings(slice_size=16))
+        found, truth = by_id(linked, "vec_id"), true_links(vectors, np.zeros(len(vectors)))
+        counts = np.array([found[vec_id]["n_links"] for vec_id in range(len(vectors))])
+        assert (counts <= truth.sum(axis=1)).all() and (counts[6:] >= size - 1).all()
+        assert counts[:6].sum() >= 0.99 * truth[:6].sum() > size
+    assert tiled[1] < 8 * tiled[0]
+
+
+def test_different_vectors_under_one_id_are_not_linked_for_that(spark):
+    records = [(1, [1.0, 0.0], 1), (2, [1.0, 0.15], 1), (1, [0.0, 1.0], 1), (3, [0.15, 1.0], 2)]
+    found = by_id(link_embeddings(frame_of(spark, records, VECTORS)), "vec_id")
+    assert {key: row["n_links"] for key, row in found.items()} == {1: 1, 2: 1, 3: 0}
+
+
 def test_vectors_without_a_direction_or_label_link_with_nothing(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, np.nan], [np.inf, 1.0], [-np.inf, 1.0]]
     records = [(10 + at, vector, 1) for at, vector in enumerate(unusable * 2)]
