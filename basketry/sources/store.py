@@ -71,17 +71,19 @@ class Store:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.folder = Folder(spark, path)
-        self._complete: dict[str, Version] = {}
+        self._recent: dict[str, Version | None] = {}
 
     def versions(self) -> Iterator[Version]:
         """The complete versions, newest first."""
-        for name in reversed(self._names()):
-            if name not in self._complete:
-                folder = Folder(self.spark, self.folder.path_of(name))
-                if not folder.has(MANIFEST):
-                    continue
-                self._complete[name] = Version(folder, **json.loads(folder.read_text(MANIFEST)))
-            yield self._complete[name]
+        names = self._names()[::-1]
+        # A stream asks with every batch, so the newest manifests are remembered, but no others.
+        self._recent = {name: self._recent.get(name) for name in names[:MAX_LEDGER_FOLDERS]}
+        for name in names:
+            version = self._recent.get(name) or self._complete(name)
+            if name in self._recent:
+                self._recent[name] = version
+            if version:
+                yield version
 
     def latest(self, **notes) -> Version | None:
         """The newest complete version that carries the given notes."""
@@ -137,6 +139,12 @@ class Store:
         seen = self.read_appended(part)
         return frame if seen is None else frame.join(seen, list(keys), "left_anti")
 
+    def _complete(self, name: str) -> Version | None:
+        folder = Folder(self.spark, self.folder.path_of(name))
+        if not folder.has(MANIFEST):
+            return None
+        return Version(folder, **json.loads(folder.read_text(MANIFEST)))
+
     def _holding(self, part: str) -> list[Version]:
         """The versions that together have each row of an appended part once, newest first."""
         found = []
