@@ -1,8 +1,11 @@
 """Shards of near-equal bytes, through a fixed number of virtual slots.
 
-A row's slot follows from its id and never changes. Only the small map from slots to shards is
-decided from the data. Each write stores a new version of it, edited from the last, so that after
-growth or with another number of shards most rows stay in the shard that they were in.
+A row's slot follows from its id. Only the small map from slots to shards is decided from the data.
+Each write stores a new version of it, edited from the last, so that after growth or with another
+number of shards most rows stay in the shard that they were in.
+
+No map could balance a slot that one endlessly repeated id has *crowded*, so the rows of such a
+slot are dealt out over all slots instead.
 """
 
 from __future__ import annotations
@@ -14,6 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from basketry.llm.crowds import deal_out
 from basketry.sources.store import ROWS, Store, Version
 
 VIRTUAL_SLOTS = 4096
@@ -23,6 +27,9 @@ SLOT_MAP = "slot_map"
 # What a row takes besides its text.
 ID_BYTES = 8
 
+# A slot is crowded with this many rows over twice the mean, which distinct ids do not reach.
+_CROWD_MARGIN = 64
+
 _MAP_FIELDS = {
     "virtual_slot": "int",
     "shard": "int",
@@ -44,9 +51,12 @@ def write_shards(
 
     Rows get their ``virtual_slot``, ``shard`` and ``position`` there, gapless from 0. A row weighs
     the UTF-8 bytes of its text, none if null, plus ``ID_BYTES``, and is never split, however long.
-    One without id is placed by its text. Repeated rows are all kept, side by side. The last map is
-    left as it is while every shard is within ``tolerance`` of the mean. A slot is one task's work
-    and their number is fixed for a store, so choose it for about a gigabyte each at full size.
+    One without id is placed by its text. Repeated rows are all kept, side by side unless they crowd
+    their slot. Columns with those three names are replaced, and an empty table gets an even map.
+
+    The last map is left as it is while every shard is within ``tolerance`` of the mean. A slot is
+    one task's work and their number is fixed for a store, so choose it for about a gigabyte each
+    at full size.
     """
     if not 0 < shards <= virtual_slots <= MAX_VIRTUAL_SLOTS:
         raise ValueError(f"Expected 0 < shards <= virtual slots <= {MAX_VIRTUAL_SLOTS}.")
@@ -55,11 +65,12 @@ def write_shards(
     slot = F.pmod(key, F.lit(virtual_slots)).cast("int")
     slotted = docs.drop("shard", "position").withColumn("virtual_slot", slot)
 
-    rows, weights = [0] * virtual_slots, [0] * virtual_slots
-    size = F.zeroifnull(F.octet_length("text")) + ID_BYTES
-    totals = slotted.groupBy("virtual_slot").agg(F.count("*"), F.sum(size))
-    for at, count, weight in totals.collect():
-        rows[at], weights[at] = count, weight
+    rows, weights = _slot_totals(slotted, virtual_slots)
+    most = 2 * sum(rows) / virtual_slots + _CROWD_MARGIN
+    if crowded := [at for at, count in enumerate(rows) if count > most]:
+        in_crowd = F.col("virtual_slot").isin(crowded)
+        slotted = deal_out(slotted, in_crowd, "virtual_slot", virtual_slots)
+        rows, weights = _slot_totals(slotted, virtual_slots)
 
     entries, filled = [], [0] * shards
     for at, shard in enumerate(rebalance(weights, before, shards, tolerance)):
@@ -109,6 +120,16 @@ def rebalance(
     return [slot % shards if shard is None else shard for slot, shard in enumerate(owners)]
 
 
+def _slot_totals(slotted: DataFrame, virtual_slots: int) -> tuple[list[int], list[int]]:
+    """The rows and the bytes of each slot."""
+    rows, weights = [0] * virtual_slots, [0] * virtual_slots
+    size = F.zeroifnull(F.octet_length("text")) + ID_BYTES
+    totals = slotted.groupBy("virtual_slot").agg(F.count("*"), F.sum(size))
+    for at, count, weight in totals.collect():
+        rows[at], weights[at] = count, weight
+    return rows, weights
+
+
 def _stored_owners(store: Store, virtual_slots: int) -> list[int | None]:
     last = store.latest()
     if last is None:
