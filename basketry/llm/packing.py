@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from basketry.llm.crowds import deal_out
 from basketry.llm.words import readable, utf8_bytes, word_starts
 from basketry.operators.skew import hot_keys
 
@@ -107,13 +108,14 @@ def pack_sequences(
     count, total = rows.agg(F.count("*"), F.sum(size + _ROW_BYTES)).first()
     lots = math.ceil((total or 1) / lot_bytes)
 
-    # A row that is repeated enough to fill a lot is spread over one lot per input partition.
-    is_hot = F.col("key").isin(hot_keys(rows, "key", max(count // lots, 1000)))
-    lot = F.pmod(F.xxhash64("key", F.when(is_hot, F.spark_partition_id())), F.lit(lots))
+    rows = rows.withColumn("lot", F.pmod(F.xxhash64("key"), F.lit(lots)))
+    # A row that is repeated enough to fill a lot is spread over all of them.
+    if lots > 1 and (hot := hot_keys(rows, "key", max(count // lots, 1000))):
+        rows = deal_out(rows, F.col("key").isin(hot), "lot", lots)
     # With one lot, a task has read all its input before it writes, and tasks are of equal size.
     tasks = min(lots, _MAX_TASKS)
     return (
-        rows.withColumns({"lot": lot, "task": (lot % tasks).cast("int")})
+        rows.withColumn("task", (F.col("lot") % tasks).cast("int"))
         .repartitionById(tasks, "task")
         .groupBy("task", "lot")
         .applyInArrow(

@@ -79,9 +79,10 @@ def test_token_ids_are_packed_like_words(spark):
 
 def test_a_row_that_is_repeated_very_often_is_kept_and_spread_over_lots(spark):
     docs = frame_of(spark, [(1, "same three words")] * 6000, "doc_id bigint, text string")
-    packed = rows(pack_sequences(docs, lot_bytes=20_000))
+    packed = rows(pack_sequences(docs.coalesce(1), lot_bytes=200_000))
     assert Counter(piece for row in packed for piece in row["pieces"]) == {"same three words": 6000}
-    assert len({row["sequence_id"] >> 32 for row in packed}) > 1
+    per_lot = Counter(row["sequence_id"] >> 32 for row in packed for _ in row["pieces"])
+    assert len(per_lot) == 9 and set(per_lot.values()) == {666, 667}
 
 
 @pytest.mark.parametrize("texts", [[], [None, "", " "]])
