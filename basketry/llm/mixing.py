@@ -3,7 +3,8 @@
 Documents are summed by their *pattern* of membership, and a min-cost flow decides how many tokens
 each pattern gives to each of its sources. A pattern's documents are then laid in a seeded order,
 epoch after epoch, and its sources take consecutive stretches of them. So no document is repeated
-before all of its pattern have been taken. Only sizes are shuffled, never texts.
+before all of its pattern have been taken. Only sizes are shuffled, and the distinct rows of an id
+that is repeated too often to be drawn as one document.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from pyspark.sql.types import ArrayType
 from basketry.frames import small_frame
 from basketry.functions.lots import SEED, lot, lot_bucket
 from basketry.llm.columns import unused_name
+from basketry.llm.crowds import deal_out
 from basketry.llm.source_flow import Pattern, Source, capped_targets, route, source_order
 from basketry.operators.ranking import with_positions
 from basketry.session import materialize
@@ -29,6 +31,10 @@ MAX_EPOCHS = 3
 # The flow is solved in one place, and its stretches are sent to every task.
 MAX_MEMBERSHIPS = 200_000
 
+# An id is drawn in parts if it has more rows than one part of the table would, by this margin.
+_CROWD_PARTS = 4096
+_CROWD_MARGIN = 64
+
 _SOURCE_REPORT = "source string, source_size bigint, target double, routed bigint"
 
 Weights = Mapping[Source, float] | Callable[[list[Source]], Mapping[Source, float]]
@@ -72,8 +78,9 @@ def mix_sources(
     ``source`` is a name or an array of names; null, or none, is a source of its own. The sources
     share ``budget_share`` of all sizes by ``weights``, but none gets more than ``max_epochs`` times
     its own size and no document is taken more often. A source misses what is routed to it by at
-    most one document per pattern, however long. A row of null or no size is never taken, and rows
-    with the same ``doc_id`` and sources, null or repeated, are taken together.
+    most one document per pattern, however long. A row of null or no size is never taken. Rows with
+    the same ``doc_id`` and sources, null or repeated, count as one document; if they are over 64
+    more than a 4,096th of the table, they count as up to 4,096, so that the target is still met.
 
     Args:
         docs: rows with ``doc_id`` and ``source``.
@@ -84,10 +91,13 @@ def mix_sources(
         seed: decides which documents are taken once more than the others.
         name: the column to add.
     """
-    spark, pattern, ticket = docs.sparkSession, _pattern(docs), lot(["doc_id"], "mix", seed)
-    sized = docs.select(pattern.alias("pattern"), ticket.alias("ticket"), size.alias("tokens"))
-    tokens = F.sum(F.greatest("tokens", F.lit(0))).alias("tokens")
-    tickets = materialize(sized.groupBy("pattern", "ticket").agg(tokens))
+    spark, pattern, part = docs.sparkSession, _pattern(docs), unused_name(docs, "crowd_part")
+    docs = docs.withColumn(part, F.lit(None).cast("int"))
+    ticket = lot(["doc_id", part], "mix", seed)
+    tickets = _tickets(docs, ticket, size)
+    if crowded := _crowded_tickets(tickets):
+        docs = deal_out(docs, ticket.isin(crowded), part, _CROWD_PARTS)
+        tickets = _tickets(docs, ticket, size)
     names, sizes = _pattern_sizes(tickets)
 
     totals = dict.fromkeys(sorted({each for key in sizes for each in key}, key=source_order), 0)
@@ -113,7 +123,7 @@ def mix_sources(
     joined = docs.join(F.broadcast(ranges), pattern == F.col(f"{plan}.pattern"), "left")
     covering = F.filter(f"{plan}.ranges", lambda each: ticket.between(each["first"], each["last"]))
     drawn_for = F.coalesce(F.when(size > 0, covering["source"]), F.array())
-    draws = joined.withColumn(name, drawn_for).drop(plan)
+    draws = joined.withColumn(name, drawn_for).drop(plan, part)
     return Mix(small_frame(spark, report, _SOURCE_REPORT), draws, name)
 
 
@@ -125,6 +135,19 @@ def _pattern(docs: DataFrame) -> Column:
     return F.when(F.array_size(names) > 0, F.to_json(names)).otherwise("[null]")
 
 
+def _tickets(docs: DataFrame, ticket: Column, size: Column) -> DataFrame:
+    """The ``rows`` and ``tokens`` of each ``pattern`` and ``ticket``."""
+    sized = docs.select(_pattern(docs).alias("pattern"), ticket.alias("ticket"), size.alias("size"))
+    tokens = F.sum(F.greatest("size", F.lit(0))).alias("tokens")
+    return materialize(sized.groupBy("pattern", "ticket").agg(F.count("*").alias("rows"), tokens))
+
+
+def _crowded_tickets(tickets: DataFrame) -> list[float]:
+    """Those with too many rows to be drawn as one; there are fewer than ``_CROWD_PARTS``."""
+    most = tickets.agg(F.sum("rows")).scalar() / _CROWD_PARTS + _CROWD_MARGIN
+    return [row["ticket"] for row in tickets.filter(F.col("rows") > most).collect()]
+
+
 def _pattern_sizes(tickets: DataFrame) -> tuple[dict[Pattern, str], dict[Pattern, int]]:
     """Each pattern's JSON, and its tokens."""
     totals = materialize(tickets.groupBy("pattern").agg(F.sum("tokens")))

@@ -88,6 +88,21 @@ def test_awkward_rows_and_a_source_that_is_too_small(spark):
         assert row["drawn_for"] == [row["source"]] * copies
 
 
+def test_sources_that_are_one_repeated_id_or_have_none_still_meet_their_targets(spark):
+    records = [(7, "four words each time", "a")] * 900 + [(n, "a b c d", "c") for n in range(900)]
+    records += [(None, f"nameless text number {n}", "b") for n in range(900)]
+    docs = frame_of(spark, records, TEXTS)
+
+    def drawn(frame):
+        mix = mix_sources(frame, word_count("text"), {"a": 1, "b": 3, "c": 2})
+        return Counter((row["source"], row["doc_id"], row["text"]) for row in rows(mix.documents()))
+
+    taken = drawn(docs)
+    per_source = Counter(source for source, _, _ in taken.elements())
+    assert per_source == pytest.approx({"a": 450, "b": 1350, "c": 900}, abs=2)
+    assert drawn(docs.repartition(5)) == taken
+
+
 def test_an_empty_table_gives_an_empty_mix(spark):
     mix = mix_sources(frame_of(spark, [], TEXTS), word_count("text"), cycling_weights)
     assert not rows(mix.documents()) and not rows(mix.sources)
