@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import atexit
+import sys
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -19,28 +20,34 @@ from basketry.sources.files import Folder
 # One product, order or reseller can hold a large share of a table, so that shuffle pays.
 SKEW_DEFAULTS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
 
+# A Python task answers about 40 ms sooner over a Unix socket than over TCP, which adds up in the
+# iterative models. A cluster's temporary folders can be too long for a socket's path.
+_LOCAL_LINUX_DEFAULTS = {"spark.python.unix.domain.socket.enabled": "true"}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start a session for the jobs; without ``master``, the launcher decides where it runs."""
+    is_local_linux = _is_local(master or "") and sys.platform == "linux"
     builder = (
         SparkSession.builder.appName("basketry")
         .config("spark.ui.enabled", "false")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config(map=_LOCAL_LINUX_DEFAULTS if is_local_linux else {})
         .config(map=dict(settings or {}))
     )
     spark = (builder.master(master) if master else builder).getOrCreate()
-    if _is_single_machine(spark):
+    if _is_local(spark.sparkContext.master):
         cores = spark.sparkContext.defaultParallelism
         apply_defaults(spark, {"spark.sql.shuffle.partitions": str(cores)})
     return spark
 
 
-def _is_single_machine(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.partition("[")[0] == "local"
+def _is_local(master: str) -> bool:
+    return master.partition("[")[0] == "local"
 
 
 def apply_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> None:
@@ -60,7 +67,7 @@ def shared_folder(spark: SparkSession) -> str:
     current = context.getCheckpointDir()
     folder = spark.conf.get("spark.checkpoint.dir", None) or current
     if not folder:
-        if not _is_single_machine(spark):
+        if not _is_local(context.master):
             raise ValueError("Set spark.checkpoint.dir to a folder that all executors share.")
         own = TemporaryDirectory(prefix="basketry-", ignore_cleanup_errors=True)
         atexit.register(own.cleanup)
