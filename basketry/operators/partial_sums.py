@@ -7,6 +7,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Partial sums with no more cells than this, over all tasks together, are fetched without a shuffle.
+MAX_FETCHED_CELLS = 2**18
+
 
 def in_chunks(rows: np.ndarray, size: int) -> list[np.ndarray]:
     """The rows in pieces small enough for their intermediate results to stay in the CPU cache."""
@@ -21,8 +24,8 @@ def sum_over_rows(
 ) -> np.ndarray:
     """Add up ``summarise`` over all rows of a frame of doubles, given to it as small matrices.
 
-    Each task keeps one running sum and Spark adds those cell by cell, so the caller receives a
-    single array of ``shape`` however many rows and tasks there are.
+    Each task keeps one running sum of ``shape``. Those of many tasks are added cell by cell on the
+    cluster, so what is fetched is bounded however many rows and tasks there are.
     """
 
     def task_sum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -34,8 +37,9 @@ def sum_over_rows(
         cells = np.flatnonzero(total)
         yield pa.record_batch({"cell": cells, "value": total.ravel()[cells]})
 
-    partial_sums = points.mapInArrow(task_sum, "cell bigint, value double")
-    sums = partial_sums.groupBy("cell").agg(F.sum("value").alias("value")).toArrow()
-    result = np.zeros(shape)
-    result.flat[sums["cell"].to_numpy()] = sums["value"].to_numpy()
+    sums, result = points.mapInArrow(task_sum, "cell bigint, value double"), np.zeros(shape)
+    if points.rdd.getNumPartitions() * result.size > MAX_FETCHED_CELLS:
+        sums = sums.groupBy("cell").agg(F.sum("value").alias("value"))
+    fetched = sums.toArrow()
+    np.add.at(result.ravel(), fetched["cell"].to_numpy(), fetched["value"].to_numpy())
     return result

@@ -10,6 +10,7 @@ from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from basketry.frames import lookup
+from basketry.operators import partial_sums
 from basketry.operators.ranking import top_per_group
 from basketry.operators.skew import hot_keys, left_join_all, per_key, slice_counts
 from basketry.plans import exploration, purchases, recommendations, sentiment
@@ -96,6 +97,14 @@ def test_a_buyer_who_counts_as_hot_gets_the_same_picks(spark, odd, monkeypatch):
     assert_same_rows(picks, odd.sql(POPULARITY_HYBRID))
 
 
+@pytest.mark.parametrize("fetched_cells", [0, 1000], ids=["added on the cluster", "fetched"])
+def test_a_pass_gives_the_same_sum_wherever_its_parts_are_added(spark, monkeypatch, fetched_cells):
+    monkeypatch.setattr(partial_sums, "MAX_FETCHED_CELLS", fetched_cells)
+    points = spark.range(0, 100, 1, 5).selectExpr("double(id) AS x", "0d AS y", "2d AS z")
+    total = partial_sums.sum_over_rows(points, lambda some: some.sum(axis=0), (1, 3), 7)
+    assert total.tolist() == [[4950, 0, 200]]
+
+
 def test_a_group_is_cut_to_its_top_rows_before_the_shuffle(spark):
     plan = physical_plan(top_per_group(skewed(spark, "value", 300), ["key"], ["value"], 5))
     assert "WindowGroupLimit" in plan.split("Exchange")[-1]
