@@ -18,7 +18,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -96,16 +96,24 @@ def best_matches(
         "query", "depth", "trip.vector", "trip.floor", F.explode("trip.further").alias("cell")
     )
     away = _score_in_tiles(visits, products, excluded, search).filter(F.size("matches") > 0)
+    complete = at_home.filter(~F.col("is_partial")).select("query", "matches")
+    return _merged(stack([at_home.filter("is_partial"), away])).union(complete)
 
-    # Each tile adds at most one list of ``depth``, and away from home only if it beats the floor.
-    merged = F.sort_array(F.flatten(F.collect_list("matches")))
-    kept = F.slice("merged", 1, F.least("depth", F.size("merged")).cast("int"))
+
+def _merged(lists: DataFrame) -> DataFrame:
+    """Per ``query``, the best ``depth`` of the ``matches`` from all its tiles, in one shuffle.
+
+    They are cut in a sort, which can spill, so no row ever holds more than the list asked for.
+    """
+    place = F.row_number().over(Window.partitionBy("query").orderBy(F.asc_nulls_last("match")))
     return (
-        stack([at_home.filter("is_partial"), away])
-        .groupBy("query", "depth")
-        .agg(merged.alias("merged"))
-        .select("query", kept.alias("matches"))
-        .union(at_home.filter(~F.col("is_partial")).select("query", "matches"))
+        lists.select("query", "depth", "matches")
+        .repartition("query")
+        .select("query", "depth", F.explode_outer("matches").alias("match"))
+        .withColumn("place", place)
+        .filter(F.col("place") <= F.col("depth"))
+        .groupBy("query")
+        .agg(F.sort_array(F.collect_list("match")).alias("matches"))
     )
 
 
