@@ -13,7 +13,7 @@ from basketry.operators.catalogue import with_category
 from basketry.operators.collaborative import best_unbought, of_kind
 from basketry.operators.purchases import CUSTOMER, PAIR, PRODUCT
 from basketry.operators.ranking import top_per_group
-from basketry.operators.similarity import nearest_products
+from basketry.operators.similarity import ProductIndex, nearest_products
 from basketry.operators.skew import ROWS_PER_SLICE, hot_keys, per_key
 from basketry.operators.vector_search import Search
 from basketry.session import materialize
@@ -94,6 +94,7 @@ class Recommender:
         neighbour_depth: longer lists than this have their neighbours searched on demand.
         decimals: if set, blended scores are rounded to this many before they are ranked.
         search: how the search for collaborative candidates divides its work.
+        index: the catalogue as prepared for searches on demand, which otherwise index it anew.
     """
 
     interactions: DataFrame
@@ -103,6 +104,7 @@ class Recommender:
     neighbour_depth: int
     decimals: int | None = None
     search: Search = Search()
+    index: ProductIndex | None = None
 
     def for_everyone(self, top_n: int = TOP_N) -> DataFrame:
         """The ``top_n`` best products of every person with a purchase."""
@@ -140,6 +142,8 @@ class Recommender:
         """Neighbours that cover each ``product_id`` to its ``depth``; the stored ones if enough."""
         if longest <= self.neighbour_depth:
             return self.neighbours
+        if self.index is not None:
+            return self.index.nearest(longest, wanted)
         return nearest_products(self.product_vectors, longest, wanted)
 
     def _proposals(self, customers: DataFrame, bought: DataFrame) -> DataFrame:

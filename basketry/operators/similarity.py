@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from basketry.functions.lots import lot
 from basketry.operators.catalogue import VECTOR_COLUMNS
-from basketry.operators.ranking import top_per_group
+from basketry.operators.ranking import top_per_group, with_positions
 from basketry.operators.vector_search import (
     MAX_CELLS,
     Search,
@@ -66,6 +66,19 @@ class Boxes:
             inside[2 * node], inside[2 * node + 1] = points[~above], points[above]
         return boxes
 
+    @classmethod
+    def from_dict(cls, saved: dict) -> Boxes:
+        """The inverse of ``to_dict``."""
+        return cls(np.int8(saved["axes"]), np.float64(saved["cuts"]))
+
+    def to_dict(self) -> dict:
+        """The boxes as plain values that JSON can hold."""
+        return {"axes": self.axes.tolist(), "cuts": self.cuts.tolist()}
+
+    def place(self, products: DataFrame) -> DataFrame:
+        """Add the ``cell`` in which each product's ``vector`` lies."""
+        return products.withColumn("cell", self.within(F.col("vector"), F.lit(0.0))[0])
+
     def within(self, vector: Column, radius: Column) -> Column:
         """The boxes closer to the vector than ``radius``, and always the one it lies in."""
         if len(self.cuts) == 1:
@@ -107,6 +120,66 @@ def _directions(vectors: DataFrame) -> DataFrame:
     )
 
 
+@dataclass(frozen=True)
+class ProductIndex:
+    """A catalogue sorted into boxes. A search moves only the products of the boxes that it visits.
+
+    Attributes:
+        boxes: how space is cut.
+        members: the ``query`` key of every ``product_id``.
+        candidates: the products that can be found, with ``query``, ``vector``, ``cell`` and their
+            ``rank`` by id among identical ones.
+    """
+
+    boxes: Boxes
+    members: DataFrame
+    candidates: DataFrame
+
+    @classmethod
+    def build(cls, vectors: DataFrame, search: Search = SEARCH) -> ProductIndex:
+        """An index for any depth; its ``candidates`` are all products, and are worth storing.
+
+        Identical products are ranked in ranges, so that a large group does not meet in one task.
+        """
+        catalogue = _directions(vectors)
+        in_ranges = catalogue.repartitionByRange("query", "product_id")
+        in_ranges = materialize(in_ranges.withColumn("range", F.spark_partition_id()))
+        ranked = with_positions(in_ranges, F.col("range"), ["product_id"], ["query"])
+        ranked = ranked.select(*catalogue.columns, (F.col("position") + 1).alias("rank"))
+        boxes = Boxes.fit(in_ranges, search.cell_size)
+        return cls(boxes, in_ranges, boxes.place(ranked))
+
+    def nearest(
+        self,
+        depth: int,
+        wanted: DataFrame | None = None,
+        reach: float = 1.0,
+        search: Search = SEARCH,
+    ) -> DataFrame:
+        """The ``nearest_products`` in this index."""
+        members = self.members.select("product_id", "query")
+        served = members.withColumn("depth", F.lit(depth))
+
+        # Ties go to the smaller id, so of identical products only the first few can be chosen.
+        # Everything is taken one deeper, because a product finds itself among its matches.
+        eligible = self.candidates.filter(F.col("rank") <= depth + 1)
+        queries = eligible.filter(F.col("rank") == 1).withColumn("depth", F.lit(depth + 1))
+        if wanted is not None:
+            served, deepest = members.join(wanted, "product_id"), F.max("depth").cast("bigint")
+            depths = served.groupBy("query").agg((deepest + 1).alias("depth"))
+            queries = queries.drop("depth").join(depths, "query")
+
+        def boxes_in_reach(vector: Column, floor: Column) -> Column:
+            lowest_cosine = floor - 10.0**-search.decimals
+            return self.boxes.within(vector, F.sqrt(2 - 2 * lowest_cosine) * reach)
+
+        lists = best_matches(queries, eligible, boxes_in_reach, search)
+        others = F.filter("matches", lambda match: match["product_id"] != F.col("product_id"))
+        neighbours = F.filter(others, lambda _, at: at < F.col("depth")).alias("matches")
+        own_lists = served.join(lists, "query").select("product_id", neighbours)
+        return ranked_matches(own_lists, "product_id", "similar_product_id", "similarity")
+
+
 def nearest_products(
     vectors: DataFrame,
     depth: int,
@@ -124,26 +197,7 @@ def nearest_products(
         search: the size of the boxes and tiles, and the decimals of a similarity.
     """
     catalogue = _directions(vectors)
-    served = catalogue.withColumn("depth", F.lit(depth))
-    if wanted is not None:
-        served = catalogue.join(wanted, "product_id")
-
-    # Ties go to the smaller id, so of identical products only the first few can ever be chosen.
-    # Everything is taken one deeper, because a product finds itself among its matches.
-    eligible = top_per_group(catalogue, ["query"], ["product_id"], depth + 1)
     boxes = Boxes.fit(catalogue, search.cell_size)
-    boxed = materialize(eligible.withColumn("cell", boxes.within(F.col("vector"), F.lit(0.0))[0]))
-    queries = boxed.filter(F.col("rank") == 1).withColumn("depth", F.lit(depth + 1))
-    if wanted is not None:
-        depths = served.groupBy("query").agg((F.max("depth").cast("bigint") + 1).alias("depth"))
-        queries = queries.drop("depth").join(depths, "query")
-
-    def boxes_in_reach(vector: Column, floor: Column) -> Column:
-        lowest_cosine = floor - 10.0**-search.decimals
-        return boxes.within(vector, F.sqrt(2 - 2 * lowest_cosine) * reach)
-
-    lists = best_matches(queries, boxed, boxes_in_reach, search)
-    others = F.filter("matches", lambda match: match["product_id"] != F.col("product_id"))
-    neighbours = F.filter(others, lambda _, at: at < F.col("depth")).alias("matches")
-    own_lists = served.join(lists, "query").select("product_id", neighbours)
-    return ranked_matches(own_lists, "product_id", "similar_product_id", "similarity")
+    eligible = top_per_group(catalogue, ["query"], ["product_id"], depth + 1)
+    index = ProductIndex(boxes, catalogue, materialize(boxes.place(eligible)))
+    return index.nearest(depth, wanted, reach, search)

@@ -17,7 +17,7 @@ from basketry.operators.evaluation import LIST_LENGTH
 from basketry.operators.factorisation import AlsSettings, train_factors
 from basketry.operators.purchases import CUSTOMER, PRODUCT, hold_out_last_orders
 from basketry.operators.recommender import TOP_N, Recommender
-from basketry.operators.similarity import nearest_products
+from basketry.operators.similarity import Boxes, ProductIndex, nearest_products
 from basketry.operators.vector_search import Search
 from basketry.plans.catalogue import vectors_in
 from basketry.plans.purchases import matrix_in
@@ -49,10 +49,20 @@ def _write_factors(shop: Marketplace, version: Version, settings: AlsSettings) -
     version.notes["settings"] = asdict(settings)
 
 
+def _saved_index(bundle: Version) -> ProductIndex | None:
+    if "product_index" not in bundle.schemas:
+        return None
+    products = bundle.read("product_index")
+    return ProductIndex(Boxes.from_dict(bundle.notes["boxes"]), products, products)
+
+
 def _write_bundle(shop: Marketplace, version: Version, settings: AlsSettings) -> None:
     def content_side() -> None:
         vectors = version.write(vectors_in(shop), "product_vectors")
-        version.write(nearest_products(vectors, STORED_NEIGHBOURS), "neighbours")
+        index = ProductIndex.build(vectors)
+        version.write(index.candidates, "product_index")
+        version.notes["boxes"] = index.boxes.to_dict()
+        version.write(_saved_index(version).nearest(STORED_NEIGHBOURS), "neighbours")
 
     concurrently(shop.spark, partial(_write_factors, shop, version, settings), content_side)
     version.notes["neighbour_depth"] = STORED_NEIGHBOURS
@@ -66,14 +76,14 @@ def collaborative_model(shop: Marketplace, version: Version) -> None:
 
 @stage("recommender")
 def recommender_bundle(shop: Marketplace, version: Version) -> None:
-    """All that serving needs: purchase counts, factors with their ids, vectors and neighbours."""
+    """All that serving needs: purchase counts, factors, vectors, their index and neighbours."""
     _write_bundle(shop, version, AlsSettings())
 
 
 def saved_recommender(bundle: Version) -> Recommender:
     """The recommender in a stored bundle; it reads no source table."""
-    parts = {part: bundle.read(part) for part in bundle.schemas}
-    return Recommender(**parts, neighbour_depth=bundle.notes["neighbour_depth"])
+    tables = map(bundle.read, ("interactions", "factors", "product_vectors", "neighbours"))
+    return Recommender(*tables, bundle.notes["neighbour_depth"], index=_saved_index(bundle))
 
 
 @stage("recommendations", needs=(recommender_bundle,))

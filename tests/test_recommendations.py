@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from basketry.operators.collaborative import APPROXIMATE, best_unbought, of_kind
 from basketry.operators.factorisation import AlsSettings
 from basketry.operators.serving import SEGMENT_METRICS, answer_segments
+from basketry.operators.similarity import Boxes
 from basketry.operators.vector_search import Search
 from basketry.plans import flows, recommendations, serving
 from basketry.plans.purchases_sql import HOLDOUT_LAST_ORDER, PURCHASED_CATEGORIES, TOP_BUYERS
@@ -150,7 +151,10 @@ def test_each_request_gets_a_list_of_its_own_length(spark, market, keeper, custo
 
 
 @pytest.mark.parametrize("top_n", [0, 5, 30])
-def test_similar_products_are_served_from_the_bundle_alone(spark, market, keeper, tmp_path, top_n):
+def test_similar_products_are_served_from_the_bundle_alone(
+    spark, market, keeper, tmp_path, monkeypatch, top_n
+):
+    monkeypatch.setattr(Boxes, "fit", lambda *_: pytest.fail("serving must not index"))
     asked = [*sorted(keeper.category)[:20] * 2, "no such product", None]
     answers = rows(serving.serve_similar_products(spark, tmp_path, market.output, asked, top_n))
     assert len(answers) == len(set(asked))

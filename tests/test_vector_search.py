@@ -1,5 +1,6 @@
 """The pruned searches, with cells and tiles so small that every path is taken."""
 
+import json
 from dataclasses import replace
 
 import numpy as np
@@ -12,6 +13,7 @@ from basketry.operators.cones import HOME, in_cones
 from basketry.operators.vector_search import Search
 from basketry.plans import catalogue
 from basketry.plans.catalogue_sql import SIMILAR_PRODUCTS
+from basketry.session import materialize
 from basketry.sources.schemas import PERSON
 from tests.support import assert_same_rows, grouped, rows
 
@@ -66,6 +68,19 @@ def test_chosen_products_are_served_to_their_own_depth(spark, products, cosines)
     assert_same_rows(found, neighbours(cosines, depths))
 
 
+def test_one_index_with_saved_boxes_serves_any_depth(spark, products, cosines):
+    built = similarity.ProductIndex.build(products, SMALL_BOXES)
+    boxes = similarity.Boxes.from_dict(json.loads(json.dumps(built.boxes.to_dict())))
+    stored = materialize(built.candidates)
+    index = similarity.ProductIndex(boxes, stored, stored)
+    shallow = index.nearest(3, search=SMALL_BOXES)
+    assert_same_rows(shallow, neighbours(cosines, dict.fromkeys(range(900), 3)))
+    depths = {0: 40, 3: 350, 50: 5000}
+    wanted = [(f"p{n:03}", depth) for n, depth in depths.items()]
+    wanted = spark.createDataFrame(wanted, "product_id string, depth int")
+    assert_same_rows(index.nearest(5000, wanted, search=SMALL_BOXES), neighbours(cosines, depths))
+
+
 def test_the_narrower_search_finds_nine_in_ten_with_true_similarities(products, cosines):
     reach = similarity.APPROXIMATE_REACH
     found = rows(similarity.nearest_products(products, 5, reach=reach, search=SMALL_BOXES))
