@@ -82,7 +82,8 @@ def document_secrets(spark: SparkSession, source: str) -> DataFrame:
         return F.array_size(of_kind).cast("bigint").alias(f"n_{kind}")
 
     known = F.filter("secrets", lambda each: each["kind"] != secret_scan.RANDOM)
-    return secret_scan.find_secrets(read_table(spark, source, "documents")).select(
+    docs = read_table(spark, source, "documents")
+    return secret_scan.find_secrets(docs, whole_matches=True).select(
         "doc_id",
         *map(count, secret_scan.PATTERNS),
         F.sha2(listed(known), 256).alias("base_sha256"),

@@ -33,18 +33,23 @@ class Pattern:
     group: int = 0
     hint: str | None = None
 
-    def find(self, text: Column) -> Column:
-        """``start``, ``end`` and ``value`` of the secret in each leftmost non-overlapping match."""
+    def find(self, text: Column, whole_matches: bool = False) -> Column:
+        """``start``, ``end`` and ``value`` of the secret in each leftmost non-overlapping match.
+
+        With ``whole_matches``, ``start`` is that of the match and not of the secret in it.
+        """
+
+        def secret_in(match: Column, end: Column) -> Column:
+            def placed(value: Column) -> Column:
+                start = end - F.length(match if whole_matches else value)
+                return span(start, end).withField("value", value)
+
+            return bind(F.regexp_extract(match, self.regex, self.group), placed)
 
         def located(matches: Column) -> Column:
             gaps = F.slice(F.split(text, self.regex), 1, F.array_size(matches))
             steps = F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match))
-            values = F.transform(matches, lambda x: F.regexp_extract(x, self.regex, self.group))
-            found = F.zip_with(
-                values,
-                running_sums(steps),
-                lambda value, end: span(end - F.length(value), end).withField("value", value),
-            )
+            found = F.zip_with(matches, running_sums(steps), secret_in)
             long_enough = F.filter(found, lambda each: F.length(each["value"]) >= self.min_length)
             return F.when(F.array_size(matches) > 0, long_enough).otherwise(F.array())
 
@@ -112,7 +117,7 @@ class Scanner:
             )
         )
 
-    def spans(self, text: Column | str) -> Column:
+    def spans(self, text: Column | str, whole_matches: bool = False) -> Column:
         """``kind``, ``start`` and ``end`` of all secrets, by start; kinds may overlap."""
         text = F.coalesce(text, F.lit(""))
         cutoffs = F.map_from_arrays(
@@ -135,7 +140,7 @@ class Scanner:
                 ),
             )
 
-        found = {kind: pattern.find(text) for kind, pattern in PATTERNS.items()}
+        found = {kind: pattern.find(text, whole_matches) for kind, pattern in PATTERNS.items()}
         found[RANDOM] = F.filter(
             _CANDIDATE.find(text), lambda each: bind(_test(each["value"]), looks_random)
         )
@@ -161,13 +166,16 @@ def _test(run: Column) -> Column:
     return F.when(classes > 1, bind(randomness.encoding(run), result))
 
 
-def find_secrets(docs: DataFrame, rate: float = FALSE_DISCOVERY_RATE) -> DataFrame:
+def find_secrets(
+    docs: DataFrame, rate: float = FALSE_DISCOVERY_RATE, whole_matches: bool = False
+) -> DataFrame:
     """Add ``secrets``: the spans of all ``PATTERNS``, and those of kind 'random' that tests add.
 
     A text of any length is read whole, and a null or empty one has none. Repeated rows each get
-    their spans and each count in the calibration.
+    their spans and each count in the calibration. An assignment's span is its value, or with
+    ``whole_matches`` everything from its keyword to the end of its value.
     """
-    return docs.withColumn("secrets", Scanner.calibrate(docs, rate).spans("text"))
+    return docs.withColumn("secrets", Scanner.calibrate(docs, rate).spans("text", whole_matches))
 
 
 def redact_secrets(
