@@ -15,7 +15,7 @@ Spark ML's ALS suits a marketplace badly in two ways, which are handled here:
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,14 +27,17 @@ from pyspark.sql import functions as F
 from basketry.frames import stack
 from basketry.functions.lots import SEED, many_lots
 from basketry.operators.purchases import CUSTOMER, PRODUCT, matrix_margins
-from basketry.session import materialize, staged_by
+from basketry.session import materialize, relay, release_shuffles, staged_by
 from basketry.sources.schemas import PERSON
 
 _MAX_HEAVY_IDS = 2**18
-_ITERATIONS_PER_CHECKPOINT = 4
 _PAIRS_AT_ONCE = 4096
 _START_RANGE = 0.035
 
+# Shuffle files are freed at each checkpoint. One follows when this many blocks of each kind have
+# been solved, which in a large model is after every iteration.
+_BLOCKS_PER_CHECKPOINT = 16
+
 # The factors of a customer who shares no product with anyone fade with every iteration. They are
 # held at this length, so that single precision keeps their direction and can still rank products.
 _SHORTEST = 1e-15
@@ -95,12 +98,27 @@ def train_factors(matrix: DataFrame, settings: AlsSettings = AlsSettings()) -> D
     links = _links(matrix, blocks, min(settings.heavy_per_block * blocks, settings.pairs_per_block))
     links = links.withColumn("hash", F.xxhash64(F.lit(f"factors:{settings.seed}"), "id"))
     by_block = links.repartitionById(blocks, "block").groupBy("block", "kind")
-    with staged_by(by_block.applyInArrow(_lay_out, _LAYOUT), "kind") as layouts:
-        return materialize(_alternate(layouts, blocks, settings))
+    with (
+        staged_by(by_block.applyInArrow(_lay_out, _LAYOUT), "kind") as layouts,
+        relay(matrix.sparkSession) as from_customers,
+        relay(matrix.sparkSession) as from_products,
+    ):
+        relays = {CUSTOMER: from_customers, PRODUCT: from_products}
+        last_iteration = _alternate(layouts, blocks, settings, relays)
+        factors = materialize(last_iteration)
+        release_shuffles(last_iteration)
+    return factors
 
 
-def _alternate(layouts: DataFrame, blocks: int, settings: AlsSettings) -> DataFrame:
+def _alternate(
+    layouts: DataFrame,
+    blocks: int,
+    settings: AlsSettings,
+    relays: Mapping[str, Callable[[DataFrame], DataFrame]],
+) -> DataFrame:
+    """The factors after all iterations; ``relays`` keep the latest messages from each kind."""
     indexes = layouts.drop("ids", "purchases", "hashes")
+    is_direct = blocks <= settings.direct_blocks
 
     def in_blocks(rows: DataFrame) -> GroupedData:
         return rows.repartitionById(blocks, "block").groupBy("block")
@@ -118,28 +136,28 @@ def _alternate(layouts: DataFrame, blocks: int, settings: AlsSettings) -> DataFr
         solved = _solve(layout, inbox, settings) if len(layout) else np.empty((0, settings.factors))
         return _factor_rows(layout, solved)
 
-    def delivered(messages: DataFrame) -> DataFrame:
-        if blocks <= settings.direct_blocks:
+    def delivered(kind: str, messages: DataFrame) -> DataFrame:
+        if is_direct:
             return messages
-        messages = materialize(messages)
+        messages = relays[kind](messages)
         for_all = F.col("block") == _EVERY_BLOCK
         gram = _shared_gram(messages.filter(for_all), blocks, settings.factors)
         return _with_combined_sums(messages.filter(~for_all), settings.factors).unionByName(gram)
 
     def answers_of(kind: str, inbox: DataFrame) -> DataFrame:
         own = in_blocks(indexes.filter(F.col("kind") == kind))
-        return delivered(own.cogroup(in_blocks(inbox)).applyInArrow(update, _MESSAGE))
+        return delivered(kind, own.cogroup(in_blocks(inbox)).applyInArrow(update, _MESSAGE))
 
     def factors_of(kind: str, inbox: DataFrame) -> DataFrame:
         own = in_blocks(layouts.filter(F.col("kind") == kind))
         return own.cogroup(in_blocks(inbox)).applyInArrow(finish, _FACTORS)
 
     products = layouts.filter(F.col("kind") == PRODUCT).drop("ids", "purchases")
-    to_customers = delivered(in_blocks(products).applyInArrow(start, _MESSAGE))
+    to_customers = delivered(PRODUCT, in_blocks(products).applyInArrow(start, _MESSAGE))
     for remaining in reversed(range(settings.iterations - 1)):
         to_customers = answers_of(PRODUCT, answers_of(CUSTOMER, to_customers))
-        if remaining % _ITERATIONS_PER_CHECKPOINT == 0:
-            to_customers = materialize(to_customers)
+        if is_direct and remaining % math.ceil(_BLOCKS_PER_CHECKPOINT / blocks) == 0:
+            to_customers = relays[PRODUCT](to_customers)
     to_products = answers_of(CUSTOMER, to_customers)
     return factors_of(CUSTOMER, to_customers).union(factors_of(PRODUCT, to_products))
 

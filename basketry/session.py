@@ -7,7 +7,7 @@ import sys
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from tempfile import TemporaryDirectory
 from typing import Any
 
@@ -88,6 +88,35 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def release_shuffles(frame: DataFrame) -> None:
+    """Have Spark free the shuffle files behind a frame that was materialized and is done with.
+
+    Left alone, they stay until the driver happens to collect its garbage.
+    """
+    lineage = frame.rdd
+    # Spark follows only the dependencies that it has looked at, and describing them looks at all.
+    lineage.toDebugString()
+    lineage.cleanShuffleDependencies(blocking=True)
+
+
+@contextmanager
+def relay(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A ``materialize`` for loops, whose use of disk does not grow with the number of turns.
+
+    Each result can be read until the next one is complete, and the last until the block ends.
+    """
+    folder = Folder(spark, shared_folder(spark))
+
+    def hand_over(frame: DataFrame) -> DataFrame:
+        with latest.pop_all():
+            saved = latest.enter_context(folder.temporary_checkpoint(frame))
+        release_shuffles(frame)
+        return saved
+
+    with ExitStack() as latest:
+        yield hand_over
+
+
 @contextmanager
 def staged_by(frame: DataFrame, column: str) -> Iterator[DataFrame]:
     """Like ``materialize``, but a filter on ``column`` reads only the matching files.

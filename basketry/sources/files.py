@@ -6,7 +6,7 @@ import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -46,6 +46,16 @@ class Folder:
         finally:
             self._fs.delete(self._entry(name), True)
 
+    @contextmanager
+    def temporary_checkpoint(self, frame: DataFrame) -> Iterator[DataFrame]:
+        """A new checkpoint on this file system; the files written for it are removed afterwards."""
+        saved = frame.checkpoint()
+        written = saved._jdf.logicalPlan().rdd().getCheckpointFile().get()
+        try:
+            yield saved
+        finally:
+            self._fs.delete(self._hadoop_path(written), True)
+
     def fingerprint(self, names: Iterable[str]) -> str:
         """A digest of the paths, sizes and times of those entries' files; no content is read."""
         paths = [self.path_of(name) for name in names if self.has(name)]

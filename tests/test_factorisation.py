@@ -1,6 +1,7 @@
 """Alternating least squares, against its equations solved densely."""
 
 from dataclasses import replace
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -76,6 +77,24 @@ def test_factors_do_not_depend_on_the_partitioning(spark, counts, factors):
     assert np.array_equal(np.vstack(again), np.vstack(factors))
 
 
+@pytest.mark.parametrize("direct_blocks", [0, 100])
+def test_more_iterations_leave_no_more_files_on_disk(spark, counts, direct_blocks):
+    disks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    folders = [*disks.localDirsString(), spark.conf.get("spark.checkpoint.dir")]
+
+    def on_disk(pattern):
+        return {path.name for folder in folders for path in Path(folder).rglob(pattern)}
+
+    def shuffles():
+        return {name.split("_")[1] for name in on_disk("shuffle_*.data")}
+
+    earlier_checkpoints, earlier_shuffles = on_disk("rdd-*"), shuffles()
+    trained(spark, counts, replace(SETTINGS, iterations=4, direct_blocks=direct_blocks))
+    # What stays is the heavy ids, the factors, and the shuffles that laid out the blocks.
+    assert len(on_disk("rdd-*") - earlier_checkpoints) <= 2
+    assert len(shuffles() - earlier_shuffles) <= 8
+
+
 def test_no_purchases_give_no_factors(spark):
     nothing = spark.createDataFrame([], f"{PERSON} string, product_id string, purchases bigint")
     assert train_factors(nothing, SETTINGS).count() == 0
