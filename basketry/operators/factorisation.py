@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from basketry.frames import stack
 from basketry.functions.lots import SEED, many_lots
+from basketry.operators.partial_sums import in_chunks
 from basketry.operators.purchases import CUSTOMER, PRODUCT, matrix_margins
 from basketry.session import materialize, relay, release_shuffles, staged_by
 from basketry.sources.schemas import PERSON
@@ -367,19 +368,26 @@ def _solve(layout: pa.Table, inbox: pa.Table, settings: AlsSettings) -> np.ndarr
 def _messages(
     layout: pa.Table, factors: np.ndarray, blocks: int, settings: AlsSettings
 ) -> pa.Table:
-    """The vectors and sums for each block of the other kind that needs any, and the Gram matrix."""
+    """The vectors and sums for each block of the other kind that needs any, and the Gram matrix.
+
+    They are the largest thing in a task, so they are written once and given to Arrow uncopied.
+    """
 
     def by_block(block: np.ndarray, values: np.ndarray) -> pa.Array:
-        parts = np.split(values, block.searchsorted(receivers))[1:]
-        return pa.array([each.tobytes() for each in parts], pa.binary())
+        row_bytes = values.itemsize * math.prod(values.shape[1:])
+        offsets = np.append(block.searchsorted(receivers), len(values)) * row_bytes
+        buffers = [None, pa.array(offsets, pa.int32()).buffers()[1], pa.py_buffer(values.ravel())]
+        return pa.Array.from_buffers(pa.binary(), len(receivers), buffers)
 
     sent_to, sent_rows = _unpacked(layout, "sent_rows", 2).T
     summed = _unpacked(layout, "summed_pairs", 4)
     starts = np.flatnonzero(np.diff(summed[:, :2], axis=0, prepend=-1).any(axis=1))
-    sums = [
-        _equations(factors[pairs[:, 2]], settings.alpha * pairs[:, 3])
-        for pairs in np.split(summed, starts)[1:]
-    ]
+    sums = np.empty((len(starts), settings.factors, settings.factors + 1))
+    for total, pairs in zip(sums, np.split(summed, starts)[1:]):
+        total[:] = _equations(factors[pairs[:, 2]], settings.alpha * pairs[:, 3])
+    vectors = np.empty((len(sent_rows), settings.factors), np.float32)
+    for some, rows in zip(in_chunks(vectors, _PAIRS_AT_ONCE), in_chunks(sent_rows, _PAIRS_AT_ONCE)):
+        some[:] = factors[rows]
     summed_for, places = summed[starts, :2].T
     sender, gram = layout["block"][0], factors.T @ factors
     is_direct = blocks <= settings.direct_blocks
@@ -389,9 +397,9 @@ def _messages(
             "block": receivers,
             "sender": pa.repeat(sender, len(receivers)),
             "gram": pa.repeat(gram.tobytes() if is_direct else b"", len(receivers)),
-            "vectors": by_block(sent_to, np.float32(factors)[sent_rows]),
+            "vectors": by_block(sent_to, vectors),
             "places": by_block(summed_for, places),
-            "sums": by_block(summed_for, np.array(sums)),
+            "sums": by_block(summed_for, sums),
         }
     )
     if is_direct:

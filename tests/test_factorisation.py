@@ -1,9 +1,11 @@
 """Alternating least squares, against its equations solved densely."""
 
+import tracemalloc
 from dataclasses import replace
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from basketry.operators import factorisation
@@ -95,6 +97,22 @@ def test_more_iterations_leave_no_more_files_on_disk(spark, counts, direct_block
     assert len(shuffles() - earlier_shuffles) <= 8
 
 
+def test_a_task_holds_the_vectors_that_it_sends_only_once():
+    solved = np.random.default_rng(1).normal(size=(20_000, 50))
+    to_every_block = np.column_stack(np.divmod(np.arange(4 * len(solved)), len(solved)))
+    arrays = {"sent_rows": [to_every_block.tobytes()], "summed_pairs": [b""]}
+    layout = pa.table({"block": np.int32([0])} | arrays)
+    in_arrow = pa.total_allocated_bytes()
+    tracemalloc.start()
+    try:
+        messages = factorisation._messages(layout, solved, 4, AlsSettings())
+        peak = tracemalloc.get_traced_memory()[1] + pa.total_allocated_bytes() - in_arrow
+    finally:
+        tracemalloc.stop()
+    assert messages["vectors"].to_pylist() == [np.float32(solved).tobytes()] * 4
+    assert peak < 1.25 * messages.nbytes
+
+
 def test_no_purchases_give_no_factors(spark):
     nothing = spark.createDataFrame([], f"{PERSON} string, product_id string, purchases bigint")
     assert train_factors(nothing, SETTINGS).count() == 0
