@@ -9,8 +9,8 @@ import pytest
 from basketry.operators import similarity
 from basketry.operators.catalogue import VECTOR_COLUMNS
 from basketry.operators.collaborative import best_unbought
-from basketry.operators.cones import HOME, in_cones
-from basketry.operators.vector_search import Search
+from basketry.operators.cones import HOME, Cones, in_cones
+from basketry.operators.vector_search import NO_FLOOR, Search
 from basketry.plans import catalogue
 from basketry.plans.catalogue_sql import SIMILAR_PRODUCTS
 from basketry.session import materialize
@@ -122,6 +122,27 @@ def test_a_cone_bounds_its_scores_more_tightly_than_their_length_does(clustered)
     assert bounds.mean() < cones.longest.mean() / 2
 
 
+@pytest.mark.parametrize("probes", [None, 8])
+def test_cones_are_chosen_as_from_all_bounds_although_few_are_computed(probes, monkeypatch):
+    random = np.random.default_rng(9)
+    directions = random.normal(size=(3000, 8))
+    axes, tastes = np.split(directions / np.linalg.norm(directions, axis=1, keepdims=True), [2000])
+    longest, rim = random.lognormal(0, 2, 2000), random.uniform(0.5, 1, 2000)
+    cones, floors = Cones(np.arange(1, 2001), axes, longest, rim), random.lognormal(4, 2, 1000)
+    floors[:3] = NO_FLOOR, -1, 0
+    expected = []
+    for bounds, floor, promise in zip(cones.bounds(tastes), floors, tastes @ axes.T * longest):
+        in_order = np.argsort(-promise)
+        reached = cones.cells[in_order[bounds[in_order] >= floor]]
+        expected.append(sorted(reached if floor == NO_FLOOR else reached[:probes]))
+
+    # Every bound takes one square root.
+    roots, sqrt = [], np.sqrt
+    monkeypatch.setattr(np, "sqrt", lambda values: roots.append(values.size) or sqrt(values))
+    assert cones._reached(tastes, floors, probes).to_pylist() == expected
+    assert 0 < sum(roots) < len(tastes) * len(axes) / 4
+
+
 def test_probing_still_fills_the_list_of_one_who_has_bought_nearly_all(spark, clustered):
     products = clustered.withColumnRenamed("vector", "factors")
     customer = spark.createDataFrame([("c", [1.0] * 8, 5)], [PERSON, "factors", "depth"])
