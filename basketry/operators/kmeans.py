@@ -57,11 +57,19 @@ class Clustering:
         return self.inertia - self.sizes @ self.shifts() ** 2
 
 
+def row_terms(rows: np.ndarray) -> np.ndarray:
+    """Each row followed by its squared length and 1."""
+    return np.column_stack([rows, np.vecdot(rows, rows), np.ones(len(rows))])
+
+
+def centre_terms(centres: np.ndarray) -> np.ndarray:
+    """A column for each centre, whose product with ``row_terms`` is the squared distance."""
+    return np.vstack([-2 * centres.T, np.ones(len(centres)), np.vecdot(centres, centres)])
+
+
 def squared_distances(rows: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """The squared Euclidean distance of each row to each centre, as one matrix product."""
-    left = np.column_stack([rows, np.vecdot(rows, rows), np.ones(len(rows))])
-    right = np.vstack([-2 * centres.T, np.ones(len(centres)), np.vecdot(centres, centres)])
-    distances = left @ right
+    distances = row_terms(rows) @ centre_terms(centres)
     return np.abs(distances, out=distances)
 
 
@@ -165,22 +173,36 @@ def _try_centres(
     return costs[::count].reshape(starts, count), successors.reshape(starts, count, count, width)
 
 
+def _closest(centres: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each row's first nearest centre and squared distance, from the transposed terms of both.
+
+    With a row in each column, every step runs along thousands of rows instead of a few centres.
+    """
+    distances = centres @ columns
+    least = np.abs(distances, out=distances).min(axis=0)
+    countdown = np.arange(len(centres), 0, -1).astype(np.min_scalar_type(len(centres)))
+    return len(centres) - ((distances == least) * countdown[:, None]).max(axis=0), least
+
+
 def _assign_all(
     coordinates: DataFrame, centre_sets: list[np.ndarray], before: Sequence[Clustering] = ()
 ) -> tuple[list[Clustering], list[float]]:
     """One pass: each set's clustering, and the rows that the means of the one before would move."""
+    terms = [centre_terms(centres).T for centres in centre_sets]
+    earlier = [(centre_terms(each.centres).T, centre_terms(each.means).T) for each in before]
 
     def summarise(rows: np.ndarray) -> np.ndarray:
+        columns = np.ascontiguousarray(row_terms(rows).T)
+        values = np.vstack([np.zeros((2, len(rows))), np.ones(len(rows)), columns[:-2]])
+        cost, moved = values[:2]
         tables = []
-        for index, centres in enumerate(centre_sets):
-            distances = squared_distances(rows, centres)
-            labels = distances.argmin(axis=1)
-            moved = np.zeros(len(rows))
-            if before:
-                moved = nearest(rows, before[index].centres) != nearest(rows, before[index].means)
-            cost = distances[np.arange(len(rows)), labels]
-            values = np.column_stack([cost, moved, np.ones(len(rows)), rows])
-            tables.append((labels == np.arange(len(centres))[:, None]) @ values)
+        for index, centres in enumerate(terms):
+            labels, cost[:] = _closest(centres, columns)
+            if earlier:
+                by_centres, by_means = (_closest(each, columns)[0] for each in earlier[index])
+                moved[:] = by_centres != by_means
+            members = labels == np.arange(len(centres), dtype=labels.dtype)[:, None]
+            tables.append(members.astype(float) @ values.T)
         return np.vstack(tables)
 
     ends = np.cumsum([len(centres) for centres in centre_sets])
