@@ -6,6 +6,7 @@ to a cell's rows is at least the distance d to their mean and at most the root o
 variance. That encloses the true figure, and cells are refined until the bounds are close enough.
 """
 
+import math
 from collections.abc import Sequence
 
 import numpy as np
@@ -14,13 +15,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketry.functions.lots import SEED, lot
-from basketry.operators.kmeans import nearest, squared_distances
+from basketry.operators.kmeans import centre_terms, nearest, row_terms
 from basketry.operators.partial_sums import in_chunks, sum_over_rows
 
 TOLERANCE = 0.02
 FIRST_CELLS = 4096
 MAX_CELLS = 2**19
 
+_DISTANCES_AT_ONCE = 2**15
+_CELLS_AT_ONCE = 256
+
 
 def mean_silhouettes(
     points: DataFrame,
@@ -60,9 +64,11 @@ def _summarise_cells(
     anchors = np.unique(_few_rows(drawn.drop(key)), axis=0)
 
     def cell_of(*columns: pa.Array) -> pa.Array:
-        chunks = in_chunks(np.column_stack([column.to_numpy() for column in columns]), 64)
-        labels = [[nearest(some, each) for each in (anchors, *centre_sets)] for some in chunks]
-        return pa.array([row.tobytes() for row in np.hstack(labels, dtype=np.int32).T])
+        rows = np.column_stack([column.to_numpy() for column in columns])
+        terms = centre_terms(anchors)
+        anchor = [np.abs(some @ terms).argmin(axis=1) for some in in_chunks(row_terms(rows), 8)]
+        labels = [np.concatenate(anchor), *(nearest(rows, each) for each in centre_sets)]
+        return pa.array([row.tobytes() for row in np.int32(labels).T])
 
     by_cell = points.withColumn(key, F.arrow_udf(cell_of, "binary")(*names)).groupBy(key)
     variance = sum(F.var_pop(name) for name in names)
@@ -73,22 +79,38 @@ def _summed_bounds(
     coordinates: DataFrame, cells: np.ndarray, centre_sets: Sequence[np.ndarray]
 ) -> np.ndarray:
     """The lower and the upper bound of the sum of all silhouettes, for each set of centres."""
-    counts, variances, means = cells[:, :1], cells[:, 1], cells[:, 2:]
     # Clusters are convex, so a cell's mean lies in the same one as its rows.
-    members = [np.eye(len(each))[nearest(means, each)] * counts for each in centre_sets]
-    sizes, all_members = [each.sum(axis=0) for each in members], np.hstack(members)
-    ends = np.cumsum([len(each) for each in centre_sets])[:-1]
+    homes = np.array([nearest(cells[:, 2:], each) for each in centre_sets])
+    sizes = [np.bincount(own, cells[:, 0], len(each)) for own, each in zip(homes, centre_sets)]
+    starts = np.cumsum([0, *map(len, centre_sets)])
+    # Cells that share their cluster in every set form a region, which is summed once for all sets.
+    regions, region_of = np.unique(homes.T + starts[:-1], axis=0, return_inverse=True)
+    members = [cells[region_of.ravel() == index] for index in range(len(regions))]
 
     def summarise(chunk: np.ndarray) -> np.ndarray:
-        squares = squared_distances(chunk, means)
-        sums = (np.hsplit(np.sqrt(x) @ all_members, ends) for x in (squares, squares + variances))
+        terms, totals = row_terms(chunk), np.zeros((starts[-1], 2, len(chunk)))
+        for clusters, own in zip(regions, members):
+            parts = in_chunks(own, _CELLS_AT_ONCE)
+            totals[clusters] += sum(_distance_bounds(terms, part) for part in parts)
+        sums = (np.hsplit(each, starts[1:-1]) for each in totals.transpose(1, 2, 0))
         bounds = []
         for centres, size, near, far in zip(centre_sets, sizes, *sums):
             labels = nearest(chunk, centres)
             bounds.append([_summed(labels, size, far, near), _summed(labels, size, near, far)])
         return np.transpose(bounds)
 
-    return sum_over_rows(coordinates, summarise, (2, len(centre_sets)), rows_at_once=32)
+    return sum_over_rows(coordinates, summarise, (2, len(centre_sets)))
+
+
+def _distance_bounds(terms: np.ndarray, cells: np.ndarray) -> np.ndarray:
+    """From ``row_terms``, each row's least and greatest summed distance to the cells' rows."""
+    counts, variances = np.ascontiguousarray(cells[:, :2].T)
+    means, bounds = centre_terms(cells[:, 2:]), []
+    for some in in_chunks(terms, math.ceil(_DISTANCES_AT_ONCE / len(cells))):
+        near = some @ means
+        far = np.abs(near, out=near) + variances
+        bounds.append([np.sqrt(squares, out=squares) @ counts for squares in (near, far)])
+    return np.hstack(bounds)
 
 
 def _summed(
