@@ -1,6 +1,6 @@
 """Which delivered version of an order, or of any other row, is current."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketry.frames import stack
@@ -12,6 +12,9 @@ ORDER_COLUMNS = SOURCE_TABLES["shop_orders"].names
 # Of two versions, the one that is larger in these columns, in this order, is the newer.
 _ORIGIN = {"exported_at": "timestamp_ntz", "source_file_id": "bigint", "record_no": "int"}
 
+# The Bloom filter of the delivered keys has at most this many words, which bounds its broadcast.
+_FILTER_WORDS = 2**19
+
 
 def starting_rows(orders: DataFrame) -> DataFrame:
     """The snapshot's orders as rows of the order table; any delivered version beats them."""
@@ -41,7 +44,28 @@ def newer_rows(stored: DataFrame, versions: DataFrame) -> DataFrame:
 
 
 def upserted(stored: DataFrame, versions: DataFrame, keys: list[str]) -> DataFrame:
-    """A whole table in which each key's newest version has replaced all its earlier rows."""
-    rows = stack([stored, versions.withColumnRenamed("file_id", "source_file_id")])
+    """A whole table in which each key's newest version has replaced all its earlier rows.
+
+    ``stored`` is a snapshot or an earlier result. Only its rows that may have a version are moved.
+    """
+    untouched, contested = _split_by_filter(stored, versions, keys)
+    rows = stack([contested, versions.withColumnRenamed("file_id", "source_file_id")])
     age = F.rank().over(Window.partitionBy(*keys).orderBy(*map(F.desc, _ORIGIN)))
-    return rows.withColumn("age", age).filter(F.col("age") == 1).drop("age")
+    return stack([untouched, rows.withColumn("age", age).filter(F.col("age") == 1).drop("age")])
+
+
+def _split_by_filter(
+    stored: DataFrame, versions: DataFrame, keys: list[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The stored rows whose key surely has no version, and the others, by a Bloom filter."""
+    hashed = F.xxhash64(*[F.col(key).cast("string") for key in keys])
+
+    def bit(shift: int) -> Column:
+        place = F.shiftright(hashed, shift).bitwiseAND(63).cast("int")
+        return F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
+
+    word, bits = F.pmod(hashed, F.lit(_FILTER_WORDS)), bit(40).bitwiseOR(bit(46)).bitwiseOR(bit(52))
+    words = versions.groupBy(word.alias("filter_word")).agg(F.bit_or(bits).alias("filter_bits"))
+    marked = stored.join(F.broadcast(words), word == F.col("filter_word"), "left")
+    passes = F.col("filter_bits").bitwiseAND(bits).eqNullSafe(bits)
+    return tuple(marked.filter(which).select(*stored.columns) for which in (~passes, passes))

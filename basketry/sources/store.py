@@ -26,6 +26,9 @@ ROWS = "rows"
 LEDGER = "files"
 MAX_LEDGER_FOLDERS = 32
 
+# Unless the session names a codec. Most bytes are hexadecimal ids, which Snappy cannot shorten.
+_CODEC = "zstd"
+
 
 @dataclass
 class Version:
@@ -44,7 +47,8 @@ class Version:
         self, frame: DataFrame, part: str = ROWS, partition_by: str | None = None
     ) -> DataFrame:
         """Write a part and return it as read back."""
-        frame.write.parquet(self.folder.path_of(part), partitionBy=partition_by)
+        codec = self.folder.spark.conf.get("spark.sql.parquet.compression.codec", _CODEC)
+        frame.write.parquet(self.folder.path_of(part), partitionBy=partition_by, compression=codec)
         self.schemas[part] = frame.schema.jsonValue()
         return self.read(part)
 
