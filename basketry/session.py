@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import atexit
 import sys
+import threading
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager
@@ -24,6 +26,10 @@ SKEW_DEFAULTS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
 # iterative models. A cluster's temporary folders can be too long for a socket's path.
 _LOCAL_LINUX_DEFAULTS = {"spark.python.unix.domain.socket.enabled": "true"}
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_running_writes: Counter[SparkSession] = Counter()
+_running_writes_lock = threading.Lock()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -104,6 +110,28 @@ def release_shuffles(frame: DataFrame) -> None:
     lineage.cleanShuffleDependencies(blocking=True)
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle files of each write in the block, unless the session objects.
+
+    The setting is not left on, because a frame that is collected twice would be computed twice.
+    """
+    with _running_writes_lock:
+        is_ours = spark in _running_writes or spark.conf.get(_SHUFFLE_CLEANUP, None) is None
+        if is_ours:
+            spark.conf.set(_SHUFFLE_CLEANUP, "true")
+            _running_writes[spark] += 1
+    try:
+        yield
+    finally:
+        if is_ours:
+            with _running_writes_lock:
+                _running_writes[spark] -= 1
+                if not _running_writes[spark]:
+                    del _running_writes[spark]
+                    spark.conf.unset(_SHUFFLE_CLEANUP)
+
+
 @contextmanager
 def relay(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """A ``materialize`` for loops, whose use of disk does not grow with the number of turns.

@@ -16,7 +16,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from basketry.session import concurrently
+from basketry.session import concurrently, releasing_shuffles
 from basketry.sources.files import Folder
 
 MANIFEST = "_manifest.json"
@@ -48,7 +48,9 @@ class Version:
     ) -> DataFrame:
         """Write a part and return it as read back."""
         codec = self.folder.spark.conf.get("spark.sql.parquet.compression.codec", _CODEC)
-        frame.write.parquet(self.folder.path_of(part), partitionBy=partition_by, compression=codec)
+        path = self.folder.path_of(part)
+        with releasing_shuffles(frame.sparkSession):
+            frame.write.parquet(path, partitionBy=partition_by, compression=codec)
         self.schemas[part] = frame.schema.jsonValue()
         return self.read(part)
 

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from basketry import session
+from basketry.sources.store import Store
 
 
 class NewFiles:
@@ -45,3 +46,12 @@ def test_a_materialized_frame_keeps_no_shuffle_files(counted, files):
     saved = session.materialize(counted)
     assert not files.shuffles()
     assert sorted(saved.collect()) == sorted(counted.collect()) == [(0, 10), (1, 10), (2, 10)]
+
+
+def test_stored_tables_keep_no_shuffle_files(spark, counted, files, tmp_path):
+    settings = spark.conf.getAll
+    with Store(spark, str(tmp_path)).new_version() as version:
+        version.write_all({"whole": counted, "divided": counted}, {"divided": "key"})
+    assert not files.shuffles()
+    assert sorted(version.read("whole").collect()) == [(0, 10), (1, 10), (2, 10)]
+    assert spark.conf.getAll == settings
