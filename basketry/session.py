@@ -10,6 +10,7 @@ from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar, copy_context
 from tempfile import TemporaryDirectory
 from typing import Any
 
@@ -30,6 +31,8 @@ _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _running_writes: Counter[SparkSession] = Counter()
 _running_writes_lock = threading.Lock()
 
+_scratch: ContextVar[ExitStack | None] = ContextVar("scratch", default=None)
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -91,14 +94,26 @@ def new_scratch_path(spark: SparkSession, purpose: str) -> str:
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into the shared folder, where it outlives any executor.
 
-    The shuffle files that led to it are freed.
+    The shuffle files that led to it are freed. In a ``scratch_scope``, it lasts until that ends.
     """
-    shared_folder(frame.sparkSession)
-    saved = frame.checkpoint()
+    spark, scope = frame.sparkSession, _scratch.get()
+    path = shared_folder(spark)
+    if scope is None:
+        saved = frame.checkpoint()
+    else:
+        saved = scope.enter_context(Folder(spark, path).temporary_checkpoint(frame))
     release_shuffles(frame)
     return saved
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """For a block that stores its results: what it has materialized is removed when it ends."""
+    with ExitStack() as scope:
+        scope.callback(_scratch.reset, _scratch.set(scope))
+        yield
+
+
 def release_shuffles(frame: DataFrame) -> None:
     """Have Spark free the shuffle files behind a frame that was materialized and is done with.
 
@@ -181,5 +196,6 @@ def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     if len(steps) < 2:
         return [step() for step in steps]
     with ThreadPoolExecutor(max_workers=len(steps)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        targets = [inheritable_thread_target(spark)(step) for step in steps]
+        futures = [pool.submit(copy_context().run, target) for target in targets]
     return [future.result() for future in futures]

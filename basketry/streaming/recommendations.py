@@ -13,7 +13,7 @@ from basketry.operators.similarity import nearest_products
 from basketry.plans.catalogue import vectors_in
 from basketry.plans.run import stage
 from basketry.plans.serving import served_tables
-from basketry.session import materialize
+from basketry.session import materialize, scratch_scope
 from basketry.sources.keyed_table import KeyedTable
 from basketry.sources.marketplace import Marketplace
 from basketry.sources.schemas import PERSON
@@ -65,6 +65,7 @@ def stream_serve_requests(
     customers, model = served_tables(run)
     received, responses = run.store("live_requests"), run.store("live_responses")
 
+    @scratch_scope()
     def respond(requests: DataFrame, batch: int) -> None:
         requests = append_once(received, requests, batch)
         answers = serving.answer(requests, customers, model)

@@ -1,5 +1,6 @@
 """Finished steps give their scratch files back, so a job needs the disk of its largest step."""
 
+import shutil
 import time
 from pathlib import Path
 
@@ -7,7 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from basketry import session
+from basketry.plans.run import Run
+from basketry.plans.segmentation import labelled_customers
+from basketry.plans.serving import served_tables
 from basketry.sources.store import Store
+from basketry.streaming.recommendations import stream_serve_requests
 
 
 class NewFiles:
@@ -55,3 +60,22 @@ def test_stored_tables_keep_no_shuffle_files(spark, counted, files, tmp_path):
     assert not files.shuffles()
     assert sorted(version.read("whole").collect()) == [(0, 10), (1, 10), (2, 10)]
     assert spark.conf.getAll == settings
+
+
+def test_a_scope_removes_what_its_threads_materialized_and_nothing_else(spark, counted, files):
+    earlier = session.materialize(counted)
+    kept = files.checkpoints()
+    with session.scratch_scope():
+        saved = session.concurrently(spark, *[lambda: session.materialize(earlier)] * 2)
+        assert len(files.checkpoints() - kept) == len(saved)
+    assert files.checkpoints() == kept
+    assert earlier.count() == 3
+
+
+def test_answered_requests_leave_no_checkpoints(spark, odd, tmp_path):
+    served_tables(Run(spark, odd.source, odd.output))
+    for store in ("recommender", labelled_customers.store):
+        shutil.copytree(Path(odd.output, store), tmp_path / store)
+    files = NewFiles(spark)
+    assert stream_serve_requests(spark, odd.source, str(tmp_path)).count() > 0
+    assert not files.checkpoints()
