@@ -173,7 +173,8 @@ def staged_by(frame: DataFrame, column: str) -> Iterator[DataFrame]:
     """
     spark = frame.sparkSession
     with Folder(spark, f"{shared_folder(spark)}/basketry").temporary_child("staged") as path:
-        frame.write.partitionBy(column).parquet(path)
+        with releasing_shuffles(spark):
+            frame.write.partitionBy(column).parquet(path)
         yield spark.read.schema(frame.schema).parquet(path)
 
 

@@ -79,3 +79,9 @@ def test_answered_requests_leave_no_checkpoints(spark, odd, tmp_path):
     files = NewFiles(spark)
     assert stream_serve_requests(spark, odd.source, str(tmp_path)).count() > 0
     assert not files.checkpoints()
+
+
+def test_staged_rows_keep_no_shuffle_files_while_they_are_used(counted, files):
+    with session.staged_by(counted, "key") as staged:
+        assert not files.shuffles()
+        assert sorted(staged.select("key", "count").collect()) == [(0, 10), (1, 10), (2, 10)]
