@@ -2,12 +2,15 @@
 
 import shutil
 import time
+from itertools import accumulate
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from basketry import session
+from basketry.operators.factorisation import AlsSettings, train_factors
+from basketry.plans import recommendations
 from basketry.plans.run import Run
 from basketry.plans.segmentation import labelled_customers
 from basketry.plans.serving import served_tables
@@ -85,3 +88,20 @@ def test_staged_rows_keep_no_shuffle_files_while_they_are_used(counted, files):
     with session.staged_by(counted, "key") as staged:
         assert not files.shuffles()
         assert sorted(staged.select("key", "count").collect()) == [(0, 10), (1, 10), (2, 10)]
+
+
+def test_tuning_has_at_most_two_models_on_disk(spark, odd, files, monkeypatch):
+    events, at_start = [], []
+
+    def watched(matrix, settings):
+        events.append(1)
+        at_start.append(files.checkpoints())
+        factors = train_factors(matrix, settings)
+        events.append(-1)
+        return factors
+
+    monkeypatch.setattr(recommendations, "train_factors", watched)
+    settings = [AlsSettings(factors=width, iterations=1) for width in (2, 3, 4)]
+    assert recommendations.tune_recommender(spark, odd.source, settings=settings).count() == 3
+    assert max(accumulate(events)) <= 2
+    assert len(at_start) == 4 and at_start[-1] <= at_start[0]
