@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from basketry import session
 from basketry.operators.factorisation import AlsSettings, train_factors
 from basketry.plans import recommendations
-from basketry.plans.run import Run
+from basketry.plans.run import Run, stage
 from basketry.plans.segmentation import labelled_customers
 from basketry.plans.serving import served_tables
 from basketry.sources.store import Store
@@ -105,3 +105,20 @@ def test_tuning_has_at_most_two_models_on_disk(spark, odd, files, monkeypatch):
     assert recommendations.tune_recommender(spark, odd.source, settings=settings).count() == 3
     assert max(accumulate(events)) <= 2
     assert len(at_start) == 4 and at_start[-1] <= at_start[0]
+
+
+def test_a_stage_leaves_only_its_output_even_after_a_failed_attempt(
+    spark, counted, files, tmp_path
+):
+    attempts = []
+
+    @stage("counts")
+    def counts(shop, version):
+        attempts.append(session.materialize(counted))
+        if len(attempts) == 1:
+            raise OSError("The first attempt fails.")
+        version.write(attempts[-1])
+
+    stored = Run(spark, str(tmp_path)).build(counts)
+    assert not files.checkpoints()
+    assert sorted(stored.read().collect()) == [(0, 10), (1, 10), (2, 10)]
