@@ -295,6 +295,32 @@ def _received(inbox: pa.Table, name: str, dtype: type, *shape: int) -> list[np.n
     return [np.frombuffer(buffer, dtype).reshape(-1, *shape) for buffer in buffers]
 
 
+def _vector_reader(inbox: pa.Table, width: int) -> Callable[[np.ndarray], np.ndarray]:
+    """Fetches vectors by their place in the order of the senders, from where they arrived."""
+
+    def matrix_of(chunk: pa.Array) -> np.ndarray:
+        _, offsets, values = chunk.buffers()
+        first, last = np.frombuffer(offsets, np.int32)[[chunk.offset, chunk.offset + len(chunk)]]
+        return np.frombuffer(values[first:last], np.float32).reshape(-1, width)
+
+    matrices = [matrix_of(chunk) for chunk in inbox["vectors"].chunks if len(chunk)]
+    sizes = np.int64(pc.binary_length(inbox["vectors"])) // (width * np.float32().itemsize)
+    by_sender = np.argsort(inbox["sender"])
+    ends = np.cumsum(sizes[by_sender])
+    shifts = np.cumsum(sizes)[by_sender] - ends
+
+    def vectors_at(places: np.ndarray) -> np.ndarray:
+        rows = places + shifts[ends.searchsorted(places, "right")]
+        found = np.empty((*places.shape, width), np.float32)
+        for matrix in matrices:
+            here = (rows >= 0) & (rows < len(matrix))
+            found[here] = matrix[rows[here]]
+            rows -= len(matrix)
+        return found
+
+    return vectors_at
+
+
 def _summed_grams(inbox: pa.Table, width: int) -> np.ndarray:
     return np.concatenate(_received(inbox, "gram", np.float64, width, width)).sum(axis=0)
 
@@ -346,9 +372,9 @@ def _solve(layout: pa.Table, inbox: pa.Table, settings: AlsSettings) -> np.ndarr
 
     # In these coordinates, the part of the equations that all rows share is the identity.
     whitening = np.linalg.inv(np.linalg.cholesky(shared))
-    vectors = np.vstack(_received(inbox, "vectors", np.float32, width))
+    vectors_at = _vector_reader(inbox, width)
     for pairs in _alike(_unpacked(layout, "own_pairs", 3)):
-        others = np.tensordot(vectors[pairs[..., 1]], whitening.T, axes=1)
+        others = np.tensordot(vectors_at(pairs[..., 1]), whitening.T, axes=1)
         extra = settings.alpha * pairs[..., 2]
         if pairs.shape[1] < width:
             system = np.eye(pairs.shape[1]) + extra[..., None] * (others @ others.mT)

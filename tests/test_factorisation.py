@@ -113,6 +113,30 @@ def test_a_task_holds_the_vectors_that_it_sends_only_once():
     assert peak < 1.25 * messages.nbytes
 
 
+def test_a_task_does_not_copy_the_vectors_that_it_receives():
+    vectors = np.random.default_rng(2).normal(size=(4, 50_000, 50)).astype(np.float32)
+    slots = np.arange(0, 200_000, 100)
+    own_pairs = np.column_stack([np.arange(len(slots)), slots, np.ones_like(slots)])
+    layout = pa.table({"size": [len(slots)], "heavy_rows": [b""]})
+    layout = layout.append_column("own_pairs", [[own_pairs.tobytes()]])
+
+    def sent_by(*senders):
+        same = {"gram": np.eye(50).tobytes(), "places": b"", "sums": b""}
+        sent = [same | {"sender": at, "vectors": vectors[at].tobytes()} for at in senders]
+        return pa.Table.from_pylist(sent)
+
+    inbox = pa.concat_tables([sent_by(1, 2, 0)[1:], sent_by(3, 1)])
+    tracemalloc.start()
+    try:
+        solved = factorisation._solve(layout, inbox, AlsSettings())
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    others = np.float64(np.vstack(vectors)[slots])
+    assert np.allclose(solved, 2 * others / (4.1 + np.vecdot(others, others))[:, None], atol=1e-12)
+    assert peak < vectors.nbytes / 4
+
+
 def test_no_purchases_give_no_factors(spark):
     nothing = spark.createDataFrame([], f"{PERSON} string, product_id string, purchases bigint")
     assert train_factors(nothing, SETTINGS).count() == 0
