@@ -15,6 +15,7 @@ Spark ML's ALS suits a marketplace badly in two ways, which are handled here:
 from __future__ import annotations
 
 import math
+from bisect import bisect_left
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 
@@ -33,6 +34,7 @@ from basketry.sources.schemas import PERSON
 
 _MAX_HEAVY_IDS = 2**18
 _PAIRS_AT_ONCE = 4096
+_VECTORS_AT_ONCE = 2**14
 _START_RANGE = 0.035
 
 # Shuffle files are freed at each checkpoint. One follows when this many blocks of each kind have
@@ -121,18 +123,19 @@ def _alternate(
     def in_blocks(rows: DataFrame) -> GroupedData:
         return rows.repartitionById(blocks, "block").groupBy("block")
 
-    def start(layout: pa.Table) -> pa.Table:
-        lots = many_lots(_unpacked(layout, "hashes"), settings.factors)
-        return _messages(layout, (lots - 0.5) * _START_RANGE, blocks, settings)
+    def start(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        layout = pa.Table.from_batches(batches)
+        yield from _outbox(layout, _first_factors(layout, settings.factors), blocks, settings)
 
-    def update(layout: pa.Table, inbox: pa.Table) -> pa.Table:
-        if not len(layout):
-            return inbox.slice(0, 0)
-        return _messages(layout, _solve(layout, inbox, settings), blocks, settings)
+    def update(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        layout, inbox = _layout_and_inbox(batches)
+        if len(layout):
+            yield from _outbox(layout, _solve(layout, inbox, settings), blocks, settings)
 
-    def finish(layout: pa.Table, inbox: pa.Table) -> pa.Table:
-        solved = _solve(layout, inbox, settings) if len(layout) else np.empty((0, settings.factors))
-        return _factor_rows(layout, solved)
+    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        layout, inbox = _layout_and_inbox(batches)
+        if len(layout):
+            yield from _factor_rows(layout, _solve(layout, inbox, settings))
 
     def delivered(kind: str, messages: DataFrame) -> DataFrame:
         if is_direct:
@@ -142,13 +145,14 @@ def _alternate(
         gram = _shared_gram(messages.filter(for_all), blocks, settings.factors)
         return _with_combined_sums(messages.filter(~for_all), settings.factors).unionByName(gram)
 
-    def answers_of(kind: str, inbox: DataFrame) -> DataFrame:
-        own = in_blocks(indexes.filter(F.col("kind") == kind))
-        return delivered(kind, own.cogroup(in_blocks(inbox)).applyInArrow(update, _MESSAGE))
+    def with_own(kind: str, inbox: DataFrame, own: DataFrame) -> GroupedData:
+        return in_blocks(stack([inbox, own.filter(F.col("kind") == kind)]))
+
+    def answers_of(kind: str, inbox: DataFrame, own: DataFrame = indexes) -> DataFrame:
+        return delivered(kind, with_own(kind, inbox, own).applyInArrow(update, _MESSAGE))
 
     def factors_of(kind: str, inbox: DataFrame) -> DataFrame:
-        own = in_blocks(layouts.filter(F.col("kind") == kind))
-        return own.cogroup(in_blocks(inbox)).applyInArrow(finish, _FACTORS)
+        return with_own(kind, inbox, layouts).applyInArrow(finish, _FACTORS)
 
     products = layouts.filter(F.col("kind") == PRODUCT).drop("ids", "purchases")
     to_customers = delivered(PRODUCT, in_blocks(products).applyInArrow(start, _MESSAGE))
@@ -156,7 +160,8 @@ def _alternate(
         to_customers = answers_of(PRODUCT, answers_of(CUSTOMER, to_customers))
         if is_direct and remaining % math.ceil(_BLOCKS_PER_CHECKPOINT / blocks) == 0:
             to_customers = relays[PRODUCT](to_customers)
-    to_products = answers_of(CUSTOMER, to_customers)
+    # With the whole layouts, the customers' last answers and their factors share one shuffle.
+    to_products = answers_of(CUSTOMER, to_customers, layouts)
     return factors_of(CUSTOMER, to_customers).union(factors_of(PRODUCT, to_products))
 
 
@@ -289,6 +294,23 @@ def _unpacked(layout: pa.Table, name: str, *shape: int) -> np.ndarray:
     return np.frombuffer(layout[name][0].as_buffer(), np.int64).reshape(-1, *shape)
 
 
+def _layout_and_inbox(batches: Iterator[pa.RecordBatch]) -> tuple[pa.Table, pa.Table]:
+    """A block's layout, if it has one, and its messages; slices, since a filter would copy them."""
+    rows = pa.Table.from_batches(batches)
+    at = pc.index(rows["sender"].is_null(), True).as_py()
+    if at < 0:
+        return rows[:0], rows
+    return rows[at : at + 1], pa.concat_tables([rows[:at], rows[at + 1 :]])
+
+
+def _first_factors(layout: pa.Table, width: int) -> np.ndarray:
+    hashes = _unpacked(layout, "hashes")
+    factors = np.empty((len(hashes), width))
+    for some, own in zip(in_chunks(factors, _PAIRS_AT_ONCE), in_chunks(hashes, _PAIRS_AT_ONCE)):
+        some[:] = (many_lots(own, width) - 0.5) * _START_RANGE
+    return factors
+
+
 def _received(inbox: pa.Table, name: str, dtype: type, *shape: int) -> list[np.ndarray]:
     """The array of that name from each message, in the order of the senders."""
     buffers = (inbox[name][at].as_buffer() for at in np.argsort(inbox["sender"]))
@@ -388,55 +410,75 @@ def _solve(layout: pa.Table, inbox: pa.Table, settings: AlsSettings) -> np.ndarr
     return factors
 
 
-def _messages(
+def _outbox(
     layout: pa.Table, factors: np.ndarray, blocks: int, settings: AlsSettings
+) -> Iterator[pa.RecordBatch]:
+    """All that a block sends, for a few receivers at a time, so that it is never held at once."""
+    gram, is_direct = factors.T @ factors, blocks <= settings.direct_blocks
+    enclosed = gram.tobytes() if is_direct else b""
+    step = math.ceil(blocks * _VECTORS_AT_ONCE / max(len(_unpacked(layout, "sent_rows", 2)), 1))
+    for first in range(0, blocks, step):
+        some = _messages(layout, factors, min(first + step, blocks), settings, first, enclosed)
+        yield from some.to_batches()
+    if not is_direct:
+        yield from _gram_message(layout["block"][0].as_py(), gram).to_batches()
+
+
+def _messages(
+    layout: pa.Table,
+    factors: np.ndarray,
+    end: int,
+    settings: AlsSettings,
+    first: int = 0,
+    gram: bytes = b"",
 ) -> pa.Table:
-    """The vectors and sums for each block of the other kind that needs any, and the Gram matrix.
+    """The vectors and sums for the blocks from ``first`` to before ``end`` that need any.
 
-    They are the largest thing in a task, so they are written once and given to Arrow uncopied.
+    A ``gram`` goes to each of those blocks. Arrays are written once and given to Arrow uncopied.
     """
 
+    def in_range(table: np.ndarray) -> np.ndarray:
+        return table[bisect_left(table[:, 0], first) : bisect_left(table[:, 0], end)]
+
     def by_block(block: np.ndarray, values: np.ndarray) -> pa.Array:
         row_bytes = values.itemsize * math.prod(values.shape[1:])
         offsets = np.append(block.searchsorted(receivers), len(values)) * row_bytes
         buffers = [None, pa.array(offsets, pa.int32()).buffers()[1], pa.py_buffer(values.ravel())]
         return pa.Array.from_buffers(pa.binary(), len(receivers), buffers)
 
-    sent_to, sent_rows = _unpacked(layout, "sent_rows", 2).T
-    summed = _unpacked(layout, "summed_pairs", 4)
+    sent_to, sent_rows = in_range(_unpacked(layout, "sent_rows", 2)).T
+    summed = in_range(_unpacked(layout, "summed_pairs", 4))
     starts = np.flatnonzero(np.diff(summed[:, :2], axis=0, prepend=-1).any(axis=1))
-    sums = np.empty((len(starts), settings.factors, settings.factors + 1))
-    for total, pairs in zip(sums, np.split(summed, starts)[1:]):
-        total[:] = _equations(factors[pairs[:, 2]], settings.alpha * pairs[:, 3])
+    sums = np.zeros((len(starts), settings.factors, settings.factors + 1))
+    for total, all_pairs in zip(sums, np.split(summed, starts)[1:]):
+        for pairs in in_chunks(all_pairs, _VECTORS_AT_ONCE):
+            total += _equations(factors[pairs[:, 2]], settings.alpha * pairs[:, 3])
     vectors = np.empty((len(sent_rows), settings.factors), np.float32)
     for some, rows in zip(in_chunks(vectors, _PAIRS_AT_ONCE), in_chunks(sent_rows, _PAIRS_AT_ONCE)):
         some[:] = factors[rows]
     summed_for, places = summed[starts, :2].T
-    sender, gram = layout["block"][0], factors.T @ factors
-    is_direct = blocks <= settings.direct_blocks
-    receivers = np.int32(np.arange(blocks) if is_direct else np.union1d(sent_to, summed_for))
-    messages = pa.table(
+    receivers = np.int32(np.arange(first, end) if gram else np.union1d(sent_to, summed_for))
+    return pa.table(
         {
             "block": receivers,
-            "sender": pa.repeat(sender, len(receivers)),
-            "gram": pa.repeat(gram.tobytes() if is_direct else b"", len(receivers)),
+            "sender": pa.repeat(layout["block"][0], len(receivers)),
+            "gram": pa.repeat(gram, len(receivers)),
             "vectors": by_block(sent_to, vectors),
             "places": by_block(summed_for, places),
             "sums": by_block(summed_for, sums),
         }
     )
-    if is_direct:
-        return messages
-    return pa.concat_tables([messages, _gram_message(sender.as_py(), gram)])
 
 
-def _factor_rows(layout: pa.Table, factors: np.ndarray) -> pa.Table:
-    vectors = pa.FixedSizeListArray.from_arrays(np.float32(factors).ravel(), factors.shape[1])
-    return pa.table(
-        {
-            "kind": layout["kind"].take(np.zeros(len(vectors), int)),
-            "id": pc.list_flatten(layout["ids"]),
-            "purchases": pc.list_flatten(layout["purchases"]),
-            "factors": vectors.cast(pa.list_(pa.float32())),
-        }
-    )
+def _factor_rows(layout: pa.Table, factors: np.ndarray) -> Iterator[pa.RecordBatch]:
+    columns = layout["ids"][0].values, layout["purchases"][0].values, factors
+    for ids, purchases, some in zip(*(in_chunks(each, _VECTORS_AT_ONCE) for each in columns)):
+        vectors = pa.FixedSizeListArray.from_arrays(np.float32(some).ravel(), some.shape[1])
+        yield pa.record_batch(
+            {
+                "kind": pa.repeat(layout["kind"][0], len(ids)),
+                "id": ids,
+                "purchases": purchases,
+                "factors": vectors.cast(pa.list_(pa.float32())),
+            }
+        )

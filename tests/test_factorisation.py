@@ -137,6 +137,24 @@ def test_a_task_does_not_copy_the_vectors_that_it_receives():
     assert peak < vectors.nbytes / 4
 
 
+def test_a_task_sends_its_vectors_without_ever_holding_them_all():
+    solved = np.random.default_rng(3).normal(size=(10_000, 50))
+    to_every_block = np.column_stack(np.divmod(np.arange(32 * len(solved)), len(solved)))
+    arrays = {"sent_rows": [to_every_block.tobytes()], "summed_pairs": [b""]}
+    layout = pa.table({"block": np.int32([0])} | arrays)
+    expected, receivers = pa.scalar(np.float32(solved).tobytes()), []
+    tracemalloc.start()
+    try:
+        for batch in factorisation._outbox(layout, solved, 32, AlsSettings()):
+            receivers += batch["block"].to_pylist()
+            assert all(vectors == expected for vectors in batch["vectors"])
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert receivers == list(range(32))
+    assert peak < 32 * np.float32(solved).nbytes / 4
+
+
 def test_no_purchases_give_no_factors(spark):
     nothing = spark.createDataFrame([], f"{PERSON} string, product_id string, purchases bigint")
     assert train_factors(nothing, SETTINGS).count() == 0
