@@ -155,6 +155,22 @@ def test_a_task_sends_its_vectors_without_ever_holding_them_all():
     assert peak < 32 * np.float32(solved).nbytes / 4
 
 
+def test_the_layout_that_travels_in_every_iteration_takes_few_bytes_a_pair():
+    pairs, random = 20_000, np.random.default_rng(4)
+    ids, others = random.integers(7000, size=pairs), random.integers(2000, size=pairs)
+    same = {"kind": "customer", "block": 0, "heavy": False, "purchases": 1}
+    links = pa.table(
+        {name: [value] * pairs for name, value in same.items()}
+        | {"id": ids.astype(str), "hash": ids, "other": others.astype(str)}
+        | {"other_block": others % 8, "other_place": pa.nulls(pairs, pa.int32())}
+    )
+    layout = factorisation._lay_out(links)
+    assert layout.select(["own_pairs", "sent_rows"]).nbytes < 5 * pairs
+    own_pairs = factorisation._unpacked(factorisation._expanded(layout), "own_pairs", 3)
+    found = layout["ids"][0].values.take(own_pairs[:, 0]).to_pylist()
+    assert sorted(found) == sorted(links["id"].to_pylist())
+
+
 def test_no_purchases_give_no_factors(spark):
     nothing = spark.createDataFrame([], f"{PERSON} string, product_id string, purchases bigint")
     assert train_factors(nothing, SETTINGS).count() == 0
