@@ -91,7 +91,8 @@ def test_staged_rows_keep_no_shuffle_files_while_they_are_used(counted, files):
 
 
 def test_tuning_has_at_most_two_models_on_disk(spark, odd, files, monkeypatch):
-    events, at_start = [], []
+    events, at_start, after_trials = [], [], []
+    write_bundle = recommendations._write_bundle
 
     def watched(matrix, settings):
         events.append(1)
@@ -100,11 +101,17 @@ def test_tuning_has_at_most_two_models_on_disk(spark, odd, files, monkeypatch):
         events.append(-1)
         return factors
 
+    def watched_bundle(*arguments):
+        after_trials.append(files.checkpoints())
+        write_bundle(*arguments)
+
     monkeypatch.setattr(recommendations, "train_factors", watched)
+    monkeypatch.setattr(recommendations, "_write_bundle", watched_bundle)
     settings = [AlsSettings(factors=width, iterations=1) for width in (2, 3, 4)]
     assert recommendations.tune_recommender(spark, odd.source, settings=settings).count() == 3
     assert max(accumulate(events)) <= 2
-    assert len(at_start) == 4 and at_start[-1] <= at_start[0]
+    assert len(at_start) == 4 and after_trials[0] <= at_start[0]
+    assert files.checkpoints() <= at_start[0]
 
 
 def test_a_stage_leaves_only_its_output_even_after_a_failed_attempt(
