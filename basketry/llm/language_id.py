@@ -8,6 +8,7 @@ overlapping windows, whose answers are averaged by the letters that they hold.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -151,20 +152,25 @@ class LanguageModel:
         A tie goes to the first language. A text that is null or has no letter is 'und' with score
         0, and so is every text if there was nothing to learn from.
         """
-        return per_text(text, self._identify_slice, "lang string, score double")
-
-    def _identify_slice(self, texts: pa.Array) -> pa.StructArray:
-        shares = np.zeros((len(texts), 1 + len(self.languages)))
-        if self.network:
-            windows, owner = _windows(texts)
-            chunks = in_chunks(windows, _WINDOWS_AT_ONCE)
-            answers = np.vstack([self.network.probabilities(some) for some in chunks])
-            letters = np.count_nonzero(windows[:, :_WINDOW] >= ord("a"), axis=1) + 1e-3
-            sums = np.column_stack([np.bincount(owner, letters * each) for each in answers.T])
-            shares[:, 1:] = sums / sums.sum(axis=1, keepdims=True)
-            shares[~np.asarray(pc.match_substring_regex(texts, r"\pL"))] = 0
-        names = pa.array([UNDETERMINED, *self.languages]).take(shares.argmax(axis=1))
-        return pa.StructArray.from_arrays([names, shares.max(axis=1).round(4)], ["lang", "score"])
+        # A method would take this class to the tasks, and with ``fit`` the session's own state.
+        identify_slice = partial(_identify_slice, self.languages, self.network)
+        return per_text(text, identify_slice, "lang string, score double")
+
+
+def _identify_slice(
+    languages: list[str], network: ByteNetwork | None, texts: pa.Array
+) -> pa.StructArray:
+    shares = np.zeros((len(texts), 1 + len(languages)))
+    if network:
+        windows, owner = _windows(texts)
+        chunks = in_chunks(windows, _WINDOWS_AT_ONCE)
+        answers = np.vstack([network.probabilities(some) for some in chunks])
+        letters = np.count_nonzero(windows[:, :_WINDOW] >= ord("a"), axis=1) + 1e-3
+        sums = np.column_stack([np.bincount(owner, letters * each) for each in answers.T])
+        shares[:, 1:] = sums / sums.sum(axis=1, keepdims=True)
+        shares[~np.asarray(pc.match_substring_regex(texts, r"\pL"))] = 0
+    names = pa.array([UNDETERMINED, *languages]).take(shares.argmax(axis=1))
+    return pa.StructArray.from_arrays([names, shares.max(axis=1).round(4)], ["lang", "score"])
 
 
 def _windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -7,6 +7,7 @@ import pytest
 
 from basketry.llm import queries
 from basketry.llm.language_id import ByteNetwork, LanguageModel
+from basketry.session import scratch_scope
 from tests.llm.support import by_id, documents, frame_of, prose
 
 SYLLABLES = {
@@ -55,6 +56,14 @@ def test_a_text_without_a_letter_is_undetermined(spark, model):
     assert letterless == [("und", 0.0)] * 4 and unseen in SYLLABLES
 
 
+def test_a_model_reaches_the_tasks_without_the_session_state_that_training_uses(spark):
+    windows = np.repeat(np.uint8([[ord("a")], [ord("b")]]), 68, axis=1)
+    model = LanguageModel(["aa", "bb"], ByteNetwork.train(windows, np.arange(2), 4, 40, 0))
+    with scratch_scope():
+        found = answers(spark, model, ["a" * 64, "b" * 64, None])
+    assert [lang for lang, _ in found] == ["aa", "bb", "und"]
+
+
 def test_partitioning_does_not_change_the_model(training, model):
     again = LanguageModel.fit(training.repartition(7), steps=60)
     assert np.array_equal(again.network.kernels, model.network.kernels)
