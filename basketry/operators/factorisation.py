@@ -30,6 +30,7 @@ from basketry.frames import stack
 from basketry.functions.lots import SEED, many_lots
 from basketry.operators.partial_sums import in_chunks
 from basketry.operators.purchases import CUSTOMER, PRODUCT, matrix_margins
+from basketry.operators.vector_packing import pack_vectors, unpack_vectors
 from basketry.session import materialize, relay, staged_by
 from basketry.sources.schemas import PERSON
 
@@ -127,19 +128,24 @@ def _alternate(
     def in_blocks(rows: DataFrame) -> GroupedData:
         return rows.repartitionById(blocks, "block").groupBy("block")
 
+    def sent(layout: pa.Table, factors: np.ndarray) -> Iterator[pa.RecordBatch]:
+        return _recoded(_outbox(layout, factors, blocks, settings), pack_vectors, settings.factors)
+
+    def solved(batches: Iterator[pa.RecordBatch]) -> tuple[pa.Table, np.ndarray] | None:
+        layout, inbox = _layout_and_inbox(_recoded(batches, unpack_vectors, settings.factors))
+        return (layout, _solve(layout, inbox, settings)) if len(layout) else None
+
     def start(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         layout = _expanded(pa.Table.from_batches(batches))
-        yield from _outbox(layout, _first_factors(layout, settings.factors), blocks, settings)
+        yield from sent(layout, _first_factors(layout, settings.factors))
 
     def update(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        layout, inbox = _layout_and_inbox(batches)
-        if len(layout):
-            yield from _outbox(layout, _solve(layout, inbox, settings), blocks, settings)
+        if block := solved(batches):
+            yield from sent(*block)
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        layout, inbox = _layout_and_inbox(batches)
-        if len(layout):
-            yield from _factor_rows(layout, _solve(layout, inbox, settings))
+        if block := solved(batches):
+            yield from _factor_rows(*block)
 
     def delivered(kind: str, messages: DataFrame) -> DataFrame:
         if is_direct:
@@ -313,6 +319,18 @@ def _unpacked(layout: pa.Table, name: str, *shape: int) -> np.ndarray:
     return np.frombuffer(layout[name][0].as_buffer(), np.int64).reshape(-1, *shape)
 
 
+def _recoded(
+    messages: Iterator[pa.RecordBatch], recode: Callable[[pa.Array, int], pa.Array], width: int
+) -> Iterator[pa.RecordBatch]:
+    """Pack or unpack the vectors. The rest is copied, since it would keep its whole batch alive."""
+    for batch in messages:
+        columns = [
+            recode(column, width) if name == "vectors" else pa.concat_arrays([column])
+            for name, column in zip(batch.schema.names, batch.columns)
+        ]
+        yield pa.record_batch(columns, batch.schema.names)
+
+
 def _layout_and_inbox(batches: Iterator[pa.RecordBatch]) -> tuple[pa.Table, pa.Table]:
     """A block's layout, if it has one, and its messages; slices, since a filter would copy them."""
     rows = pa.Table.from_batches(batches)

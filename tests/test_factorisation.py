@@ -1,12 +1,14 @@
 """Alternating least squares, against its equations solved densely."""
 
 import tracemalloc
+from contextlib import nullcontext
 from dataclasses import replace
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from basketry.operators import factorisation
 from basketry.operators.factorisation import AlsSettings, train_factors
@@ -171,6 +173,20 @@ def test_the_layout_that_travels_in_every_iteration_takes_few_bytes_a_pair():
     assert sorted(found) == sorted(links["id"].to_pylist())
 
 
+def test_vectors_travel_in_fewer_bytes_than_their_numbers_have(spark, monkeypatch):
+    sizes = []
+
+    def weighed(messages):
+        sizes.append(messages.agg(F.sum(F.length("vectors"))).first()[0])
+        return messages
+
+    monkeypatch.setattr(factorisation, "relay", lambda _: nullcontext(weighed))
+    ids = [f"string(id % 1000) AS {PERSON}", "string(id) AS product_id"]
+    one_buyer_each = spark.range(4000).selectExpr(*ids, "1L AS purchases")
+    assert train_factors(one_buyer_each, AlsSettings(iterations=2)).count() == 5000
+    assert 0 < max(sizes) < 0.9 * np.empty((4000, 50), np.float32).nbytes
+
+
 def test_no_purchases_give_no_factors(spark):
     nothing = spark.createDataFrame([], f"{PERSON} string, product_id string, purchases bigint")
     assert train_factors(nothing, SETTINGS).count() == 0
