@@ -1,7 +1,7 @@
 """Implicit-feedback matrix factorisation by alternating least squares.
 
 The model is that of Hu, Koren and Volinsky, "Collaborative Filtering for Implicit Feedback
-Datasets". Customers and products are each hashed into blocks. In turn, the blocks of one kind
+Datasets". Customers and products are each divided into blocks. In turn, the blocks of one kind
 solve for their factors and send the blocks of the other kind what those need, in one shuffle.
 
 Spark ML's ALS suits a marketplace badly in two ways, which are handled here:
@@ -26,7 +26,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from basketry.frames import stack
+from basketry.frames import lookup, stack
 from basketry.functions.lots import SEED, many_lots
 from basketry.operators.partial_sums import in_chunks
 from basketry.operators.purchases import CUSTOMER, PRODUCT, matrix_margins
@@ -43,6 +43,9 @@ _START_RANGE = 0.035
 # been solved, which in a large model is after every iteration.
 _BLOCKS_PER_CHECKPOINT = 16
 
+# With fewer blocks, most products go to most of them wherever their buyers are.
+_BLOCKS_TO_GATHER_BUYERS = 8
+
 # The factors of a customer who shares no product with anyone fade with every iteration. They are
 # held at this length, so that single precision keeps their direction and can still rank products.
 _SHORTEST = 1e-15
@@ -210,6 +213,32 @@ def _with_combined_sums(messages: DataFrame, width: int) -> DataFrame:
     return messages.withColumns({"places": nothing, "sums": nothing}).unionByName(combined)
 
 
+def _with_buyer_blocks(matrix: DataFrame, blocks: int, heavy_from: int) -> DataFrame:
+    """Add a ``customer_block`` that gathers those who share their least bought product.
+
+    That product's vector then goes there once for all of them. It draws at most ``heavy_from``
+    pairs to the block; customers who would bring more, the heavy ones among them, go by their id.
+    """
+    person, product = F.xxhash64(PERSON), F.xxhash64("product_id")
+    if blocks < _BLOCKS_TO_GATHER_BUYERS:
+        return matrix.withColumn("customer_block", F.pmod(person, F.lit(blocks)).cast("int"))
+
+    # Hashes are shorter than ids, and if two collide, that only moves customers to another block.
+    pairs = matrix.select(person.alias("person"), product.alias("product"))
+    buyers = pairs.groupBy("product").agg(F.count("*").alias("buyers"))
+    buyers_and_block = F.col("buyers") * blocks + F.pmod("product", F.lit(blocks))
+    homes = (
+        lookup(pairs, buyers.filter(F.col("buyers") <= heavy_from), ["product"])
+        .groupBy("person")
+        .agg(F.count("*").alias("pairs"), F.min(buyers_and_block).alias("rarest"))
+        .filter(F.floor(F.col("rarest") / blocks) * F.col("pairs") <= heavy_from)
+        .drop("pairs")
+    )
+    block = F.pmod(F.coalesce("rarest", "person"), F.lit(blocks)).cast("int")
+    placed = lookup(matrix.withColumn("person", person), homes, ["person"])
+    return placed.select(*matrix.columns, block.alias("customer_block"))
+
+
 def _links(matrix: DataFrame, blocks: int, heavy_from: int) -> DataFrame:
     """Each pair as seen from both its ends, with their blocks and, if heavy, their places there.
 
@@ -230,6 +259,8 @@ def _links(matrix: DataFrame, blocks: int, heavy_from: int) -> DataFrame:
             F.col(f"{kind}_place").isNotNull().alias("heavy"),
             F.col(other_name).alias("other"),
             F.col(f"{other_kind}_place").alias("other_place"),
+            F.col(f"{kind}_block").alias("block"),
+            F.col(f"{other_kind}_block").alias("other_block"),
         )
 
     # The limit bounds the broadcast. An id beyond it is solved as a light one, to the same result.
@@ -240,10 +271,11 @@ def _links(matrix: DataFrame, blocks: int, heavy_from: int) -> DataFrame:
     customer, product = (CUSTOMER, PERSON), (PRODUCT, "product_id")
     both_ends = F.array(seen_from(*customer, *product), seen_from(*product, *customer))
     links = (
-        matrix.join(places(*customer), PERSON, "left")
+        _with_buyer_blocks(matrix, blocks, heavy_from)
+        .withColumn("product_block", block_of("product_id"))
+        .join(places(*customer), PERSON, "left")
         .join(places(*product), "product_id", "left")
         .select(F.inline(both_ends), "purchases")
-        .withColumns({"block": block_of("id"), "other_block": block_of("other")})
     )
     to_light = F.col("heavy") & F.col("other_place").isNull()
     to_blocks = (

@@ -173,7 +173,9 @@ def test_the_layout_that_travels_in_every_iteration_takes_few_bytes_a_pair():
     assert sorted(found) == sorted(links["id"].to_pylist())
 
 
-def test_vectors_travel_in_fewer_bytes_than_their_numbers_have(spark, monkeypatch):
+@pytest.fixture
+def bytes_sent(monkeypatch):
+    """The size of the vectors in each set of messages that training hands over."""
     sizes = []
 
     def weighed(messages):
@@ -181,10 +183,34 @@ def test_vectors_travel_in_fewer_bytes_than_their_numbers_have(spark, monkeypatc
         return messages
 
     monkeypatch.setattr(factorisation, "relay", lambda _: nullcontext(weighed))
-    ids = [f"string(id % 1000) AS {PERSON}", "string(id) AS product_id"]
-    one_buyer_each = spark.range(4000).selectExpr(*ids, "1L AS purchases")
+    return sizes
+
+
+def matrix_of(spark, person, product):
+    ids = [f"string({person}) AS {PERSON}", f"string({product}) AS product_id"]
+    return spark.range(4000).selectExpr(*ids, "1L AS purchases")
+
+
+def test_vectors_travel_in_fewer_bytes_than_their_numbers_have(spark, bytes_sent):
+    one_buyer_each = matrix_of(spark, person="id % 1000", product="id")
     assert train_factors(one_buyer_each, AlsSettings(iterations=2)).count() == 5000
-    assert 0 < max(sizes) < 0.9 * np.empty((4000, 50), np.float32).nbytes
+    assert 0 < max(bytes_sent) < 0.9 * np.empty((4000, 50), np.float32).nbytes
+
+
+def test_a_rare_product_is_sent_once_for_all_its_buyers(spark, bytes_sent):
+    few_buyers_each = matrix_of(spark, person="id", product="id % 250")
+    settings = AlsSettings(iterations=2, pairs_per_block=500)
+    assert train_factors(few_buyers_each, settings).count() == 4250
+    assert 0 < max(bytes_sent) < np.empty((250, 50), np.float32).nbytes
+
+
+@pytest.mark.parametrize("products", [1, 20])
+def test_many_buyers_of_the_same_products_stay_spread_over_the_blocks(spark, products):
+    all_alike = matrix_of(spark, person=f"id DIV {products}", product=f"id % {products}")
+    links = factorisation._links(all_alike, blocks=8, heavy_from=500)
+    by_block = links.filter(F.col("kind") == "customer").groupBy("block").count()
+    sizes = [row["count"] for row in rows(by_block)]
+    assert sum(sizes) == 4000 and max(sizes) < 1000
 
 
 def test_no_purchases_give_no_factors(spark):
