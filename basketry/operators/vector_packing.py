@@ -2,6 +2,7 @@
 
 Of a number's four bytes, three are as good as random. The fourth holds its sign and magnitude,
 and within one vector the magnitudes are close, so those bytes are compressed as differences.
+Customers with the same purchases have the same vector, which is packed only once.
 """
 
 from __future__ import annotations
@@ -10,24 +11,12 @@ import numpy as np
 import pyarrow as pa
 
 _NUMBER = np.dtype([("low", "<u2"), ("middle", "u1"), ("high", "u1")])
-_COUNT = np.dtype("<i8")
 _CODEC = "zstd"
 
 
 def pack_vectors(cells: pa.Array, width: int) -> pa.Array:
     """Shorten binary cells that each hold any number of vectors of ``width`` numbers."""
-
-    def parts_of(cell: pa.Buffer) -> list[np.ndarray]:
-        if not cell:
-            return []
-        numbers = np.frombuffer(cell, _NUMBER)
-        high = numbers["high"].copy().reshape(-1, width)
-        largest = (high & 0x7F).max(axis=1, keepdims=True)
-        magnitudes = pa.compress(np.append(largest, largest - high), _CODEC)
-        count = np.array([len(high)], _COUNT)
-        return [count, numbers["low"], numbers["middle"], np.frombuffer(magnitudes, np.uint8)]
-
-    contents = [parts_of(cell.as_buffer()) for cell in cells]
+    contents = [_parts(cell, width) if len(cell) else [] for cell in _bytes_of(cells)]
     packed, rooms = _blank_cells([sum(part.nbytes for part in parts) for parts in contents])
     for room, parts in zip(rooms, contents):
         for part in parts:
@@ -38,20 +27,56 @@ def pack_vectors(cells: pa.Array, width: int) -> pa.Array:
 
 def unpack_vectors(cells: pa.Array, width: int) -> pa.Array:
     """The cells as they were before ``pack_vectors``, bit for bit; a null cell becomes empty."""
-    contents = [np.frombuffer(cell.as_buffer() or b"", np.uint8) for cell in cells]
-    counts = [int(np.frombuffer(each, _COUNT, 1)[0]) if len(each) else 0 for each in contents]
+    contents = _bytes_of(cells)
+    counts = [int(np.frombuffer(each, np.int32, 1)[0]) if len(each) else 0 for each in contents]
     unpacked, rooms = _blank_cells([count * width * _NUMBER.itemsize for count in counts])
-    for room, content, count in zip(rooms, contents, counts):
-        if count:
-            numbers, size = room.view(_NUMBER), count * width
-            low, middle, rest = np.split(content[_COUNT.itemsize :], [2 * size, 3 * size])
-            magnitudes = np.frombuffer(pa.decompress(rest, count + size, _CODEC), np.uint8)
-            high = magnitudes[:count, None] - magnitudes[count:].reshape(count, width)
-            numbers["low"], numbers["middle"] = low.view(_NUMBER["low"]), middle
-            numbers["high"] = high.ravel()
+    for room, content in zip(rooms, contents):
+        if len(content):
+            _restore(content, room.view(np.uint32).reshape(-1, width))
     return unpacked
 
 
+def _parts(cell: np.ndarray, width: int) -> list[np.ndarray]:
+    """The counts of vectors and repeats, the ``_repeats``, and the bytes of the other vectors."""
+    vectors = cell.view(np.uint32).reshape(-1, width)
+    repeats, originals = _repeats(vectors)
+    header = np.concatenate([[len(vectors), len(repeats)], repeats, originals], dtype=np.int32)
+    numbers = np.delete(vectors, repeats, axis=0).ravel().view(_NUMBER)
+    high = numbers["high"].copy().reshape(-1, width)
+    largest = (high & 0x7F).max(axis=1, keepdims=True)
+    magnitudes = pa.compress(np.append(largest, largest - high), _CODEC)
+    return [header, numbers["low"], numbers["middle"], np.frombuffer(magnitudes, np.uint8)]
+
+
+def _restore(content: np.ndarray, vectors: np.ndarray) -> None:
+    """Fill ``vectors`` from their ``_parts``, which lie in ``content`` one after the other."""
+    count, repeated = np.frombuffer(content, np.int32, 2).tolist()
+    header = np.frombuffer(content, np.int32, 2 + 2 * repeated)
+    repeats, originals = np.split(header[2:], 2)
+    distinct = np.empty((count - repeated, vectors.shape[1]), np.uint32)
+    low, middle, rest = np.split(content[header.nbytes :], [2 * distinct.size, 3 * distinct.size])
+    magnitudes = pa.decompress(rest, len(distinct) + distinct.size, _CODEC)
+    largest, differences = np.split(np.frombuffer(magnitudes, np.uint8), [len(distinct)])
+    numbers = distinct.ravel().view(_NUMBER)
+    numbers["low"], numbers["middle"] = low.view(_NUMBER["low"]), middle
+    numbers["high"] = (largest[:, None] - differences.reshape(distinct.shape)).ravel()
+    vectors[np.delete(np.arange(count), repeats)] = distinct
+    vectors[repeats] = vectors[originals]
+
+
+def _repeats(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places of the vectors that equal the first one with their checksum, and of that one."""
+    alike = np.unique_all(vectors.sum(axis=1))
+    firsts = alike.indices[alike.inverse_indices]
+    later = np.flatnonzero(firsts != np.arange(len(vectors)))
+    repeats = later[(vectors[later] == vectors[firsts[later]]).all(axis=1)]
+    return repeats, firsts[repeats]
+
+
+def _bytes_of(cells: pa.Array) -> list[np.ndarray]:
+    return [np.frombuffer(cell.as_buffer() or b"", np.uint8) for cell in cells]
+
+
 def _blank_cells(sizes: list[int]) -> tuple[pa.Array, list[np.ndarray]]:
     """Binary cells of those sizes, and the memory of each, so that it is filled without a copy."""
     offsets = np.cumsum([0, *sizes])

@@ -28,3 +28,11 @@ def test_vectors_get_shorter_however_their_lengths_differ():
     random = np.random.default_rng(1)
     vectors = np.float32(random.normal(size=(5000, 50)) * 10 ** random.uniform(-15, 0, (5000, 1)))
     assert pack_vectors(pa.array([vectors.tobytes()]), 50).nbytes < 0.87 * vectors.nbytes
+
+
+def test_equal_vectors_are_packed_once_and_reordered_ones_are_told_apart():
+    distinct = np.float32(np.random.default_rng(2).normal(size=(100, 50)))
+    cells = pa.array([np.vstack([*[distinct] * 10, distinct[:, ::-1]]).tobytes()])
+    packed = pack_vectors(cells, 50)
+    assert unpack_vectors(packed, 50) == cells
+    assert packed.nbytes < 2.5 * distinct.nbytes
